@@ -28,11 +28,10 @@ from hireloom.model.tables import (
 
 UNIQUE_APPLICATION = UniqueKey("application_key", APPLICATIONS, APPLICATION_KEY)
 UNIQUE_CANDIDATE_CODE = UniqueKey("candidate_code", PROFILES, ("candidate_id",))
-UNIQUE_SCREENING_KEYS = (
-    UniqueKey("slot_key", SCREENINGS, ("slot_key",)),
-    UniqueKey("event_id", SCREENINGS, ("event_id",)),
-    UniqueKey("room_time", SCREENINGS, ("room_id", "scheduled_at")),
-)
+UNIQUE_SLOT_KEY = UniqueKey("slot_key", SCREENINGS, ("slot_key",))
+UNIQUE_EVENT = UniqueKey("event_id", SCREENINGS, ("event_id",))
+UNIQUE_ROOM_TIME = UniqueKey("room_time", SCREENINGS, ("room_id", "scheduled_at"))
+UNIQUE_SCREENING_KEYS = (UNIQUE_SLOT_KEY, UNIQUE_EVENT, UNIQUE_ROOM_TIME)
 
 # Keys that the application takes for unique, but that hold only once duplicates are cleaned.
 PLANNED_UNIQUE_KEYS = (

@@ -59,6 +59,15 @@ def without(rows: DataFrame, column: str, keys: DataFrame, by: ColumnOrName = "i
     return _filter_by_keys(rows, column, keys, by, "left_anti")
 
 
+def needed_by(table: DataFrame, key: str, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of a large table whose ``key`` a small batch mentions in ``column``.
+
+    Spark cannot broadcast the kept side of an outer join, so looking a batch up in a large table
+    would shuffle that table. Cut down like this first, the table is only scanned.
+    """
+    return matching(table, key, pick(batch, id=column).distinct())
+
+
 def _filter_by_keys(
     rows: DataFrame, column: str, keys: DataFrame, by: ColumnOrName, how: str
 ) -> DataFrame:
@@ -71,16 +80,27 @@ def block_size(rows: DataFrame) -> int:
     return max(2, math.isqrt(task_rows(rows.sparkSession)))
 
 
-def offer_to_all(rows: DataFrame, audience: DataFrame, name: str) -> DataFrame:
-    """Repeat each row for every ``id`` in ``audience``, which is added as the column ``name``.
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share out rows that are about to multiply, which Spark would size tasks for as they are."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *key)
 
-    The audience is counted and packed into lists of bounded length. Each row meets each list by an
-    equi-join, and the lists are unpacked only afterwards, so the expanded rows are never shuffled.
+
+def offer(rows: DataFrame, only_to: str, audience: DataFrame, name: str) -> DataFrame:
+    """Repeat each row per id in its list ``only_to`` or, if that is null, in the whole audience.
+
+    The audience is counted and packed into lists of bounded length. A row meets each list by an
+    equi-join and the lists are unpacked last, into ``name``, so the repeats are never shuffled.
     """
     blocks = max(1, math.ceil(audience.count() / block_size(rows)))
     packed = audience.groupBy(F.pmod(F.hash("id"), F.lit(blocks)).alias("_block")).agg(
         F.collect_list("id").alias("_members")
     )
-    offers = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    joined = balanced_join(offers, F.broadcast(packed) if blocks == 1 else packed, "_block", "inner")
-    return joined.withColumn(name, F.explode("_members")).drop("_block", "_members")
+    if blocks == 1:
+        packed = F.broadcast(packed)
+    all_blocks = F.when(F.isnull(only_to), F.sequence(F.lit(0), F.lit(blocks - 1)))
+    return (
+        balanced_join(rows.withColumn("_block", F.explode_outer(all_blocks)), packed, "_block")
+        .withColumn(name, F.explode(F.coalesce(only_to, "_members")))
+        .drop("_block", "_members")
+    )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hireloom.functions.columns import sort_key
 from hireloom.functions.json_text import parse_object
 
+UNREADABLE = "unreadable_payload"
+
 
 def version_order() -> Column:
     """Orders the versions of one record: by modification time, then by arrival."""
@@ -25,7 +27,9 @@ def changes_of(changes: DataFrame, *source_tables: str) -> DataFrame:
     return changes.where(F.col("source_table").isin(*source_tables))
 
 
-def decode(changes: DataFrame, members: Sequence[str], lists: Sequence[str] = ()) -> DataFrame:
+def decode(
+    changes: DataFrame, members: Sequence[str] = ("id",), lists: Sequence[str] = ()
+) -> DataFrame:
     """Add the struct ``record`` with the payload's text ``members`` and text ``lists``.
 
     ``record`` is null where the payload is not a complete JSON object.
@@ -36,32 +40,29 @@ def decode(changes: DataFrame, members: Sequence[str], lists: Sequence[str] = ()
 
 
 def readable(changes: DataFrame, members: Sequence[str], lists: Sequence[str] = ()) -> DataFrame:
-    """The changes with a complete payload, with the members as columns in place of it."""
-    complete = decode(changes, members, lists).where(F.col("record").isNotNull())
-    return complete.select("change_id", "source_table", "airtable_id", "modified_at", "record.*")
+    """The changes with a complete payload, with the decoded ``record`` in place of it."""
+    return decode(changes, members, lists).where("record IS NOT NULL").drop("payload")
 
 
 def unreadable(changes: DataFrame) -> DataFrame:
     """Each change whose payload is not a complete JSON object, once, with that as its reason."""
-    broken = decode(changes, ["id"]).where(F.col("record").isNull()).drop("record")
-    return broken.distinct().withColumn("reason", F.lit("unreadable_payload"))
+    broken = decode(changes).where("record IS NULL").drop("record")
+    return broken.distinct().withColumn("reason", F.lit(UNREADABLE))
 
 
-def latest_versions(
-    changes: DataFrame, members: Sequence[str], lists: Sequence[str] = ()
-) -> DataFrame:
-    """The latest readable version of each record of one source table.
+def latest_versions(changes: DataFrame, columns: Sequence[str] = ("record",)) -> DataFrame:
+    """Per ``airtable_id``, the ``change_id``, ``modified_at`` and columns of its latest change.
 
-    Columns are ``airtable_id``, ``change_id``, ``modified_at``, the members, and
-    ``first_modified_at``, the time of the record's earliest readable version.
+    ``first_modified_at`` is the time of the record's earliest version. Results for parts of a feed
+    can be stacked and passed in again to get the result for the whole.
     """
-    version = F.struct("change_id", "modified_at", *members, *lists)
+    since = "first_modified_at" if "first_modified_at" in changes.columns else "modified_at"
+    version = F.struct("change_id", "modified_at", *columns)
     return (
-        readable(changes, members, lists)
-        .groupBy("airtable_id")
+        changes.groupBy("airtable_id")
         .agg(
             F.max_by(version, version_order()).alias("version"),
-            F.min("modified_at").alias("first_modified_at"),
+            F.min(since).alias("first_modified_at"),
         )
         .select("airtable_id", "version.*", "first_modified_at")
     )
