@@ -125,8 +125,9 @@ def decide_requests(requests: DataFrame, tables: Tables, claims: DataFrame) -> D
         .otherwise("FK_VIOLATION")
     )
     decided = checked.join(_admitted_holders(checked), "request_id", "left")
+    new_id = derived_id(SCREENINGS, creator, _claims()["booking"])
     answer = {
-        "screening_id": F.coalesce("stored.booking.id", derived_id(SCREENINGS, _claims()["booking"])),
+        "screening_id": F.coalesce("stored.booking.id", new_id),
         "screening_airtable_id": F.col("stored.booking.airtable_id"),
         "scheduled_at": F.coalesce("stored.booking.scheduled_at", "admitted.booking.scheduled_at"),
         "created_by": creator,

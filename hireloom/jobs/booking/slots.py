@@ -208,7 +208,8 @@ def room_utilization(
         )
     )
 
-    months = F.sequence(F.lit(first_day.replace(day=1)), F.lit(last_day), F.expr("INTERVAL 1 MONTH"))
+    first_month = F.lit(first_day.replace(day=1))
+    months = F.sequence(first_month, F.lit(last_day), F.expr("INTERVAL 1 MONTH"))
     days = F.sequence(
         F.greatest("month_start", F.lit(first_day)),
         F.least(F.last_day("month_start"), F.lit(last_day)),

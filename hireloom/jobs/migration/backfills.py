@@ -13,7 +13,9 @@ from hireloom.model.constraints import Parent, Reference, UniqueKey, in_range, o
 from hireloom.model.rules import SCREENER_REFERENCES, UNIQUE_EVENT, UNIQUE_SLOT_KEY
 from hireloom.model.tables import (
     APPLICATIONS,
+    FAILED_CHECKS,
     OPENINGS,
+    ORPHANS,
     PROFILES,
     SCREENINGS,
     UNIQUE_DECLARATIONS,
@@ -37,8 +39,6 @@ from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
 
 BACKFILL_COUNTS = "backfill_counts"
-ORPHANS = "orphans"
-FAILED_CHECKS = "failed_checks"
 OVERSIZED_COSTS = "oversized_costs"
 
 

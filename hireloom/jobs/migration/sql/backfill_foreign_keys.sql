@@ -18,7 +18,8 @@ parents AS (
 linked AS (
     SELECT g.*, c.change_id, c.record ->> g.member AS link
     FROM gaps g
-    LEFT JOIN {{latest_changes}} c ON c.source_table = g.table_name AND c.airtable_id = g.airtable_id
+    LEFT JOIN {{latest_changes}} c
+        ON c.source_table = g.table_name AND c.airtable_id = g.airtable_id
 )
 SELECT l.table_name, l.id, l.column_name,
        CASE WHEN l.change_id IS NULL THEN 'no_version' WHEN l.link IS NULL THEN 'no_link'

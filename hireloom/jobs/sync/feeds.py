@@ -106,6 +106,7 @@ OVERRIDE_FEED = Feed(
     {"room_id": _ROOM_LINK},
     strict=True,
 )
+FEEDS = (PROFILE_FEED, OPENING_FEED, APPLICATION_FEED, SCREENING_FEED, OVERRIDE_FEED)
 
 
 def with_synced_columns(rows: DataFrame, tables: Tables, feed: Feed) -> DataFrame:

@@ -31,7 +31,7 @@ _FLAG_DEFAULTS = {"is_resigned": False, "is_draft": False}
 
 
 def typed_profile_changes(changes: DataFrame) -> DataFrame:
-    """Each profile change once, with typed cells, its ``errors`` and, if it has any, its payload."""
+    """Each profile change once: its typed cells, its ``errors`` and, if it has any, its payload."""
     record = F.col("record")
     typed = {name: parse(record[name]) for name, parse in _TYPED_CELLS.items()}
     mistyped = (
@@ -82,8 +82,8 @@ def new_profiles(tables: Tables, run_time: datetime) -> DataFrame:
         .select("airtable_id", "change.*")
     )
     flags = {
-        flag: F.when(F.array_contains("given", flag), parse_flag(f"record.{flag}")).otherwise(default)
-        for flag, default in _FLAG_DEFAULTS.items()
+        flag: F.when(F.array_contains("given", flag), parse_flag(f"record.{flag}")).otherwise(unset)
+        for flag, unset in _FLAG_DEFAULTS.items()
     }
     return pick(
         first,

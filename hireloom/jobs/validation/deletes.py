@@ -68,7 +68,7 @@ def _list_removals(tables: Tables, skills: DataFrame) -> list[_ListRemoval]:
 
 
 def _effects(deletion: Deletion, removals: list[_ListRemoval]) -> DataFrame:
-    deleted = {table: pick(rows, row_key=row_key(table)) for table, rows in deletion.removed.items()}
+    deleted = {name: pick(rows, row_key=row_key(name)) for name, rows in deletion.removed.items()}
     emptied = [
         pick(entries, table_name=F.lit(table), row_key="id", column_name=F.lit(column))
         for table, column, _, entries in removals
@@ -128,7 +128,8 @@ def _withdrawn(tables: Tables) -> DataFrame:
 
 
 def _withdrawn_unscreened(tables: Tables) -> DataFrame:
-    return without(_withdrawn(tables), "id", pick(tables[SCREENINGS], id="application_id").distinct())
+    screened = pick(tables[SCREENINGS], id="application_id").distinct()
+    return without(_withdrawn(tables), "id", screened)
 
 
 def _drafts(tables: Tables) -> DataFrame:

@@ -26,8 +26,10 @@ STATUSES = "status_config"
 # Kept inside rooms.slot_overrides until the first sync gives them a table of their own.
 SLOT_OVERRIDES = "screening_slot_overrides"
 
-# Where a job records which unique keys hold in the tables it publishes.
+# Where a job records how the tables it publishes stand against their rules.
 UNIQUE_DECLARATIONS = "unique_declarations"
+ORPHANS = "orphans"
+FAILED_CHECKS = "failed_checks"
 
 SCHEMAS = {
     PROFILES: """

@@ -26,7 +26,7 @@ _STALLED_SHARE = 0.5
 
 
 def first_come_winners(requests: DataFrame) -> DataFrame:
-    """The winning rows of ``requests``: a unique, ordering ``id`` and a list of distinct ``claims``.
+    """The winners among requests, each a unique, ordering ``id`` and its distinct ``claims``.
 
     A pass admits every request that is the earliest on all its claims and drops those that clash
     with them. That settles a claim in one step, however many want it, but advances along a chain of

@@ -114,7 +114,8 @@ def plan_backfill(tables: Tables, backfill: Backfill) -> DataFrame:
         value = offered.try_cast(fill.data_type)
         if fill.directory is not None:
             text, match = f"_text_{fill.target}", f"_match_{fill.target}"
-            rows = resolve_names(rows.withColumn(text, offered), text, fill.directory(tables), match)
+            rows = rows.withColumn(text, offered)
+            rows = resolve_names(rows, text, fill.directory(tables), into=match)
             value = F.col(match)["id"]
         new_values[fill.target] = value
         cell = named(column_name=F.lit(fill.target), source_value=offered.cast("string"))

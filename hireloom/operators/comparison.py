@@ -36,7 +36,8 @@ def reconcile(
     shown as the entries that only that side has, or by upstream ``repeats_only``.
     """
     record = F.struct(*fields, *lists)
-    paired = pick(upstream, key, upstream=record).join(pick(stored, key, stored=record), key, "full")
+    sent, held = pick(upstream, key, upstream=record), pick(stored, key, stored=record)
+    paired = sent.join(held, key, "full")
     ours, theirs = F.col("stored"), F.col("upstream")
     one_sided = F.when(ours.isNull(), "only_upstream").when(theirs.isNull(), "only_stored")
     nothing = F.lit(None)

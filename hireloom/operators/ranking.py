@@ -33,10 +33,10 @@ def best_matches(wanted: DataFrame, offered: DataFrame, count: int) -> DataFrame
 
     Joining the two on the term would pair every query with every item of a popular term. Instead,
     items are ranked once per combination of terms that some query wants: first single terms, then
-    pairs, and so on. A query scores only the leaders of its own combinations. That is exact: an item
-    that does not lead on the very terms it shares with a query is beaten by ``count`` items on those
-    terms alone. An item that leads on a combination need not be ranked on its extensions, so the
-    search ends as soon as the combinations become rare.
+    pairs, and so on. A query scores only the leaders of its own combinations. That is exact: an
+    item that does not lead on the very terms it shares with a query is beaten by ``count`` items on
+    those terms alone. An item that leads on a combination need not be ranked on its extensions, so
+    the search ends as soon as the combinations become rare.
     """
     queries = materialize(
         wanted.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("term"))).alias("wants"))
@@ -63,7 +63,7 @@ def _best_first() -> list[Column]:
 
 
 def _extend(combinations: DataFrame) -> DataFrame:
-    """Each way to extend ``terms`` by one ``added`` entry of ``rest``, which keeps the later ones."""
+    """Each way to extend ``terms`` by one ``added`` entry of ``rest``, leaving the later ones."""
     return combinations.select("*", F.posexplode("rest").alias("at", "added")).withColumns(
         {
             "terms": F.array_append("terms", F.col("added.term")),

@@ -34,9 +34,10 @@ def _normalize_batch(batch: DataFrame, tables: Database, history: History, out:
         status="record.status",
     ).replace(STATUS_DOMAINS, subset=["domain"])
     known = history.current(STATUSES)
+    if known is None:
+        known = tables[STATUSES]
     uses = rows.withColumnRenamed("change_id", "seen")
-    extended = extend_dictionary(tables[STATUSES] if known is None else known, uses, DEFAULT_RUN_TIME)
-    dictionary = out.save(STATUSES, extended)
+    dictionary = out.save(STATUSES, extend_dictionary(known, uses, DEFAULT_RUN_TIME))
     out.write(STATUS_WRITES, normalize_statuses(rows, dictionary, F.col("domain")))
 
 

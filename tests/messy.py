@@ -37,6 +37,8 @@ SENT_TIMES = [
     *("2026-03-16T09:00:00Z", "2026-03-16T23:59:59Z", "2026-03-17T00:00:00Z", "2026-03-16 09:00"),
     *("2026-02-30T09:00:00Z", "2026-03-16T24:00:00Z", "2026-03-16T09:00:60Z", "", "tbd"),
 ]
+AMOUNTS = ["12", " 9.25 ", "1.234", "1234567", "-1", "5.", "", "١٢", "7\n", 8.5]
+DATES = ["2026-02-28", " 2024-02-29", "2026-02-29", "2026-2-1", ""]
 FLAGS = ["true", " TRUE ", "False", "no", "", "t", "true\t", True, False]
 MASTER_COUNTS = {
     "vendor": 4,
@@ -60,11 +62,11 @@ class MessyDatabase:
     def tables(self) -> dict[str, list[dict]]:
         """The rows of all tables, by table name."""
         return {
-            "profiles_database": self._keyed("profiles_database", "p", PROFILE_COUNT, self._profile),
-            "applications_id": self._keyed("applications_id", "a", APPLICATION_COUNT, self._applied),
-            "screenings": self._keyed("screenings", "s", SCREENING_COUNT, self._screening),
-            "openings": self._keyed("openings", "o", OPENING_COUNT, self._opening),
-            "rooms": self._keyed("rooms", "r", ROOM_COUNT, self._room),
+            **self._keyed("profiles_database", "p", PROFILE_COUNT, self._profile),
+            **self._keyed("applications_id", "a", APPLICATION_COUNT, self._applied),
+            **self._keyed("screenings", "s", SCREENING_COUNT, self._screening),
+            **self._keyed("openings", "o", OPENING_COUNT, self._opening),
+            **self._keyed("rooms", "r", ROOM_COUNT, self._room),
             "assessment_sessions": [self._session(number) for number in range(30)],
             "screener_assignments": self._assignments(),
             "candidate_skill_map": self._ratings(),
@@ -110,9 +112,9 @@ class MessyDatabase:
     def _row(self, table: str, **values) -> dict:
         return {field.name: self._filler(field.type) for field in arrow_schema(table)} | values
 
-    def _keyed(self, table: str, prefix: str, count: int, make) -> list[dict]:
+    def _keyed(self, table: str, prefix: str, count: int, make) -> dict[str, list[dict]]:
         keys = [{"id": f"{prefix}{n}", "airtable_id": f"L{prefix}{n}"} for n in range(count)]
-        return [self._row(table, **(key | make(key["id"]))) for key in keys]
+        return {table: [self._row(table, **(key | make(key["id"]))) for key in keys]}
 
     def _delivered(self, rows: list[dict]) -> list[dict]:
         return rows + self.random.sample(rows, len(rows) // 10)
@@ -131,7 +133,7 @@ class MessyDatabase:
         return {
             "candidate_id": self._one(self._one(*CODES), f"CD9{rare}"),
             "candidate_contact": self._one(self._one(*PHONES), f"9-{rare}", None),
-            "candidate_email": self._one(None, " ", "A@x.example ", "a@x.example", *[f"{rare}@x"] * 9),
+            "candidate_email": self._one(None, " ", "A@x ", "a@x", *[f"{rare}@x"] * 9),
             "location_id": self._master("location"),
             "vendors_id": self._master("vendor"),
             "vendor_id": self._master("vendor"),
@@ -154,7 +156,7 @@ class MessyDatabase:
         }
 
     def _screening(self, _: str) -> dict:
-        documents = ['{"a": null, "b": [1.50, {}]}', "[]", "null", '"text"', " 1e400 ", '{"k":1,"k":2}']
+        documents = ['{"a": null, "b": [1.50]}', "[]", "null", '"text"', " 1e400 ", '{"k":1,"k":2}']
         return {
             "application_id": self._id("a", self._one(4, APPLICATION_COUNT)),
             "candidate_id": self._id("p", self._one(3, 40)),
@@ -326,8 +328,8 @@ class MessyDatabase:
             "candidate_name": self._one(*TEXTS),
             "candidate_contact": self._one(*PHONES, 555),
             "notice_period": self._one(*TEXTS),
-            "ctc_lpa": self._one("12", " 9.25 ", "1.234", "1234567", "-1", "5.", "", "١٢", "7\n", 8.5),
-            "last_working_day": self._one("2026-02-28", " 2024-02-29", "2026-02-29", "2026-2-1", ""),
+            "ctc_lpa": self._one(*AMOUNTS),
+            "last_working_day": self._one(*DATES),
             "is_resigned": self._one(*FLAGS),
             "is_draft": self._one(None, *FLAGS),
             "opening_links": self._one("Lo1", self._list(lambda: self._id("Lo", 2))),
