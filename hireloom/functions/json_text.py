@@ -12,13 +12,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import ColumnOrName, any_set, or_false
+from hireloom.functions.columns import ColumnOrName, any_set, as_column, or_false
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*[,}}\]])'
+_VALUE_END = r"\s*+[,}\]]"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?={_VALUE_END})'
 
 
 def _parse_enclosed(text: ColumnOrName, value_type: str) -> Column:
@@ -31,11 +32,22 @@ def _holds_one_value(envelope: Column) -> Column:
     return or_false(envelope["closed"] & (F.size(envelope["values"]) == 1))
 
 
+def _parse_whole(text: ColumnOrName, value_type: str) -> Column:
+    # Filtering a list of one tests the envelope without parsing the text a second time.
+    whole = F.filter(F.array(_parse_enclosed(text, value_type)), _holds_one_value)
+    return F.get(whole, 0)["values"][0]
+
+
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one complete JSON value."""
     return F.exists(F.array(_parse_enclosed(text, "string")), _holds_one_value)
 
 
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one complete JSON object."""
+    return _parse_whole(text, "struct<any_member string>").isNotNull()
+
+
 def parse_object(text: ColumnOrName, members: Mapping[str, str]) -> Column:
     """A struct of the given members, or null unless the text is one complete JSON object.
 
@@ -43,10 +55,11 @@ def parse_object(text: ColumnOrName, members: Mapping[str, str]) -> Column:
     as their JSON text. A member that is absent, or is no list where one is asked for, is null.
     """
     fields = ", ".join(f"`{name}` {data_type}" for name, data_type in members.items())
+    text = as_column(text)
     numbers_quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    envelope = _parse_enclosed(numbers_quoted, f"struct<{fields}>")
-    # Filtering a list of one tests the envelope without parsing the text a second time.
-    return F.get(F.filter(F.array(envelope), _holds_one_value), 0)["values"][0]
+    may_hold_number = text.rlike(f"[0-9]{_VALUE_END}")
+    exact = F.when(may_hold_number, numbers_quoted).otherwise(text)
+    return _parse_whole(exact, f"struct<{fields}>")
 
 
 def json_string(text: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import all_set, any_set, named, sort_key
+from hireloom.functions.columns import all_set, any_set, sort_key
 from hireloom.functions.ids import composite_key, derived_id
 from hireloom.functions.text import is_blank
 from hireloom.functions.times import epoch_minute
@@ -23,9 +23,9 @@ from hireloom.model.tables import (
     Tables,
     masters,
 )
-from hireloom.operators.admission import first_come_winners
-from hireloom.operators.frames import append_rows, one_row_each, pick
-from hireloom.operators.joins import balanced_join, lookup
+from hireloom.operators.admission import first_come_losers
+from hireloom.operators.frames import append_rows, pick
+from hireloom.operators.joins import balanced_join, lookup, without
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
@@ -33,108 +33,109 @@ from hireloom.sources.scratch import materialize
 BOOKING_OUTCOMES = "booking_outcomes"
 
 _ARGUMENTS = ("candidate_id", "application_id", "vendor_id", "room_id", "scheduled_at", "slot_key")
+_CLAIMS = {
+    "booking": ["application_id", "candidate_id", "minute"],
+    "slot_key": ["slot_key"],
+    "room_minute": ["room_id", "minute"],
+}
 
+# Per sort of claim, a table with one row for each claim that is held, and its `holder`.
+Holders = dict[str, DataFrame]
 
-def _claims() -> dict[str, Column]:
-    """The claims of a request or screening. One with a null part is null and matches nothing."""
-    minute = epoch_minute("scheduled_at")
-    return {
-        "booking": composite_key("b", "application_id", "candidate_id", minute),
-        "slot_key": composite_key("s", "slot_key"),
-        "room_minute": composite_key("r", "room_id", minute),
-    }
 
+def _with_minute(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("minute", epoch_minute("scheduled_at"))
 
-def each_claim(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per ``claim`` of a request or screening, with its ``sort`` and the kept columns."""
-    claims = {sort: {"claim": claim} for sort, claim in _claims().items()}
-    return rows.select(*kept, one_row_each("sort", claims)).where("claim IS NOT NULL")
 
+def stored_holders(screenings: DataFrame, batch: DataFrame | None = None) -> Holders:
+    """The claims that the screenings hold; if a small ``batch`` is given, only those it asks for.
 
-def stored_claims(screenings: DataFrame) -> DataFrame:
-    """Every claim of the screenings, with what a repeated request is told about its screening."""
-    return each_claim(screenings, "id", "airtable_id", "scheduled_at", "created_at")
+    A booking is held by its oldest screening. Of the other claims only the fact is kept.
+    """
+    oldest = F.min_by(F.struct("id", "airtable_id", "scheduled_at"), sort_key("created_at", "id"))
+    holders = {}
+    for claim, key in _CLAIMS.items():
+        claiming = _with_minute(screenings).where(all_set(*key))
+        if batch is not None:
+            asked = _with_minute(batch).select(*key).distinct()
+            claiming = balanced_join(claiming, asked, key, "left_semi")
+        holder = oldest if claim == "booking" else F.lit(True)
+        holders[claim] = claiming.groupBy(*key).agg(holder.alias("holder"))
+    return holders
 
 
-def _holders_by_sort(matches: DataFrame, name: str) -> DataFrame:
-    """Per request, the struct ``name`` with the ``holder`` of each of its claims, or null."""
-    holders = {
-        sort: F.max(F.when(F.col("sort") == sort, F.col("holder")))
-        for sort in ("booking", "slot_key", "room_minute")
-    }
-    return matches.groupBy("request_id").agg(F.struct(*named(**holders)).alias(name))
+def _with_holders(requests: DataFrame, holders: Holders, prefix: str) -> DataFrame:
+    """Add the holder of each of a request's claims, or null, as ``<prefix>_<claim>``."""
+    for claim, key in _CLAIMS.items():
+        held = holders[claim].withColumnRenamed("holder", f"{prefix}_{claim}")
+        requests = balanced_join(requests, held, key)
+    return requests
 
 
-def check_requests(requests: DataFrame, tables: Tables, claims: DataFrame) -> DataFrame:
-    """Each distinct request with its ``error``, and the ``stored`` screenings that it runs into.
+def _any_held(prefix: str) -> Column:
+    return any_set(*(f"{prefix}_{claim}" for claim in _CLAIMS))
 
-    ``claims`` are the `stored_claims`. Of several screenings with a claim, the oldest holds it.
-    """
-    requests = requests.distinct()
-    screening = F.struct("id", "airtable_id", "scheduled_at")
-    holders = claims.groupBy("claim").agg(
-        F.min_by(screening, sort_key("created_at", "id")).alias("holder")
-    )
-    matches = balanced_join(each_claim(requests, "request_id"), holders, "claim", "inner")
+
+def check_requests(requests: DataFrame, tables: Tables, stored: Holders) -> DataFrame:
+    """Each distinct request with its ``error``, if any, and the stored holders of its claims."""
     error = (
         F.when(~all_set(*_ARGUMENTS) | is_blank("slot_key"), "MISSING_REQUIRED_BOOKING_REFS")
         .when(F.isnull("candidate_unique_id"), "CANDIDATE_NOT_FOUND")
         .when(F.isnull("room_airtable_id"), "ROOM_NOT_FOUND")
     )
     return (
-        requests.join(_holders_by_sort(matches, "stored"), "request_id", "left")
+        _with_minute(requests.distinct())
         .transform(lookup, "candidate_id", tables[PROFILES], candidate_unique_id="candidate_id")
+        .transform(_with_holders, stored, "stored")
         .transform(lookup, "room_id", tables[ROOMS], room_airtable_id="airtable_id")
         .withColumn("error", error)
     )
 
 
-def _admitted_holders(checked: DataFrame) -> DataFrame:
-    """Per request, the struct ``admitted``: who in this batch, up to itself, holds its claims."""
-    valid = checked.where("error IS NULL AND stored.booking IS NULL")
-    contenders = pick(
-        valid.where("stored IS NULL AND insertable"),
-        id="request_id",
-        claims=F.array(*_claims().values()),
-    )
-    winners = lookup(first_come_winners(contenders), "id", valid, "scheduled_at", by="request_id")
-    holders = pick(winners, claim=F.explode("claims"), holder=F.struct("id", "scheduled_at"))
-    matches = balanced_join(each_claim(valid, "request_id"), holders, "claim", "inner")
-    return _holders_by_sort(matches.where("holder.id <= request_id"), "admitted")
+def _admitted_holders(checked: DataFrame) -> Holders:
+    """The claims of the requests that win among those with nothing stored in their way."""
+    contenders = checked.where(F.isnull("error") & ~_any_held("stored") & F.col("insertable"))
+    claims = F.array(*(composite_key(claim[0], *key) for claim, key in _CLAIMS.items()))
+    losers = first_come_losers(pick(contenders, id="request_id", claims=claims))
+    columns = dict.fromkeys(column for key in _CLAIMS.values() for column in key)
+    holder = F.struct("request_id", "scheduled_at")
+    winners = materialize(pick(without(contenders, "request_id", losers), *columns, holder=holder))
+    return {claim: winners.select(*key, "holder") for claim, key in _CLAIMS.items()}
 
 
-def decide_requests(requests: DataFrame, tables: Tables, claims: DataFrame) -> DataFrame:
+def decide_requests(requests: DataFrame, tables: Tables, stored: Holders) -> DataFrame:
     """Each distinct request with the outcome it would get if all were submitted one by one.
 
     The struct ``request`` keeps the arguments. The screening's columns, the candidate code and the
     room's upstream id are given for ``CREATED`` and ``DEDUPED`` only.
     """
     checked = materialize(
-        check_requests(requests, tables, claims)
+        check_requests(requests, tables, stored)
         .transform(lookup, "application_id", tables[APPLICATIONS], _application="id")
         .transform(lookup, "vendor_id", masters(tables, "vendor"), _vendor="id")
         .withColumn("insertable", all_set("_application", "_vendor"))
         .drop("_application", "_vendor")
     )
-    creator = F.col("admitted.booking.id")
+    own_id, creator = F.col("request_id"), F.col("admitted_booking.request_id")
+    first_clash = F.least("admitted_slot_key.request_id", "admitted_room_minute.request_id")
     outcome = (
         F.when(F.isnotnull("error"), F.col("error"))
-        .when(creator == F.col("request_id"), "CREATED")
-        .when(any_set("stored.booking", creator), "DEDUPED")
-        .when(any_set("stored", "admitted"), "SLOT_TAKEN")
+        .when(creator == own_id, "CREATED")
+        .when(F.isnotnull("stored_booking") | (creator < own_id), "DEDUPED")
+        .when(_any_held("stored") | (first_clash < own_id), "SLOT_TAKEN")
         .otherwise("FK_VIOLATION")
     )
-    decided = checked.join(_admitted_holders(checked), "request_id", "left")
-    new_id = derived_id(SCREENINGS, creator, _claims()["booking"])
+    new_id = derived_id(SCREENINGS, creator, *_CLAIMS["booking"])
     answer = {
-        "screening_id": F.coalesce("stored.booking.id", new_id),
-        "screening_airtable_id": F.col("stored.booking.airtable_id"),
-        "scheduled_at": F.coalesce("stored.booking.scheduled_at", "admitted.booking.scheduled_at"),
+        "screening_id": F.coalesce("stored_booking.id", new_id),
+        "screening_airtable_id": F.col("stored_booking.airtable_id"),
+        "scheduled_at": F.coalesce("stored_booking.scheduled_at", "admitted_booking.scheduled_at"),
         "created_by": creator,
         "candidate_unique_id": F.col("candidate_unique_id"),
         "room_airtable_id": F.col("room_airtable_id"),
     }
     booked = F.col("outcome").isin("CREATED", "DEDUPED")
+    decided = _with_holders(checked, _admitted_holders(checked), "admitted")
     return pick(
         decided.withColumn("outcome", outcome),
         "request_id",
@@ -157,7 +158,7 @@ def created_screenings(outcomes: DataFrame) -> DataFrame:
 
 def _admission_step(tables: Tables, out: Release) -> None:
     screenings = tables[SCREENINGS]
-    decided = decide_requests(tables[BOOKING_REQUESTS], tables, stored_claims(screenings))
+    decided = decide_requests(tables[BOOKING_REQUESTS], tables, stored_holders(screenings))
     outcomes = out.save(BOOKING_OUTCOMES, decided)
     out.write(SCREENINGS, append_rows(screenings, created_screenings(outcomes)))
 
@@ -175,10 +176,10 @@ def precheck_booking_requests(spark: SparkSession, source: str) -> DataFrame:
     """Check each request alone against the stored screenings, without booking anything."""
     tables = DeclaredTables(spark, source)
     return pick(
-        check_requests(tables[BOOKING_REQUESTS], tables, stored_claims(tables[SCREENINGS])),
+        check_requests(tables[BOOKING_REQUESTS], tables, stored_holders(tables[SCREENINGS])),
         "request_id",
         "error",
-        replay_of="stored.booking.id",
-        slot_key_taken=F.isnotnull("stored.slot_key"),
-        room_minute_taken=F.isnotnull("stored.room_minute"),
+        replay_of="stored_booking.id",
+        slot_key_taken=F.isnotnull("stored_slot_key"),
+        room_minute_taken=F.isnotnull("stored_room_minute"),
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName, named, or_false, or_zero, sort_key
@@ -45,16 +45,18 @@ def _weekly_plans(rooms: DataFrame) -> DataFrame:
     return rooms.withColumnRenamed("id", "room_id").withColumn("daily_slots", daily_slots)
 
 
-def _is_open(day: ColumnOrName) -> Column:
-    return or_false(F.array_contains("days_of_week", F.dayname(day))) & (F.col("daily_slots") > 0)
-
-
-def _open_days(rooms: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """One row per room and ``day`` on which it has slots."""
+def _room_days(rooms: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each room's weekly plan, once for every ``day`` of the range."""
     if first_day > last_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
-    return _weekly_plans(rooms).withColumn("day", days).where(_is_open("day"))
+    return _weekly_plans(rooms).withColumn("day", days)
+
+
+def _is_open() -> Column:
+    """Whether a weekly plan has slots on the row's ``day``."""
+    planned_day = or_false(F.array_contains("days_of_week", F.dayname("day")))
+    return planned_day & (F.col("daily_slots") > 0)
 
 
 def _expand(days: DataFrame) -> DataFrame:
@@ -66,7 +68,9 @@ def _expand(days: DataFrame) -> DataFrame:
     )
 
 
-def _by_room_minute(rows: DataFrame, time: ColumnOrName, first_day: date, last_day: date):
+def _by_room_minute(
+    rows: DataFrame, time: ColumnOrName, first_day: date, last_day: date
+) -> GroupedData:
     """The rows within the range, grouped by ``room_id``, ``day`` and ``minute``."""
     placed = rows.withColumns({"day": utc_date(time), "minute": epoch_minute(time)})
     in_range = F.isnotnull("room_id") & F.col("day").between(first_day, last_day)
@@ -94,7 +98,7 @@ def slot_grid(tables: Tables, rooms: DataFrame, first_day: date, last_day: date)
         .agg(F.collect_list("minute").alias("cancelled"))
     )
     days = (
-        spread(_open_days(rooms, first_day, last_day), *room_day)
+        spread(_room_days(rooms, first_day, last_day).where(_is_open()), *room_day)
         .join(booked, room_day, "left")
         .join(cancelled, room_day, "left")
     )
@@ -132,7 +136,7 @@ def generate_slots(
 ) -> DataFrame:
     """Expand the active rooms' weekly plans into whole slots, for both days and all between."""
     rooms = spread(DeclaredTables(spark, source)[ROOMS], "id")
-    slots = _expand(_open_days(rooms, first_day, last_day))
+    slots = _expand(_room_days(rooms, first_day, last_day).where(_is_open()))
     return slots.select("room_id", "slot_start", "slot_end", "slot_no")
 
 
@@ -177,29 +181,26 @@ def available_slots(
     return offered.select("vendor_id", "room_id", "slot_start", "slot_end")
 
 
-def room_utilization(
-    spark: SparkSession,
-    source: str,
-    *,
-    first_day: date = date(2025, 10, 1),
-    last_day: date = date(2026, 3, 31),
-) -> DataFrame:
-    """Compare each room's planned slots with its bookings, per month of the range.
+def _monthly_slots(rooms: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Every room and ``month_start`` with its number of ``slots`` within the range."""
+    slots = F.when(_is_open(), F.col("daily_slots")).otherwise(0)
+    return (
+        _room_days(spread(rooms, "id"), first_day, last_day)
+        .groupBy("room_id", F.trunc("day", "month").alias("month_start"))
+        .agg(F.sum(slots).alias("slots"))
+    )
 
-    A screening that starts in no slot's first minute is ``off_plan``. Slots are counted and matched
-    by arithmetic on the weekly plan, without being listed.
-    """
-    tables = DeclaredTables(spark, source)
-    plans = _weekly_plans(tables[ROOMS])
 
+def _monthly_use(tables: Tables, first_day: date, last_day: date) -> DataFrame:
+    """Per room and ``month_start``, its ``screenings``, ``booked_slots`` and ``off_plan``."""
     since_opening = F.pmod("minute", F.lit(MINUTES_PER_DAY)) - F.expr("daily_start_time div 60")
     slot_index = F.try_divide(since_opening, "slot_duration_minutes")
     starts_slot = (slot_index % 1 == 0) & (slot_index >= 0) & (slot_index < F.col("daily_slots"))
-    on_plan = _is_open("day") & starts_slot
+    on_plan = _is_open() & starts_slot
     time = F.coalesce("scheduled_at", "legacy_date")
     minutes = _by_room_minute(tables[SCREENINGS], time, first_day, last_day).count()
-    used = (
-        balanced_join(minutes, plans, "room_id", "inner")
+    return (
+        balanced_join(minutes, _weekly_plans(tables[ROOMS]), "room_id", "inner")
         .groupBy("room_id", F.trunc("day", "month").alias("month_start"))
         .agg(
             F.sum("count").alias("screenings"),
@@ -208,18 +209,23 @@ def room_utilization(
         )
     )
 
-    first_month = F.lit(first_day.replace(day=1))
-    months = F.sequence(first_month, F.lit(last_day), F.expr("INTERVAL 1 MONTH"))
-    days = F.sequence(
-        F.greatest("month_start", F.lit(first_day)),
-        F.least(F.last_day("month_start"), F.lit(last_day)),
-    )
-    open_days = F.size(F.filter(days, lambda day: _is_open(day)))
-    planned = plans.withColumn("month_start", F.explode(months)).select(
-        "room_id", "month_start", (open_days * F.col("daily_slots")).cast("bigint").alias("slots")
-    )
+
+def room_utilization(
+    spark: SparkSession,
+    source: str,
+    *,
+    first_day: date = date(2025, 10, 1),
+    last_day: date = date(2026, 3, 31),
+) -> DataFrame:
+    """Compare each room's planned slots with its bookings, per month of the range.
+
+    A screening that starts in no slot's first minute is ``off_plan``. Slots are counted and matched
+    by arithmetic on the weekly plan, without being listed.
+    """
+    tables = DeclaredTables(spark, source)
     return (
-        planned.join(used, ["room_id", "month_start"], "left")
+        _monthly_slots(tables[ROOMS], first_day, last_day)
+        .join(_monthly_use(tables, first_day, last_day), ["room_id", "month_start"], "left")
         .fillna(0)
         .withColumn("utilization", F.try_divide("booked_slots", "slots"))
     )

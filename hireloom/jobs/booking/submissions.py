@@ -57,11 +57,12 @@ def _with_holders(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     first = submissions.groupBy("phone").agg(F.min(F.struct("change_id", "vendor_id")).alias("new"))
     unheld = F.isnull("stored")
+    new_id = derived_id(PROFILES, "new.change_id", "phone")
     holders = pick(
         first.join(stored, "phone", "left"),
         "phone",
         stored_profile_id="stored.id",
-        profiles_database_id=F.coalesce("stored.id", derived_id("submission", "new.change_id")),
+        profiles_database_id=F.coalesce("stored.id", new_id),
         owner_id=F.when(unheld, F.col("new.vendor_id")).otherwise(F.col("stored.vendors_id")),
         founding_change=F.when(unheld, F.col("new.change_id")),
     )

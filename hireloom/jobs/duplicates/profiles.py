@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import or_zero, sort_key
+from hireloom.functions.columns import all_set, or_zero, sort_key
 from hireloom.model.tables import (
     APPLICATION_KEY,
     APPLICATIONS,
@@ -119,11 +119,11 @@ def merge_profiles(tables: Tables, mapping: DataFrame, moves: DataFrame) -> dict
 
 def _keys_made_duplicates(applications: DataFrame, mapping: DataFrame) -> DataFrame:
     """The application keys under which the merge brings together rows of different profiles."""
-    keyed = pick(applications, *APPLICATION_KEY, was="profiles_database_id").dropna()
+    old_keys = applications.groupBy(*APPLICATION_KEY).count().where(all_set(*APPLICATION_KEY))
     return (
-        repoint(keyed, "profiles_database_id", mapping)
+        repoint(old_keys, "profiles_database_id", mapping)
         .groupBy(*APPLICATION_KEY)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("was").alias("merged_profiles"))
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("merged_profiles"))
         .where("merged_profiles > 1")
     )
 

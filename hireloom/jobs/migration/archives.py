@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import all_set, named, or_zero
+from hireloom.functions.columns import all_set, named
 from hireloom.model.rules import RATING_RANGES
 from hireloom.model.tables import APPLICATIONS, PROFILES, RATINGS, SCREENINGS, Tables
 from hireloom.operators.comparison import missing_from
@@ -105,8 +105,8 @@ def legacy_column_cleanup(spark: SparkSession, source: str, target: str | None =
 def _key_breaches(rows: DataFrame, key: Sequence[str], nulls_allowed: bool) -> DataFrame:
     size, complete = F.col("count"), all_set(*key)
     broken = F.when(complete, size > 1).otherwise(not nulls_allowed)
-    totals = named(rows_checked=or_zero(F.sum(size)), violations=or_zero(F.sum(F.when(broken, size))))
-    return rows.groupBy(*key).count().agg(*totals)
+    totals = named(rows_checked=F.sum(size), violations=F.sum(F.when(broken, size)))
+    return rows.groupBy(*key).count().agg(*totals).fillna(0)
 
 
 def check_ratings(ratings: DataFrame) -> DataFrame:

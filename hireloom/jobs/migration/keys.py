@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,25 +109,19 @@ def _link_report(rows: DataFrame, link: Reference, outcome: Column) -> DataFrame
 
 
 def _rekey_step(tables: Tables, out: Release) -> None:
-    owners = {
-        link: key_owners(tables[link.parent.table], link.parent.column)
-        for link in LOGICAL_REFERENCES
-    }
-    rekeyed = {link.table: tables[link.table] for link in owners}
-    for link, keys in owners.items():
-        surrogate = _SURROGATE_COLUMNS[link.parent.table]
-        rows = rekeyed[link.table].drop(surrogate)
-        rekeyed[link.table] = lookup(rows, link.column, keys, by="natural_key", **{surrogate: "id"})
-    out.write_all(rekeyed)
-
+    rekeyed = {link.table: tables[link.table] for link in LOGICAL_REFERENCES}
     unresolved = []
-    outcome = F.when(F.isnull("owners"), "unknown").otherwise("ambiguous")
-    for link, keys in owners.items():
+    for link in LOGICAL_REFERENCES:
         surrogate = _SURROGATE_COLUMNS[link.parent.table]
-        rows = out[link.table].where(F.isnotnull(link.column) & F.isnull(surrogate))
-        judged = lookup(rows, link.column, keys.where("owners > 1"), "owners", by="natural_key")
-        unresolved.append(_link_report(judged, link, outcome))
-    out.write(UNRESOLVED_KEYS, stack(unresolved))
+        keys = key_owners(tables[link.parent.table], link.parent.column)
+        resolve = partial(lookup, by="natural_key", **{surrogate: "id"})
+        rekeyed[link.table] = resolve(rekeyed[link.table].drop(surrogate), link.column, keys)
+
+        linking = tables[link.table].select("id", link.column).dropna()
+        failed = resolve(linking, link.column, keys, "owners").where(F.isnull(surrogate))
+        outcome = F.when(F.isnull("owners"), "unknown").otherwise("ambiguous")
+        unresolved.append(_link_report(failed, link, outcome))
+    out.write_all({**rekeyed, UNRESOLVED_KEYS: stack(unresolved)})
 
 
 def rekey_skill_links(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

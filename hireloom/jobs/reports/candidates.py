@@ -17,7 +17,7 @@ from hireloom.sources.database import DeclaredTables
 def _applied_openings(tables: Tables) -> DataFrame:
     """Per profile, the sorted sets of opening codes, labels and required document types.
 
-    Each set is gathered without its repeats, before the shuffle as well as after it.
+    Repeated applications are dropped first, so a profile gathers no more than its own row shows.
     """
     departments, documents = masters(tables, "department"), masters(tables, "document")
     required = linked_values(departments, "document_ids", documents, "name", by="id")
@@ -28,7 +28,7 @@ def _applied_openings(tables: Tables) -> DataFrame:
         label=F.concat(F.col("opening_id").cast("string"), F.lit("-"), "job_title"),
         documents="linked",
     )
-    applied = tables[APPLICATIONS].select("profiles_database_id", "openings_id").dropna()
+    applied = tables[APPLICATIONS].select("profiles_database_id", "openings_id").dropna().distinct()
     lists = named(
         opening_codes=sorted_set("code"),
         opening_labels=sorted_set("label"),

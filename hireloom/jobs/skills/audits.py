@@ -15,9 +15,10 @@ from hireloom.functions.columns import named, or_zero
 from hireloom.functions.text import is_blank, words
 from hireloom.model.tables import APPLICATIONS, OPENINGS, SCREENINGS, Tables
 from hireloom.operators.frames import pick
-from hireloom.operators.joins import balanced_join, lookup
+from hireloom.operators.joins import balanced_join, lookup, spread
 from hireloom.sources.database import Database, DeclaredTables
 from hireloom.sources.release import Release, run_step
+from hireloom.sources.scratch import materialize
 
 SCREENER_AUDITS = "screener_audits"
 
@@ -32,7 +33,8 @@ def opening_topics(openings: DataFrame) -> DataFrame:
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     text = F.concat_ws("\n", "job_title", "job_description")
-    used = pick(openings, "id", word=F.explode(F.array_except(words(text), stop_words)))
+    content_words = F.explode(F.array_except(words(text), stop_words))
+    used = materialize(pick(spread(openings, "id"), "id", word=content_words))
     weight = F.log1p(F.lit(openings.count()) / F.count("*"))
     weights = used.groupBy("word").agg(weight.alias("weight"))
     topics = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)

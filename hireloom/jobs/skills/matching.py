@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import or_empty, or_zero
+from hireloom.functions.columns import or_zero
 from hireloom.functions.ids import derived_id
 from hireloom.functions.text import words
 from hireloom.model.tables import APPLICATIONS, OPENINGS, PROFILES, RATINGS, Tables, masters
 from hireloom.operators.frames import pick
 from hireloom.operators.hierarchy import find_roots
-from hireloom.operators.joins import balanced_join, lookup
+from hireloom.operators.joins import balanced_join, lookup, spread
 from hireloom.operators.ranking import best_matches, top_per_group
 from hireloom.operators.survivors import with_reference_counts
 from hireloom.sources.database import DeclaredTables
@@ -69,20 +69,20 @@ def skill_catalog(tables: Tables) -> DataFrame:
 def wanted_skills(openings: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct ``(query, term)`` pairs of an opening and a skill that it requires or names.
 
-    Every run of words in the title and description, up to the longest skill name, is looked up.
+    Each word of the title and description is joined to the names that begin with it, and only
+    those are compared in full.
     """
     longest = max(1, catalog.agg(F.max(F.size("name"))).first()[0] or 1)
-    texts = pick(openings, "id", text=F.explode(F.array("job_title", "job_description")))
-    runs = F.transform(
-        "words", lambda _, at: F.array_join(F.slice("words", at + 1, F.col("length")), " ")
+    texts = F.explode(F.array(words("job_title"), words("job_description")))
+    positions = (
+        pick(spread(openings, "id"), "id", words=texts)
+        .select("id", "words", F.posexplode("words").alias("at", "word"))
+        .select("id", "word", F.slice("words", F.col("at") + 1, longest).alias("from_here"))
     )
-    phrases = (
-        pick(texts, "id", words=or_empty(words("text")))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(longest))))
-        .select("id", F.explode(F.array_distinct(runs)).alias("phrase"))
+    names = pick(catalog, "term", "name", word=F.get("name", 0)).distinct()
+    mentioned = balanced_join(positions, names, "word", "inner").where(
+        "slice(from_here, 1, size(name)) = name"
     )
-    names = pick(catalog, "term", phrase=F.array_join("name", " ")).distinct()
-    mentioned = balanced_join(phrases, names, "phrase", "inner")
     requirements = pick(openings, "id", skill_id=_required_skills())
     required = balanced_join(requirements, catalog, "skill_id", "inner")
     pair = (F.col("id").alias("query"), "term")

@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import named, or_zero
+from hireloom.functions.json_text import is_json_object
 from hireloom.functions.text import folded
-from hireloom.functions.times import (
-    MICROS_PER_SECOND,
-    SECONDS_PER_DAY,
-    seconds_between,
-    utc_date,
-)
+from hireloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, seconds_between, utc_date
 from hireloom.model.tables import APPLICATIONS, CHANGES, OPENINGS, PROFILES
 from hireloom.operators.comparison import reconcile
 from hireloom.operators.frames import pick, stack_labelled
 from hireloom.operators.joins import lookup
 from hireloom.operators.running import Running, with_running
 from hireloom.sources.database import DeclaredTables
-from hireloom.sources.feed import changes_of, decode, latest_versions, readable
+from hireloom.sources.feed import changes_of, latest_versions, readable
 
 
 def sync_backlog(spark: SparkSession, source: str) -> DataFrame:
@@ -59,7 +55,7 @@ def sync_feed_health(
     """
     deliveries = DeclaredTables(spark, source)[CHANGES]
     header = ("change_id", "source_table", "airtable_id", "modified_at", "received_at")
-    changes = decode(deliveries).groupBy(*header, F.isnull("record").alias("broken")).count()
+    changes = deliveries.groupBy(*header, (~is_json_object("payload")).alias("broken")).count()
     ordered = with_running(
         changes,
         ["source_table", "airtable_id"],

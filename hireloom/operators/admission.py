@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.components import connected_components
 from hireloom.operators.frames import pick, stack
-from hireloom.operators.joins import lookup, matching, spread, without
+from hireloom.operators.joins import balanced_join, lookup, matching, spread, without
 from hireloom.operators.running import with_position
 from hireloom.session import task_rows
 from hireloom.sources.scratch import materialize
@@ -25,86 +25,75 @@ from hireloom.sources.scratch import materialize
 _STALLED_SHARE = 0.5
 
 
-def first_come_winners(requests: DataFrame) -> DataFrame:
-    """The winners among requests, each a unique, ordering ``id`` and its distinct ``claims``.
+def first_come_losers(requests: DataFrame) -> DataFrame:
+    """The ``id`` of each request that loses. A request is a unique, ordering id and its ``claims``.
 
-    A pass admits every request that is the earliest on all its claims and drops those that clash
-    with them. That settles a claim in one step, however many want it, but advances along a chain of
+    In a pass, every request that is the earliest on all its claims wins, and those that clash with
+    it lose. That settles a claim in one step, however many want it, but advances along a chain of
     clashes only one link at a time. So where passes stall, each chain is walked inside a task, a
     bounded stretch at a time. The same walk settles the last requests once they fit one task.
     """
     limit = task_rows(requests.sparkSession)
     pending = requests.select("id", "claims")
-    winners, remaining, stalled = [], None, False
-    while remaining is None or remaining > limit:
-        won = _walk(_earliest_of_each_chain(pending, limit)) if stalled else _unopposed(pending)
-        winners.append(materialize(won))
-        pending = materialize(_undecided(pending, winners[-1]))
+    losers, remaining = [], None
+    while True:
+        opposed = _opposed(pending)
+        losers.append(opposed.where("beaten").select("id"))
+        pending = materialize(matching(pending, "id", opposed.where("NOT beaten")))
         before, remaining = remaining, pending.count()
-        stalled = before is not None and not stalled and remaining > before * _STALLED_SHARE
+        if remaining <= limit:
+            break
+        if before is not None and remaining > before * _STALLED_SHARE:
+            losers.append(materialize(_walk(_earliest_of_each_chain(pending, limit))))
+            pending = without(pending, "id", losers[-1])
     if remaining:
-        winners.append(_walk(pending.withColumn("chain", F.lit(0)).coalesce(1)))
-    return stack(winners)
+        losers.append(_walk(pending.withColumn("chain", F.lit(0)).coalesce(1)))
+    return stack(losers)
 
 
-def _each_claim(requests: DataFrame) -> DataFrame:
-    return pick(requests, "id", wanted=F.size("claims"), claim=F.explode("claims"))
+def _rivals(requests: DataFrame) -> DataFrame:
+    """Each request's ``id`` with the earliest ``rival`` on each claim where it is not the first."""
+    claims = pick(requests, "id", claim=F.explode("claims"))
+    contested = claims.groupBy("claim").agg(F.min("id").alias("rival"), F.max("id").alias("last"))
+    rivals = balanced_join(claims, contested.where("rival < last"), "claim", "inner")
+    return rivals.where("rival < id").select("id", "rival")
 
 
-def _earliest_per_claim(requests: DataFrame) -> DataFrame:
+def _opposed(requests: DataFrame) -> DataFrame:
+    """The requests that have a rival. They are ``beaten`` if one of those has none itself."""
+    rivals = materialize(_rivals(requests))
     return (
-        _each_claim(requests)
-        .groupBy("claim")
-        .agg(F.min("id").alias("id"), F.min_by("wanted", "id").alias("wanted"))
+        lookup(rivals, "rival", rivals.select("id").distinct(), opposed_rival="id")
+        .groupBy("id")
+        .agg(F.bool_or(F.isnull("opposed_rival")).alias("beaten"))
     )
 
 
-def _unopposed(requests: DataFrame) -> DataFrame:
-    """The requests that are the earliest on every one of their claims."""
-    return (
-        _earliest_per_claim(requests)
-        .groupBy("id", "wanted")
-        .agg(F.collect_list("claim").alias("claims"))
-        .where("size(claims) = wanted")
-        .drop("wanted")
-    )
-
-
-def _undecided(requests: DataFrame, winners: DataFrame) -> DataFrame:
-    """The requests that share no claim with a winner."""
-    decided = matching(_each_claim(requests), "claim", _each_claim(winners), by="claim")
-    return without(requests, "id", decided)
-
-
 def _earliest_of_each_chain(requests: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` requests of each group that clashes connect; the rest wait their turn.
 
     A request depends only on earlier ones of its own group, so these can be decided by themselves.
     """
-    claims = lookup(
-        _each_claim(requests), "claim", _earliest_per_claim(requests), by="claim", other="id"
-    )
-    chains = connected_components(pick(claims, "other", one="id").where("one <> other"))
-    chained = lookup(requests, "id", chains, "component")
-    chained = materialize(pick(chained, "id", "claims", chain=F.coalesce("component", "id")))
+    chains = connected_components(pick(_rivals(requests), one="id", other="rival"))
+    chained = materialize(pick(requests.join(chains, "id"), "id", "claims", chain="component"))
     earliest = with_position(chained, ["chain"], "id").where(F.col("position") <= limit)
     return spread(earliest.select("id", "claims", "chain"), "chain")
 
 
 def _walk(requests: DataFrame) -> DataFrame:
-    """Decide requests in order. Each ``chain`` must lie within one partition."""
+    """The losers, found by taking the requests in order. No ``chain`` may span partitions."""
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, held = None, set()
         for batch in batches:
-            wins = []
+            loses = []
             for chain, claims in zip(batch["chain"], batch["claims"], strict=True):
                 if chain != current:
                     current, held = chain, set()
-                wins.append(held.isdisjoint(claims))
-                if wins[-1]:
+                loses.append(not held.isdisjoint(claims))
+                if not loses[-1]:
                     held.update(claims)
-            yield batch.loc[wins, ["id", "claims"]]
+            yield batch.loc[loses, ["id"]]
 
-    schema = requests.select("id", "claims").schema
-    return requests.sortWithinPartitions("chain", "id").mapInPandas(decide, schema)
+    in_order = requests.sortWithinPartitions("chain", "id")
+    return in_order.mapInPandas(decide, requests.select("id").schema)

@@ -38,23 +38,17 @@ def best_matches(wanted: DataFrame, offered: DataFrame, count: int) -> DataFrame
     those terms alone. An item that leads on a combination need not be ranked on its extensions, so
     the search ends as soon as the combinations become rare.
     """
-    queries = materialize(
-        wanted.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("term"))).alias("wants"))
-    )
-    relevant = balanced_join(offered, wanted.select("term").distinct(), "term", "left_semi")
-    offers = F.sort_array(F.collect_list(F.struct("term", "points")))
-    items = materialize(relevant.groupBy("item").agg(offers.alias("offers")))
+    terms = wanted.select("term").distinct()
+    # Terms take part as short numbers. Once written, these stay put whatever is computed again.
+    numbers = materialize(terms.withColumn("number", F.monotonically_increasing_id()))
+    queries = _listed(balanced_join(wanted, numbers, "term", "inner"), "query", "wants")
+    items = _listed(balanced_join(offered, numbers, "term", "inner"), "item", "offers")
 
     pairs = balanced_join(_nominees(queries, items, count), items, "item", "inner")
-    shared = F.filter("offers", lambda offer: F.array_contains("wants.term", offer["term"]))
+    shared = F.filter("offers", lambda offer: F.array_contains("wants.number", offer["number"]))
     scored = pick(pairs.join(queries, "query"), "query", "item", shared=shared)
-    totals = pick(
-        scored,
-        "query",
-        "item",
-        points=F.aggregate("shared.points", F.lit(0).cast("bigint"), lambda sum, n: sum + n),
-        shared="shared.term",
-    )
+    points = F.aggregate("shared.points", F.lit(0).cast("bigint"), lambda total, one: total + one)
+    totals = pick(scored, "query", "item", points=points, shared=F.sort_array("shared.term"))
     return top_per_group(totals, ["query"], _best_first(), count)
 
 
@@ -62,11 +56,17 @@ def _best_first() -> list[Column]:
     return [F.desc("points"), F.asc("item")]
 
 
+def _listed(rows: DataFrame, owner: str, name: str) -> DataFrame:
+    """Per owner, the list ``name`` of its rows, in the order of their terms' numbers."""
+    entry = F.struct("number", *rows.drop(owner, "number").columns)
+    return materialize(rows.groupBy(owner).agg(F.sort_array(F.collect_list(entry)).alias(name)))
+
+
 def _extend(combinations: DataFrame) -> DataFrame:
     """Each way to extend ``terms`` by one ``added`` entry of ``rest``, leaving the later ones."""
     return combinations.select("*", F.posexplode("rest").alias("at", "added")).withColumns(
         {
-            "terms": F.array_append("terms", F.col("added.term")),
+            "terms": F.concat_ws(" ", "terms", "added.number"),
             "rest": F.slice("rest", F.col("at") + 2, F.size("rest")),
         }
     )
@@ -74,12 +74,15 @@ def _extend(combinations: DataFrame) -> DataFrame:
 
 def _nominees(queries: DataFrame, items: DataFrame, count: int) -> DataFrame:
     """The distinct ``(query, item)`` pairs in which the item leads on terms the query wants."""
-    asked = pick(queries, "query", terms=F.slice("wants.term", 1, 0), rest="wants")
-    contending = pick(items, "item", terms=F.slice("offers.term", 1, 0), rest="offers")
-    contending = contending.withColumn("points", F.lit(0).cast("bigint"))
+
+    def numbered(entries: str) -> Column:
+        return F.transform(entries, lambda entry: entry.dropFields("term"))
+
+    asked = pick(queries, "query", terms=F.lit(""), rest=numbered("wants"))
+    contending = pick(items, "item", terms=F.lit(""), rest=numbered("offers"), points=F.lit(0))
     nominees = []
     while True:
-        asked = _extend(asked).drop("at", "added")
+        asked = materialize(_extend(asked).drop("at", "added"))
         extended = _extend(contending).withColumn("points", F.expr("points + added.points"))
         in_demand = asked.select("terms").distinct()
         entrants = materialize(

@@ -59,7 +59,8 @@ def decide_application_merge(tables: Tables, out: Release) -> None:
 
 
 def _decide_profile_prune(tables: Tables, out: Release) -> None:
-    out.write(PRUNED_PROFILES, prunable_profiles(after_application_cleanup(tables)))
+    remaining = after_application_cleanup(tables)[APPLICATIONS]
+    out.write(PRUNED_PROFILES, prunable_profiles(replacing(tables, {APPLICATIONS: remaining})))
 
 
 def _apply_decisions(tables: Tables, out: Release) -> None:

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from hireloom.sources.database import Database, is_published
-from hireloom.sources.release import Step, publish, target_or_default
+from hireloom.sources.database import Database
+from hireloom.sources.release import Step, publish_once, target_or_default
 
 
 def run_plan(
@@ -22,14 +22,5 @@ def run_plan(
     target = target_or_default(spark, target)
     tables = Database(spark, source)
     for name, step in stages.items():
-        tables = _publish_once(tables, f"{target}/stages/{name}", step)
-    return _publish_once(tables, target, final)
-
-
-def _publish_once(tables: Database, target: str, step: Step) -> Database:
-    if not is_published(tables.spark, target):
-        return publish(tables, target, step)
-    finished = Database(tables.spark, target)
-    if finished.source.folder != tables.folder:
-        raise FileExistsError(f"{target} holds the result of a run on {finished.source.folder}")
-    return finished
+        tables = publish_once(tables, f"{target}/stages/{name}", step)
+    return publish_once(tables, target, final)

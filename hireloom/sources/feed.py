@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import sort_key
-from hireloom.functions.json_text import parse_object
+from hireloom.functions.json_text import is_json_object, parse_object
 
 UNREADABLE = "unreadable_payload"
 
@@ -27,9 +27,7 @@ def changes_of(changes: DataFrame, *source_tables: str) -> DataFrame:
     return changes.where(F.col("source_table").isin(*source_tables))
 
 
-def decode(
-    changes: DataFrame, members: Sequence[str] = ("id",), lists: Sequence[str] = ()
-) -> DataFrame:
+def decode(changes: DataFrame, members: Sequence[str], lists: Sequence[str] = ()) -> DataFrame:
     """Add the struct ``record`` with the payload's text ``members`` and text ``lists``.
 
     ``record`` is null where the payload is not a complete JSON object.
@@ -46,7 +44,7 @@ def readable(changes: DataFrame, members: Sequence[str], lists: Sequence[str] =
 
 def unreadable(changes: DataFrame) -> DataFrame:
     """Each change whose payload is not a complete JSON object, once, with that as its reason."""
-    broken = decode(changes).where("record IS NULL").drop("record")
+    broken = changes.where(~is_json_object("payload"))
     return broken.distinct().withColumn("reason", F.lit(UNREADABLE))
 
 

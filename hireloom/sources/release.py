@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from hireloom.errors import IntegrityError
 from hireloom.sources import files
-from hireloom.sources.database import MANIFEST, PUBLISHED_FOLDER, Database, table_path
+from hireloom.sources.database import MANIFEST, PUBLISHED_FOLDER, Database, is_published, table_path
 from hireloom.sources.scratch import scratch_scope, shared_folder
 
 _CONCURRENT_ACTIONS = 8
@@ -128,6 +128,16 @@ def publish(tables: Database, target: str, step: Step) -> Database:
     return Database(spark, target)
 
 
+def publish_once(tables: Database, target: str, step: Step) -> Database:
+    """Like `publish`, but take over the result of an earlier run on the same tables."""
+    if not is_published(tables.spark, target):
+        return publish(tables, target, step)
+    finished = Database(tables.spark, target)
+    if finished.source.folder != tables.folder:
+        raise FileExistsError(f"{target} holds the result of a run on {finished.source.folder}")
+    return finished
+
+
 def run_step(spark: SparkSession, source: str, target: str | None, step: Step) -> Database:
     """Run ``step`` from one folder to another, and return the published database."""
     return publish(Database(spark, source), target_or_default(spark, target), step)

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hireloom.model.tables import SCHEMAS
+from hireloom.model.tables import SCHEMAS, Tables
 from hireloom.operators.joins import needed_by, without
 from hireloom.sources import files
 from hireloom.sources.database import PUBLISHED_FOLDER, Database, is_published, table_path
-from hireloom.sources.release import Release, publish
+from hireloom.sources.release import Release, publish_once
 
 QUARANTINE = "quarantine"
 
@@ -39,14 +39,14 @@ class History:
                 return Database(self._spark, f"{self._folder}/{name}")
         return None
 
-    def current(self, table: str) -> DataFrame | None:
+    def latest(self, table: str) -> DataFrame | None:
         """A table that every batch writes whole, as the newest left it; None before the first."""
         newest = self._newest()
         return None if newest is None else newest[table]
 
     def appended(self, table: str) -> DataFrame | None:
         """The rows that all batches together have added to a table; None before the first."""
-        newest = self.current(table)
+        newest = self.latest(table)
         if newest is None:
             return None
         every_batch = table_path(f"{self._folder}/*/{PUBLISHED_FOLDER}", table)
@@ -63,14 +63,16 @@ class History:
 
 @dataclass(frozen=True)
 class Stream:
-    """A streaming job: the log table it reads, the column that gives its order, and its step.
+    """A streaming job over the rows of a ``log`` table, which arrive by their ``order`` column.
 
-    The step takes a batch, the stored tables, the stream's history and the release to write to.
+    ``step`` takes a batch, the stored tables, the stream's history and the release to write to.
+    ``current`` gives the tables that the stream maintains, as of its last finished batch.
     """
 
     log: str
     order: str
-    step: Callable[[DataFrame, Database, History, Release], None]
+    step: Callable[[DataFrame, Tables, History, Release], None]
+    current: Callable[[Tables, History], dict[str, DataFrame]]
 
 
 def start(
@@ -89,8 +91,7 @@ def start(
             stream.step(batch, stored, history, out)
 
         # Spark repeats a batch if it stopped between the batch's end and its own checkpoint.
-        if not is_published(spark, history.batch_folder(batch_id)):
-            publish(tables, history.batch_folder(batch_id), step)
+        publish_once(tables, history.batch_folder(batch_id), step)
 
     arrivals = spark.readStream.schema(SCHEMAS[stream.log]).parquet(inbox, recursiveFileLookup=True)
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}

@@ -9,8 +9,7 @@ from hireloom.jobs.booking.requests import (
     BOOKING_OUTCOMES,
     created_screenings,
     decide_requests,
-    each_claim,
-    stored_claims,
+    stored_holders,
 )
 from hireloom.model.tables import (
     APPLICATIONS,
@@ -22,8 +21,7 @@ from hireloom.model.tables import (
 )
 from hireloom.operators.frames import append_rows, pick
 from hireloom.operators.joins import needed_by
-from hireloom.sources.database import Database
-from hireloom.sources.release import Release, target_or_default
+from hireloom.sources.release import Release
 from hireloom.sources.scratch import materialize
 from hireloom.streaming.batches import History, Stream
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
@@ -31,25 +29,29 @@ from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 BOOKED_SCREENINGS = "booked_screenings"
 
 
-def current_screenings(tables: Tables, history: History) -> DataFrame:
+def _all_screenings(tables: Tables, history: History) -> DataFrame:
     """The stored screenings and all that the stream has booked since."""
     booked = history.appended(BOOKED_SCREENINGS)
     return tables[SCREENINGS] if booked is None else append_rows(tables[SCREENINGS], booked)
 
 
-def _admit_batch(batch: DataFrame, tables: Database, history: History, out: Release) -> None:
+def _admit_batch(batch: DataFrame, tables: Tables, history: History, out: Release) -> None:
     requests = materialize(history.unseen(batch, "request_id", BOOKING_OUTCOMES))
     parents = {
         PROFILES: needed_by(tables[PROFILES], "id", requests, "candidate_id"),
         APPLICATIONS: needed_by(tables[APPLICATIONS], "id", requests, "application_id"),
     }
-    all_claims = stored_claims(current_screenings(tables, history))
-    claims = needed_by(all_claims, "claim", each_claim(requests), "claim")
-    decided = decide_requests(requests, replacing(tables, parents), claims)
+    holders = stored_holders(_all_screenings(tables, history), batch=requests)
+    decided = decide_requests(requests, replacing(tables, parents), holders)
     out.write(BOOKED_SCREENINGS, created_screenings(out.save(BOOKING_OUTCOMES, decided)))
 
 
-BOOKINGS = Stream(BOOKING_REQUESTS, "request_id", _admit_batch)
+def _current(tables: Tables, history: History) -> dict[str, DataFrame]:
+    outcomes = history.appended(BOOKING_OUTCOMES)
+    return {SCREENINGS: _all_screenings(tables, history), BOOKING_OUTCOMES: outcomes}
+
+
+BOOKINGS = Stream(BOOKING_REQUESTS, "request_id", _admit_batch, _current)
 
 
 def stream_bookings(
@@ -60,9 +62,8 @@ def stream_bookings(
     Every batch is decided against all screenings so far, and a request delivered again is ignored,
     so neither batch boundaries nor restarts can book a slot twice.
     """
-    history = replay(BOOKINGS, Database(spark, source), target_or_default(spark, target), batches)
     return pick(
-        history.appended(BOOKING_OUTCOMES),
+        replay(BOOKINGS, spark, source, target, batches)[BOOKING_OUTCOMES],
         "request_id",
         "outcome",
         "scheduled_at",

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.sources import files
-from hireloom.sources.database import PUBLISHED_FOLDER, Database, is_published
-from hireloom.sources.release import Release, publish
+from hireloom.sources.database import PUBLISHED_FOLDER, Database
+from hireloom.sources.release import Release, publish_once, target_or_default
 from hireloom.streaming.batches import History, Stream, start
 
 DEFAULT_BATCHES = 3
@@ -26,16 +27,17 @@ def _cut_step(tables: Database, out: Release, stream: Stream, batches: int) -> N
     out.write(f"stretch-{len(ends) - 1:06d}", log)
 
 
-def replay(stream: Stream, tables: Database, target: str, batches: int) -> History:
-    """Feed the stream's log to it in ``batches`` stretches, and return what it has published.
+def replay(
+    stream: Stream, spark: SparkSession, source: str, target: str | None, batches: int
+) -> Database:
+    """Feed the source's log to the stream in ``batches`` stretches, then publish its tables.
 
     The stretches wait in ``<target>/backlog`` and enter ``<target>/inbox`` one by one. Called again
     with the same target, the replay continues with whatever has not been processed.
     """
-    spark = tables.spark
+    tables, target = Database(spark, source), target_or_default(spark, target)
     backlog, inbox = f"{target}/backlog", f"{target}/inbox"
-    if not is_published(spark, backlog):
-        publish(tables, backlog, partial(_cut_step, stream=stream, batches=batches))
+    publish_once(tables, backlog, partial(_cut_step, stream=stream, batches=batches))
 
     def drain() -> None:
         start(stream, tables, inbox, target).awaitTermination()
@@ -47,4 +49,8 @@ def replay(stream: Stream, tables: Database, target: str, batches: int) -> Histo
         if name.startswith("stretch-"):
             files.rename(spark, f"{waiting}/{name}", f"{inbox}/{name}")
             drain()
-    return History(spark, target)
+
+    def snapshot(stored: Database, out: Release) -> None:
+        out.write_all(stream.current(stored, History(spark, target)))
+
+    return publish_once(tables, target, snapshot)

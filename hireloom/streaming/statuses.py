@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.times import DEFAULT_RUN_TIME
 from hireloom.model.rules import STATUS_DOMAINS
-from hireloom.model.tables import CHANGES, STATUSES
+from hireloom.model.tables import CHANGES, STATUSES, Tables
 from hireloom.operators.dictionary import extend_dictionary, normalize_statuses
 from hireloom.operators.frames import pick
-from hireloom.sources.database import Database
 from hireloom.sources.feed import changes_of, readable, unreadable
-from hireloom.sources.release import Release, target_or_default
+from hireloom.sources.release import Release
 from hireloom.sources.scratch import materialize
 from hireloom.streaming.batches import QUARANTINE, History, Stream
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
@@ -20,7 +19,7 @@ from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 STATUS_WRITES = "status_writes"
 
 
-def _normalize_batch(batch: DataFrame, tables: Database, history: History, out: Release) -> None:
+def _normalize_batch(batch: DataFrame, tables: Tables, history: History, out: Release) -> None:
     relevant = changes_of(batch, *STATUS_DOMAINS)
     unseen = history.unseen(relevant, "change_id", STATUS_WRITES, QUARANTINE)
     changes = materialize(unseen.distinct())
@@ -33,7 +32,7 @@ def _normalize_batch(batch: DataFrame, tables: Database, history: History, out:
         domain="source_table",
         status="record.status",
     ).replace(STATUS_DOMAINS, subset=["domain"])
-    known = history.current(STATUSES)
+    known = history.latest(STATUSES)
     if known is None:
         known = tables[STATUSES]
     uses = rows.withColumnRenamed("change_id", "seen")
@@ -41,7 +40,12 @@ def _normalize_batch(batch: DataFrame, tables: Database, history: History, out:
     out.write(STATUS_WRITES, normalize_statuses(rows, dictionary, F.col("domain")))
 
 
-STATUS_RULE = Stream(CHANGES, "change_id", _normalize_batch)
+def _current(tables: Tables, history: History) -> dict[str, DataFrame]:
+    appended = {name: history.appended(name) for name in (STATUS_WRITES, QUARANTINE)}
+    return {STATUSES: history.latest(STATUSES), **appended}
+
+
+STATUS_RULE = Stream(CHANGES, "change_id", _normalize_batch, _current)
 
 
 def stream_statuses(
@@ -51,6 +55,5 @@ def stream_statuses(
 
     Codes are given in the order of arrival and never change. Returns each change with its code.
     """
-    target = target_or_default(spark, target)
-    history = replay(STATUS_RULE, Database(spark, source), target, batches)
-    return history.appended(STATUS_WRITES).select("change_id", "domain", "status", "status_code")
+    writes = replay(STATUS_RULE, spark, source, target, batches)[STATUS_WRITES]
+    return writes.select("change_id", "domain", "status", "status_code")

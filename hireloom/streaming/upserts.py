@@ -1,4 +1,4 @@
-"""Keeping tables, and counts over them, in step with the change feed as it arrives.
+"""Keeping tables in step with the change feed as it arrives.
 
 Each batch publishes its latest version of every record it mentions. The current table is the stored
 one with the latest of all those versions applied, which does not depend on how the feed was
@@ -7,40 +7,29 @@ ordered or batched.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.jobs.reports.screenings import daily_counts, day_and_status
-from hireloom.jobs.sync.feeds import (
-    APPLICATION_FEED,
-    SCREENING_FEED,
-    Feed,
-    current_versions,
-    rejected_changes,
-)
-from hireloom.model.tables import CHANGES, SCREENINGS, Tables, replacing
-from hireloom.operators.frames import pick, stack, stack_labelled
+from hireloom.jobs.sync.feeds import APPLICATION_FEED, Feed, current_versions, rejected_changes
+from hireloom.jobs.sync.upserts import quarantine_name, writes_name
+from hireloom.model.tables import CHANGES, Tables, replacing
+from hireloom.operators.frames import pick
 from hireloom.operators.joins import lookup, needed_by
 from hireloom.operators.upsert import apply_upsert, plan_upsert
-from hireloom.sources.database import Database
-from hireloom.sources.feed import changes_of, latest_versions, readable, version_order
-from hireloom.sources.release import Release, target_or_default
-from hireloom.sources.scratch import materialize
+from hireloom.sources.feed import changes_of, latest_versions, readable
+from hireloom.sources.release import Release
 from hireloom.streaming.batches import QUARANTINE, History, Stream
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 
 VERSIONS = "versions"
-SCREENING_COUNTS = "screening_counts"
 
-_COUNTED_CELLS = replace(SCREENING_FEED, links={})
 
-
-def _record_batch(
-    batch: DataFrame, tables: Database, history: History, out: Release, feed: Feed
+def record_batch(
+    batch: DataFrame, tables: Tables, history: History, out: Release, feed: Feed
 ) -> None:
+    """Write the batch's latest version of each of the feed's records, and its rejected changes."""
     changes = changes_of(batch, feed.table)
     parents = {
         parent.table: needed_by(
@@ -53,21 +42,21 @@ def _record_batch(
     out.write(QUARANTINE, history.unseen(rejected, "change_id", QUARANTINE))
 
 
-def upsert_stream(feed: Feed) -> Stream:
-    """The stream that keeps the feed's table in step; read the result with `current_table`."""
-    return Stream(CHANGES, "change_id", partial(_record_batch, feed=feed))
-
-
-def _writes(stored: DataFrame, versions: DataFrame, feed: Feed) -> DataFrame:
-    return plan_upsert(stored, latest_versions(versions, feed.columns), feed.table)
+def _current(tables: Tables, history: History, feed: Feed) -> dict[str, DataFrame]:
+    stored = tables[feed.table]
+    versions = latest_versions(history.appended(VERSIONS), feed.columns)
+    writes = plan_upsert(stored, versions, feed.table)
+    return {
+        feed.table: apply_upsert(stored, writes, feed.columns),
+        writes_name(feed): writes,
+        quarantine_name(feed): history.appended(QUARANTINE),
+    }
 
 
-def current_table(tables: Tables, history: History, feed: Feed) -> DataFrame:
-    """The feed's table with all its columns, as of the stream's last finished batch."""
-    stored, versions = tables[feed.table], history.appended(VERSIONS)
-    if versions is None:
-        return stored
-    return apply_upsert(stored, _writes(stored, versions, feed), feed.columns)
+def upsert_stream(feed: Feed) -> Stream:
+    """The stream that keeps the feed's table in step."""
+    step, current = partial(record_batch, feed=feed), partial(_current, feed=feed)
+    return Stream(CHANGES, "change_id", step, current)
 
 
 def stream_application_upserts(
@@ -77,77 +66,13 @@ def stream_application_upserts(
 
     Returns each application's synced columns, with the change that set them, if any did.
     """
-    tables, feed = Database(spark, source), APPLICATION_FEED
-    history = replay(upsert_stream(feed), tables, target_or_default(spark, target), batches)
-    writes = materialize(_writes(tables[feed.table], history.appended(VERSIONS), feed))
-    applications = apply_upsert(tables[feed.table], writes, feed.columns)
+    feed = APPLICATION_FEED
+    published = replay(upsert_stream(feed), spark, source, target, batches)
     return pick(
-        lookup(applications, "id", writes, "action", "change_id"),
+        lookup(published[feed.table], "id", published[writes_name(feed)], "action", "change_id"),
         "airtable_id",
         F.when(~F.col("action").eqNullSafe("inserted"), F.col("id")).alias("stored_id"),
         *feed.columns,
         "updated_at",
         applied_change_id="change_id",
     )
-
-
-def _count_moves(arrived: DataFrame, stored: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """For each screening in a batch, -1 where it was counted so far and +1 where it counts now."""
-    # A stored row holds its place against versions of the same time.
-    known = pick(
-        stored,
-        "airtable_id",
-        "scheduled_at",
-        "status",
-        modified_at="updated_at",
-        change_id=F.lit(2**63 - 1),
-    )
-    if earlier is not None:
-        known = known.unionByName(earlier.select(*known.columns))
-    states = stack_labelled(
-        "age",
-        {
-            "known": needed_by(known, "airtable_id", arrived, "airtable_id"),
-            "new": arrived.select(*known.columns),
-        },
-    )
-    place = F.struct(*day_and_status())
-    moves = states.groupBy("airtable_id").agg(
-        F.max_by(place, F.when(F.col("age") == "known", version_order())).alias("was"),
-        F.max_by(place, version_order()).alias("now"),
-    )
-    steps = F.array(
-        F.col("was").withField("screenings", F.lit(-1)),
-        F.col("now").withField("screenings", F.lit(1)),
-    )
-    return moves.select(F.inline(F.array_compact(steps)))
-
-
-def _count_batch(batch: DataFrame, tables: Database, history: History, out: Release) -> None:
-    _record_batch(batch, tables, history, out, _COUNTED_CELLS)
-    counts = history.current(SCREENING_COUNTS)
-    if counts is None:
-        counts = daily_counts(tables[SCREENINGS])
-    moves = _count_moves(out[VERSIONS], tables[SCREENINGS], history.appended(VERSIONS))
-    out.write(
-        SCREENING_COUNTS,
-        stack([counts, moves])
-        .groupBy("screening_date", "status")
-        .agg(F.sum("screenings").alias("screenings"))
-        .where("screenings > 0"),
-    )
-
-
-SCREENING_STATS = Stream(CHANGES, "change_id", _count_batch)
-
-
-def stream_screening_stats(
-    spark: SparkSession, source: str, target: str | None = None, *, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Keep the screening counts per day and status current as the feed arrives, and return them.
-
-    A batch moves only the screenings it mentions, from their old day and status to their new ones.
-    """
-    target = target_or_default(spark, target)
-    history = replay(SCREENING_STATS, Database(spark, source), target, batches)
-    return history.current(SCREENING_COUNTS)
