@@ -24,13 +24,14 @@ from hireloom.model.tables import (
     masters,
 )
 from hireloom.operators.admission import first_come_losers
-from hireloom.operators.frames import append_rows, pick
+from hireloom.operators.frames import add_columns, append_rows, pick
 from hireloom.operators.joins import balanced_join, lookup, without
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
 
 BOOKING_OUTCOMES = "booking_outcomes"
+CREATED_BY = {"created_by": "bigint"}
 
 _ARGUMENTS = ("candidate_id", "application_id", "vendor_id", "room_id", "scheduled_at", "slot_key")
 _CLAIMS = {
@@ -50,12 +51,15 @@ def _with_minute(rows: DataFrame) -> DataFrame:
 def stored_holders(screenings: DataFrame, batch: DataFrame | None = None) -> Holders:
     """The claims that the screenings hold; if a small ``batch`` is given, only those it asks for.
 
-    A booking is held by its oldest screening. Of the other claims only the fact is kept.
+    A booking is held by its oldest screening, which may name the request it was ``created_by``. Of
+    the other claims only the fact is kept.
     """
-    oldest = F.min_by(F.struct("id", "airtable_id", "scheduled_at"), sort_key("created_at", "id"))
+    screenings = _with_minute(add_columns(screenings, CREATED_BY))
+    told = F.struct("id", "airtable_id", "scheduled_at", "created_by")
+    oldest = F.min_by(told, sort_key("created_at", "id"))
     holders = {}
     for claim, key in _CLAIMS.items():
-        claiming = _with_minute(screenings).where(all_set(*key))
+        claiming = screenings.where(all_set(*key))
         if batch is not None:
             asked = _with_minute(batch).select(*key).distinct()
             claiming = balanced_join(claiming, asked, key, "left_semi")
@@ -130,7 +134,7 @@ def decide_requests(requests: DataFrame, tables: Tables, stored: Holders) -> Dat
         "screening_id": F.coalesce("stored_booking.id", new_id),
         "screening_airtable_id": F.col("stored_booking.airtable_id"),
         "scheduled_at": F.coalesce("stored_booking.scheduled_at", "admitted_booking.scheduled_at"),
-        "created_by": creator,
+        "created_by": F.coalesce("stored_booking.created_by", creator),
         "candidate_unique_id": F.col("candidate_unique_id"),
         "room_airtable_id": F.col("room_airtable_id"),
     }
@@ -146,9 +150,10 @@ def decide_requests(requests: DataFrame, tables: Tables, stored: Holders) -> Dat
 
 
 def created_screenings(outcomes: DataFrame) -> DataFrame:
-    """The new screening of each ``CREATED`` request."""
+    """The new screening of each ``CREATED`` request, with that request as ``created_by``."""
     return pick(
         outcomes.where("outcome = 'CREATED'"),
+        "created_by",
         id="screening_id",
         **{argument: f"request.{argument}" for argument in _ARGUMENTS},
         created_at="request.requested_at",

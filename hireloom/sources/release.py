@@ -111,6 +111,8 @@ def publish(tables: Database, target: str, step: Step) -> Database:
     Raises `FileExistsError`, before doing any work, if the target already holds published tables.
     """
     spark = tables.spark
+    if files.qualified(spark, target) == tables.folder:
+        raise ValueError(f"{target} is the source; the target must be another folder")
     destination = f"{target}/{PUBLISHED_FOLDER}"
     if files.exists(spark, destination):
         raise FileExistsError(f"{target} already holds published tables")

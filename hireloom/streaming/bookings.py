@@ -19,7 +19,7 @@ from hireloom.model.tables import (
     Tables,
     replacing,
 )
-from hireloom.operators.frames import append_rows, pick
+from hireloom.operators.frames import add_columns, append_rows, pick
 from hireloom.operators.joins import needed_by
 from hireloom.sources.release import Release
 from hireloom.sources.scratch import materialize
@@ -29,10 +29,10 @@ from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 BOOKED_SCREENINGS = "booked_screenings"
 
 
-def _all_screenings(tables: Tables, history: History) -> DataFrame:
-    """The stored screenings and all that the stream has booked since."""
+def _with_booked(stored: DataFrame, history: History) -> DataFrame:
+    """The stored screenings and, in the same columns, all that the stream has booked since."""
     booked = history.appended(BOOKED_SCREENINGS)
-    return tables[SCREENINGS] if booked is None else append_rows(tables[SCREENINGS], booked)
+    return stored if booked is None else append_rows(stored, booked)
 
 
 def _admit_batch(batch: DataFrame, tables: Tables, history: History, out: Release) -> None:
@@ -41,14 +41,15 @@ def _admit_batch(batch: DataFrame, tables: Tables, history: History, out: Releas
         PROFILES: needed_by(tables[PROFILES], "id", requests, "candidate_id"),
         APPLICATIONS: needed_by(tables[APPLICATIONS], "id", requests, "application_id"),
     }
-    holders = stored_holders(_all_screenings(tables, history), batch=requests)
+    screenings = _with_booked(add_columns(tables[SCREENINGS], CREATED_BY), history)
+    holders = stored_holders(screenings, batch=requests)
     decided = decide_requests(requests, replacing(tables, parents), holders)
     out.write(BOOKED_SCREENINGS, created_screenings(out.save(BOOKING_OUTCOMES, decided)))
 
 
 def _current(tables: Tables, history: History) -> dict[str, DataFrame]:
     outcomes = history.appended(BOOKING_OUTCOMES)
-    return {SCREENINGS: _all_screenings(tables, history), BOOKING_OUTCOMES: outcomes}
+    return {SCREENINGS: _with_booked(tables[SCREENINGS], history), BOOKING_OUTCOMES: outcomes}
 
 
 BOOKINGS = Stream(BOOKING_REQUESTS, "request_id", _admit_batch, _current)

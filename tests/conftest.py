@@ -1,23 +1,32 @@
-"""The Spark session and the table folders that the tests share."""
+"""The Spark session, the databases and the job runs that the tests share."""
 
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from hireloom.catalog import Job, publishes
 from hireloom.session import build_session
+from tests.messy import MessyDatabase
+from tests.support import Run, write_database
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    """A local session, in a zone with an odd offset and summer time to expose any use of it."""
+    """A local session that refuses Cartesian products.
+
+    Its zone has an odd offset and summer time, which exposes any job that depends on it.
+    """
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )
@@ -28,6 +37,38 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the sample databases of each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    """A sample database of realistic data."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    """A small database full of ties, nulls, repeats and dead links."""
+    return write_database(tmp_path_factory.mktemp("messy"), **MessyDatabase(seed=1).tables())
+
+
+@pytest.fixture(params=["messy", "sample"])
+def database(request) -> str:
+    """Each of the two shared databases in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def run(spark, tmp_path_factory):
+    """Runs a job into a fresh target. Tests that ask for the same run share it."""
+
+    @cache
+    def run_job(job: Job, source: str, **parameters) -> Run:
+        if not publishes(job):
+            return Run(job(spark, source, **parameters), source, None)
+        target = str(tmp_path_factory.mktemp(job.__name__))
+        return Run(job(spark, source, target, **parameters), source, target)
+
+    return run_job
+
+
+@pytest.fixture
+def build(tmp_path_factory):
+    """Writes a database from rows given by table name."""
+    return lambda **tables: write_database(tmp_path_factory.mktemp("built"), **tables)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from decimal import Decimal
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import duckdb
@@ -20,9 +19,29 @@ from pyspark.sql.types import StructType
 
 from hireloom.model.tables import SCHEMAS
 from hireloom.session import TASK_ROWS_SETTING
+from hireloom.sources.database import Database
 from hireloom.specs import statement
 
 
+@dataclass
+class Run:
+    """A finished job: what it returned, and the tables before and after it."""
+
+    result: DataFrame
+    source: str
+    target: str | None
+
+    @cached_property
+    def before(self) -> Database:
+        """The tables that the job read."""
+        return Database(self.result.sparkSession, self.source)
+
+    @cached_property
+    def after(self) -> Database:
+        """The tables as the job published them."""
+        return Database(self.result.sparkSession, self.target)
+
+
 def at(text: str) -> datetime:
     """The UTC instant of an ISO date or time."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -53,16 +72,31 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def stored(folder: str, table: str) -> list[dict]:
+    """The rows of a table in a plain folder, read without Spark."""
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def keyed(row_id: str, **values) -> dict:
+    """A row with an id and an upstream id made from it."""
+    return {"id": row_id, "airtable_id": f"L{row_id}", **values}
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    """The sorted values of one column."""
+    return sorted(row[column] for row in records(frame.select(column)))
+
+
 def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
     """Map each row's unique key to one column's value, or to a tuple of several."""
     found = records(frame)
     values = [tuple(row[name] for name in columns) for row in found]
-    keyed = {
+    mapped = {
         row[key]: value[0] if len(value) == 1 else value
         for row, value in zip(found, values, strict=True)
     }
-    assert len(keyed) == len(found), f"{key} repeats"
-    return keyed
+    assert len(mapped) == len(found), f"{key} repeats"
+    return mapped
 
 
 def _comparable(value):
@@ -78,18 +112,7 @@ def _comparable(value):
 
 
 def _bag(found: Iterable[dict]) -> Counter:
-    """Rows as a multiset. JSON documents compare by content, not by spelling."""
-    return Counter(
-        _comparable(
-            {
-                name: json.loads(value, parse_float=Decimal)
-                if name.endswith("_json") and value is not None
-                else value
-                for name, value in row.items()
-            }
-        )
-        for row in found
-    )
+    return Counter(map(_comparable, found))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | list[dict]) -> None:
@@ -103,6 +126,12 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | list[dict]) -> Non
     )
 
 
+def assert_unchanged(run: Run, *tables: str) -> None:
+    """Assert that a job left the rows of the tables as they were."""
+    for table in tables:
+        assert_same_rows(run.after[table], run.before[table])
+
+
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -1,0 +1,14 @@
+"""Every job that SQL can state returns what its statement returns."""
+
+import pytest
+
+from hireloom.catalog import all_jobs
+from hireloom.specs import has_statement
+from tests.support import assert_matches_statement
+
+JOBS = all_jobs()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
+def test_job_matches_its_statement(run, database, name):
+    assert_matches_statement(run(JOBS[name], database).result, name, database)
