@@ -19,6 +19,7 @@ def _instant(text: str) -> datetime:
 # How to read a job's keyword parameter, by the type of its default.
 _OPTION_TYPES = {
     bool: {"action": "store_true"},
+    str: {},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},

@@ -6,6 +6,7 @@ its slots only afterwards. Slots themselves are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.columns import ColumnOrName, named, or_false, or_zero, sort_key
 from hireloom.functions.ids import derived_id
 from hireloom.functions.times import MINUTES_PER_DAY, epoch_minute, utc_date, utc_instant
-from hireloom.model.tables import ROOMS, SCREENINGS, SLOT_OVERRIDES, Tables, masters
+from hireloom.model.tables import ROOMS, SCREENINGS, SLOT_OVERRIDES, Tables, chosen_vendors, masters
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, lookup, offer, spread
 from hireloom.operators.links import linked_values
@@ -153,12 +154,12 @@ def booking_grid(
     return grid.select("room_id", "slot_start", "slot_status", "bookings", "screening_id")
 
 
-def visible_rooms(spark: SparkSession, source: str) -> DataFrame:
+def visible_rooms(spark: SparkSession, source: str, *, vendor_ids: Sequence[str] = ()) -> DataFrame:
     """List the rooms each vendor may use: those that list it, and those that list no vendor."""
     tables = DeclaredTables(spark, source)
     rooms = spread(_rooms_with_vendors(tables), "id")
     return pick(
-        offer(rooms, "listed", masters(tables, "vendor"), "vendor_id"),
+        offer(rooms, "listed", chosen_vendors(tables, vendor_ids), "vendor_id"),
         "vendor_id",
         room_id="id",
         room_name="room_name",
@@ -172,12 +173,13 @@ def available_slots(
     *,
     first_day: date = date(2026, 3, 16),
     last_day: date = date(2026, 3, 17),
+    vendor_ids: Sequence[str] = (),
 ) -> DataFrame:
     """List for each vendor the free slots of the rooms it may use."""
     tables = DeclaredTables(spark, source)
     grid = slot_grid(tables, _rooms_with_vendors(tables), first_day, last_day)
     free = grid.where("slot_status = 'free'").select("room_id", "slot_start", "slot_end", "listed")
-    offered = offer(free, "listed", masters(tables, "vendor"), "vendor_id")
+    offered = offer(free, "listed", chosen_vendors(tables, vendor_ids), "vendor_id")
     return offered.select("vendor_id", "room_id", "slot_start", "slot_end")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import or_false
+from hireloom.jobs.migration.reshaping import PRE_ASSESSMENT_COLUMNS, VIOLATION_COLUMNS
 from hireloom.model.constraints import Parent, Reference, UniqueKey, in_range, one_of
 from hireloom.model.rules import SCREENER_REFERENCES, UNIQUE_EVENT, UNIQUE_SLOT_KEY
 from hireloom.model.tables import (
@@ -82,6 +83,7 @@ CANONICAL_COLUMNS = (
             _copied(PROFILES, "edited_psr"),
         ],
         parents={PROFILES: "profiles_database_id"},
+        added={**VIOLATION_COLUMNS, **PRE_ASSESSMENT_COLUMNS},
     ),
     Backfill(
         SCREENINGS,

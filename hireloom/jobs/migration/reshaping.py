@@ -18,20 +18,17 @@ APPLICATIONS_VIEW = "applications_compat"
 ROOMS_VIEW = "rooms_compat"
 
 # The columns that compliance, review and pre-assessment data need, with their types.
-_SHARED_REVIEW_COLUMNS = {
-    "status_config_id": "string",
+VIOLATION_COLUMNS = {"compliance_violations": "string", "compliance_violations_remarks": "string"}
+PRE_ASSESSMENT_COLUMNS = {
     "pre_assessing_done": "boolean",
     "pre_assessor_name": "string",
     "pre_assessing_remarks": "string",
 }
 REVIEW_COLUMNS = {
-    APPLICATIONS: {
-        **_SHARED_REVIEW_COLUMNS,
-        "compliance_violations": "string",
-        "compliance_violations_remarks": "string",
-    },
+    APPLICATIONS: {"status_config_id": "string", **PRE_ASSESSMENT_COLUMNS, **VIOLATION_COLUMNS},
     SCREENINGS: {
-        **_SHARED_REVIEW_COLUMNS,
+        "status_config_id": "string",
+        **PRE_ASSESSMENT_COLUMNS,
         "review_request_status": "string",
         "review_request_comments": "string",
         "review_requested_by": "string",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import or_empty, or_false
-from hireloom.model.tables import OPENINGS, Tables, masters
+from hireloom.model.tables import OPENINGS, Tables, chosen_vendors, masters
 from hireloom.operators.joins import lookup, offer, spread
 from hireloom.operators.links import linked_values
 from hireloom.sources.database import DeclaredTables
@@ -42,10 +44,12 @@ def opening_catalog(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def visible_openings(spark: SparkSession, source: str) -> DataFrame:
+def visible_openings(
+    spark: SparkSession, source: str, *, vendor_ids: Sequence[str] = ()
+) -> DataFrame:
     """List the openings each vendor may see. An exclusive one reaches only the vendors it lists."""
     tables = DeclaredTables(spark, source)
-    vendors = masters(tables, "vendor")
+    vendors = chosen_vendors(tables, vendor_ids)
     listed = linked_values(tables[OPENINGS].where("is_exclusive"), "vendor_links", vendors, "id")
     openings = lookup(_described_openings(tables), "id", listed, "linked", by="owner_id")
     restricted = openings.withColumn("only_to", F.when(F.col("is_exclusive"), or_empty("linked")))

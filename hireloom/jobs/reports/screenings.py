@@ -26,9 +26,13 @@ def daily_counts(screenings: DataFrame) -> DataFrame:
     return screenings.groupBy(*day_and_status()).agg(F.count("*").alias("screenings"))
 
 
-def screening_stats_by_day(spark: SparkSession, source: str) -> DataFrame:
-    """Count screenings per UTC day and status, whatever the status's case and outer spaces."""
-    return daily_counts(DeclaredTables(spark, source)[SCREENINGS])
+def screening_stats_by_day(
+    spark: SparkSession, source: str, *, time_zone: str = "UTC"
+) -> DataFrame:
+    """Count screenings per day and status, whatever the status's case and outer spaces."""
+    screenings = DeclaredTables(spark, source)[SCREENINGS]
+    local_time = F.from_utc_timestamp("scheduled_at", time_zone)
+    return daily_counts(screenings.withColumn("scheduled_at", local_time))
 
 
 def screening_opening(spark: SparkSession, source: str) -> DataFrame:

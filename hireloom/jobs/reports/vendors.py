@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hireloom.model.tables import (
     OPENINGS,
     PROFILES,
     SCREENINGS,
+    chosen_vendors,
     masters,
 )
 from hireloom.operators.frames import pick
@@ -61,10 +64,12 @@ def candidates_by_vendor(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def vendor_meetings(spark: SparkSession, source: str) -> DataFrame:
+def vendor_meetings(
+    spark: SparkSession, source: str, *, vendor_ids: Sequence[str] = ()
+) -> DataFrame:
     """List the screenings of active vendors' applications, with candidate and opening."""
     tables = DeclaredTables(spark, source)
-    active = masters(tables, "vendor").where(folded("status") == "active")
+    active = chosen_vendors(tables, vendor_ids).where(folded("status") == "active")
     vendors = pick(active, vendor_id="id", vendor_name="name")
     applications = pick(tables[APPLICATIONS], *APPLICATION_KEY, application_id="id")
     theirs = balanced_join(applications, vendors, "vendor_id", "inner")

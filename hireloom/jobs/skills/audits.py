@@ -15,7 +15,7 @@ from hireloom.functions.columns import named, or_zero
 from hireloom.functions.text import is_blank, words
 from hireloom.model.tables import APPLICATIONS, OPENINGS, SCREENINGS, Tables
 from hireloom.operators.frames import pick
-from hireloom.operators.joins import balanced_join, lookup, spread
+from hireloom.operators.joins import balanced_join, lookup, never_broadcast, spread
 from hireloom.sources.database import Database, DeclaredTables
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
@@ -69,7 +69,7 @@ def _mark(part: str, whole: str) -> Column:
 
 def screener_audits(tables: Tables) -> DataFrame:
     """One audit per screening, from its own transcript or else its application's."""
-    applications = _with_vocabulary(tables[APPLICATIONS], "theirs")
+    applications = never_broadcast(_with_vocabulary(tables[APPLICATIONS], "theirs"))
     linked = (
         _with_vocabulary(tables[SCREENINGS], "own")
         .transform(lookup, "application_id", applications, "openings_id", "theirs")

@@ -122,7 +122,7 @@ def _skill_weights(catalog: DataFrame, held: DataFrame, pool_size: int) -> DataF
 
 def _ranking_step(tables: Tables, out: Release, size: int) -> None:
     openings, profiles = tables[OPENINGS], tables[PROFILES]
-    catalog = skill_catalog(tables)
+    catalog = materialize(skill_catalog(tables))
     wanted = materialize(wanted_skills(openings, catalog))
     held = materialize(proficiencies(tables, catalog))
     weights = materialize(_skill_weights(catalog, held, profiles.count()))

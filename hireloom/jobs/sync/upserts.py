@@ -88,10 +88,20 @@ def sync_upsert_openings(spark: SparkSession, source: str, target: str | None =
     return _sync(spark, source, target, OPENING_FEED)
 
 
+def with_override_table(tables: Tables) -> Tables:
+    """The tables, among them the slot overrides, even while rooms still hold those."""
+    return replacing(tables, {SLOT_OVERRIDES: slot_overrides(tables)})
+
+
+def override_actions(synced: Tables) -> DataFrame:
+    """Each slot override with what the last sync did to it."""
+    overrides = with_actions(synced[SLOT_OVERRIDES], synced[writes_name(OVERRIDE_FEED)])
+    return overrides.select("airtable_id", "action", "room_id", "date_time", "status", "updated_at")
+
+
 def write_slot_overrides(tables: Tables, out: Release, run_time: datetime) -> None:
     """Write the synced slot overrides as a table of their own."""
-    tables = replacing(tables, {SLOT_OVERRIDES: slot_overrides(tables)})
-    _sync_step(tables, out, OVERRIDE_FEED, stamp=F.lit(run_time))
+    _sync_step(with_override_table(tables), out, OVERRIDE_FEED, stamp=F.lit(run_time))
 
 
 def sync_slot_overrides(
@@ -106,6 +116,5 @@ def sync_slot_overrides(
     A change with an unknown status or room, or an impossible time, is quarantined with the reason.
     Returns each resulting override with its action.
     """
-    published = run_step(spark, source, target, partial(write_slot_overrides, run_time=run_time))
-    overrides = with_actions(published[SLOT_OVERRIDES], published[writes_name(OVERRIDE_FEED)])
-    return overrides.select("airtable_id", "action", "room_id", "date_time", "status", "updated_at")
+    step = partial(write_slot_overrides, run_time=run_time)
+    return override_actions(run_step(spark, source, target, step))

@@ -49,6 +49,8 @@ UNIQUE_KEYS = (
     UniqueKey("status_code", STATUSES, ("domain", "code")),
 )
 
+DIFFICULTY_LEVELS = ("easy", "moderate", "difficult")
+
 RATING_RANGES = (
     in_range(RATINGS, "overall_rating", 1, 5),
     in_range(RATINGS, "pre_screening_ai_rating", 0, 5),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,6 +134,12 @@ def masters(tables: Tables, kind: str) -> DataFrame:
     return tables[MASTERS].where(F.col("kind") == kind)
 
 
+def chosen_vendors(tables: Tables, vendor_ids: Sequence[str]) -> DataFrame:
+    """The vendors with the given ids, or all vendors if none are given."""
+    vendors = masters(tables, "vendor")
+    return vendors.where(F.col("id").isin(*vendor_ids)) if vendor_ids else vendors
+
+
 def replacing(tables: Tables, changed: Tables) -> Tables:
     """The same tables, with those in ``changed`` standing in for their namesakes."""
     return ChainMap(changed, tables)

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.casts import as_text
-from hireloom.functions.columns import any_set, named
+from hireloom.functions.columns import ColumnOrName, any_set, named
 from hireloom.model.tables import Tables
 from hireloom.operators.frames import add_columns, number_as_text, one_row_each, pick
-from hireloom.operators.joins import lookup
+from hireloom.operators.joins import lookup, never_broadcast
 from hireloom.operators.links import resolve_names
 
 
@@ -71,30 +71,37 @@ def _local_name(source: str) -> str:
     return source.replace(".", "__")
 
 
-def _with_sources(
-    tables: Tables, backfill: Backfill, fetch: Callable[[str], Column] = F.col
-) -> DataFrame:
+def _with_sources(tables: Tables, backfill: Backfill, presence_only: bool = False) -> DataFrame:
     """The table with its parents' source columns, and a ``_null_<target>`` flag per target.
 
-    The flags are taken before the joins, so that long stored values stay out of the shuffles.
+    The flags are taken before the joins, so that long stored values stay out of the shuffles. With
+    ``presence_only`` the parents' values stay out too, and are merely set or null.
     """
     flags = {f"_null_{fill.target}": F.isnull(fill.target) for fill in backfill.fills}
     rows = _widened(tables, backfill).withColumns(flags)
     sources = {source for fill in backfill.fills for source in fill.sources}
     for parent, column in backfill.parents.items():
+        parents = tables[parent]
         wanted = {
-            _local_name(f"{parent}.{name}"): fetch(name)
-            for name in tables[parent].columns
+            _local_name(f"{parent}.{name}"): name
+            for name in parents.columns
             if f"{parent}.{name}" in sources
         }
-        if wanted:
-            rows = lookup(rows, column, tables[parent], **wanted)
+        if wanted and presence_only:
+            marks = {local: F.when(F.isnotnull(name), True) for local, name in wanted.items()}
+            rows = lookup(rows, column, parents, **marks)
+        elif wanted:
+            rows = lookup(rows, column, never_broadcast(parents), **wanted)
     return rows
 
 
+def _existing_sources(rows: DataFrame, fill: Fill) -> list[ColumnOrName]:
+    existing = [name for name in map(_local_name, fill.sources) if name in rows.columns]
+    return existing or [F.lit(None).cast(fill.data_type)]
+
+
 def _first_source(rows: DataFrame, fill: Fill) -> Column:
-    present = [name for name in map(_local_name, fill.sources) if name in rows.columns]
-    return F.coalesce(*present) if present else F.lit(None).cast(fill.data_type)
+    return F.coalesce(*_existing_sources(rows, fill))
 
 
 def plan_backfill(tables: Tables, backfill: Backfill) -> DataFrame:
@@ -172,11 +179,10 @@ def patch_counts(backfill: Backfill, patch: DataFrame) -> DataFrame:
 
 def gap_counts(tables: Tables, backfill: Backfill) -> DataFrame:
     """Per target: all rows, those with a source, and those of them whose target is still null."""
-    rows = _with_sources(tables, backfill, fetch=lambda name: F.when(F.isnotnull(name), "set"))
+    rows = _with_sources(tables, backfill, presence_only=True)
     counts = {}
     for fill in backfill.fills:
-        present = [name for name in map(_local_name, fill.sources) if name in rows.columns]
-        has_source = any_set(*present) if present else F.lit(False)
+        has_source = any_set(*_existing_sources(rows, fill))
         counts[fill.target] = {
             "total_rows": F.count("*"),
             "source_rows": F.count_if(has_source),

@@ -49,6 +49,11 @@ def lookup(
     return rows.join(found, F.col(column) == F.col("_parent_key"), "left").drop("_parent_key")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that carries long texts, whose size Spark would grossly underestimate."""
+    return rows.hint("merge")
+
+
 def matching(rows: DataFrame, column: str, keys: DataFrame, by: ColumnOrName = "id") -> DataFrame:
     """The rows whose ``column`` occurs as ``by`` in ``keys``."""
     return _filter_by_keys(rows, column, keys, by, "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.jobs.booking.requests import (
     BOOKING_OUTCOMES,
+    CREATED_BY,
     created_screenings,
     decide_requests,
     stored_holders,

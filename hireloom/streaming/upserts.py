@@ -7,13 +7,27 @@ ordered or batched.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.jobs.sync.feeds import APPLICATION_FEED, Feed, current_versions, rejected_changes
-from hireloom.jobs.sync.upserts import quarantine_name, writes_name
+from hireloom.functions.times import DEFAULT_RUN_TIME
+from hireloom.jobs.sync.feeds import (
+    APPLICATION_FEED,
+    OVERRIDE_FEED,
+    Feed,
+    current_versions,
+    rejected_changes,
+)
+from hireloom.jobs.sync.upserts import (
+    override_actions,
+    quarantine_name,
+    with_override_table,
+    writes_name,
+)
 from hireloom.model.tables import CHANGES, Tables, replacing
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import lookup, needed_by
@@ -42,10 +56,12 @@ def record_batch(
     out.write(QUARANTINE, history.unseen(rejected, "change_id", QUARANTINE))
 
 
-def _current(tables: Tables, history: History, feed: Feed) -> dict[str, DataFrame]:
+def _current(
+    tables: Tables, history: History, feed: Feed, stamp: Column | None = None
+) -> dict[str, DataFrame]:
     stored = tables[feed.table]
     versions = latest_versions(history.appended(VERSIONS), feed.columns)
-    writes = plan_upsert(stored, versions, feed.table)
+    writes = plan_upsert(stored, versions, feed.table, stamp)
     return {
         feed.table: apply_upsert(stored, writes, feed.columns),
         writes_name(feed): writes,
@@ -76,3 +92,23 @@ def stream_application_upserts(
         "updated_at",
         applied_change_id="change_id",
     )
+
+
+def stream_slot_overrides(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Apply slot cancellations and reopenings as a stream, stamping written rows with ``run_time``.
+
+    Changes that break the status or room rules are quarantined. Returns each override's action.
+    """
+
+    def current(tables: Tables, history: History) -> dict[str, DataFrame]:
+        return _current(with_override_table(tables), history, OVERRIDE_FEED, F.lit(run_time))
+
+    stream = replace(upsert_stream(OVERRIDE_FEED), current=current)
+    return override_actions(replay(stream, spark, source, target, batches))
