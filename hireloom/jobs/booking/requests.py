@@ -59,12 +59,11 @@ def stored_holders(screenings: DataFrame, batch: DataFrame | None = None) -> Hol
     oldest = F.min_by(told, sort_key("created_at", "id"))
     holders = {}
     for claim, key in _CLAIMS.items():
-        claiming = screenings.where(all_set(*key))
-        if batch is not None:
-            asked = _with_minute(batch).select(*key).distinct()
-            claiming = balanced_join(claiming, asked, key, "left_semi")
         holder = oldest if claim == "booking" else F.lit(True)
-        holders[claim] = claiming.groupBy(*key).agg(holder.alias("holder"))
+        held = screenings.where(all_set(*key)).groupBy(*key).agg(holder.alias("holder"))
+        if batch is not None:
+            held = held.join(_with_minute(batch).select(*key).distinct(), key, "left_semi")
+        holders[claim] = held
     return holders
 
 

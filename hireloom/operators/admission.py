@@ -37,7 +37,7 @@ def first_come_losers(requests: DataFrame) -> DataFrame:
     pending = requests.select("id", "claims")
     losers, remaining = [], None
     while True:
-        opposed = _opposed(pending)
+        opposed = materialize(_opposed(pending))
         losers.append(opposed.where("beaten").select("id"))
         pending = materialize(matching(pending, "id", opposed.where("NOT beaten")))
         before, remaining = remaining, pending.count()
