@@ -98,7 +98,7 @@ def check_requests(requests: DataFrame, tables: Tables, stored: Holders) -> Data
 def _admitted_holders(checked: DataFrame) -> Holders:
     """The claims of the requests that win among those with nothing stored in their way."""
     contenders = checked.where(F.isnull("error") & ~_any_held("stored") & F.col("insertable"))
-    claims = F.array(*(composite_key(claim[0], *key) for claim, key in _CLAIMS.items()))
+    claims = F.array(*(composite_key(claim, *key) for claim, key in _CLAIMS.items()))
     losers = first_come_losers(pick(contenders, id="request_id", claims=claims))
     columns = dict.fromkeys(column for key in _CLAIMS.values() for column in key)
     holder = F.struct("request_id", "scheduled_at")

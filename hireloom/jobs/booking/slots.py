@@ -122,9 +122,11 @@ def slot_grid(tables: Tables, rooms: DataFrame, first_day: date, last_day: date)
     )
 
 
-def _rooms_with_vendors(tables: Tables) -> DataFrame:
-    """Rooms with the ids of their ``listed`` vendors; null if the room is open to all."""
+def _rooms_with_vendors(tables: Tables, vendor_ids: Sequence[str]) -> DataFrame:
+    """Rooms with those of the chosen vendors that are ``listed``; null if open to all."""
     listed = linked_values(tables[ROOMS], "vendor_links", masters(tables, "vendor"), "id")
+    if vendor_ids:
+        listed = listed.withColumn("linked", F.array_intersect("linked", F.lit(list(vendor_ids))))
     return lookup(tables[ROOMS], "id", listed, by="owner_id", listed="linked")
 
 
@@ -157,7 +159,7 @@ def booking_grid(
 def visible_rooms(spark: SparkSession, source: str, *, vendor_ids: Sequence[str] = ()) -> DataFrame:
     """List the rooms each vendor may use: those that list it, and those that list no vendor."""
     tables = DeclaredTables(spark, source)
-    rooms = spread(_rooms_with_vendors(tables), "id")
+    rooms = spread(_rooms_with_vendors(tables, vendor_ids), "id")
     return pick(
         offer(rooms, "listed", chosen_vendors(tables, vendor_ids), "vendor_id"),
         "vendor_id",
@@ -177,7 +179,7 @@ def available_slots(
 ) -> DataFrame:
     """List for each vendor the free slots of the rooms it may use."""
     tables = DeclaredTables(spark, source)
-    grid = slot_grid(tables, _rooms_with_vendors(tables), first_day, last_day)
+    grid = slot_grid(tables, _rooms_with_vendors(tables, vendor_ids), first_day, last_day)
     free = grid.where("slot_status = 'free'").select("room_id", "slot_start", "slot_end", "listed")
     offered = offer(free, "listed", chosen_vendors(tables, vendor_ids), "vendor_id")
     return offered.select("vendor_id", "room_id", "slot_start", "slot_end")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hireloom.functions.columns import as_column
 from hireloom.functions.ids import derived_id
 from hireloom.functions.text import phone_key
-from hireloom.jobs.duplicates.identity import seniority
 from hireloom.jobs.sync.feeds import OPENING_LINK, VENDOR_LINK, Feed, with_synced_columns
 from hireloom.model.tables import (
     APPLICATION_KEY,
@@ -20,6 +19,7 @@ from hireloom.model.tables import (
 )
 from hireloom.operators.frames import append_rows, pick
 from hireloom.operators.joins import balanced_join
+from hireloom.operators.survivors import seniority
 from hireloom.sources.feed import UNREADABLE, changes_of, decode
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import nulls_highest, sort_key
 from hireloom.functions.text import folded, phone_key
 from hireloom.model.tables import PROFILES
 from hireloom.operators.components import connected_components
 from hireloom.operators.frames import one_row_each, pick
 from hireloom.operators.joins import balanced_join, lookup
+from hireloom.operators.survivors import seniority
 from hireloom.sources.database import DeclaredTables
 
 
-def seniority() -> Column:
-    """Orders rows from the earliest entered; those without a creation time come last."""
-    return sort_key(nulls_highest("created_at"), "id")
-
-
 def phone_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """List the phones that several profiles share, flagging those entered by several vendors."""
     vendors = F.count_distinct("vendors_id")

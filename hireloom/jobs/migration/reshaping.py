@@ -143,18 +143,19 @@ def split_vendor_emails(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def create_compat_views(tables: Tables) -> None:
+def create_compat_views(tables: Tables) -> dict[str, DataFrame]:
     """Offer ``applications_compat`` and ``rooms_compat``: all stored columns, under API names."""
+    views = {}
     for view, (table, names) in _VIEWS.items():
         # The first migration stores a copy of a column under its API name; show it only once.
-        stored = tables[table].drop(*names.values())
-        stored.withColumnsRenamed(names).createOrReplaceTempView(view)
+        views[view] = tables[table].drop(*names.values()).withColumnsRenamed(names)
+        views[view].createOrReplaceTempView(view)
+    return views
 
 
 def application_compat_view(spark: SparkSession, source: str) -> DataFrame:
     """Create the compatibility views and read the applications' main columns through theirs."""
-    create_compat_views(Database(spark, source))
-    return spark.table(APPLICATIONS_VIEW).select(
+    return create_compat_views(Database(spark, source))[APPLICATIONS_VIEW].select(
         "id",
         "airtable_id",
         "opening_id",

@@ -101,8 +101,7 @@ def _cascade_step(tables: Tables, out: Release) -> None:
     out.write_all(trimmed)
 
     out.write(DELETE_EFFECTS, _effects(deletion, removals))
-    orphaned = new_orphans(tables, out, foreign_keys_to(MASTERS, ROOMS))
-    out.require_empty(orphaned, "the delete orphans rows")
+    out.require_empty(new_orphans(tables, out, references), "the delete orphans rows")
 
 
 def cascade_delete_retired(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName
 from hireloom.operators.frames import pick
-from hireloom.session import task_rows
+from hireloom.session import shuffle_partitions, task_rows
 
 _MAX_PARTITIONS = 2**31 - 1
 
@@ -87,8 +87,7 @@ def block_size(rows: DataFrame) -> int:
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share out rows that are about to multiply, which Spark would size tasks for as they are."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def offer(rows: DataFrame, only_to: str, audience: DataFrame, name: str) -> DataFrame:

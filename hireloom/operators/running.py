@@ -6,7 +6,6 @@ slices: the window runs within each slice, and the totals of the other slices ar
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName, as_column, named
 from hireloom.operators.joins import balanced_join
-from hireloom.session import task_rows
+from hireloom.session import hot_group_rows, shuffle_partitions
 from hireloom.sources.scratch import materialize
 
-# How many rows a group of exactly the task limit is expected to leave in the size estimate.
+# How many rows a group on the verge of being hot is expected to leave in the size estimate.
 _SAMPLED_AT_LIMIT = 100
 
 # Per function: the aggregate, and how two partial results (either may be null) combine.
@@ -65,7 +64,7 @@ def with_running(
     aggregates: Mapping[str, Running],
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one column per aggregate. ``order`` must not tie within a group.
+    """Add one column per aggregate. ``order`` must not tie, and no hot key may hold a null.
 
     Group sizes are estimated from a sample of ``sized_by``, a cheaper frame whose groups are at
     least as large (by default the rows themselves). The estimate only chooses how a group is
@@ -73,24 +72,21 @@ def with_running(
     """
     key = list(key)
     ordered = rows.withColumn("_order", as_column(order))
-    hot_keys, slices = _hot_groups(rows if sized_by is None else sized_by, key)
-    if not slices:
+    hot_keys = _hot_keys(rows if sized_by is None else sized_by, key)
+    if hot_keys.isEmpty():
         return _windowed(ordered, key, aggregates).drop("_order")
     hot_keys = materialize(hot_keys)
     small = _windowed(balanced_join(ordered, hot_keys, key, "left_anti"), key, aggregates)
-    large = _sliced(balanced_join(ordered, hot_keys, key, "left_semi"), key, aggregates, slices)
+    large = _sliced(balanced_join(ordered, hot_keys, key, "left_semi"), key, aggregates)
     columns = [*rows.columns, *aggregates]
     return small.select(*columns).unionByName(large.select(*columns))
 
 
-def _hot_groups(rows: DataFrame, key: list[str]) -> tuple[DataFrame, int]:
-    """The keys of the groups above the task limit, and the number of slices they need in all."""
-    limit = task_rows(rows.sparkSession)
+def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    limit = hot_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
-    hot = sizes.where(F.col("count") > limit * fraction)
-    sampled = hot.agg(F.sum("count")).first()[0] or 0
-    return hot.select(*key), math.ceil(sampled / (limit * fraction))
+    return sizes.where(F.col("count") > limit * fraction).select(*key)
 
 
 def _windowed(rows: DataFrame, key: list[str], aggregates: Mapping[str, Running]) -> DataFrame:
@@ -102,9 +98,8 @@ def _windowed(rows: DataFrame, key: list[str], aggregates: Mapping[str, Running]
     )
 
 
-def _sliced(
-    rows: DataFrame, key: list[str], aggregates: Mapping[str, Running], slices: int
-) -> DataFrame:
+def _sliced(rows: DataFrame, key: list[str], aggregates: Mapping[str, Running]) -> DataFrame:
+    slices = shuffle_partitions(rows.sparkSession)
     # Written out, because range boundaries are sampled anew by every action.
     sliced = materialize(
         rows.repartitionByRange(slices, *key, "_order").withColumn("_slice", F.spark_partition_id())

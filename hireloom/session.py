@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+HOT_GROUP_ROWS_SETTING = "spark.hireloom.hotGroupRows"
 TASK_ROWS_SETTING = "spark.hireloom.taskRows"
-DEFAULT_TASK_ROWS = 200_000
 
 # Without this, adaptive execution leaves a skewed join whole if splitting it costs a shuffle.
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -16,6 +16,7 @@ _RECOMMENDED = {
     _SPLIT_SKEWED_JOINS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -38,9 +39,16 @@ def split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The size above which an ordered group is shared among tasks. It never changes a result."""
+    return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, "20000"))
+
+
 def task_rows(spark: SparkSession) -> int:
-    """The number of rows of one group that a single task may be given.
+    """The number of rows that one task may hold in memory. It never changes a result."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "200000"))
+
 
-    Operators split larger groups over several tasks. The setting never changes a result.
-    """
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session sizes a shuffle for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -60,11 +60,12 @@ class Release(Mapping[str, DataFrame]):
 
     def require_empty(self, offenders: DataFrame, problem: str) -> None:
         """Refuse to publish, with an `IntegrityError`, if there is any offending row."""
+        summary = offenders.selectExpr("count(*)", "any_value(to_json(struct(*)))")
 
         def check() -> None:
-            example = offenders.first()
-            if example is not None:
-                raise IntegrityError(f"{problem}, for example {example.asDict()}")
+            count, example = summary.first()
+            if count:
+                raise IntegrityError(f"{problem}: {count} cases, such as {example}")
 
         self.submit(check)
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hireloom.model.tables import SCHEMAS, Tables
+from hireloom.model.tables import SCHEMAS, Tables, replacing
 from hireloom.operators.joins import needed_by, without
 from hireloom.sources import files
 from hireloom.sources.database import PUBLISHED_FOLDER, Database, is_published, table_path
@@ -22,35 +22,34 @@ from hireloom.sources.release import Release, publish_once
 QUARANTINE = "quarantine"
 
 
+def _batches_folder(target: str) -> str:
+    return f"{target}/batches"
+
+
 class History:
-    """What the finished batches of a stream have published, as of the time of each call."""
+    """What a stream's finished batches had published when this object was made."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self._spark = spark
-        self._folder = f"{target}/batches"
-
-    def batch_folder(self, batch_id: int) -> str:
-        """The target of one batch."""
-        return f"{self._folder}/{batch_id:012d}"
+        parent = _batches_folder(target)
+        self._folders = [f"{parent}/{name}" for name in files.children(spark, parent)]
+        if self._folders and not is_published(spark, self._folders[-1]):
+            self._folders.pop()
+        self._newest = Database(spark, self._folders[-1]) if self._folders else None
 
-    def _newest(self) -> Database | None:
-        for name in reversed(files.children(self._spark, self._folder)):
-            if is_published(self._spark, f"{self._folder}/{name}"):
-                return Database(self._spark, f"{self._folder}/{name}")
-        return None
+    def __len__(self) -> int:
+        return len(self._folders)
 
     def latest(self, table: str) -> DataFrame | None:
         """A table that every batch writes whole, as the newest left it; None before the first."""
-        newest = self._newest()
-        return None if newest is None else newest[table]
+        return None if self._newest is None else self._newest[table]
 
     def appended(self, table: str) -> DataFrame | None:
         """The rows that all batches together have added to a table; None before the first."""
-        newest = self.latest(table)
-        if newest is None:
+        if self._newest is None:
             return None
-        every_batch = table_path(f"{self._folder}/*/{PUBLISHED_FOLDER}", table)
-        return self._spark.read.schema(newest.schema).parquet(every_batch)
+        paths = (table_path(f"{folder}/{PUBLISHED_FOLDER}", table) for folder in self._folders)
+        return self._spark.read.schema(self._newest[table].schema).parquet(*paths)
 
     def unseen(self, batch: DataFrame, key: str, *tables: str) -> DataFrame:
         """The rows of a batch whose ``key`` no earlier batch has added to any of the tables."""
@@ -84,14 +83,13 @@ def start(
     it has processed the files that are there now.
     """
     spark = tables.spark
-    history = History(spark, target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def step(stored: Database, out: Release) -> None:
-            stream.step(batch, stored, history, out)
+            stream.step(batch, stored, History(spark, target), out)
 
         # Spark repeats a batch if it stopped between the batch's end and its own checkpoint.
-        publish_once(tables, history.batch_folder(batch_id), step)
+        publish_once(tables, f"{_batches_folder(target)}/{batch_id:012d}", step)
 
     arrivals = spark.readStream.schema(SCHEMAS[stream.log]).parquet(inbox, recursiveFileLookup=True)
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
@@ -101,3 +99,19 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def current_tables(stream: Stream, tables: Database, target: str) -> Tables:
+    """The database as the stream's last finished batch leaves it."""
+    history = History(tables.spark, target)
+    return replacing(tables, stream.current(tables, history)) if history else tables
+
+
+def publish_current(stream: Stream, tables: Database, target: str) -> Database:
+    """Write out the tables of a stream that has stopped, making its target a database."""
+
+    def step(stored: Database, out: Release) -> None:
+        if history := History(stored.spark, target):
+            out.write_all(stream.current(stored, history))
+
+    return publish_once(tables, target, step)

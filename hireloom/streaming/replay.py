@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.sources import files
 from hireloom.sources.database import PUBLISHED_FOLDER, Database
 from hireloom.sources.release import Release, publish_once, target_or_default
-from hireloom.streaming.batches import History, Stream, start
+from hireloom.streaming.batches import Stream, publish_current, start
 
 DEFAULT_BATCHES = 3
 
@@ -49,8 +49,4 @@ def replay(
         if name.startswith("stretch-"):
             files.rename(spark, f"{waiting}/{name}", f"{inbox}/{name}")
             drain()
-
-    def snapshot(stored: Database, out: Release) -> None:
-        out.write_all(stream.current(stored, History(spark, target)))
-
-    return publish_once(tables, target, snapshot)
+    return publish_current(stream, tables, target)

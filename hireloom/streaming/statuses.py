@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.times import DEFAULT_RUN_TIME
 from hireloom.model.rules import STATUS_DOMAINS
 from hireloom.model.tables import CHANGES, STATUSES, Tables
 from hireloom.operators.dictionary import extend_dictionary, normalize_statuses
@@ -29,14 +28,15 @@ def _normalize_batch(batch: DataFrame, tables: Tables, history: History, out: Re
         readable(changes, ["status"]),
         "change_id",
         "airtable_id",
+        "received_at",
         domain="source_table",
         status="record.status",
     ).replace(STATUS_DOMAINS, subset=["domain"])
     known = history.latest(STATUSES)
     if known is None:
         known = tables[STATUSES]
-    uses = rows.withColumnRenamed("change_id", "seen")
-    dictionary = out.save(STATUSES, extend_dictionary(known, uses, DEFAULT_RUN_TIME))
+    uses = rows.withColumnsRenamed({"change_id": "seen", "received_at": "used_at"})
+    dictionary = out.save(STATUSES, extend_dictionary(known, uses))
     out.write(STATUS_WRITES, normalize_statuses(rows, dictionary, F.col("domain")))
 
 

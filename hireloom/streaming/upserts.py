@@ -1,8 +1,8 @@
 """Keeping tables in step with the change feed as it arrives.
 
-Each batch publishes its latest version of every record it mentions. The current table is the stored
-one with the latest of all those versions applied, which does not depend on how the feed was
-ordered or batched.
+The table is merged on read. Each batch publishes its latest version of every record it mentions,
+and from that moment `current_tables` gives the stored rows with the latest of all those versions
+applied. The result does not depend on how the feed was ordered or batched.
 """
 
 from __future__ import annotations
@@ -34,24 +34,33 @@ from hireloom.operators.joins import lookup, needed_by
 from hireloom.operators.upsert import apply_upsert, plan_upsert
 from hireloom.sources.feed import changes_of, latest_versions, readable
 from hireloom.sources.release import Release
+from hireloom.sources.scratch import materialize
 from hireloom.streaming.batches import QUARANTINE, History, Stream
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 
 VERSIONS = "versions"
 
 
+def _with_linked_parents_only(tables: Tables, changes: DataFrame, feed: Feed) -> Tables:
+    """The tables, with each parent of the feed cut down to the rows that the changes link to."""
+    if not feed.links:
+        return tables
+    members = [link.member for link in feed.links.values()]
+    links = materialize(readable(changes, members).select("record.*"))
+    parents = {
+        parent.table: needed_by(tables[parent.table], "airtable_id", links, member)
+        for member, parent in feed.links.values()
+    }
+    return replacing(tables, parents)
+
+
 def record_batch(
     batch: DataFrame, tables: Tables, history: History, out: Release, feed: Feed
 ) -> None:
     """Write the batch's latest version of each of the feed's records, and its rejected changes."""
     changes = changes_of(batch, feed.table)
-    parents = {
-        parent.table: needed_by(
-            tables[parent.table], "airtable_id", readable(changes, [member]), f"record.{member}"
-        )
-        for member, parent in feed.links.values()
-    }
-    out.write(VERSIONS, current_versions(replacing(tables, parents), changes, feed).drop("record"))
+    tables = _with_linked_parents_only(tables, changes, feed)
+    out.write(VERSIONS, current_versions(tables, changes, feed).drop("record"))
     rejected = rejected_changes(tables, changes, feed)
     out.write(QUARANTINE, history.unseen(rejected, "change_id", QUARANTINE))
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hireloom.model.tables import SCHEMAS
-from hireloom.session import TASK_ROWS_SETTING
+from hireloom.session import HOT_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from hireloom.sources.database import Database
 from hireloom.specs import statement
 
@@ -165,5 +165,5 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def small_tasks(spark: SparkSession, rows: int):
-    """Lower the task limit, so that small inputs take the paths meant for huge groups."""
-    return settings(spark, {TASK_ROWS_SETTING: str(rows)})
+    """Lower the size limits, so that small inputs take the paths meant for huge groups."""
+    return settings(spark, {HOT_GROUP_ROWS_SETTING: str(rows), TASK_ROWS_SETTING: str(rows)})

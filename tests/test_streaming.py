@@ -9,9 +9,16 @@ from pyspark.errors import StreamingQueryException
 from hireloom.jobs.booking.requests import BOOKING_OUTCOMES, admit_bookings
 from hireloom.jobs.sync.feeds import APPLICATION_FEED
 from hireloom.jobs.sync.upserts import quarantine_name, sync_upsert_applications
-from hireloom.model.tables import APPLICATIONS, BOOKING_REQUESTS, CHANGES, SCREENINGS, STATUSES
+from hireloom.model.tables import (
+    APPLICATIONS,
+    BOOKING_REQUESTS,
+    CHANGES,
+    SCHEMAS,
+    SCREENINGS,
+    STATUSES,
+)
 from hireloom.sources.database import Database
-from hireloom.streaming.batches import History, start
+from hireloom.streaming.batches import current_tables, start
 from hireloom.streaming.bookings import BOOKINGS, stream_bookings
 from hireloom.streaming.counts import SCREENING_COUNTS, SCREENING_STATS
 from hireloom.streaming.replay import replay
@@ -54,7 +61,7 @@ class Inbox:
             (self.folder / "checkpoint" / "commits" / name).unlink()
 
     def current(self):
-        return self.stream.current(self.tables, History(self.tables.spark, str(self.folder)))
+        return current_tables(self.stream, self.tables, str(self.folder))
 
 
 def overlapping_halves(folder, table, order):
@@ -103,19 +110,25 @@ def test_no_status_entry_is_added_twice(spark, messy, tmp_path):
 
     model, current = one_by_one.StatusDictionary(messy), inbox.current()
     writes = current[STATUS_WRITES]
-    assert_same_rows(writes.drop("airtable_id", "status_config_id"), model.follow_feed())
+    coded = writes.select("change_id", "domain", "status", "status_code")
+    assert_same_rows(coded, model.follow_feed())
     codes = by_key(current[STATUSES], "id", "code")
     assert sorted(codes.values()) == sorted(entry["code"] for entry in model.entries)
     assert all(codes.get(row["status_config_id"]) == row["status_code"] for row in records(writes))
 
 
-def test_upserts_in_any_order_equal_the_batch_sync(spark, run, messy, tmp_path):
+def test_after_every_batch_the_table_equals_a_sync_of_the_feed_so_far(
+    spark, run, messy, build, tmp_path
+):
     inbox = Inbox(spark, upsert_stream(APPLICATION_FEED), messy, tmp_path)
+    so_far = {table: stored(messy, table) for table in SCHEMAS} | {CHANGES: []}
+    assert_same_rows(inbox.current()[APPLICATIONS], so_far[APPLICATIONS])
     for changes in shuffled_thirds(messy):
         inbox.deliver(changes)
-    in_one_batch = run(sync_upsert_applications, messy).after
-    for table in (APPLICATIONS, quarantine_name(APPLICATION_FEED)):
-        assert_same_rows(inbox.current()[table], in_one_batch[table])
+        so_far[CHANGES] += changes
+        synced = run(sync_upsert_applications, build(**so_far)).after
+        for table in (APPLICATIONS, quarantine_name(APPLICATION_FEED)):
+            assert_same_rows(inbox.current()[table], synced[table])
 
 
 def test_counts_are_right_after_every_batch(spark, messy, build, tmp_path):
