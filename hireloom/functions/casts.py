@@ -21,6 +21,11 @@ def parse_flag(text: ColumnOrName) -> Column:
     return _cast_matching(F.trim(text), "(?i)true|false", "boolean")
 
 
+def parse_yes_no(text: ColumnOrName) -> Column:
+    """Like `parse_flag`, but also taking ``yes`` and ``no``."""
+    return _cast_matching(F.trim(text), "(?i)true|false|yes|no", "boolean")
+
+
 def parse_amount(text: ColumnOrName) -> Column:
     """A plain unsigned number that fits ``decimal(8,2)`` without rounding."""
     return _cast_matching(F.trim(text), r"[0-9]{1,6}(\.[0-9]{1,2})?", "decimal(8,2)")

@@ -69,7 +69,7 @@ def write_junctions(tables: Tables, out: Release) -> None:
     out.write(UNRESOLVED_LINKS, links.where("target_id IS NULL").drop("target_id"))
     for name, junction in JUNCTIONS.items():
         pairs = links.where((F.col("junction") == name) & F.isnotnull("target_id"))
-        out.write(name, pairs.select("owner_id", "target_id").toDF(*junction.columns))
+        out.write(name, pairs.select("owner_id", "target_id").distinct().toDF(*junction.columns))
 
 
 def build_link_junctions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from hireloom.functions.columns import or_empty, sort_key
 from hireloom.model.tables import OPENINGS, RATINGS, Tables, masters
 from hireloom.operators.frames import pick
 from hireloom.operators.hierarchy import find_roots
-from hireloom.operators.joins import balanced_join, lookup
-from hireloom.operators.survivors import keep_best, repoint
+from hireloom.operators.joins import lookup
+from hireloom.operators.survivors import keep_best, replaced, repoint, with_replacements
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
@@ -33,12 +33,13 @@ def _with_root_skills(column: str, identity: Sequence[str]) -> Column:
     """A list of structs with root skills, less the entries that this makes repeats."""
 
     def rooted(entry: Column) -> Column:
-        skill = entry["skill_id"]
-        return entry.withField("skill_id", F.coalesce(F.try_element_at("_roots", skill), skill))
+        return entry.withField("skill_id", replaced(entry["skill_id"], "_roots"))
+
+    def key(entry: Column) -> Column:
+        return sort_key(*(entry[member] for member in identity))
 
     def add_if_new(kept: Column, entry: Column) -> Column:
-        key = sort_key(*(entry[member] for member in identity))
-        seen = F.exists(kept, lambda other: sort_key(*(other[m] for m in identity)) == key)
+        seen = F.exists(kept, lambda other: key(other) == key(entry))
         repeats = entry["skill_id"].isNotNull() & seen
         return F.when(repeats, kept).otherwise(F.array_append(kept, entry))
 
@@ -52,16 +53,11 @@ def openings_with_root_skills(openings: DataFrame, aliases: DataFrame) -> DataFr
     ``aliases`` maps each alias, as ``loser_id``, to its root, as ``winner_id``.
     """
     used = F.array_union(or_empty("required_skills.skill_id"), or_empty("questions.skill_id"))
-    own_aliases = (
-        balanced_join(pick(openings, "id", loser_id=F.explode(used)), aliases, "loser_id", "inner")
-        .groupBy("id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("loser_id", "winner_id"))).alias("_roots"))
-    )
     lists = {
         "required_skills": _with_root_skills("required_skills", ["skill_id"]),
         "questions": _with_root_skills("questions", ["skill_id", "question_id"]),
     }
-    return lookup(openings, "id", own_aliases, "_roots").withColumns(lists).drop("_roots")
+    return with_replacements(openings, used, aliases, "_roots").withColumns(lists).drop("_roots")
 
 
 def _merge_step(tables: Tables, out: Release) -> None:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.casts import parse_flag, parse_instant
+from hireloom.functions.casts import parse_instant, parse_yes_no
 from hireloom.functions.columns import as_column
 from hireloom.functions.text import trimmed_unless_blank
 from hireloom.model.constraints import Parent
@@ -98,7 +98,7 @@ SCREENING_FEED = Feed(
 )
 # Strict, because a mistyped flag read as null would show an exclusive opening to every vendor.
 OPENING_FEED = Feed(
-    OPENINGS, {"status": trimmed_unless_blank, "is_exclusive": parse_flag}, strict=True
+    OPENINGS, {"status": trimmed_unless_blank, "is_exclusive": parse_yes_no}, strict=True
 )
 OVERRIDE_FEED = Feed(
     SLOT_OVERRIDES,

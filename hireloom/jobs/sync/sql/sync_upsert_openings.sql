@@ -3,7 +3,7 @@ WITH versions AS (
            min(modified_at) OVER same_record AS first_modified_at
     FROM {{distinct_changes}}
     WHERE source_table = 'openings' AND record IS NOT NULL
-      AND coalesce(flag IN ('true', 'false'), true)
+      AND coalesce(flag IN ('true', 'false', 'yes', 'no'), true)
     WINDOW same_record AS (PARTITION BY airtable_id)
     QUALIFY row_number() OVER (same_record ORDER BY modified_at DESC, change_id DESC) = 1
 ),
@@ -14,7 +14,7 @@ paired AS (
 SELECT airtable_id, if(id IS NULL, 'inserted', if(applies, 'updated', 'kept')) AS action,
        id AS stored_id,
        if(applies, coalesce(nullif(trim(sent, ' '), ''), sent), status) AS status,
-       if(applies, flag = 'true', is_exclusive) AS is_exclusive,
+       if(applies, flag IN ('true', 'yes'), is_exclusive) AS is_exclusive,
        if(id IS NULL, first_modified_at, created_at) AS created_at,
        if(applies, modified_at, updated_at) AS updated_at
 FROM paired

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName, all_set, nulls_highest, or_zero, sort_key
+from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, lookup
 from hireloom.operators.running import with_position
 
@@ -102,3 +103,32 @@ def repoint(children: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
         .withColumn(column, F.coalesce("_winner", column))
         .drop("_winner")
     )
+
+
+def with_replacements(rows: DataFrame, values: Column, mapping: DataFrame, name: str) -> DataFrame:
+    """Add the map ``name`` from the losers among a row's list of ``values`` to their winners.
+
+    It is null for a row without losers. Lists can then be rewritten in place, keeping their order.
+    """
+    listed = pick(rows, "id", loser_id=F.explode(F.array_distinct(values)))
+    replacements = (
+        lookup(listed, "loser_id", mapping, "winner_id", by="loser_id")
+        .where("winner_id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("loser_id", "winner_id"))).alias(name))
+    )
+    return lookup(rows, "id", replacements, name)
+
+
+def replaced(value: Column, replacements: str) -> Column:
+    """The value's winner in a map from `with_replacements`, or else the value itself."""
+    return F.coalesce(F.try_element_at(replacements, value), value)
+
+
+def repoint_list(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Like `repoint`, for every entry of a list."""
+    return (
+        with_replacements(rows, F.col(column), mapping, "_winners")
+        .withColumn(column, F.transform(column, lambda entry: replaced(entry, "_winners")))
+        .drop("_winners")
+    )

@@ -1,7 +1,7 @@
 """The whole way from raw tables to the constrained final schema, in one restartable run.
 
-The wide tables are written three times: synced, normalised and final. Every other stage records
-only narrow decisions for the next of those writes to apply.
+A wide table is written at most three times: synced, normalised and final. The other stages record
+archives, and narrow decisions for the next of those writes to apply.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from hireloom.model.tables import (
     APPLICATIONS,
     ASSIGNMENTS,
     FAILED_CHECKS,
+    MASTERS,
     OPENINGS,
     ORPHANS,
     PROFILES,
@@ -42,8 +43,8 @@ from hireloom.model.tables import (
 )
 from hireloom.operators.constraints import failed_checks, new_orphans, orphans, unique_declarations
 from hireloom.operators.frames import pick
-from hireloom.operators.joins import balanced_join, without
-from hireloom.operators.survivors import repoint
+from hireloom.operators.joins import balanced_join, lookup, without
+from hireloom.operators.survivors import repoint, repoint_list
 from hireloom.plans import duplicate_cleanup
 from hireloom.plans.cutover_report import cutover_report, unaccounted_rows
 from hireloom.plans.legacy_migration import migrated_tables, plan_moved_columns
@@ -58,11 +59,10 @@ _REFERENCES = [reference for reference in REFERENCES if reference.table != SESSI
 _CHECKS = [check for check in CHECKS if check.table != SESSIONS]
 
 
-def _sync(tables: Tables, out: Release, run_time: datetime) -> None:
+def _sync(tables: Tables, out: Release) -> None:
     """Parents go first, so that children can link to rows that this very sync inserts."""
     for feed in (PROFILE_FEED, OPENING_FEED, SCREENING_FEED):
         upserts.record_sync(tables, out, feed)
-    upserts.write_slot_overrides(tables, out, run_time)
     for feed in (PROFILE_FEED, OPENING_FEED):
         out.write(feed.table, upserts.synced_table(tables, out, feed))
     upserts.record_sync(out, out, APPLICATION_FEED)
@@ -74,44 +74,74 @@ def _sync(tables: Tables, out: Release, run_time: datetime) -> None:
 
 
 def _prepare(tables: Tables, out: Release) -> None:
-    """Plan the backfill and the merges of profiles and masters; build junctions and archives."""
+    """Archive the legacy columns, and plan the backfill and the merges of profiles and masters."""
     out.write(profiles.MERGE_MAP, profiles.profile_merge_map(tables))
     out.write(masters.NAME_AUDIT, masters.master_name_audit(tables))
-    keys.write_department_documents(tables, out)
-    keys.write_junctions(tables, out)
     archives.write_archives(tables, out)
     moves = profiles.rating_moves(tables[RATINGS], out[profiles.MERGE_MAP])
     out.write(profiles.RATING_MOVES, moves)
     plan_moved_columns(tables, out)
 
 
-def _normalize(tables: Tables, out: Release) -> None:
+def _normalized(tables: Tables) -> dict[str, DataFrame]:
     """Backfill before merging, so that a losing profile's facts have reached its own children."""
     changed = migrated_tables(tables)
-    changed |= masters.merge_master_names(replacing(tables, changed), tables[masters.NAME_AUDIT])
-    changed |= profiles.merge_profiles(
-        replacing(tables, changed), tables[profiles.MERGE_MAP], tables[profiles.RATING_MOVES]
+    audit = tables[masters.NAME_AUDIT]
+    changed |= masters.merge_master_names(replacing(tables, changed), audit)
+    mapping, moves = tables[profiles.MERGE_MAP], tables[profiles.RATING_MOVES]
+    return changed | profiles.merge_profiles(replacing(tables, changed), mapping, moves)
+
+
+def _normalize(tables: Tables, out: Release) -> None:
+    """Write the two tables whose duplicates show only now; the others wait for the last step."""
+    normalized = _normalized(tables)
+    out.write_all({table: normalized[table] for table in (APPLICATIONS, SCREENINGS)})
+
+
+def _relinked_ratings(ratings: DataFrame, former: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Ratings that named a deleted application now name the one that survives under its key."""
+    winners = pick(survivors, *APPLICATION_KEY, winner_id="airtable_id")
+    members = pick(former, *APPLICATION_KEY, loser_id="airtable_id")
+    links = balanced_join(members, winners, APPLICATION_KEY, "inner")
+    return repoint(ratings, "application_id", links.where("loser_id <> winner_id"))
+
+
+def _relocated_openings(tables: Tables) -> DataFrame:
+    """Openings that linked to a deleted location now link to its survivor."""
+    links = (
+        masters.merged_locations(tables[masters.NAME_AUDIT])
+        .transform(lookup, "loser_id", tables[MASTERS], old="airtable_id")
+        .transform(lookup, "winner_id", tables[MASTERS], new="airtable_id")
     )
-    out.write_all(changed)
+    mapping = pick(links, loser_id="old", winner_id="new")
+    return repoint_list(tables[OPENINGS], "location_links", mapping)
 
 
-def _relinked_ratings(tables: Tables, survivors: DataFrame) -> DataFrame:
-    """Ratings that name a deleted application now name the one that survives under its key."""
-    key = list(APPLICATION_KEY)
-    former = pick(tables[APPLICATIONS], *key, loser_id="airtable_id")
-    links = balanced_join(former, pick(survivors, *key, winner_id="airtable_id"), key, "inner")
-    return repoint(tables[RATINGS], "application_id", links.where("loser_id <> winner_id"))
+def _write_junctions(tables: Tables, out: Release) -> None:
+    """A deleted location's link leads to its survivor, even if that has no upstream id itself."""
+    merged = masters.merged_locations(tables[masters.NAME_AUDIT])
+    standing_in = repoint(tables[MASTERS], "id", merged)
+    keys.write_department_documents(tables, out)
+    keys.write_junctions(replacing(tables, {MASTERS: standing_in}), out)
 
 
 def _finish(tables: Tables, out: Release, raw: Tables, run_time: datetime) -> None:
+    normalized = _normalized(tables)
+    out.write_all({table: normalized[table] for table in (PROFILES, MASTERS)})
+
     cleaned = duplicate_cleanup.after_application_cleanup(tables)
-    out.write(ASSIGNMENTS, cleaned[ASSIGNMENTS])
-    out.write(RATINGS, _relinked_ratings(tables, cleaned[APPLICATIONS]))
+    ratings = _relinked_ratings(normalized[RATINGS], tables[APPLICATIONS], cleaned[APPLICATIONS])
+    out.write_all({RATINGS: ratings, ASSIGNMENTS: cleaned[ASSIGNMENTS]})
     removals = screenings.screening_removals(tables[SCREENINGS])
     out.write(screenings.REMOVED_SCREENINGS, cleaned[SCREENINGS].join(removals, "id"))
-    cleaned = replacing(cleaned, {SCREENINGS: without(cleaned[SCREENINGS], "id", removals)})
+
+    kept = without(cleaned[SCREENINGS], "id", removals)
+    cleaned = replacing(cleaned, {SCREENINGS: kept, OPENINGS: _relocated_openings(tables)})
     dictionary = out.save(STATUSES, statuses.complete_dictionary(cleaned, run_time))
     out.write_all(statuses.with_status_ids(cleaned, dictionary))
+
+    _write_junctions(tables, out)
+    upserts.write_slot_overrides(tables, out, run_time)
     _validate(raw, out)
 
 
@@ -144,7 +174,7 @@ def full_cutover(
     and every row is accounted for. Returns the counts of what each step did to each table.
     """
     stages = {
-        "sync": partial(_sync, run_time=run_time),
+        "sync": _sync,
         "prepare": _prepare,
         "normalize": _normalize,
         "prune_applications": duplicate_cleanup.decide_application_prune,

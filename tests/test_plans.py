@@ -13,7 +13,9 @@ from hireloom.model.tables import (
     APPLICATIONS,
     ASSIGNMENT_KEY,
     ASSIGNMENTS,
+    OPENINGS,
     ORPHANS,
+    RATINGS,
     SCREENINGS,
     STATUSES,
     UNIQUE_DECLARATIONS,
@@ -26,6 +28,7 @@ from tests.support import (
     assert_matches_statement,
     assert_same_rows,
     by_key,
+    keyed,
     records,
     values_of,
 )
@@ -105,6 +108,22 @@ def test_the_cutover_creates_no_dead_link(run, messy, cut_over):
     assert set(values_of(cut_over.after[ORPHANS], "missing_key")) <= before
 
 
+def test_links_follow_merged_locations_and_applications(run, build):
+    same_key = dict.fromkeys(APPLICATION_KEY, "same")
+    source = build(
+        master_records=[keyed(name, kind="location", name=name) for name in ("PUNE", "Pune")],
+        openings=[keyed("o", location_links=["LPUNE", None, "LPune"])],
+        applications_id=[keyed("a1", **same_key), keyed("a2", **same_key)],
+        candidate_skill_map=[
+            {"id": 1, "candidate_id": "c", "skill_id": "s", "application_id": "La1"}
+        ],
+    )
+    after = run(cutover.full_cutover, source).after
+    assert records(after["opening_locations"]) == [{"openings_id": "o", "location_id": "Pune"}]
+    assert values_of(after[OPENINGS], "location_links") == [["LPune", None, "LPune"]]
+    assert values_of(after[RATINGS], "application_id") == ["La2"]
+
+
 def test_after_the_cutover_every_status_has_its_entry(cut_over):
     entries = by_key(cut_over.after[STATUSES], "id", "domain", "label")
     for table, domain in DOMAINS.items():
