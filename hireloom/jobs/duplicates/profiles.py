@@ -18,7 +18,7 @@ from hireloom.model.tables import (
     Tables,
 )
 from hireloom.operators.frames import pick
-from hireloom.operators.joins import balanced_join, lookup, without
+from hireloom.operators.joins import balanced_join, lookup, matching, without
 from hireloom.operators.survivors import (
     find_losers,
     newest_after,
@@ -29,6 +29,7 @@ from hireloom.operators.survivors import (
 )
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
+from hireloom.sources.scratch import materialize
 
 PRUNE_AUDIT = "profile_prune_audit"
 MERGE_MAP = "profile_merge_map"
@@ -36,11 +37,12 @@ RATING_MOVES = "profile_merge_rating_moves"
 NEW_DUPLICATES = "application_keys_made_duplicates"
 
 _CODE = ("candidate_id",)
+_RANKED_COLUMNS = ("id", "airtable_id", "candidate_id", "created_at")
 
 
 def _with_usage(tables: Tables) -> DataFrame:
     return with_reference_counts(
-        tables[PROFILES].select("id", "airtable_id", "candidate_id", "created_at"),
+        tables[PROFILES].select(*_RANKED_COLUMNS),
         application_refs=(tables[APPLICATIONS], "profiles_database_id"),
         screening_refs=(tables[SCREENINGS], "candidate_id"),
     )
@@ -128,12 +130,21 @@ def _keys_made_duplicates(applications: DataFrame, mapping: DataFrame) -> DataFr
     )
 
 
+def _narrowed_to(tables: Tables, codes: Sequence[str]) -> Tables:
+    """The profiles of the given codes, and only the children that refer to them."""
+    profiles = tables[PROFILES].where(F.col("candidate_id").isin(*codes))
+    chosen = materialize(profiles.select(*_RANKED_COLUMNS))
+    return {
+        PROFILES: chosen,
+        APPLICATIONS: matching(tables[APPLICATIONS], "profiles_database_id", chosen),
+        SCREENINGS: matching(tables[SCREENINGS], "candidate_id", chosen),
+    }
+
+
 def _prune_step(tables: Tables, out: Release, codes: Sequence[str] | None = None) -> None:
-    profiles = tables[PROFILES]
-    chosen = profiles if codes is None else profiles.where(F.col("candidate_id").isin(*codes))
-    children = {name: tables[name] for name in (APPLICATIONS, SCREENINGS)}
-    audit = out.save(PRUNE_AUDIT, profile_prune_audit({PROFILES: chosen, **children}))
-    out.write(PROFILES, without(profiles, "id", audit.where("action = 'drop'")))
+    in_scope = tables if codes is None else _narrowed_to(tables, codes)
+    audit = out.save(PRUNE_AUDIT, profile_prune_audit(in_scope))
+    out.write(PROFILES, without(tables[PROFILES], "id", audit.where("action = 'drop'")))
 
 
 def _merge_step(tables: Tables, out: Release) -> None:

@@ -22,7 +22,7 @@ from hireloom.model.tables import (
     masters,
 )
 from hireloom.operators.frames import one_row_each, pick, stack, stack_labelled
-from hireloom.operators.joins import lookup
+from hireloom.operators.joins import lookup, matching
 from hireloom.operators.links import key_owners, resolve_link_list
 from hireloom.sources.release import Release, run_step
 
@@ -141,7 +141,8 @@ def rekey_skill_links(spark: SparkSession, source: str, target: str | None = Non
 def foreign_key_fills(tables: Tables, feed: Feed) -> DataFrame:
     """One row per null key of the feed's table, with the ``outcome`` and any ``new_value``."""
     incomplete = tables[feed.table].where(~all_set(*feed.links))
-    versions = current_versions(tables, tables[CHANGES], feed)
+    changes = matching(tables[CHANGES], "airtable_id", incomplete, by="airtable_id")
+    versions = current_versions(tables, changes, feed)
     upstream = F.struct("record", *feed.links)
     rows = lookup(incomplete, "airtable_id", versions, by="airtable_id", upstream=upstream)
     cells = {

@@ -79,10 +79,11 @@ def sample_linked_records(
     sample = materialize(drawn.select(F.posexplode(in_order)).select("pos", "col.*"))
 
     # Each parent is cut down to the sampled rows first, so that none of them is shuffled.
-    applications = matching(tables[APPLICATIONS], "id", sample, by="application_id")
+    applied = ("status", "openings_id", "profiles_database_id")
+    applications = tables[APPLICATIONS].select("id", *applied)
+    applications = materialize(matching(applications, "id", sample, by="application_id"))
     profiles = matching(tables[PROFILES], "id", sample, by="candidate_id")
     openings = matching(tables[OPENINGS], "id", applications, by="openings_id")
-    applied = ("status", "openings_id", "profiles_database_id")
     linked = (
         sample.transform(lookup, "application_id", applications, *applied)
         .transform(lookup, "candidate_id", profiles, "candidate_name")

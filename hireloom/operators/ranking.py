@@ -32,24 +32,28 @@ def best_matches(wanted: DataFrame, offered: DataFrame, count: int) -> DataFrame
     ``points`` and the ``shared`` terms; items that share none are not ranked.
 
     Joining the two on the term would pair every query with every item of a popular term. Instead,
-    items are ranked once per combination of terms that some query wants: first single terms, then
+    items are ranked once per combination of terms that many queries want: first single terms, then
     pairs, and so on. A query scores only the leaders of its own combinations. That is exact: an
     item that does not lead on the very terms it shares with a query is beaten by ``count`` items on
-    those terms alone. An item that leads on a combination need not be ranked on its extensions, so
-    the search ends as soon as the combinations become rare.
+    those terms alone. A combination with few queries or few items is joined outright and extended
+    no further, so none yields more than ``count`` pairs for each of its queries and items.
     """
     terms = wanted.select("term").distinct()
     # Terms take part as short numbers. Once written, these stay put whatever is computed again.
     numbers = materialize(terms.withColumn("number", F.monotonically_increasing_id()))
-    queries = _listed(balanced_join(wanted, numbers, "term", "inner"), "query", "wants")
     items = _listed(balanced_join(offered, numbers, "term", "inner"), "item", "offers")
+    queries = _listed(balanced_join(wanted, numbers, "term", "inner"), "query", "wants")
+    # Queries that want the same terms are one demand, which is answered once.
+    queries = queries.withColumn("demand", F.col("wants.number").cast("string"))
+    demands = queries.select("demand", "wants").distinct()
 
-    pairs = balanced_join(_nominees(queries, items, count), items, "item", "inner")
+    pairs = balanced_join(_nominees(demands, items, count), items, "item", "inner")
     shared = F.filter("offers", lambda offer: F.array_contains("wants.number", offer["number"]))
-    scored = pick(pairs.join(queries, "query"), "query", "item", shared=shared)
+    scored = pick(balanced_join(pairs, demands, "demand"), "demand", "item", shared=shared)
     points = F.aggregate("shared.points", F.lit(0).cast("bigint"), lambda total, one: total + one)
-    totals = pick(scored, "query", "item", points=points, shared=F.sort_array("shared.term"))
-    return top_per_group(totals, ["query"], _best_first(), count)
+    totals = pick(scored, "demand", "item", points=points, shared=F.sort_array("shared.term"))
+    best = top_per_group(totals, ["demand"], _best_first(), count)
+    return balanced_join(queries, best, "demand", "inner").drop("demand", "wants")
 
 
 def _best_first() -> list[Column]:
@@ -72,27 +76,31 @@ def _extend(combinations: DataFrame) -> DataFrame:
     )
 
 
-def _nominees(queries: DataFrame, items: DataFrame, count: int) -> DataFrame:
-    """The distinct ``(query, item)`` pairs in which the item leads on terms the query wants."""
+def _nominees(demands: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """Distinct ``(demand, item)`` pairs that include the best items of every demand."""
 
     def numbered(entries: str) -> Column:
         return F.transform(entries, lambda entry: entry.dropFields("term"))
 
-    asked = pick(queries, "query", terms=F.lit(""), rest=numbered("wants"))
+    asked = pick(demands, "demand", terms=F.lit(""), rest=numbered("wants"))
     contending = pick(items, "item", terms=F.lit(""), rest=numbered("offers"), points=F.lit(0))
     nominees = []
     while True:
         asked = materialize(_extend(asked).drop("at", "added"))
+        in_demand = asked.groupBy("terms").agg((F.count("*") > count).alias("popular"))
         extended = _extend(contending).withColumn("points", F.expr("points + added.points"))
-        in_demand = asked.select("terms").distinct()
         entrants = materialize(
-            balanced_join(extended.drop("at", "added"), in_demand, "terms", "left_semi")
+            balanced_join(extended.drop("at", "added"), in_demand, "terms", "inner")
         )
-        leaders = materialize(top_per_group(entrants.drop("rest"), ["terms"], _best_first(), count))
-        nominees.append(balanced_join(asked, leaders, "terms", "inner").select("query", "item"))
+        rivals = entrants.where("popular").drop("rest")
+        leaders = materialize(top_per_group(rivals, ["terms"], _best_first(), count))
+        outright = entrants.where("NOT popular").select("terms", "item")
+        chosen = leaders.select("terms", "item").unionByName(outright)
+        nominees.append(asked.join(chosen, "terms").select("demand", "item"))
 
         contested = leaders.where(F.col("rank") == count).select("terms")
         if contested.isEmpty():
             return stack(nominees).distinct()
         asked = balanced_join(asked, contested, "terms", "left_semi")
-        contending = entrants.join(leaders, ["terms", "item"], "left_anti")
+        outranked = entrants.where("popular").join(leaders, ["terms", "item"], "left_anti")
+        contending = outranked.drop("popular")

@@ -2,7 +2,14 @@
 
 from hireloom.jobs.validation.deletes import BLOCKERS, cascade_delete_retired, guarded_bulk_delete
 from hireloom.model.constraints import OnDelete, Parent, Reference
-from hireloom.model.tables import APPLICATIONS, ASSIGNMENTS, SCHEMAS, primary_key
+from hireloom.model.tables import (
+    APPLICATIONS,
+    ASSIGNMENTS,
+    BOOKING_REQUESTS,
+    CHANGES,
+    SCHEMAS,
+    primary_key,
+)
 from hireloom.operators.constraints import new_orphans
 from hireloom.operators.deletes import plan_delete
 from hireloom.operators.frames import stack
@@ -47,11 +54,9 @@ def test_only_orphans_that_a_change_causes_are_new(spark):
 def test_the_written_tables_differ_by_exactly_the_reported_effects(run, database):
     deleted = run(cascade_delete_retired, database)
     effects = set()
-    for table in SCHEMAS:
+    for table in SCHEMAS.keys() - {BOOKING_REQUESTS, CHANGES}:
         before, after = (
             {"|".join(str(row[name]) for name in primary_key(table)): row for row in rows}
-            if "id" in rows[0] or table == ASSIGNMENTS
-            else {}
             for rows in (stored(database, table), records(deleted.after[table]))
         )
         assert after.keys() <= before.keys()

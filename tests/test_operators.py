@@ -125,7 +125,7 @@ def test_best_matches_equal_scoring_every_pair(spark):
     def terms() -> set[str]:
         return set(random.choices("abcdefgh", weights=[20, 9, 5, 3, 2, 1, 1, 1], k=5))
 
-    wanted = {query: terms() for query in range(25)} | {25: {"nobody has this"}}
+    wanted = {query: terms() for query in range(80)} | {80: {"nobody has this"}}
     offered = {n: {term: random.randint(1, 4) for term in sorted(terms())} for n in range(200)}
     wishes = [(query, term) for query in wanted for term in wanted[query]]
     matches = best_matches(
@@ -144,3 +144,12 @@ def test_best_matches_equal_scoring_every_pair(spark):
         expected += [(query, rank, item, -points) for rank, (points, item) in best if points]
     found = records(matches.select("query", "rank", "item", "points"))
     assert sorted(tuple(row.values()) for row in found) == expected
+
+
+def test_many_shared_terms_are_not_tried_in_every_combination(spark):
+    def everything(owner: str):
+        return spark.range(20).selectExpr(f"id AS {owner}", "explode(sequence(1, 40)) AS term")
+
+    offered = everything("item").withColumn("points", F.col("item") + 1)
+    matches = best_matches(everything("query"), offered, count=1)
+    assert by_key(matches, "query", "item", "points") == dict.fromkeys(range(20), (19, 800))
