@@ -163,8 +163,13 @@ def patch_name(table: str) -> str:
 
 
 def write_patches(tables: Tables, out: Release, migration: Sequence[Backfill]) -> None:
-    """Write each table's patch, and per target column the counts of filled and unfilled cells."""
-    out.write_all({patch_name(step.table): plan_backfill(tables, step) for step in migration})
+    """Write each table's patch."""
+    for step in migration:
+        out.write(patch_name(step.table), plan_backfill(tables, step))
+
+
+def write_patch_counts(out: Release, migration: Sequence[Backfill]) -> None:
+    """Write per target column how many cells the written patches fill and leave unfilled."""
     counts = {step.table: patch_counts(step, out[patch_name(step.table)]) for step in migration}
     out.write(BACKFILL_COUNTS, stack_labelled("table_name", counts))
 
@@ -187,6 +192,7 @@ def _changes(published: Tables, migration: Sequence[Backfill]) -> DataFrame:
 def _normalization_step(tables: Tables, out: Release) -> None:
     write_patches(tables, out, CANONICAL_COLUMNS)
     out.write_all(patched_tables(tables, out, CANONICAL_COLUMNS))
+    write_patch_counts(out, CANONICAL_COLUMNS)
     out.write(ORPHANS, orphans(out, _CANONICAL_REFERENCES))
     out.write(UNIQUE_DECLARATIONS, unique_declarations(out, _CANONICAL_KEYS))
     out.write(FAILED_CHECKS, failed_checks(out, _CANONICAL_CHECKS))
@@ -195,6 +201,7 @@ def _normalization_step(tables: Tables, out: Release) -> None:
 def _move_step(tables: Tables, out: Release) -> None:
     write_patches(tables, out, MOVED_COLUMNS)
     out.write_all(patched_tables(tables, out, MOVED_COLUMNS))
+    write_patch_counts(out, MOVED_COLUMNS)
     unfilled = unfilled_cells(out[patch_name(APPLICATIONS)])
     out.write(OVERSIZED_COSTS, unfilled.where("column_name = 'candidate_cost'"))
     out.write(ORPHANS, orphans(out, SCREENER_REFERENCES))

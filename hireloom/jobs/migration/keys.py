@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import all_set, any_set
+from hireloom.functions.columns import all_set, named
 from hireloom.jobs.sync.feeds import APPLICATION_FEED, SCREENING_FEED, Feed, current_versions
 from hireloom.model.constraints import Reference
 from hireloom.model.rules import LOGICAL_REFERENCES
@@ -165,8 +165,7 @@ def fill_foreign_keys(rows: DataFrame, fills: DataFrame, feed: Feed) -> DataFram
         f"_new_{column}": F.max(F.when(F.col("column_name") == column, F.col("new_value")))
         for column in feed.links
     }
-    patch = fills.where(any_set("new_value")).groupBy("id")
-    patch = patch.agg(*(value.alias(name) for name, value in per_column.items()))
+    patch = fills.where("new_value IS NOT NULL").groupBy("id").agg(*named(**per_column))
     return (
         lookup(rows, "id", patch, *per_column)
         .withColumns({column: F.coalesce(column, f"_new_{column}") for column in feed.links})

@@ -15,6 +15,7 @@ from hireloom.jobs.migration.backfills import (
     BACKFILL_COUNTS,
     MOVED_COLUMNS,
     patched_tables,
+    write_patch_counts,
     write_patches,
 )
 from hireloom.model.rules import SCREENER_REFERENCES, foreign_keys_to
@@ -32,6 +33,7 @@ MIGRATION_REPORT = "migration_report"
 def plan_moved_columns(tables: Tables, out: Release) -> None:
     """Record the value that each new column is to be filled with."""
     write_patches(tables, out, MOVED_COLUMNS)
+    write_patch_counts(out, MOVED_COLUMNS)
 
 
 def migrated_tables(tables: Tables) -> dict[str, DataFrame]:

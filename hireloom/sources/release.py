@@ -128,7 +128,10 @@ def publish(tables: Database, target: str, step: Step) -> Database:
     except BaseException:
         staging.remove()
         raise
-    return Database(spark, target)
+    published = Database(spark, target)
+    # The source is open already, which saves listing its tables' files again.
+    published.source = tables
+    return published
 
 
 def publish_once(tables: Database, target: str, step: Step) -> Database:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireloom.errors import IntegrityError
-from hireloom.jobs.migration import archives, backfills, keys, reshaping
+from hireloom.jobs.migration import archives, assessments, backfills, keys, reshaping
 from hireloom.model.tables import (
     APPLICATIONS,
     FAILED_CHECKS,
@@ -210,6 +210,17 @@ def test_junctions_and_unresolved_links_share_out_all_links(run, messy):
     assert_same_rows(built.after[keys.UNRESOLVED_LINKS], unresolved)
 
 
+def test_assessment_tables_are_linked_by_unique_keys(run, messy):
+    after = run(assessments.build_assessment_tables, messy).after
+    requirements = by_key(after[assessments.REQUIREMENTS], "id", "openings_id", "skill_id")
+    questions = after[assessments.QUESTIONS]
+    for row in records(questions):
+        assert requirements[row["skill_map_id"]] == (row["openings_id"], row["skill_id"])
+    asked, answers = by_key(questions, "id", "question_id"), records(after[assessments.ANSWERS])
+    assert answers
+    assert all(asked[row["opening_skill_question_id"]] == row["question_id"] for row in answers)
+
+
 def test_rekeying_adds_only_the_resolved_keys(run, messy):
     rekeyed = run(keys.rekey_skill_links, messy)
     resolved = rekeyed.result.where("outcome = 'resolved'").count()
