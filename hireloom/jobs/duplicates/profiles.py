@@ -39,6 +39,14 @@ NEW_DUPLICATES = "application_keys_made_duplicates"
 _CODE = ("candidate_id",)
 _RANKED_COLUMNS = ("id", "airtable_id", "candidate_id", "created_at")
 
+# The columns that hold a profile's id. The last two exist only once a migration has added them.
+_PROFILE_ID_COLUMNS = (
+    (APPLICATIONS, "profiles_database_id"),
+    (SCREENINGS, "candidate_id"),
+    (APPLICATIONS, "candidate_id"),
+    (RATINGS, "profiles_database_id"),
+)
+
 
 def _with_usage(tables: Tables) -> DataFrame:
     return with_reference_counts(
@@ -111,12 +119,16 @@ def merge_profiles(tables: Tables, mapping: DataFrame, moves: DataFrame) -> dict
     """Profiles without the mapping's losers, and their children pointing to the winners."""
     by_link = pick(mapping, loser_id="loser_link", winner_id="winner_link")
     kept_ratings = without(tables[RATINGS], "id", moves.where("NOT kept"))
-    return {
+    merged = {
         PROFILES: without(tables[PROFILES], "id", mapping, by="loser_id"),
-        APPLICATIONS: repoint(tables[APPLICATIONS], "profiles_database_id", mapping),
-        SCREENINGS: repoint(tables[SCREENINGS], "candidate_id", mapping),
+        APPLICATIONS: tables[APPLICATIONS],
+        SCREENINGS: tables[SCREENINGS],
         RATINGS: repoint(kept_ratings, "candidate_id", by_link),
     }
+    for table, column in _PROFILE_ID_COLUMNS:
+        if column in merged[table].columns:
+            merged[table] = repoint(merged[table], column, mapping)
+    return merged
 
 
 def _keys_made_duplicates(applications: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.text import folded
 from hireloom.model.constraints import OnDelete
-from hireloom.model.rules import foreign_keys_to
+from hireloom.model.rules import OVERRIDE_ROOM_REFERENCE, foreign_keys_to
 from hireloom.model.tables import (
     APPLICATIONS,
     ASSIGNMENTS,
@@ -21,6 +21,7 @@ from hireloom.model.tables import (
     ROOMS,
     SCREENINGS,
     SESSIONS,
+    SLOT_OVERRIDES,
     Tables,
     row_key,
 )
@@ -91,6 +92,8 @@ def _cascade_step(tables: Tables, out: Release) -> None:
         for reference in foreign_keys_to(MASTERS, ROOMS)
         if reference.on_delete is not OnDelete.RESTRICT
     ]
+    if SLOT_OVERRIDES in tables:
+        references.append(OVERRIDE_ROOM_REFERENCE)
     deletion = plan_delete(tables, _retired(tables), references)
     out.write_all(deletion.tables)
 

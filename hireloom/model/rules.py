@@ -23,6 +23,7 @@ from hireloom.model.tables import (
     ROOMS,
     SCREENINGS,
     SESSIONS,
+    SLOT_OVERRIDES,
     STATUSES,
 )
 
@@ -117,6 +118,8 @@ REFERENCES = (
 # A user's screener, a department's client, or the master of an alias skill.
 MASTER_PARENT_REFERENCE = Reference(MASTERS, "parent_id", Parent(MASTERS), OnDelete.SET_NULL)
 
+OVERRIDE_ROOM_REFERENCE = Reference(SLOT_OVERRIDES, "room_id", Parent(ROOMS), OnDelete.SET_NULL)
+
 
 def foreign_keys_to(*parents: str) -> list[Reference]:
     """The enforced references that lead to any of the given tables."""

@@ -1,5 +1,6 @@
 """Deletes follow the references and leave no orphan."""
 
+from hireloom.jobs.sync.upserts import sync_slot_overrides
 from hireloom.jobs.validation.deletes import BLOCKERS, cascade_delete_retired, guarded_bulk_delete
 from hireloom.model.constraints import OnDelete, Parent, Reference
 from hireloom.model.tables import (
@@ -8,6 +9,7 @@ from hireloom.model.tables import (
     BOOKING_REQUESTS,
     CHANGES,
     SCHEMAS,
+    SLOT_OVERRIDES,
     primary_key,
 )
 from hireloom.operators.constraints import new_orphans
@@ -70,6 +72,13 @@ def test_the_written_tables_differ_by_exactly_the_reported_effects(run, database
     assert effects == {tuple(row.values()) for row in records(deleted.result)}
 
 
+def test_an_override_in_its_own_table_outlives_its_room(run, build):
+    room = keyed("r", is_active=False, slot_overrides=[{"airtable_id": "override"}])
+    synced = run(sync_slot_overrides, build(rooms=[room]))
+    overrides = run(cascade_delete_retired, synced.target).after[SLOT_OVERRIDES]
+    assert by_key(overrides, "airtable_id", "room_id") == {"override": None}
+
+
 def test_one_blocker_rejects_the_whole_request(spark, run, build):
     source = build(
         applications_id=[keyed(name, status="Withdrawn") for name in ("screened", "idle")],
