@@ -89,13 +89,6 @@ def write_department_documents(tables: Tables, out: Release) -> None:
     out.write(UNKNOWN_DOCUMENTS, pairs.where("target_id IS NULL").drop("target_id"))
 
 
-def build_department_documents(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
-    """Turn the documents that each department requires into a junction table, and return it."""
-    return run_step(spark, source, target, write_department_documents)[DEPARTMENT_DOCUMENTS]
-
-
 def _link_report(rows: DataFrame, link: Reference, outcome: Column) -> DataFrame:
     return pick(
         rows,

@@ -1,6 +1,6 @@
 WITH papers AS (
     SELECT department_id, name
-    FROM {{build_department_documents}} JOIN master_records ON id = document_id
+    FROM {{department_documents}} JOIN master_records ON id = document_id
 ),
 applied AS (
     SELECT a.profiles_database_id AS id,

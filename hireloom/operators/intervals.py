@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.columns import named, or_false, sort_key
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, block_size, spread
+from hireloom.sources.scratch import materialize
 
 _CELL = ["key", "cell"]
 
@@ -31,7 +32,7 @@ def overlapping_pairs(intervals: DataFrame) -> DataFrame:
     placed = _with_cell(intervals).withColumn("interval", F.struct("start", "id"))
     block = block_size(intervals)
     crowded = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / block).alias("parts"))
-    crowded = crowded.where("parts > 1")
+    crowded = materialize(crowded.where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
 
     reach = placed.withColumn("cell", F.explode(F.array("cell", F.col("cell") + 1)))

@@ -5,6 +5,7 @@ import pytest
 from hireloom.errors import IntegrityError
 from hireloom.jobs.migration.archives import LEGACY_COLUMNS, archive_name
 from hireloom.jobs.migration.backfills import sync_schema_backfill
+from hireloom.jobs.migration.keys import DEPARTMENT_DOCUMENTS
 from hireloom.jobs.reports.screenings import screening_list
 from hireloom.jobs.sync.upserts import sync_upsert_applications
 from hireloom.jobs.validation.rules import duplicate_keys, orphan_references
@@ -108,6 +109,10 @@ def test_the_cutover_creates_no_dead_link(run, messy, cut_over):
     assert set(values_of(cut_over.after[ORPHANS], "missing_key")) <= before
 
 
+def test_the_cutover_builds_the_department_document_junction(messy, cut_over):
+    assert_matches_statement(cut_over.after[DEPARTMENT_DOCUMENTS], DEPARTMENT_DOCUMENTS, messy)
+
+
 def test_links_follow_merged_locations_and_applications(run, build):
     same_key = dict.fromkeys(APPLICATION_KEY, "same")
     source = build(
