@@ -35,6 +35,8 @@ def replay(
     The stretches wait in ``<target>/backlog`` and enter ``<target>/inbox`` one by one. Called again
     with the same target, the replay continues with whatever has not been processed.
     """
+    if batches < 1:
+        raise ValueError("a replay needs at least one batch")
     tables, target = Database(spark, source), target_or_default(spark, target)
     backlog, inbox = f"{target}/backlog", f"{target}/inbox"
     publish_once(tables, backlog, partial(_cut_step, stream=stream, batches=batches))
