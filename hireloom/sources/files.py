@@ -20,6 +20,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def default_work_folder(spark: SparkSession) -> str:
+    """This library's folder within Hadoop's working area on the default file system."""
+    return qualified(spark, f"{spark._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/hireloom")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     file_system, location = _locate(spark, path)
@@ -46,10 +51,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, failing if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it exists."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

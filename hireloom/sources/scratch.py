@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.sources.files import PrivateFolder
+from hireloom.sources.files import PrivateFolder, default_work_folder
+
+_Arguments = ParamSpec("_Arguments")
 
 _scope: ContextVar[list[PrivateFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one on the default file system.
+
+    A cluster whose default file system is each machine's own disk must name the folder.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    folder = default_work_folder(spark)
+    if folder.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hireloom-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,9 +38,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and gives the optimizer a true size to choose join strategies by. The
     table lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
+    return _write(rows, _scope.get())
+
+
+def materialized(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a function materialize its result, and remove the tables it wrote on the way there."""
+
+    @wraps(build)
+    def run(*arguments: _Arguments.args, **keywords: _Arguments.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            return _write(build(*arguments, **keywords), outer)
+
+    return run
+
+
+def _write(rows: DataFrame, scope: list[PrivateFolder] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = PrivateFolder(spark, shared_folder(spark), "scratch")
-    scope = _scope.get()
     try:
         rows.write.parquet(folder.path)
     finally:
