@@ -6,16 +6,12 @@ shrinks the graph by an expected constant factor, so even a long chain takes few
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import sort_key
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import lookup
-from hireloom.session import task_rows
 from hireloom.sources.scratch import materialize
 
 
@@ -24,19 +20,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is the id of some member of the component.
     """
-    limit = task_rows(edges.sparkSession)
     edges = materialize(edges.select("one", "other"))
     contractions = []
-    while edges.count() > limit:
+    while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
         edges = materialize(_contract(edges, leaders))
         contractions.append(leaders)
+    if not contractions:
+        return pick(edges, id="one", component="other")
 
-    labels = materialize(_label_small_graph(edges))
+    labels = pick(contractions.pop(), "id", component="leader")
     for leaders in reversed(contractions):
         inherited = lookup(leaders, "leader", labels, "component")
-        labels = materialize(pick(inherited, "id", component=F.coalesce("component", "leader")))
-    return labels
+        labels = pick(inherited, "id", component=F.coalesce("component", "leader"))
+    return materialize(labels)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -55,24 +52,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
     ordered = pick(ends, one=F.least("first", "second"), other=F.greatest("first", "second"))
     return ordered.distinct()
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Finish with union-find once the edges have been counted to fit one task."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["one"], batch["other"], strict=True):
-                parent[root(one)] = root(other)
-        if parent:
-            yield pd.DataFrame({"id": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInPandas(label, pick(edges, id="one", component="other").schema)
