@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+# The text that a task works on at a time. It bounds memory and never changes a result.
+SLICE_BYTES = 6 << 20
+
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the ``len(texts) + 1`` positions that bound them."""
@@ -16,7 +19,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+def bounded_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``max_bytes``. A longer text is a slice of its own."""
     _, bounds = utf8_bytes(texts)
     first = 0
@@ -26,6 +29,15 @@ def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         first = end
 
 
+def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches whose ``text`` is one of the `bounded_slices`."""
+    for batch in batches:
+        done = 0
+        for texts in bounded_slices(batch["text"]):
+            yield batch.slice(done, len(texts))
+            done += len(texts)
+
+
 def each_value(values: pa.Array) -> Iterator:
     """The values as Python objects, made one at a time."""
     return (value.as_py() for value in values)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName
@@ -35,3 +35,10 @@ def free_name(rows: DataFrame, name: str) -> str:
 def uniform(*seeds: ColumnOrName) -> Column:
     """A number strictly between 0 and 1 that looks random, but is the same in a retried task."""
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52
+
+
+def once_per_key(docs: DataFrame, key: str) -> DataFrame:
+    """Of the rows that share a key, the one with the lowest text. Rows without a key all stay."""
+    copy = free_name(docs, "copy")
+    numbered = docs.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("text")))
+    return numbered.where((F.col(copy) == 1) | F.isnull(key)).drop(copy)

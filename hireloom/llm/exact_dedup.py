@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.corpus import free_name
+from hireloom.llm.corpus import free_name, once_per_key
 from hireloom.llm.runtime import prompt_shuffle_cleanup
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join
@@ -52,17 +52,12 @@ def drop_duplicates(docs: DataFrame, *, salts: int = SALTS) -> DataFrame:
     A repeated row stays once, and so does a text that only rows without an id have.
     """
     winners = _combine(_contents(docs, sha256), salts)
-    key, copy = free_name(docs, "key"), free_name(docs, "copy")
+    key = free_name(docs, "key")
     # The digest tells rows without an id apart, and spreads them over the tasks.
     keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("string"), sha256(_normalised())))
     winner = F.coalesce(F.col("keep_id").cast("string"), "digest")
-    number = F.row_number().over(Window.partitionBy(key).orderBy("text"))
-    return (
-        keyed.join(winners.select(winner.alias(key)), key, "left_semi")
-        .withColumn(copy, number)
-        .where(F.col(copy) == 1)
-        .drop(key, copy)
-    )
+    kept = keyed.join(winners.select(winner.alias(key)), key, "left_semi")
+    return once_per_key(kept, key).drop(key)
 
 
 def _normalised() -> Column:

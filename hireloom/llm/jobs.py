@@ -7,18 +7,51 @@ from pyspark.sql import functions as F
 
 from hireloom.llm.corpus import read_documents
 from hireloom.llm.exact_dedup import mark_duplicates
+from hireloom.llm.jaccard import Similarity, similarity_groups
 from hireloom.llm.language import language_of, train_language_model
+from hireloom.llm.line_dedup import dedup_lines
 from hireloom.llm.packing import cut_pieces, place_pieces
+from hireloom.llm.pii.patterns import KINDS
+from hireloom.llm.pii.scan import personal_data, train_tagger
+from hireloom.llm.quality import fit_log_ratios, importance_weights, resample
+from hireloom.llm.sentence_pieces import encode_documents
 from hireloom.llm.token_store import write_token_store
 from hireloom.llm.tokenizing import tokenize, vocabulary_path
 from hireloom.operators.frames import pick
+from hireloom.sources.database import Database
 from hireloom.sources.release import target_or_default
 
+PIECE_MODEL = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
 PACKING_END_ID = 1
 STORE_END_ID = 2
 
 
+def encode_sentence_pieces(spark: SparkSession, source: str) -> DataFrame:
+    """Encode every document to SentencePiece ids, and say whether they decode to its text."""
+    encoded = encode_documents(read_documents(spark, source), vocabulary_path(PIECE_MODEL))
+    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
+
+
+def find_personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """List each document's personal data as ``kind:start:end``, and count the pattern matches.
+
+    ``n_tagged`` counts the spans that the network found, and ``n_added`` those only it found.
+    """
+    docs = read_documents(spark, source)
+    found = pick(docs, "doc_id", found=personal_data(train_tagger(docs)))
+    matched = F.filter("found", lambda span: span["by_pattern"])
+    return pick(
+        found,
+        "doc_id",
+        **{f"n_{kind}": _occurrences(matched["kind"], kind) for kind in KINDS},
+        base_sha256=F.sha2(_spelt_out(matched), 256),
+        spans=_spelt_out(F.col("found")),
+        n_tagged=_occurrences(F.col("found.by_tagger"), True),
+        n_added=_occurrences(F.col("found.by_pattern"), False),
+    )
+
+
 def pack_documents(spark: SparkSession, source: str) -> DataFrame:
     """Lay the documents out in sequences of 4096 tokens: each piece's place and checksum."""
     docs = read_documents(spark, source)
@@ -37,6 +70,11 @@ def store_tokens(spark: SparkSession, source: str, target: str | None = None) ->
     return pick(store.documents(), "doc_id", "start", "n_tokens", ids_crc32=F.crc32("ids"))
 
 
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that are linked by sharing nine tenths of their word triples."""
+    return similarity_groups(read_documents(spark, source), Similarity(words=3, percent=90))
+
+
 def identify_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language, holding a fifth of the labels out of the training."""
     docs = read_documents(spark, source)
@@ -57,5 +95,34 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return mark_duplicates(read_documents(spark, source)).withColumnRenamed("digest", "text_sha256")
 
 
+def remove_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Rewrite every document without the lines that occur earlier, exactly or nearly."""
+    return dedup_lines(read_documents(spark, source).select("doc_id", "text"))
+
+
+def select_by_quality(spark: SparkSession, source: str, *, seed: int = 0) -> DataFrame:
+    """Resample the corpus towards the documents that ``labels`` calls good, and mark those kept.
+
+    The sample is as large a share of the corpus as the good documents are of the labelled ones.
+    Without labels, every text that is not blank is kept.
+    """
+    tables = Database(spark, source)
+    docs, labels = tables["documents"], tables["labels"]
+    good = F.col("quality") == 1
+    share = labels.agg(F.coalesce(F.avg(good.cast("int")), F.lit(1.0))).first()[0]
+    target = docs.join(labels.where(good).select("doc_id"), "doc_id", "left_semi")
+    weights = importance_weights(docs, fit_log_ratios(target, docs))
+    return resample(weights, round(share * docs.count()), seed)
+
+
+def _occurrences(values: Column, wanted: str | bool) -> Column:
+    return F.array_size(F.filter(values, lambda value: value == wanted)).cast("long")
+
+
+def _spelt_out(spans: Column) -> Column:
+    each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(each, ",")
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

@@ -13,7 +13,6 @@ from hireloom.llm.arrays import bounded_slices, utf8_bytes
 _ID_LISTS = pa.list_(pa.int32())
 
 # These bound a worker's memory. None of them changes a result.
-SLICE_BYTES = 6 << 20
 _REMEMBERED_SEGMENTS = 1_000_000
 _LONGEST_REMEMBERED_BYTES = 32
 _ENCODED_AT_ONCE_BYTES = 64 << 10
@@ -38,7 +37,7 @@ class SegmentEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
-        return _joined(map(self._encode_slice, bounded_slices(texts, SLICE_BYTES)))
+        return _joined(map(self._encode_slice, bounded_slices(texts)))
 
     def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = utf8_bytes(texts)

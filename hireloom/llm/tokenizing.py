@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from hireloom.llm.arrays import bounded_slices, packed_lists
+from hireloom.llm.arrays import bounded_batches, packed_lists
 from hireloom.llm.corpus import ids_and_texts
 from hireloom.llm.runtime import ship_package
-from hireloom.llm.segments import SLICE_BYTES, SegmentEncoder
+from hireloom.llm.segments import SegmentEncoder
 
 ID_TYPE = np.dtype("<u4")
 
@@ -65,16 +65,12 @@ def encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Within a task, replace the ``text`` beside each ``doc_id`` with its ``ids``."""
     encoder = _encoder(vocabulary)
-    for batch in batches:
-        done = 0
-        for texts in bounded_slices(batch["text"], SLICE_BYTES):
-            lists = encoder.encode(texts)
-            bounds = lists.offsets.to_numpy()
-            ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id).astype(ID_TYPE)
-            packed = packed_lists(ids, bounds + np.arange(len(bounds)))
-            doc_ids = batch["doc_id"].slice(done, len(texts))
-            yield pa.record_batch({"doc_id": doc_ids, "ids": packed})
-            done += len(texts)
+    for batch in bounded_batches(batches):
+        lists = encoder.encode(batch["text"])
+        bounds = lists.offsets.to_numpy()
+        ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id).astype(ID_TYPE)
+        packed = packed_lists(ids, bounds + np.arange(len(bounds)))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
 
 
 @lru_cache(maxsize=1)
