@@ -86,6 +86,8 @@ class PieceModel:
                 surfaces.append(piece.replace(_SPACE_MARK, " ").encode())
                 self._ids[piece] = number
         self._surfaces = pa.array(surfaces, pa.large_binary())
+        trims = file.normalize(" a") == file.normalize("a")
+        self._ignored_at_start = self._ids.get(_SPACE_MARK) if trims else None
         scores = {piece: file.get_score(number) for piece, number in self._ids.items()}
         self.lattice = UnigramLattice(scores) if _is_unigram(file) else MergeLattice(scores)
         self._unbridged = _unbridged_pairs(scores)
@@ -103,25 +105,27 @@ class PieceModel:
         known = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._unknown_id)
         data, ends = utf8_bytes(self._surfaces.take(known))
         bounds = ids.offsets.to_numpy()
-        texts = (data[start:end].tobytes() for start, end in pairwise(ends[bounds - bounds[0]]))
-        decoded = [text.removeprefix(self._prefix).decode(errors="replace") for text in texts]
-        return pa.array(decoded, pa.string())
+        texts = []
+        for first, end in pairwise(bounds - bounds[0]):
+            while first < end and known[first] == self._ignored_at_start:
+                first += 1
+            content = data[ends[first] : ends[end]].tobytes()
+            texts.append(content.removeprefix(self._prefix).decode(errors="replace"))
+        return pa.array(texts, pa.string())
 
     def _sure_boundaries(self, data: np.ndarray) -> np.ndarray:
         """Positions that no piece can span, where all paths converge whatever came before."""
         return np.flatnonzero(self._unbridged[data[:-1], data[1:]]) + 1
 
-    def _encode_segments(self, segments: list[str]) -> list[list[int]]:
-        encoded = []
+    def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
         for segment in segments:
-            stream, ids = StreamingViterbi(self.lattice), []
-            for piece in stream.feed(segment) + stream.finish():
+            ids = []
+            for piece in StreamingViterbi(self.lattice).finish(segment):
                 if piece in self._ids:
                     ids.append(self._ids[piece])
                 else:
                     ids += [self._byte_ids.get(byte, self._unknown_id) for byte in piece.encode()]
-            encoded.append(ids)
-        return encoded
+            yield ids
 
     def _fuse_unknowns(self, ids: pa.ListArray) -> pa.ListArray:
         """Without byte pieces, a run of unknown characters is one unknown piece."""

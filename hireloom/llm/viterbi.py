@@ -92,9 +92,11 @@ class StreamingViterbi:
             committed += _commit(self._convergence())
         return committed
 
-    def finish(self) -> list[str]:
-        """End the text, and return its remaining pieces."""
-        return _commit(self._open[-1][1])
+    def finish(self, text: str = "") -> list[str]:
+        """Read the last of the text, and return all its remaining pieces."""
+        committed = self.feed(text[: -self._lattice.window])
+        self._advance(text[-self._lattice.window :])
+        return committed + _commit(self._open[-1][1])
 
     def _advance(self, text: str) -> None:
         scores, prefixes, step = self._lattice.scores, self._lattice.prefixes, self._lattice.step
