@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import ColumnOrName, any_set, as_column, or_false
+from hireloom.functions.columns import ColumnOrName, any_set, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal_{uuid4().hex}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -22,30 +24,37 @@ _VALUE_END = r"\s*+[,}\]]"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?={_VALUE_END})'
 
 
-def _parse_enclosed(text: ColumnOrName, value_type: str) -> Column:
-    """Parse the text inside an envelope, which closes properly only around one whole value."""
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, f"`values` array<{value_type}>, closed boolean", _STRICT)
+def _parse_sealed(text: ColumnOrName, value_type: str, seal: str) -> Column:
+    """The list of the text's value and the seal, or null unless the text is one whole value.
 
+    The text is parsed within a list that the seal ends. Whatever closes that list early, or opens
+    another, leaves the seal out of its second place, and no text can know the seal to forge it.
+    """
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    values = F.from_json(enclosed, f"{_SEAL} array<{value_type}>", _STRICT)[_SEAL]
+
+    def is_sealed(found: Column) -> Column:
+        second = F.get(found, 1) if value_type == "string" else F.get(found, 1)[_SEAL]
+        return (F.size(found) == 2) & (second == _SEAL)
 
-def _holds_one_value(envelope: Column) -> Column:
-    return or_false(envelope["closed"] & (F.size(envelope["values"]) == 1))
+    # Filtering a list of one tests the result without parsing the text a second time.
+    return F.get(F.filter(F.array(values), is_sealed), 0)
 
 
-def _parse_whole(text: ColumnOrName, value_type: str) -> Column:
-    # Filtering a list of one tests the envelope without parsing the text a second time.
-    whole = F.filter(F.array(_parse_enclosed(text, value_type)), _holds_one_value)
-    return F.get(whole, 0)["values"][0]
+def _parse_members(text: ColumnOrName, fields: str) -> Column:
+    seal = json.dumps({_SEAL: _SEAL})
+    sealed = _parse_sealed(text, f"struct<{fields}, {_SEAL} string>", seal)
+    return F.transform(sealed, lambda value: value.dropFields(_SEAL))[0]
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one complete JSON value."""
-    return F.exists(F.array(_parse_enclosed(text, "string")), _holds_one_value)
+    return _parse_sealed(text, "string", json.dumps(_SEAL)).isNotNull()
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one complete JSON object."""
-    return _parse_whole(text, "struct<any_member string>").isNotNull()
+    return _parse_members(text, "any_member string").isNotNull()
 
 
 def parse_object(text: ColumnOrName, members: Mapping[str, str]) -> Column:
@@ -59,7 +68,7 @@ def parse_object(text: ColumnOrName, members: Mapping[str, str]) -> Column:
     numbers_quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
     may_hold_number = text.rlike(f"[0-9]{_VALUE_END}")
     exact = F.when(may_hold_number, numbers_quoted).otherwise(text)
-    return _parse_whole(exact, f"struct<{fields}>")
+    return _parse_members(exact, fields)
 
 
 def json_string(text: ColumnOrName) -> Column:

@@ -17,6 +17,8 @@ from tests.support import at, records
 NOT_ONE_VALUE = [
     *(None, "", '{"a":"x"', '{"a":"x"} tail', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]'),
     *("{'a':'x'}", '{"a":"x",}', '{"a":NaN}', '{"a":01}', "{1:2}", '{"a":"raw\ttab"}'),
+    *('{"a":"x"}],"z":[1', '1],"z":[2', '{"a":"x"},{}],"z":[1', '1],"values":[{"a":"x"}'),
+    *('{"a":"x"}],"closed":true}', '{"a":"x"},{}]}', '{"a":"x"},', '"open', '[{"a":"x"}'),
 ]
 
 
