@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import sort_key
+from hireloom.functions.columns import named, sort_key
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import lookup
 from hireloom.sources.scratch import materialize
@@ -37,10 +37,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows the node with the lowest hash among itself and its neighbours."""
+    """Each node goes to its neighbour of lowest hash, and follows the lowest within reach of that.
+
+    Looking two steps ahead collapses a star in one pass, whatever the hash of its hub.
+    """
     one, other = (sort_key(F.xxhash64(F.lit(seed), end), end) for end in ("one", "other"))
-    offers = pick(edges, id=F.explode(F.array("one", "other")), offer=F.least(one, other))
-    return offers.groupBy("id").agg(F.min("offer")["part_1"].alias("leader"))
+    both_ways = (F.struct(*named(own=a, neighbour=b)) for a, b in ((one, other), (other, one)))
+    ends = edges.select(F.inline(F.array(*both_ways)))
+    nodes = pick(
+        ends.groupBy("own").agg(F.min("neighbour").alias("low")),
+        id="own.part_1",
+        via="low.part_1",
+        lowest=F.least("own", "low")["part_1"],
+    )
+    return lookup(nodes.drop("lowest"), "via", nodes, leader="lowest").drop("via")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName
@@ -17,6 +18,7 @@ from hireloom.operators.frames import pick
 from hireloom.session import shuffle_partitions, task_rows
 
 _MAX_PARTITIONS = 2**31 - 1
+_SIEVE_WORDS = 1 << 20
 
 
 def balanced_join(
@@ -73,6 +75,29 @@ def needed_by(table: DataFrame, key: str, batch: DataFrame, column: str) -> Data
     return matching(table, key, pick(batch, id=column).distinct())
 
 
+def sifted(rows: DataFrame, column: str, keys: DataFrame, **wanted: Column) -> DataFrame:
+    """Add a flag per keyword, false only if no ``id`` in ``keys`` that meets it equals ``column``.
+
+    This thins a wide table out before a join, without shuffling it. The keys travel as a Bloom
+    filter of at most 2**20 longs per flag; the more there are, the more flags are needlessly true.
+    """
+
+    def place(key: str) -> tuple[Column, Column]:
+        digest = F.xxhash64(F.col(key).cast("string"))
+        shifts = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+        return F.shiftrightunsigned(digest, 32) % _SIEVE_WORDS, reduce(Column.bitwiseOR, bits)
+
+    word, bits = place("id")
+    sieve = keys.groupBy(word.alias("_word")).agg(
+        *(F.bit_or(F.when(condition, bits)).alias(name) for name, condition in wanted.items())
+    )
+    word, bits = place(column)
+    flags = {name: F.col(name).bitwiseAND(bits).eqNullSafe(bits) for name in wanted}
+    joined = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    return joined.withColumns(flags).drop("_word")
+
+
 def _filter_by_keys(
     rows: DataFrame, column: str, keys: DataFrame, by: ColumnOrName, how: str
 ) -> DataFrame:
