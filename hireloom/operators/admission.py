@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import named, or_zero
 from hireloom.operators.components import connected_components
 from hireloom.operators.frames import pick, stack
 from hireloom.operators.joins import balanced_join, lookup, matching, spread, without
 from hireloom.operators.running import with_position
-from hireloom.session import task_rows
+from hireloom.session import shuffle_partitions, task_rows
 from hireloom.sources.scratch import materialize
 
 # A pass that leaves more than this share of its requests undecided is working along chains.
@@ -30,8 +31,9 @@ def first_come_losers(requests: DataFrame) -> DataFrame:
 
     In a pass, every request that is the earliest on all its claims wins, and those that clash with
     it lose. That settles a claim in one step, however many want it, but advances along a chain of
-    clashes only one link at a time. So where passes stall, each chain is walked inside a task, a
-    bounded stretch at a time. The same walk settles the last requests once they fit one task.
+    clashes only one link at a time. So if passes stall, the chains are labelled and numbered
+    once, and each is walked inside a task, a bounded stretch at a time. The same walk settles the
+    last requests once they fit one task.
     """
     limit = task_rows(requests.sparkSession)
     pending = requests.select("id", "claims")
@@ -44,8 +46,7 @@ def first_come_losers(requests: DataFrame) -> DataFrame:
         if remaining <= limit:
             break
         if before is not None and remaining > before * _STALLED_SHARE:
-            losers.append(materialize(_walk(_earliest_of_each_chain(pending, limit))))
-            pending = without(pending, "id", losers[-1])
+            return stack([*losers, *_walk_stretches(_in_stretches(pending, limit))])
     if remaining:
         losers.append(_walk(pending.withColumn("chain", F.lit(0)).coalesce(1)))
     return stack(losers)
@@ -69,15 +70,39 @@ def _opposed(requests: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_of_each_chain(requests: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` requests of each group that clashes connect; the rest wait their turn.
+def _in_stretches(requests: DataFrame, limit: int) -> DataFrame:
+    """Add each request's ``chain``, the group that clashes connect, and its ``stretch`` there."""
+    chains = connected_components(pick(_rivals(requests), one="rival", other="id"))
+    chained = materialize(pick(requests.join(chains, "id"), "id", "claims", chain="component"))
+    stretch = F.expr(f"(position - 1) div {limit}")
+    numbered = pick(with_position(chained, ["chain"], "id"), *chained.columns, stretch=stretch)
+    return _by_stretch(numbered)
+
+
+def _by_stretch(rows: DataFrame) -> DataFrame:
+    """Write the rows in order, so that reading one stretch skips the others."""
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "stretch", "id")
+    return materialize(ranges.sortWithinPartitions("stretch"))
 
-    A request depends only on earlier ones of its own group, so these can be decided by themselves.
+
+def _walk_stretches(requests: DataFrame) -> Iterator[DataFrame]:
+    """The losers of each stretch in turn, for all chains side by side.
+
+    A stretch hands on only the won claims that a later one asks for, so it costs no more for
+    having many before it.
     """
-    chains = connected_components(pick(_rivals(requests), one="id", other="rival"))
-    chained = materialize(pick(requests.join(chains, "id"), "id", "claims", chain="component"))
-    earliest = with_position(chained, ["chain"], "id").where(F.col("position") <= limit)
-    return spread(earliest.select("id", "claims", "chain"), "chain")
+    claims = pick(requests, "id", "stretch", claim=F.explode("claims"))
+    spans = claims.groupBy("claim").agg(*named(first=F.min("stretch"), last=F.max("stretch")))
+    bridges = _by_stretch(balanced_join(claims, spans.where("first < last"), "claim", "inner"))
+    held = bridges.limit(0)
+    for number in range(requests.agg(or_zero(F.max("stretch") + 1)).first()[0]):
+        here = F.col("stretch") == number
+        too_late = matching(bridges.where(here), "claim", held, by="claim").select("id").distinct()
+        in_time = without(requests.where(here), "id", too_late)
+        losers = materialize(too_late.unionByName(_walk(spread(in_time, "chain"))))
+        won = without(bridges.where(here), "id", losers)
+        held = materialize(held.unionByName(won).where(F.col("last") > number).hint("rebalance"))
+        yield losers
 
 
 def _walk(requests: DataFrame) -> DataFrame:
