@@ -28,3 +28,8 @@ def derived_id(label: str, *natural_key: ColumnOrName) -> Column:
     """
     digest = F.sha2(composite_key(label, *natural_key), 256)
     return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+
+
+def derived_number(label: str, *natural_key: ColumnOrName) -> Column:
+    """Like `derived_id`, but a non-negative long. With 63 bits, its uniqueness needs checking."""
+    return F.shiftrightunsigned(F.xxhash64(composite_key(label, *natural_key)), 1)

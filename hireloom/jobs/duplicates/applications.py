@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.model.rules import added_references
 from hireloom.model.tables import (
     APPLICATION_KEY,
     APPLICATIONS,
@@ -16,10 +17,12 @@ from hireloom.model.tables import (
     SCREENINGS,
     Tables,
 )
+from hireloom.operators.deletes import follow_delete
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import without
 from hireloom.operators.survivors import (
     find_losers,
+    follow_merge,
     newest_after,
     prune_action,
     rank_duplicates,
@@ -74,10 +77,11 @@ def prunable_applications(tables: Tables) -> DataFrame:
 
 
 def drop_applications(tables: Tables, dropped: DataFrame) -> dict[str, DataFrame]:
-    """Applications without the ids in ``dropped``, and assignments without theirs."""
+    """Applications without the ids in ``dropped``, and their children without theirs."""
     return {
         APPLICATIONS: without(tables[APPLICATIONS], "id", dropped),
         ASSIGNMENTS: without(tables[ASSIGNMENTS], "application_id", dropped),
+        **follow_delete(tables, dropped, added_references(tables, APPLICATIONS)),
     }
 
 
@@ -116,6 +120,7 @@ def merge_applications(tables: Tables, mapping: DataFrame) -> dict[str, DataFram
         APPLICATIONS: without(tables[APPLICATIONS], "id", mapping, by="loser_id"),
         SCREENINGS: repoint(tables[SCREENINGS], "application_id", mapping),
         ASSIGNMENTS: moved_assignments(assignments, mapping).select(*assignments.columns),
+        **follow_merge(tables, mapping, added_references(tables, APPLICATIONS)),
     }
 
 

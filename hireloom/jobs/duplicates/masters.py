@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.columns import or_zero
 from hireloom.functions.text import folded
+from hireloom.model.rules import added_references_to_kind
 from hireloom.model.tables import (
     APPLICATIONS,
     ASSIGNMENTS,
@@ -19,7 +20,14 @@ from hireloom.model.tables import (
 )
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import lookup, without
-from hireloom.operators.survivors import find_losers, newest_after, repoint, with_reference_counts
+from hireloom.operators.survivors import (
+    find_losers,
+    follow_merge,
+    newest_after,
+    repoint,
+    repoint_list,
+    with_reference_counts,
+)
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
 
@@ -48,13 +56,16 @@ def master_name_audit(tables: Tables) -> DataFrame:
     losers = find_losers(records, ["kind", "name_key"], newest_after())
     judged = lookup(records, "id", losers, "winner_id", by="loser_id")
     loses_location = is_location & F.col("winner_id").isNotNull()
+    links = pick(tables[OPENINGS], link=F.explode(F.array_distinct("location_links")))
+    counted = with_reference_counts(judged, residents=(tables[PROFILES], "location_id"))
     return pick(
-        with_reference_counts(judged, residents=(tables[PROFILES], "location_id")),
+        lookup(counted, "airtable_id", links.groupBy("link").count(), by="link", linked="count"),
         "id",
         "kind",
         "name_key",
         survivor_id=F.coalesce("winner_id", "id"),
         moved_profiles=or_zero(F.when(loses_location, F.col("residents"))),
+        moved_openings=or_zero(F.when(loses_location, F.col("linked"))),
     )
 
 
@@ -65,10 +76,17 @@ def merged_locations(audit: DataFrame) -> DataFrame:
 
 
 def merge_master_names(tables: Tables, audit: DataFrame) -> dict[str, DataFrame]:
-    """Master records without the audit's losers, and profiles in the surviving locations."""
+    """Master records without the audit's losers, and all that was in a location in its survivor."""
+    mapping = merged_locations(audit)
+    links = mapping.transform(lookup, "loser_id", tables[MASTERS], old="airtable_id").transform(
+        lookup, "winner_id", tables[MASTERS], new="airtable_id"
+    )
+    by_link = pick(links, loser_id="old", winner_id="new")
     return {
         MASTERS: without(tables[MASTERS], "id", audit.where("id <> survivor_id")),
-        PROFILES: repoint(tables[PROFILES], "location_id", merged_locations(audit)),
+        PROFILES: repoint(tables[PROFILES], "location_id", mapping),
+        OPENINGS: repoint_list(tables[OPENINGS], "location_links", by_link),
+        **follow_merge(tables, mapping, added_references_to_kind(tables, "location")),
     }
 
 
@@ -78,10 +96,11 @@ def _dedupe_step(tables: Tables, out: Release) -> None:
 
 
 def dedupe_master_names(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Make usernames and location names unique, moving profiles to the surviving location.
+    """Make usernames and location names unique, moving profiles and openings to the survivor.
 
     Usernames are compared exactly, location names regardless of case and spacing. The newest
-    record survives. Returns every user and location with its survivor.
+    record survives. An opening's link is removed if the surviving location has no upstream id.
+    Returns every user and location with its survivor.
     """
     return run_step(spark, source, target, _dedupe_step)[NAME_AUDIT]
 

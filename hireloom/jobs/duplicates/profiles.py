@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import all_set, or_zero, sort_key
+from hireloom.model.rules import added_references
 from hireloom.model.tables import (
     APPLICATION_KEY,
     APPLICATIONS,
@@ -16,11 +17,14 @@ from hireloom.model.tables import (
     RATINGS,
     SCREENINGS,
     Tables,
+    replacing,
 )
+from hireloom.operators.deletes import follow_delete
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, lookup, matching, without
 from hireloom.operators.survivors import (
     find_losers,
+    follow_merge,
     newest_after,
     prune_action,
     rank_duplicates,
@@ -39,14 +43,6 @@ NEW_DUPLICATES = "application_keys_made_duplicates"
 _CODE = ("candidate_id",)
 _RANKED_COLUMNS = ("id", "airtable_id", "candidate_id", "created_at")
 
-# The columns that hold a profile's id. The last two exist only once a migration has added them.
-_PROFILE_ID_COLUMNS = (
-    (APPLICATIONS, "profiles_database_id"),
-    (SCREENINGS, "candidate_id"),
-    (APPLICATIONS, "candidate_id"),
-    (RATINGS, "profiles_database_id"),
-)
-
 
 def _with_usage(tables: Tables) -> DataFrame:
     return with_reference_counts(
@@ -84,6 +80,14 @@ def prunable_profiles(tables: Tables) -> DataFrame:
     return pick(losers, "airtable_id", "candidate_id", "winner_id", id="loser_id")
 
 
+def drop_profiles(tables: Tables, dropped: DataFrame) -> dict[str, DataFrame]:
+    """Profiles without the ids in ``dropped``, and the tables that hold those ids as keys."""
+    return {
+        PROFILES: without(tables[PROFILES], "id", dropped),
+        **follow_delete(tables, dropped, added_references(tables, PROFILES)),
+    }
+
+
 def profile_merge_map(tables: Tables) -> DataFrame:
     """Each losing profile with its winner, by both ids, and the number of rows that move."""
     losers = pick(
@@ -121,14 +125,12 @@ def merge_profiles(tables: Tables, mapping: DataFrame, moves: DataFrame) -> dict
     kept_ratings = without(tables[RATINGS], "id", moves.where("NOT kept"))
     merged = {
         PROFILES: without(tables[PROFILES], "id", mapping, by="loser_id"),
-        APPLICATIONS: tables[APPLICATIONS],
-        SCREENINGS: tables[SCREENINGS],
+        APPLICATIONS: repoint(tables[APPLICATIONS], "profiles_database_id", mapping),
+        SCREENINGS: repoint(tables[SCREENINGS], "candidate_id", mapping),
         RATINGS: repoint(kept_ratings, "candidate_id", by_link),
     }
-    for table, column in _PROFILE_ID_COLUMNS:
-        if column in merged[table].columns:
-            merged[table] = repoint(merged[table], column, mapping)
-    return merged
+    added = added_references(tables, PROFILES)
+    return merged | follow_merge(replacing(tables, merged), mapping, added)
 
 
 def _keys_made_duplicates(applications: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def _narrowed_to(tables: Tables, codes: Sequence[str]) -> Tables:
 def _prune_step(tables: Tables, out: Release, codes: Sequence[str] | None = None) -> None:
     in_scope = tables if codes is None else _narrowed_to(tables, codes)
     audit = out.save(PRUNE_AUDIT, profile_prune_audit(in_scope))
-    out.write(PROFILES, without(tables[PROFILES], "id", audit.where("action = 'drop'")))
+    out.write_all(drop_profiles(tables, audit.where("action = 'drop'")))
 
 
 def _merge_step(tables: Tables, out: Release) -> None:

@@ -16,5 +16,11 @@ judged AS (
 SELECT j.*,
        CASE WHEN kind = 'location' AND survivor_id <> j.id
             THEN (SELECT count(*) FROM profiles_database p WHERE p.location_id = j.id)
-            ELSE 0 END AS moved_profiles
+            ELSE 0 END AS moved_profiles,
+       CASE WHEN kind = 'location' AND survivor_id <> j.id
+            THEN (SELECT count(*)
+                  FROM master_records m
+                  JOIN openings o ON list_contains(o.location_links, m.airtable_id)
+                  WHERE m.id = j.id)
+            ELSE 0 END AS moved_openings
 FROM judged j

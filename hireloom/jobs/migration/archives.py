@@ -1,4 +1,4 @@
-"""Archiving legacy columns before they are dropped, and checked backups."""
+"""Archiving legacy columns before they are dropped, restoring them, and checked backups."""
 
 from __future__ import annotations
 
@@ -6,16 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hireloom.errors import IntegrityError
 from hireloom.functions.columns import all_set, named
+from hireloom.model.constraints import UniqueKey
 from hireloom.model.rules import RATING_RANGES
-from hireloom.model.tables import APPLICATIONS, PROFILES, RATINGS, SCREENINGS, Tables
+from hireloom.model.tables import APPLICATIONS, PROFILES, RATINGS, SCHEMAS, SCREENINGS, Tables
 from hireloom.operators.comparison import missing_from
+from hireloom.operators.constraints import repeated_keys
 from hireloom.operators.counts import count_filled, count_rows
 from hireloom.operators.frames import one_row_each, pick, stack_labelled
+from hireloom.operators.joins import lookup, never_broadcast
 from hireloom.sources.release import Release, run_step
 
 ARCHIVE_COUNTS = "archive_counts"
+RESTORE_OUTCOMES = "restore_outcomes"
 RATINGS_BACKUP = f"backup_{RATINGS}"
 BACKUP_CHECKS = "backup_checks"
 BACKUP_STATUS = "backup_status"
@@ -102,6 +108,47 @@ def legacy_column_cleanup(spark: SparkSession, source: str, target: str | None =
     return run_step(spark, source, target, _cleanup_step)[ARCHIVE_COUNTS]
 
 
+def _restored(live: DataFrame, archive: DataFrame, table: str) -> DataFrame:
+    """The live rows with the legacy columns they lack, in their declared types."""
+    declared = StructType.fromDDL(SCHEMAS[table])
+    lost = [name for name in LEGACY_COLUMNS[table] if name not in live.columns]
+    values = {name: F.col(name).cast(declared[name].dataType) for name in lost}
+    return lookup(live, "id", never_broadcast(archive), **values)
+
+
+def _restore_outcomes(live: DataFrame, archive: DataFrame) -> DataFrame:
+    sides = pick(live, "id", live=F.lit(True)), pick(archive, "id", archived=F.lit(True))
+    outcome = F.when(F.isnull("live"), "gone").when(F.isnull("archived"), "not_archived")
+    return pick(sides[0].join(sides[1], "id", "full"), "id", outcome=outcome.otherwise("restored"))
+
+
+def _restore_step(tables: Tables, out: Release) -> None:
+    if missing := [name for name in map(archive_name, LEGACY_COLUMNS) if name not in tables]:
+        raise IntegrityError(f"there is no {' and no '.join(missing)}")
+    for name in map(archive_name, LEGACY_COLUMNS):
+        repeats = repeated_keys(tables, UniqueKey("id", name, ("id",)))
+        out.require_empty(repeats, f"{name} repeats ids")
+    out.wait()
+    outcomes = {}
+    for table in LEGACY_COLUMNS:
+        live, archive = tables[table], tables[archive_name(table)]
+        out.write(table, _restored(live, archive, table))
+        outcomes[table] = _restore_outcomes(live, archive)
+    out.write(RESTORE_OUTCOMES, stack_labelled("table_name", outcomes))
+
+
+def restore_legacy_columns(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Undo the drop of the legacy columns from their archives, though the tables have moved on.
+
+    A row added since gets nulls, and one deleted since stays deleted. Nothing is written if an
+    archive is missing or repeats an id. Returns each live or archived id as ``restored``,
+    ``not_archived`` or ``gone``.
+    """
+    return run_step(spark, source, target, _restore_step)[RESTORE_OUTCOMES]
+
+
 def _key_breaches(rows: DataFrame, key: Sequence[str], nulls_allowed: bool) -> DataFrame:
     size, complete = F.col("count"), all_set(*key)
     broken = F.when(complete, size > 1).otherwise(not nulls_allowed)

@@ -1,4 +1,4 @@
-"""The two backfill migrations, and the reports that show what they would and did fill."""
+"""The two backfills, and the reports that show what they would and did fill."""
 
 from __future__ import annotations
 

@@ -9,17 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import all_set, named
-from hireloom.jobs.sync.feeds import APPLICATION_FEED, SCREENING_FEED, Feed, current_versions
+from hireloom.jobs.sync.feeds import (
+    APPLICATION_FEED,
+    LENIENT_SCREENING_FEED,
+    Feed,
+    current_versions,
+)
 from hireloom.model.constraints import Reference
 from hireloom.model.rules import LOGICAL_REFERENCES
 from hireloom.model.tables import (
     APPLICATIONS,
     CHANGES,
+    DEPARTMENT_DOCUMENTS,
+    OPENING_LOCATIONS,
     OPENINGS,
     PROFILES,
+    ROOM_VENDORS,
     ROOMS,
+    VENDOR_OPENINGS,
     Tables,
     masters,
+    primary_key,
 )
 from hireloom.operators.frames import one_row_each, pick, stack, stack_labelled
 from hireloom.operators.joins import lookup, matching
@@ -28,27 +38,27 @@ from hireloom.sources.release import Release, run_step
 
 LINKS = "junction_links"
 UNRESOLVED_LINKS = "unresolved_junction_links"
-DEPARTMENT_DOCUMENTS = "department_documents"
 UNKNOWN_DOCUMENTS = "unknown_department_documents"
 UNRESOLVED_KEYS = "unresolved_skill_links"
 KEY_FILLS = "foreign_key_fills"
 
 
 class Junction(NamedTuple):
-    """A list of links on a table, the kind of master it leads to, and the pair's column names."""
+    """A list of links on a table, and the kind of master it leads to."""
 
     table: str
     links: str
     kind: str
-    columns: tuple[str, str]
+
+    def resolve(self, tables: Tables) -> DataFrame:
+        """Each distinct ``link`` of an ``owner_id``, with its ``target_id`` if it is known."""
+        return resolve_link_list(tables[self.table], self.links, masters(tables, self.kind))
 
 
 JUNCTIONS = {
-    "opening_locations": Junction(
-        OPENINGS, "location_links", "location", ("openings_id", "location_id")
-    ),
-    "vendor_openings": Junction(OPENINGS, "vendor_links", "vendor", ("openings_id", "vendor_id")),
-    "room_vendors": Junction(ROOMS, "vendor_links", "vendor", ("room_id", "vendor_id")),
+    OPENING_LOCATIONS: Junction(OPENINGS, "location_links", "location"),
+    VENDOR_OPENINGS: Junction(OPENINGS, "vendor_links", "vendor"),
+    ROOM_VENDORS: Junction(ROOMS, "vendor_links", "vendor"),
 }
 
 # The column that holds the surrogate key of each parent table.
@@ -59,17 +69,19 @@ _SURROGATE_COLUMNS = {
 }
 
 
+def junction_pairs(name: str, links: DataFrame) -> DataFrame:
+    """The junction table of that name, from its resolved links."""
+    pairs = links.where("target_id IS NOT NULL").select("owner_id", "target_id")
+    return pairs.distinct().toDF(*primary_key(name))
+
+
 def write_junctions(tables: Tables, out: Release) -> None:
     """Write each junction table, and the links that resolve to nothing."""
-    resolved = {
-        name: resolve_link_list(tables[table], column, masters(tables, kind))
-        for name, (table, column, kind, _) in JUNCTIONS.items()
-    }
+    resolved = {name: junction.resolve(tables) for name, junction in JUNCTIONS.items()}
     links = out.save(LINKS, stack_labelled("junction", resolved))
     out.write(UNRESOLVED_LINKS, links.where("target_id IS NULL").drop("target_id"))
-    for name, junction in JUNCTIONS.items():
-        pairs = links.where((F.col("junction") == name) & F.isnotnull("target_id"))
-        out.write(name, pairs.select("owner_id", "target_id").distinct().toDF(*junction.columns))
+    for name in JUNCTIONS:
+        out.write(name, junction_pairs(name, links.where(F.col("junction") == name)))
 
 
 def build_link_junctions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -168,7 +180,7 @@ def fill_foreign_keys(rows: DataFrame, fills: DataFrame, feed: Feed) -> DataFram
 
 def write_filled_keys(tables: Tables, out: Release) -> None:
     """Write applications and screenings with their null keys filled, and each key's outcome."""
-    feeds = (APPLICATION_FEED, SCREENING_FEED)
+    feeds = (APPLICATION_FEED, LENIENT_SCREENING_FEED)
     cells = {feed.table: foreign_key_fills(tables, feed) for feed in feeds}
     fills = out.save(KEY_FILLS, stack_labelled("table_name", cells))
     for feed in feeds:

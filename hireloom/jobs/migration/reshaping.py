@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.json_text import is_json, json_object, json_string
 from hireloom.functions.text import split_list
-from hireloom.model.tables import APPLICATIONS, ROOMS, SCREENINGS, Tables, masters
+from hireloom.model.tables import (
+    APPLICATIONS,
+    INTERVIEW_ROUNDS,
+    MASTERS,
+    ROOMS,
+    SCREENINGS,
+    Tables,
+    masters,
+)
 from hireloom.operators.frames import add_columns, one_row_each, pick, stack_labelled
 from hireloom.sources.database import Database, DeclaredTables
 from hireloom.sources.release import Release, run_step
 
 COLUMN_REPORT = "review_column_report"
-INTERVIEW_ROUNDS = "interview_rounds"
 APPLICATIONS_VIEW = "applications_compat"
 ROOMS_VIEW = "rooms_compat"
+SIGN_IN_FLAG = "vendor_microsoft_mail_exception"
 
 # The columns that compliance, review and pre-assessment data need, with their types.
 VIOLATION_COLUMNS = {"compliance_violations": "string", "compliance_violations_remarks": "string"}
@@ -85,6 +93,23 @@ def add_review_columns(spark: SparkSession, source: str, target: str | None = No
     return run_step(spark, source, target, _review_columns_step)[COLUMN_REPORT]
 
 
+def _sign_in_flag_step(tables: Tables, out: Release) -> None:
+    default = F.when(F.col("kind") == "vendor", False)
+    flagged = add_columns(tables[MASTERS], {SIGN_IN_FLAG: "boolean"}, {SIGN_IN_FLAG: default})
+    out.write(MASTERS, flagged)
+
+
+def add_vendor_sign_in_flag(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Give vendors the flag that exempts them from single sign-on, off by default.
+
+    A flag that is there already stays as it is. Returns each vendor with its flag.
+    """
+    published = run_step(spark, source, target, _sign_in_flag_step)
+    return masters(published, "vendor").select("id", "name", SIGN_IN_FLAG)
+
+
 def interview_rounds(applications: DataFrame) -> DataFrame:
     """One row per application and interview that has a time."""
     interviews = {

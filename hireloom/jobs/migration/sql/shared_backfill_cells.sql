@@ -1,4 +1,4 @@
--- The cells that both migrations set: phones, screeners, and the schedule of screenings.
+-- The cells that both backfills set: phones, screeners, and the schedule of screenings.
 SELECT 'profiles_database' AS table_name, id, 'candidate_contact' AS column_name,
        nullif(regexp_replace(candidate_contact, '\.0+$', ''), candidate_contact) AS new_value
 FROM profiles_database

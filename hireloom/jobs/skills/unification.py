@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import all_set, sort_key
-from hireloom.model.tables import APPLICATIONS, PROFILES, RATINGS, Tables
+from hireloom.model.tables import (
+    APPLICATIONS,
+    PROFILES,
+    RATINGS,
+    UNIFIED_ASSESSMENTS,
+    Tables,
+    primary_key,
+)
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import lookup
 from hireloom.operators.survivors import keep_best
 from hireloom.sources.release import Release, run_step
 
-UNIFIED = "candidate_skill_assessments"
 SET_ASIDE = "skill_assessments_set_aside"
 
-_KEY = ("profile_id", "application_id", "skill_id", "assessment_stage")
+_KEY = primary_key(UNIFIED_ASSESSMENTS)
 _OLDER_MODEL = "candidate_skills"
 
 
@@ -47,7 +53,8 @@ def _unify_step(tables: Tables, out: Release) -> None:
     assessments = _all_assessments(tables)
     usable = all_set("profile_id", "skill_id")
     merit = sort_key("created_at", F.col("source") == RATINGS, "source_row")
-    out.write(UNIFIED, keep_best(assessments.where(usable).drop("profile_link"), _KEY, merit))
+    newest = keep_best(assessments.where(usable).drop("profile_link"), _KEY, merit)
+    out.write(UNIFIED_ASSESSMENTS, newest)
     reason = F.when(F.isnull("profile_id"), "no_profile").otherwise("no_skill")
     out.write(SET_ASIDE, assessments.where(~usable).withColumn("reason", reason))
 
@@ -60,5 +67,5 @@ def unify_skill_assessments(
     The newest row wins, with all its ratings; a tie goes to the ratings table. Rows without a
     profile or skill are set aside. Returns the key, source and overall rating of each row.
     """
-    unified = run_step(spark, source, target, _unify_step)[UNIFIED]
+    unified = run_step(spark, source, target, _unify_step)[UNIFIED_ASSESSMENTS]
     return unified.select(*_KEY, "source", "overall_rating", "created_at")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,13 +47,15 @@ class Feed:
 
     ``cells`` maps each column to the conversion of the member of the same name, and ``links`` each
     key column to its link. A value that cannot be converted or resolved becomes null, or, in a
-    ``strict`` feed, gets its whole change rejected.
+    ``strict`` feed, gets its whole change rejected. An empty cell clears its column, unless that is
+    one of a strict feed's ``lasting`` columns.
     """
 
     table: str
     cells: Mapping[str, Callable[[Column], Column]]
     links: Mapping[str, Link] = field(default_factory=dict)
     strict: bool = False
+    lasting: tuple[str, ...] = ()
 
     @property
     def members(self) -> dict[str, str]:
@@ -91,14 +93,21 @@ APPLICATION_FEED = Feed(
         "vendor_id": VENDOR_LINK,
     },
 )
+# Strict, because a mistyped time or an unknown room read as null would make a slot look free.
 SCREENING_FEED = Feed(
     SCREENINGS,
     {"status": trimmed_unless_blank, "scheduled_at": parse_instant},
     {"room_id": _ROOM_LINK},
+    strict=True,
 )
-# Strict, because a mistyped flag read as null would show an exclusive opening to every vendor.
+# For the jobs that overwrite nothing, and so can use whatever part of a change is sound.
+LENIENT_SCREENING_FEED = replace(SCREENING_FEED, strict=False)
+# It takes an explicit "no" to show an exclusive opening to every vendor.
 OPENING_FEED = Feed(
-    OPENINGS, {"status": trimmed_unless_blank, "is_exclusive": parse_yes_no}, strict=True
+    OPENINGS,
+    {"status": trimmed_unless_blank, "is_exclusive": parse_yes_no},
+    strict=True,
+    lasting=("is_exclusive",),
 )
 OVERRIDE_FEED = Feed(
     SLOT_OVERRIDES,
@@ -133,7 +142,7 @@ def current_versions(tables: Tables, changes: DataFrame, feed: Feed) -> DataFram
     changes = changes_of(changes, feed.table)
     if feed.strict:
         accepted = _judged(tables, changes, feed).where("reason IS NULL")
-        return latest_versions(accepted, ["record", *feed.columns])
+        return latest_versions(accepted, ["record", *feed.columns], feed.lasting)
     latest = latest_versions(readable(changes, list(feed.members.values())))
     return with_synced_columns(latest, tables, feed)
 

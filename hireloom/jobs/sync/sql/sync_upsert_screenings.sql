@@ -1,9 +1,13 @@
 WITH versions AS (
-    SELECT c.*, c.record ->> 'status' AS sent, t.sent_time, r.id AS room
-    FROM {{latest_changes}} c
-    JOIN {{timed_changes}} t USING (change_id)
+    SELECT c.*, c.record ->> 'status' AS sent, r.id AS room,
+           min(c.modified_at) OVER same_record AS first_modified_at
+    FROM {{timed_changes}} c
     LEFT JOIN rooms r ON r.airtable_id = (c.record ->> 'room_link')
-    WHERE c.source_table = 'screenings'
+    WHERE c.source_table = 'screenings' AND c.record IS NOT NULL
+      AND (c.time_text IS NULL OR c.sent_time IS NOT NULL)
+      AND ((c.record ->> 'room_link') IS NULL OR r.id IS NOT NULL)
+    WINDOW same_record AS (PARTITION BY c.airtable_id)
+    QUALIFY row_number() OVER (same_record ORDER BY c.modified_at DESC, c.change_id DESC) = 1
 ),
 paired AS (
     SELECT *, change_id IS NOT NULL AND coalesce(updated_at < modified_at, true) AS applies

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +37,8 @@ def quarantine_name(feed: Feed) -> str:
 def record_sync(tables: Tables, out: Release, feed: Feed, stamp: Column | None = None) -> None:
     """Write the inserts and updates that the feed calls for, and its rejected changes."""
     versions = current_versions(tables, tables[CHANGES], feed).drop("record")
-    out.write(writes_name(feed), plan_upsert(tables[feed.table], versions, feed.table, stamp))
+    writes = plan_upsert(tables[feed.table], versions, feed.table, stamp, feed.lasting)
+    out.write(writes_name(feed), writes)
     out.write(quarantine_name(feed), rejected_changes(tables, tables[CHANGES], feed))
 
 
@@ -79,12 +79,18 @@ def sync_upsert_applications(
 def sync_upsert_screenings(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Upsert the status, time and room of the feed's screenings."""
+    """Upsert the status, time and room of the feed's screenings.
+
+    A change with an impossible time or an unknown room is quarantined, so it cannot free a slot.
+    """
     return _sync(spark, source, target, SCREENING_FEED)
 
 
 def sync_upsert_openings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Upsert the status and exclusivity of the feed's openings, quarantining mistyped flags."""
+    """Upsert the status and exclusivity of the feed's openings.
+
+    A change with a mistyped flag is quarantined, and one without the flag leaves it as it was.
+    """
     return _sync(spark, source, target, OPENING_FEED)
 
 

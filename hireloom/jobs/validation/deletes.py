@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import folded
-from hireloom.model.constraints import OnDelete
-from hireloom.model.rules import OVERRIDE_ROOM_REFERENCE, foreign_keys_to
+from hireloom.model.constraints import OnDelete, Reference
+from hireloom.model.rules import foreign_keys_to
 from hireloom.model.tables import (
     APPLICATIONS,
     ASSIGNMENTS,
@@ -21,7 +21,6 @@ from hireloom.model.tables import (
     ROOMS,
     SCREENINGS,
     SESSIONS,
-    SLOT_OVERRIDES,
     Tables,
     row_key,
 )
@@ -47,8 +46,9 @@ class _ListRemoval(NamedTuple):
     entries: DataFrame
 
 
-def _retired(tables: Tables) -> dict[str, DataFrame]:
-    inactive = F.col("kind").isin("screener", "skill") & (folded("status") == "inactive")
+def retired(tables: Tables, *kinds: str) -> dict[str, DataFrame]:
+    """The inactive rooms, and the inactive master records of the given kinds."""
+    inactive = F.col("kind").isin(*kinds) & (folded("status") == "inactive")
     return {MASTERS: tables[MASTERS].where(inactive), ROOMS: tables[ROOMS].where("NOT is_active")}
 
 
@@ -86,16 +86,30 @@ def _effects(deletion: Deletion, removals: list[_ListRemoval]) -> DataFrame:
     return stack_labelled("effect", effects).select(*cell, "effect", "affected")
 
 
-def _cascade_step(tables: Tables, out: Release) -> None:
-    references = [
-        reference
-        for reference in foreign_keys_to(MASTERS, ROOMS)
-        if reference.on_delete is not OnDelete.RESTRICT
-    ]
-    if SLOT_OVERRIDES in tables:
-        references.append(OVERRIDE_ROOM_REFERENCE)
-    deletion = plan_delete(tables, _retired(tables), references)
+def write_cascade(tables: Tables, out: Release, targets: Mapping[str, DataFrame]) -> Deletion:
+    """Write the tables that deleting the ``targets`` changes, following every level of references.
+
+    Only for rows that no restricting reference can lead to: screeners, skills, rooms and sessions.
+    """
+    deletion = plan_delete(tables, targets, _yielding_references(tables, targets))
     out.write_all(deletion.tables)
+    return deletion
+
+
+def require_no_new_orphans(tables: Tables, out: Release, parents: Iterable[str]) -> None:
+    """Refuse to publish a cascade from these tables that leaves a row without its parent."""
+    orphaned = new_orphans(tables, out, _yielding_references(tables, parents))
+    out.require_empty(orphaned, "the delete orphans rows")
+
+
+def _yielding_references(tables: Tables, parents: Iterable[str]) -> list[Reference]:
+    references = foreign_keys_to(tables, *parents)
+    return [each for each in references if each.on_delete is not OnDelete.RESTRICT]
+
+
+def _cascade_step(tables: Tables, out: Release) -> None:
+    targets = retired(tables, "screener", "skill")
+    deletion = write_cascade(tables, out, targets)
 
     removals = _list_removals(tables, deletion.removed[MASTERS].where("kind = 'skill'"))
     trimmed = {removal.table: tables[removal.table] for removal in removals}
@@ -104,7 +118,7 @@ def _cascade_step(tables: Tables, out: Release) -> None:
     out.write_all(trimmed)
 
     out.write(DELETE_EFFECTS, _effects(deletion, removals))
-    out.require_empty(new_orphans(tables, out, references), "the delete orphans rows")
+    require_no_new_orphans(tables, out, targets)
 
 
 def cascade_delete_retired(
@@ -112,8 +126,9 @@ def cascade_delete_retired(
 ) -> DataFrame:
     """Delete inactive screeners, skills and rooms, and follow the delete through every table.
 
-    Assignments, ratings, requirements, questions and answers that depend on them go too, and other
-    references become null. Returns each deleted row and each changed column of a remaining one.
+    Assignments, ratings, requirements, questions and answers that depend on them go too, from lists
+    and from the tables that jobs have split off. Other references become null. Returns each deleted
+    row and each changed column of a remaining one.
     """
     return run_step(spark, source, target, _cascade_step)[DELETE_EFFECTS]
 
@@ -147,7 +162,8 @@ HOUSEKEEPING = {
 
 def _guarded_step(tables: Tables, out: Release, request: DeleteRequest) -> None:
     targets = request.select(tables)
-    deletion = plan_delete(tables, {request.table: targets}, foreign_keys_to(request.table))
+    references = foreign_keys_to(tables, request.table)
+    deletion = plan_delete(tables, {request.table: targets}, references)
     blockers = out.save(BLOCKERS, stack(deletion.blockers))
     accepted = blockers.isEmpty()
     audit = with_reference_counts(targets.select("id"), blockers=(blockers, "parent_key"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hireloom.functions.sketches import distinct_sketch
 from hireloom.model.tables import (
     APPLICATIONS,
+    CORE_SCHEMAS,
     OPENINGS,
     PROFILES,
     RATINGS,
-    SCHEMAS,
     SCREENINGS,
     masters,
 )
@@ -30,8 +30,8 @@ _KEY_COLUMNS = {
 
 
 def row_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count the rows of every table exactly."""
-    return count_rows(DeclaredTables(spark, source), SCHEMAS)
+    """Count the rows of every core table exactly."""
+    return count_rows(DeclaredTables(spark, source), CORE_SCHEMAS)
 
 
 def column_fill(spark: SparkSession, source: str) -> DataFrame:
@@ -40,7 +40,7 @@ def column_fill(spark: SparkSession, source: str) -> DataFrame:
     A further row counts the profiles that hold any compliance result or edited report.
     """
     database = Database(spark, source)
-    tables = {name: database[name] for name in SCHEMAS}
+    tables = {name: database[name] for name in CORE_SCHEMAS}
     group = {"compliance_result", "compliance_summary", "edited_psr"}
     stored = [column for column in tables[PROFILES].columns if column in group]
     any_report = F.coalesce(*stored, F.lit(None))

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.model.rules import CHECKS, PLANNED_UNIQUE_KEYS, REFERENCES, UNIQUE_KEYS
+from hireloom.model.rules import (
+    CHECKS,
+    PLANNED_UNIQUE_KEYS,
+    REFERENCES,
+    UNIQUE_KEYS,
+    added_references,
+)
+from hireloom.model.tables import replacing
 from hireloom.operators.constraints import failed_checks, orphans, repeated_keys, uniqueness
 from hireloom.operators.frames import stack_labelled
-from hireloom.sources.database import DeclaredTables
+from hireloom.sources.database import Database, DeclaredTables
 
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -28,5 +35,11 @@ def check_violations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
-    """List every reference, enforced or only logical, whose parent row does not exist."""
-    return orphans(DeclaredTables(spark, source), REFERENCES)
+    """List every reference, enforced or only logical, whose parent row does not exist.
+
+    Junction, interview-round and assessment tables are checked wherever a job has built them.
+    """
+    stored = Database(spark, source)
+    added = added_references(stored)
+    as_stored = {reference.table: stored[reference.table] for reference in added}
+    return orphans(replacing(DeclaredTables(spark, source), as_stored), [*REFERENCES, *added])

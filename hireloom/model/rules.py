@@ -12,19 +12,34 @@ from hireloom.model.constraints import (
     one_of,
 )
 from hireloom.model.tables import (
+    ANSWERS,
     APPLICATION_KEY,
     APPLICATIONS,
     ASSIGNMENT_KEY,
     ASSIGNMENTS,
+    BOOKING_REQUESTS,
+    CAPTIONS,
+    CHANGES,
+    DEPARTMENT_DOCUMENTS,
+    INTERVIEW_ROUNDS,
+    KEYED_RESULTS,
     MASTERS,
+    OPENING_LOCATIONS,
     OPENINGS,
     PROFILES,
+    QUESTIONS,
+    RANKING_JOBS,
     RATINGS,
+    REQUIREMENTS,
+    ROOM_VENDORS,
     ROOMS,
     SCREENINGS,
     SESSIONS,
     SLOT_OVERRIDES,
     STATUSES,
+    UNIFIED_ASSESSMENTS,
+    VENDOR_OPENINGS,
+    Tables,
 )
 
 UNIQUE_APPLICATION = UniqueKey("application_key", APPLICATIONS, APPLICATION_KEY)
@@ -58,6 +73,21 @@ RATING_RANGES = (
     in_range(RATINGS, "self_rating", 1, 10),
 )
 
+# The columns without which a record cannot be stored at all.
+REQUIRED_COLUMNS = {
+    **dict.fromkeys((PROFILES, APPLICATIONS, SCREENINGS, OPENINGS), ("id", "airtable_id")),
+    ASSIGNMENTS: ASSIGNMENT_KEY,
+    RATINGS: ("id", "candidate_id", "skill_id"),
+    ROOMS: ("id",),
+    BOOKING_REQUESTS: ("request_id", "requested_at"),
+    CHANGES: ("change_id", "source_table", "airtable_id", "modified_at", "received_at"),
+    SESSIONS: ("id", "opening_id", "candidate_id"),
+    MASTERS: ("id", "kind"),
+    STATUSES: ("id", "domain", "code", "label"),
+    RANKING_JOBS: ("id", "jd"),
+    CAPTIONS: ("screening_id",),
+}
+
 CHECKS = (
     *not_null(PROFILES, "candidate_id", "candidate_name"),
     *not_null(APPLICATIONS, *APPLICATION_KEY, "status"),
@@ -118,13 +148,60 @@ REFERENCES = (
 # A user's screener, a department's client, or the master of an alias skill.
 MASTER_PARENT_REFERENCE = Reference(MASTERS, "parent_id", Parent(MASTERS), OnDelete.SET_NULL)
 
-OVERRIDE_ROOM_REFERENCE = Reference(SLOT_OVERRIDES, "room_id", Parent(ROOMS), OnDelete.SET_NULL)
+
+def _owned_by(table: str, **parents: Parent) -> list[Reference]:
+    return [Reference(table, column, to, OnDelete.CASCADE) for column, to in parents.items()]
+
+
+_SKILL, _VENDOR = master_of_kind("skill"), master_of_kind("vendor")
+
+# The references of tables and columns that exist only once a job has added them.
+ADDED_REFERENCES = (
+    Reference(SLOT_OVERRIDES, "room_id", Parent(ROOMS), OnDelete.SET_NULL),
+    Reference(RATINGS, "profiles_database_id", Parent(PROFILES), OnDelete.SET_NULL),
+    Reference(RATINGS, "applications_id", Parent(APPLICATIONS), OnDelete.SET_NULL),
+    Reference(APPLICATIONS, "candidate_id", Parent(PROFILES)),
+    *_owned_by(OPENING_LOCATIONS, openings_id=Parent(OPENINGS)),
+    *_owned_by(OPENING_LOCATIONS, location_id=master_of_kind("location")),
+    *_owned_by(VENDOR_OPENINGS, openings_id=Parent(OPENINGS), vendor_id=_VENDOR),
+    *_owned_by(ROOM_VENDORS, room_id=Parent(ROOMS), vendor_id=_VENDOR),
+    *_owned_by(DEPARTMENT_DOCUMENTS, department_id=master_of_kind("department")),
+    *_owned_by(DEPARTMENT_DOCUMENTS, document_id=master_of_kind("document")),
+    *_owned_by(INTERVIEW_ROUNDS, application_id=Parent(APPLICATIONS)),
+    *_owned_by(REQUIREMENTS, openings_id=Parent(OPENINGS), skill_id=_SKILL),
+    *_owned_by(QUESTIONS, skill_map_id=Parent(REQUIREMENTS)),
+    *_owned_by(ANSWERS, session_id=Parent(SESSIONS), opening_skill_question_id=Parent(QUESTIONS)),
+    *_owned_by(KEYED_RESULTS, session_id=Parent(SESSIONS), skill_map_id=Parent(REQUIREMENTS)),
+    *_owned_by(KEYED_RESULTS, skill_id=_SKILL),
+    *_owned_by(UNIFIED_ASSESSMENTS, profile_id=Parent(PROFILES), skill_id=_SKILL),
+    Reference(UNIFIED_ASSESSMENTS, "application_id", Parent(APPLICATIONS), OnDelete.SET_NULL),
+)
 
 
-def foreign_keys_to(*parents: str) -> list[Reference]:
-    """The enforced references that lead to any of the given tables."""
+def added_references(tables: Tables, *parents: str) -> list[Reference]:
+    """The added references that this database has; if tables are given, those that lead there."""
     return [
         reference
-        for reference in (*REFERENCES, MASTER_PARENT_REFERENCE)
+        for reference in ADDED_REFERENCES
+        if (not parents or reference.parent.table in parents)
+        and reference.table in tables
+        and reference.column in tables[reference.table].columns
+    ]
+
+
+def added_references_to_kind(tables: Tables, kind: str) -> list[Reference]:
+    """The added references of this database that lead to master records of one kind."""
+    to_masters = added_references(tables, MASTERS)
+    return [reference for reference in to_masters if reference.parent == master_of_kind(kind)]
+
+
+def foreign_keys_to(tables: Tables, *parents: str) -> list[Reference]:
+    """The database's enforced references to the given tables, and to all that those own."""
+    direct = [
+        reference
+        for reference in (*REFERENCES, MASTER_PARENT_REFERENCE, *added_references(tables, *parents))
         if reference.parent.table in parents and reference.on_delete is not OnDelete.IGNORE
     ]
+    owned = {reference.table for reference in direct if reference.on_delete is OnDelete.CASCADE}
+    further = foreign_keys_to(tables, *sorted(owned)) if owned else []
+    return list(dict.fromkeys([*direct, *further]))

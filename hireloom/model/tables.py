@@ -22,16 +22,30 @@ CHANGES = "sync_changes"
 SESSIONS = "assessment_sessions"
 MASTERS = "master_records"
 STATUSES = "status_config"
+RANKING_JOBS = "ranking_jobs"
+CAPTIONS = "screening_transcripts"
 
 # Kept inside rooms.slot_overrides until the first sync gives them a table of their own.
 SLOT_OVERRIDES = "screening_slot_overrides"
 
+# The tables that jobs split off from lists and flat columns.
+OPENING_LOCATIONS = "opening_locations"
+VENDOR_OPENINGS = "vendor_openings"
+ROOM_VENDORS = "room_vendors"
+DEPARTMENT_DOCUMENTS = "department_documents"
+INTERVIEW_ROUNDS = "interview_rounds"
+REQUIREMENTS = "skill_map"
+QUESTIONS = "opening_skill_question"
+ANSWERS = "opening_assessment_answer"
+KEYED_RESULTS = "opening_assessment_result"
+UNIFIED_ASSESSMENTS = "candidate_skill_assessments"
+
 # Where a job records how the tables it publishes stand against their rules.
 UNIQUE_DECLARATIONS = "unique_declarations"
 ORPHANS = "orphans"
 FAILED_CHECKS = "failed_checks"
 
-SCHEMAS = {
+CORE_SCHEMAS = {
     PROFILES: """
         id string, airtable_id string, candidate_id string, candidate_name string,
         candidate_contact string, candidate_email string, notice_period string, cv_link string,
@@ -112,16 +126,34 @@ SCHEMAS = {
         sort_order smallint, created_at timestamp""",
 }
 
+# A database has all the core tables, but may do without these two.
+SCHEMAS = {
+    **CORE_SCHEMAS,
+    RANKING_JOBS: """
+        id bigint, openings_id string, jd string, to_rank array<string>, created_at timestamp""",
+    CAPTIONS: "screening_id string, transcript string",
+}
+
 APPLICATION_KEY = ("profiles_database_id", "openings_id", "vendor_id")
 ASSIGNMENT_KEY = ("screener_id", "application_id", "role")
 
+_COMPOSITE_KEYS = {
+    ASSIGNMENTS: ASSIGNMENT_KEY,
+    OPENING_LOCATIONS: ("openings_id", "location_id"),
+    VENDOR_OPENINGS: ("openings_id", "vendor_id"),
+    ROOM_VENDORS: ("room_id", "vendor_id"),
+    DEPARTMENT_DOCUMENTS: ("department_id", "document_id"),
+    INTERVIEW_ROUNDS: ("application_id", "round_type"),
+    UNIFIED_ASSESSMENTS: ("profile_id", "application_id", "skill_id", "assessment_stage"),
+}
+
 # The status of an application that nobody has worked on yet.
 INITIAL_STATUS = "Candidate Created"
 
 
 def primary_key(table: str) -> tuple[str, ...]:
     """The columns that identify a row of ``table``."""
-    return ASSIGNMENT_KEY if table == ASSIGNMENTS else ("id",)
+    return _COMPOSITE_KEYS.get(table, ("id",))
 
 
 def row_key(table: str) -> Column:

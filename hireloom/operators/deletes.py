@@ -68,7 +68,8 @@ def plan_delete(
             children = survivors.get(reference.table, tables[reference.table])
             deletion.nulled.append(_referring(deletion, children, reference))
             so_far = deletion.tables.get(reference.table, children)
-            deletion.tables[reference.table] = _set_null(deletion, so_far, reference)
+            gone = deletion.removed_keys(reference)
+            deletion.tables[reference.table] = _set_null(so_far, reference.column, gone)
     return deletion
 
 
@@ -103,10 +104,9 @@ def _referring(deletion: Deletion, children: DataFrame, reference: Reference) ->
     )
 
 
-def _set_null(deletion: Deletion, children: DataFrame, reference: Reference) -> DataFrame:
-    column = reference.column
+def _set_null(children: DataFrame, column: str, gone: DataFrame) -> DataFrame:
     return (
-        lookup(children, column, deletion.removed_keys(reference), _gone="id")
+        lookup(children, column, gone, _gone="id")
         .withColumn(column, F.when(F.isnull("_gone"), F.col(column)))
         .drop("_gone")
     )
@@ -122,3 +122,20 @@ def remove_entries(rows: DataFrame, column: str, member: str, entries: DataFrame
     per_row = entries.groupBy("id").agg(F.collect_set(f"entry.{member}").alias("_gone"))
     kept = F.filter(column, lambda entry: ~or_false(F.array_contains("_gone", entry[member])))
     return lookup(rows, "id", per_row, "_gone").withColumn(column, kept).drop("_gone")
+
+
+def follow_delete(
+    tables: Tables, gone: DataFrame, references: Sequence[Reference]
+) -> dict[str, DataFrame]:
+    """The children of one table after it loses the ids in ``gone``. They may have none themselves.
+
+    Restricting references are left to the caller, which has chosen rows that none leads to.
+    """
+    changed: dict[str, DataFrame] = {}
+    for reference in references:
+        children = changed.get(reference.table, tables[reference.table])
+        if reference.on_delete is OnDelete.CASCADE:
+            changed[reference.table] = without(children, reference.column, gone)
+        elif reference.on_delete is OnDelete.SET_NULL:
+            changed[reference.table] = _set_null(children, reference.column, gone)
+    return changed

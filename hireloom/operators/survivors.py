@@ -11,7 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import ColumnOrName, all_set, nulls_highest, or_zero, sort_key
+from hireloom.functions.columns import (
+    ColumnOrName,
+    all_set,
+    nulls_highest,
+    or_false,
+    or_zero,
+    sort_key,
+)
+from hireloom.model.constraints import Reference
+from hireloom.model.tables import Tables, primary_key
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, lookup
 from hireloom.operators.running import with_position
@@ -105,6 +114,26 @@ def repoint(children: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     )
 
 
+def follow_merge(
+    tables: Tables, mapping: DataFrame, references: Sequence[Reference]
+) -> dict[str, DataFrame]:
+    """The children of a merged table, pointing to the mapping's winners.
+
+    Of rows that this gives the same primary key, the winner's own stays, or else that of the loser
+    with the highest id.
+    """
+    changed: dict[str, DataFrame] = {}
+    for reference in references:
+        table, column = reference.table, reference.column
+        children = changed.get(table, tables[table])
+        moved = repoint(children.withColumn("_was", F.col(column)), column, mapping)
+        if column in primary_key(table):
+            own_first = sort_key(F.col("_was") == F.col(column), "_was")
+            moved = keep_best(moved, primary_key(table), own_first)
+        changed[table] = moved.select(*children.columns)
+    return changed
+
+
 def with_replacements(rows: DataFrame, values: Column, mapping: DataFrame, name: str) -> DataFrame:
     """Add the map ``name`` from the losers among a row's list of ``values`` to their winners.
 
@@ -112,8 +141,7 @@ def with_replacements(rows: DataFrame, values: Column, mapping: DataFrame, name:
     """
     listed = pick(rows, "id", loser_id=F.explode(F.array_distinct(values)))
     replacements = (
-        lookup(listed, "loser_id", mapping, "winner_id", by="loser_id")
-        .where("winner_id IS NOT NULL")
+        balanced_join(listed, mapping.select("loser_id", "winner_id"), "loser_id", "inner")
         .groupBy("id")
         .agg(F.map_from_entries(F.collect_list(F.struct("loser_id", "winner_id"))).alias(name))
     )
@@ -126,9 +154,12 @@ def replaced(value: Column, replacements: str) -> Column:
 
 
 def repoint_list(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Like `repoint`, for every entry of a list."""
-    return (
-        with_replacements(rows, F.col(column), mapping, "_winners")
-        .withColumn(column, F.transform(column, lambda entry: replaced(entry, "_winners")))
-        .drop("_winners")
-    )
+    """Like `repoint`, for every entry of a list. A loser whose ``winner_id`` is null is removed."""
+
+    def stays(entry: Column) -> Column:
+        loses = or_false(F.map_contains_key("_winners", entry))
+        return ~loses | F.try_element_at("_winners", entry).isNotNull()
+
+    entries = F.transform(F.filter(column, stays), lambda entry: replaced(entry, "_winners"))
+    listed = with_replacements(rows, F.col(column), mapping, "_winners")
+    return listed.withColumn(column, entries).drop("_winners")

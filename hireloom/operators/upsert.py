@@ -10,29 +10,45 @@ from pyspark.sql import functions as F
 from hireloom.functions.ids import derived_id
 from hireloom.operators.frames import append_rows
 from hireloom.operators.joins import lookup
+from hireloom.sources.feed import set_by
 
 
 def plan_upsert(
-    stored: DataFrame, versions: DataFrame, table: str, stamp: Column | None = None
+    stored: DataFrame,
+    versions: DataFrame,
+    table: str,
+    stamp: Column | None = None,
+    lasting: Sequence[str] = (),
 ) -> DataFrame:
     """Those of the latest ``versions`` that take effect, each as ``inserted`` or ``updated``.
 
-    A version loses only to a stored row whose ``updated_at`` is at least as late. Each write gets
-    the row's ``id`` (derived from ``table`` and the upstream id if the row is new) and an
-    ``updated_at``, which is ``stamp`` or by default the version's own time.
+    A version loses only to a stored row whose ``updated_at`` is at least as late. A ``lasting``
+    column keeps its stored value unless a later version sets it. Each write gets the row's ``id``
+    (derived from ``table`` and the upstream id if the row is new) and an ``updated_at``, which is
+    ``stamp`` or by default the version's own time.
     """
-    is_new = F.col("_stored_id").isNull()
+    old = F.col("_stored")
+
+    def is_newer(modified_at: Column) -> Column:
+        return F.coalesce(old["updated_at"] < modified_at, modified_at.isNotNull())
+
+    def lasting_value(name: str) -> Column:
+        set_since = is_newer(F.col(set_by(name))["modified_at"])
+        return F.when(set_since, F.col(name)).otherwise(old[name])
+
+    known = F.struct("id", "updated_at", *lasting)
     return (
-        lookup(versions, "airtable_id", stored, by="airtable_id", _stored_id="id", _at="updated_at")
-        .where("_at IS NULL OR _at < modified_at")
+        lookup(versions, "airtable_id", stored, by="airtable_id", _stored=known)
+        .where(is_newer(F.col("modified_at")))
         .withColumns(
             {
-                "action": F.when(is_new, "inserted").otherwise("updated"),
-                "id": F.coalesce("_stored_id", derived_id(table, "airtable_id")),
+                **{name: lasting_value(name) for name in lasting},
+                "action": F.when(old.isNull(), "inserted").otherwise("updated"),
+                "id": F.coalesce(old["id"], derived_id(table, "airtable_id")),
                 "updated_at": F.col("modified_at") if stamp is None else stamp,
             }
         )
-        .drop("_stored_id", "_at")
+        .drop("_stored", *map(set_by, lasting))
     )
 
 

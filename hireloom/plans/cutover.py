@@ -6,10 +6,9 @@ archives, and narrow decisions for the next of those writes to apply.
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.times import DEFAULT_RUN_TIME
@@ -21,13 +20,14 @@ from hireloom.model.rules import (
     CHECKS,
     PLANNED_UNIQUE_KEYS,
     REFERENCES,
+    STATUS_DOMAINS,
     UNIQUE_KEYS,
+    added_references,
     foreign_keys_to,
 )
 from hireloom.model.tables import (
     APPLICATION_KEY,
     APPLICATIONS,
-    ASSIGNMENTS,
     FAILED_CHECKS,
     MASTERS,
     OPENINGS,
@@ -42,11 +42,11 @@ from hireloom.model.tables import (
     replacing,
 )
 from hireloom.operators.constraints import failed_checks, new_orphans, orphans, unique_declarations
-from hireloom.operators.frames import pick
-from hireloom.operators.joins import balanced_join, lookup, without
-from hireloom.operators.survivors import repoint, repoint_list
+from hireloom.operators.frames import one_row_each, pick
+from hireloom.operators.joins import balanced_join, without
+from hireloom.operators.survivors import repoint
 from hireloom.plans import duplicate_cleanup
-from hireloom.plans.cutover_report import cutover_report, unaccounted_rows
+from hireloom.plans.cutover_report import CLEARED_KEYS, cutover_report, unaccounted_rows
 from hireloom.plans.legacy_migration import migrated_tables, plan_moved_columns
 from hireloom.plans.stages import run_plan
 from hireloom.sources.database import DeclaredTables
@@ -58,6 +58,10 @@ CUTOVER_REPORT = "cutover_report"
 _REFERENCES = [reference for reference in REFERENCES if reference.table != SESSIONS]
 _CHECKS = [check for check in CHECKS if check.table != SESSIONS]
 
+_BOOKING_KEYS = ("slot_key", "event_id")
+# What forms and scripts store in place of a missing key.
+_PLACEHOLDERS = ("", "undefined", "null")
+
 
 def _sync(tables: Tables, out: Release) -> None:
     """Parents go first, so that children can link to rows that this very sync inserts."""
@@ -95,7 +99,9 @@ def _normalized(tables: Tables) -> dict[str, DataFrame]:
 def _normalize(tables: Tables, out: Release) -> None:
     """Write the two tables whose duplicates show only now; the others wait for the last step."""
     normalized = _normalized(tables)
-    out.write_all({table: normalized[table] for table in (APPLICATIONS, SCREENINGS)})
+    out.write(APPLICATIONS, normalized[APPLICATIONS])
+    out.write(SCREENINGS, _without_placeholder_keys(normalized[SCREENINGS]))
+    out.write(CLEARED_KEYS, _placeholder_keys(normalized[SCREENINGS]))
 
 
 def _relinked_ratings(ratings: DataFrame, former: DataFrame, survivors: DataFrame) -> DataFrame:
@@ -106,15 +112,20 @@ def _relinked_ratings(ratings: DataFrame, former: DataFrame, survivors: DataFram
     return repoint(ratings, "application_id", links.where("loser_id <> winner_id"))
 
 
-def _relocated_openings(tables: Tables) -> DataFrame:
-    """Openings that linked to a deleted location now link to its survivor."""
-    links = (
-        masters.merged_locations(tables[masters.NAME_AUDIT])
-        .transform(lookup, "loser_id", tables[MASTERS], old="airtable_id")
-        .transform(lookup, "winner_id", tables[MASTERS], new="airtable_id")
-    )
-    mapping = pick(links, loser_id="old", winner_id="new")
-    return repoint_list(tables[OPENINGS], "location_links", mapping)
+def _is_placeholder(column: str) -> Column:
+    return F.lower(F.trim(column)).isin(*_PLACEHOLDERS)
+
+
+def _placeholder_keys(rows: DataFrame) -> DataFrame:
+    """Each booking key of a screening that is merely a way to say "none"."""
+    cells = {key: {"old_value": key, "cleared": _is_placeholder(key)} for key in _BOOKING_KEYS}
+    return rows.select("id", one_row_each("column_name", cells)).where("cleared").drop("cleared")
+
+
+def _without_placeholder_keys(rows: DataFrame) -> DataFrame:
+    """Left in place, a placeholder would make unrelated screenings duplicates of each other."""
+    real = {key: F.when(~_is_placeholder(key), F.col(key)) for key in _BOOKING_KEYS}
+    return rows.withColumns(real)
 
 
 def _write_junctions(tables: Tables, out: Release) -> None:
@@ -126,19 +137,18 @@ def _write_junctions(tables: Tables, out: Release) -> None:
 
 
 def _finish(tables: Tables, out: Release, raw: Tables, run_time: datetime) -> None:
-    normalized = _normalized(tables)
-    out.write_all({table: normalized[table] for table in (PROFILES, MASTERS)})
+    # The first two are written already, and the junctions are built anew below.
+    elsewhere = (APPLICATIONS, SCREENINGS, *keys.JUNCTIONS)
+    final = {name: rows for name, rows in _normalized(tables).items() if name not in elsewhere}
+    final |= duplicate_cleanup.after_application_cleanup(replacing(tables, final))
+    final[RATINGS] = _relinked_ratings(final[RATINGS], tables[APPLICATIONS], final[APPLICATIONS])
+    out.write_all({name: rows for name, rows in final.items() if name not in STATUS_DOMAINS})
 
-    cleaned = duplicate_cleanup.after_application_cleanup(tables)
-    ratings = _relinked_ratings(normalized[RATINGS], tables[APPLICATIONS], cleaned[APPLICATIONS])
-    out.write_all({RATINGS: ratings, ASSIGNMENTS: cleaned[ASSIGNMENTS]})
     removals = screenings.screening_removals(tables[SCREENINGS])
-    out.write(screenings.REMOVED_SCREENINGS, cleaned[SCREENINGS].join(removals, "id"))
-
-    kept = without(cleaned[SCREENINGS], "id", removals)
-    cleaned = replacing(cleaned, {SCREENINGS: kept, OPENINGS: _relocated_openings(tables)})
-    dictionary = out.save(STATUSES, statuses.complete_dictionary(cleaned, run_time))
-    out.write_all(statuses.with_status_ids(cleaned, dictionary))
+    out.write(screenings.REMOVED_SCREENINGS, final[SCREENINGS].join(removals, "id"))
+    final[SCREENINGS] = without(final[SCREENINGS], "id", removals)
+    dictionary = statuses.complete_dictionary(replacing(tables, final), run_time)
+    out.write_all(statuses.with_status_ids(final, out.save(STATUSES, dictionary)))
 
     _write_junctions(tables, out)
     upserts.write_slot_overrides(tables, out, run_time)
@@ -148,9 +158,9 @@ def _finish(tables: Tables, out: Release, raw: Tables, run_time: datetime) -> No
 def _validate(raw: Tables, out: Release) -> None:
     """Faults that came with the data are reported. Any that the run caused stop it."""
     out.write(UNIQUE_DECLARATIONS, unique_declarations(out, UNIQUE_KEYS))
-    out.write(ORPHANS, orphans(out, _REFERENCES))
+    out.write(ORPHANS, orphans(out, [*_REFERENCES, *added_references(out)]))
     out.write(FAILED_CHECKS, failed_checks(out, _CHECKS))
-    orphaned = new_orphans(raw, out, foreign_keys_to(PROFILES, APPLICATIONS, OPENINGS))
+    orphaned = new_orphans(raw, out, foreign_keys_to(raw, PROFILES, APPLICATIONS, OPENINGS))
     out.require_empty(orphaned, "the cutover orphans rows")
 
     planned = F.col("rule").isin([key.name for key in PLANNED_UNIQUE_KEYS])

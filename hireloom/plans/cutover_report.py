@@ -14,6 +14,7 @@ from hireloom.jobs.sync.upserts import quarantine_name, writes_name
 from hireloom.model.tables import (
     APPLICATIONS,
     ASSIGNMENTS,
+    DEPARTMENT_DOCUMENTS,
     FAILED_CHECKS,
     MASTERS,
     OPENINGS,
@@ -28,6 +29,8 @@ from hireloom.model.tables import (
 from hireloom.operators.frames import pick, stack
 from hireloom.plans.duplicate_cleanup import PRUNED_APPLICATIONS
 
+CLEARED_KEYS = "cleared_placeholder_keys"
+
 # The tables in which every gained and lost row is traced to a step.
 _BALANCED = (PROFILES, APPLICATIONS, SCREENINGS, OPENINGS, RATINGS, MASTERS)
 
@@ -93,10 +96,11 @@ def _filling(final: Tables) -> Iterator[DataFrame]:
     for measure in ("filled_cells", "unfilled_cells"):
         counts = final[backfills.BACKFILL_COUNTS]
         yield _tally(counts, "backfill", table, measure, column, F.col(measure))
+    yield _tally(final[CLEARED_KEYS], "backfill", SCREENINGS, "cleared_placeholders", column)
 
     resolution = F.when(F.isnull("target_id"), "unresolved_links").otherwise("pairs")
     yield _tally(final[keys.LINKS], "junctions", F.col("junction"), resolution)
-    yield _tally(final[keys.DEPARTMENT_DOCUMENTS], "junctions", keys.DEPARTMENT_DOCUMENTS, "pairs")
+    yield _tally(final[DEPARTMENT_DOCUMENTS], "junctions", DEPARTMENT_DOCUMENTS, "pairs")
     for archived in archives.LEGACY_COLUMNS:
         yield _tally(final[archives.archive_name(archived)], "archive", archived, "archived_rows")
 

@@ -16,11 +16,10 @@ from hireloom.jobs.duplicates.applications import (
     merge_applications,
     prunable_applications,
 )
-from hireloom.jobs.duplicates.profiles import prunable_profiles
+from hireloom.jobs.duplicates.profiles import drop_profiles, prunable_profiles
 from hireloom.model.rules import UNIQUE_APPLICATION, UNIQUE_CANDIDATE_CODE, foreign_keys_to
 from hireloom.model.tables import (
     APPLICATIONS,
-    ASSIGNMENTS,
     PROFILES,
     SCREENINGS,
     UNIQUE_DECLARATIONS,
@@ -30,7 +29,6 @@ from hireloom.model.tables import (
 from hireloom.operators.constraints import new_orphans, unique_declarations
 from hireloom.operators.counts import changed_row_counts
 from hireloom.operators.frames import pick, stack
-from hireloom.operators.joins import without
 from hireloom.plans.stages import run_plan
 from hireloom.sources.release import Release
 
@@ -42,10 +40,10 @@ def _after_prune(tables: Tables) -> Tables:
     return replacing(tables, drop_applications(tables, tables[PRUNED_APPLICATIONS]))
 
 
-def after_application_cleanup(tables: Tables) -> Tables:
-    """The tables as the recorded prune and merge of applications leave them."""
-    pruned = _after_prune(tables)
-    return replacing(pruned, merge_applications(pruned, tables[MERGE_MAP]))
+def after_application_cleanup(tables: Tables) -> dict[str, DataFrame]:
+    """The tables that the recorded prune and merge of applications change, as they leave them."""
+    pruned = drop_applications(tables, tables[PRUNED_APPLICATIONS])
+    return pruned | merge_applications(replacing(tables, pruned), tables[MERGE_MAP])
 
 
 def decide_application_prune(tables: Tables, out: Release) -> None:
@@ -65,13 +63,12 @@ def _decide_profile_prune(tables: Tables, out: Release) -> None:
 
 def _apply_decisions(tables: Tables, out: Release) -> None:
     cleaned = after_application_cleanup(tables)
-    out.write_all({name: cleaned[name] for name in (APPLICATIONS, SCREENINGS, ASSIGNMENTS)})
-    out.write(PROFILES, without(tables[PROFILES], "id", tables[PRUNED_PROFILES]))
+    out.write_all(cleaned | drop_profiles(replacing(tables, cleaned), tables[PRUNED_PROFILES]))
 
     keys = [UNIQUE_APPLICATION, UNIQUE_CANDIDATE_CODE]
     out.write(UNIQUE_DECLARATIONS, unique_declarations(out, keys))
     out.require_empty(changed_row_counts(tables, out, [SCREENINGS]), "screenings were lost")
-    references = foreign_keys_to(APPLICATIONS, PROFILES)
+    references = foreign_keys_to(tables, APPLICATIONS, PROFILES)
     out.require_empty(new_orphans(tables, out, references), "the cleanup orphans rows")
 
 

@@ -45,7 +45,7 @@ def _report(migrated: Tables) -> DataFrame:
     """Per ``measure``, table and column: the row counts, remaining gaps and orphans."""
     among_themselves = [
         reference
-        for reference in foreign_keys_to(PROFILES, APPLICATIONS)
+        for reference in foreign_keys_to(migrated, PROFILES, APPLICATIONS)
         if reference.table in LEGACY_COLUMNS
     ]
     orphaned = orphans(migrated, [*among_themselves, *SCREENER_REFERENCES])

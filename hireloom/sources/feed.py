@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import sort_key
 from hireloom.functions.json_text import is_json_object, parse_object
 
 UNREADABLE = "unreadable_payload"
@@ -19,7 +18,7 @@ UNREADABLE = "unreadable_payload"
 
 def version_order() -> Column:
     """Orders the versions of one record: by modification time, then by arrival."""
-    return sort_key("modified_at", "change_id")
+    return F.struct("modified_at", "change_id")
 
 
 def changes_of(changes: DataFrame, *source_tables: str) -> DataFrame:
@@ -48,19 +47,32 @@ def unreadable(changes: DataFrame) -> DataFrame:
     return broken.distinct().withColumn("reason", F.lit(UNREADABLE))
 
 
-def latest_versions(changes: DataFrame, columns: Sequence[str] = ("record",)) -> DataFrame:
+def set_by(column: str) -> str:
+    """The name of the `version_order` of the change that last gave a lasting column a value."""
+    return f"{column}_set_by"
+
+
+def latest_versions(
+    changes: DataFrame, columns: Sequence[str] = ("record",), lasting: Sequence[str] = ()
+) -> DataFrame:
     """Per ``airtable_id``, the ``change_id``, ``modified_at`` and columns of its latest change.
 
+    Those of the columns that are ``lasting`` come from the latest change that sets them.
     ``first_modified_at`` is the time of the record's earliest version. Results for parts of a feed
     can be stacked and passed in again to get the result for the whole.
     """
-    since = "first_modified_at" if "first_modified_at" in changes.columns else "modified_at"
-    version = F.struct("change_id", "modified_at", *columns)
+    if "first_modified_at" not in changes.columns:
+        setters = {set_by(name): F.when(F.isnotnull(name), version_order()) for name in lasting}
+        changes = changes.withColumns({"first_modified_at": F.col("modified_at"), **setters})
+    replaced = [name for name in columns if name not in lasting]
+    version = F.struct("change_id", "modified_at", *replaced)
     return (
         changes.groupBy("airtable_id")
         .agg(
             F.max_by(version, version_order()).alias("version"),
-            F.min(since).alias("first_modified_at"),
+            F.min("first_modified_at").alias("first_modified_at"),
+            *(F.max_by(name, set_by(name)).alias(name) for name in lasting),
+            *(F.max(set_by(name)).alias(set_by(name)) for name in lasting),
         )
-        .select("airtable_id", "version.*", "first_modified_at")
+        .select("airtable_id", "version.*", "first_modified_at", *lasting, *map(set_by, lasting))
     )

@@ -74,6 +74,8 @@ class MessyDatabase:
             "status_config": self._dictionary(),
             "booking_requests": self._delivered([self._request(number) for number in range(300)]),
             "sync_changes": self._delivered([self._change(number) for number in range(600)]),
+            "ranking_jobs": [self._ranking_job(number) for number in range(20)],
+            "screening_transcripts": [self._captions(number) for number in range(0, 140, 3)],
         }
 
     def _one(self, *choices):
@@ -243,6 +245,19 @@ class MessyDatabase:
             answers=self._list(answer, 12),
         )
 
+    def _ranking_job(self, number: int) -> dict:
+        return {
+            "id": number,
+            "openings_id": self._id("o", OPENING_COUNT),
+            "jd": self._one("", "SAM LEE/åsa", "Sam Leeds", "Knows «Åsa»."),
+            "to_rank": self._list(lambda: self._id("p", PROFILE_COUNT), 12),
+        }
+
+    def _captions(self, number: int) -> dict:
+        cue = "00:00:01.000 --> 00:00:02.000\r\n<v Åsa>Tell me about Sam Lee.\r\n\r\n"
+        text = self._one(None, " ", "WEBVTT\n\n", f"WEBVTT\n\n{cue}", f"WEBVTT\n\n{cue * 3}")
+        return {"screening_id": f"s{number}", "transcript": text}
+
     def _assignments(self) -> list[dict]:
         keys = product(
             ["screener0", "screener1", "screener-lost"],

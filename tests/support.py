@@ -126,6 +126,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | list[dict]) -> Non
     )
 
 
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """Assert that the frame holds just these rows, given as values in the order of its columns."""
+    assert_same_rows(actual, [dict(zip(actual.columns, row, strict=True)) for row in expected])
+
+
 def assert_unchanged(run: Run, *tables: str) -> None:
     """Assert that a job left the rows of the tables as they were."""
     for table in tables:
@@ -136,8 +141,8 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 

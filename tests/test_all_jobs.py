@@ -13,6 +13,8 @@ from hireloom.specs import has_statement
 from tests.support import assert_matches_statement, records
 
 JOBS = all_jobs()
+# The jobs that work on what another has published.
+PREPARED_BY = {"restore_legacy_columns": "legacy_column_cleanup"}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,10 @@ def checks(request, run, messy, sample):
     sources = {"messy": messy, "sample": sample}
 
     def check(source, name):
-        result = run(JOBS[name], sources[source]).result
+        folder = sources[source]
+        if name in PREPARED_BY:
+            folder = run(JOBS[PREPARED_BY[name]], folder).target
+        result = run(JOBS[name], folder).result
         assert records(result.limit(1))
         if has_statement(name):
             assert_matches_statement(result, name, sources[source])

@@ -1,22 +1,49 @@
 """Deletes follow the references and leave no orphan."""
 
+from hireloom.jobs.duplicates.applications import (
+    merge_duplicate_applications,
+    prune_duplicate_applications,
+)
+from hireloom.jobs.duplicates.masters import dedupe_master_names
+from hireloom.jobs.migration.assessments import build_assessment_tables
+from hireloom.jobs.migration.keys import build_link_junctions
+from hireloom.jobs.migration.reshaping import unpivot_interview_rounds
 from hireloom.jobs.sync.upserts import sync_slot_overrides
 from hireloom.jobs.validation.deletes import BLOCKERS, cascade_delete_retired, guarded_bulk_delete
+from hireloom.jobs.validation.rules import orphan_references
 from hireloom.model.constraints import OnDelete, Parent, Reference
 from hireloom.model.tables import (
+    ANSWERS,
+    APPLICATION_KEY,
     APPLICATIONS,
     ASSIGNMENTS,
     BOOKING_REQUESTS,
     CHANGES,
-    SCHEMAS,
+    CORE_SCHEMAS,
+    INTERVIEW_ROUNDS,
+    KEYED_RESULTS,
+    MASTERS,
+    OPENING_LOCATIONS,
+    OPENINGS,
+    ORPHANS,
+    QUESTIONS,
+    RATINGS,
+    REQUIREMENTS,
+    ROOM_VENDORS,
+    ROOMS,
+    SCREENINGS,
+    SESSIONS,
     SLOT_OVERRIDES,
     primary_key,
 )
 from hireloom.operators.constraints import new_orphans
 from hireloom.operators.deletes import plan_delete
 from hireloom.operators.frames import stack
+from hireloom.plans.duplicate_cleanup import dedupe_and_constrain
+from hireloom.plans.normalized_delete import normalized_cascade_delete
 from hireloom.sources.database import Database
-from tests.support import by_key, keyed, records, stored, values_of
+from hireloom.sources.release import run_step
+from tests.support import assert_rows, at, by_key, keyed, records, stored, values_of
 
 
 def test_cascades_are_transitive_and_deleted_rows_block_nothing(spark):
@@ -56,7 +83,7 @@ def test_only_orphans_that_a_change_causes_are_new(spark):
 def test_the_written_tables_differ_by_exactly_the_reported_effects(run, database):
     deleted = run(cascade_delete_retired, database)
     effects = set()
-    for table in SCHEMAS.keys() - {BOOKING_REQUESTS, CHANGES}:
+    for table in CORE_SCHEMAS.keys() - {BOOKING_REQUESTS, CHANGES}:
         before, after = (
             {"|".join(str(row[name]) for name in primary_key(table)): row for row in rows}
             for rows in (stored(database, table), records(deleted.after[table]))
@@ -96,3 +123,74 @@ def test_one_blocker_rejects_the_whole_request(spark, run, build):
     accepted = Database(spark, f"{target}/unscreened_withdrawn_applications")
     assert values_of(accepted[APPLICATIONS], "id") == ["screened"]
     assert values_of(accepted[ASSIGNMENTS], "application_id") == ["screened"]
+
+
+def dangling(tables, child, column, parent):
+    """The set values of a child's column that are no id of the parent."""
+    values = tables[child].selectExpr(f"{column} AS id").dropna()
+    return values_of(values.join(tables[parent], "id", "left_anti"), "id")
+
+
+def test_the_cascade_reaches_the_assessment_tables(run, database):
+    deleted = run(cascade_delete_retired, run(build_assessment_tables, database).target)
+    for child, column, parent in (
+        (REQUIREMENTS, "skill_id", MASTERS),
+        (QUESTIONS, "skill_map_id", REQUIREMENTS),
+        (ANSWERS, "opening_skill_question_id", QUESTIONS),
+    ):
+        assert dangling(deleted.after, child, column, parent) == []
+    assert deleted.after[QUESTIONS].count() < deleted.before[QUESTIONS].count()
+
+
+def test_the_normalized_delete_leaves_no_orphan_and_is_done_after_one_run(run, messy):
+    deleted = run(normalized_cascade_delete, messy)
+    assert deleted.after[ORPHANS].isEmpty()
+    for child, column, parent in (
+        (ROOM_VENDORS, "room_id", ROOMS),
+        (KEYED_RESULTS, "session_id", SESSIONS),
+        (KEYED_RESULTS, "skill_map_id", REQUIREMENTS),
+        (ANSWERS, "session_id", SESSIONS),
+    ):
+        assert dangling(deleted.after, child, column, parent) == []
+    for link in ((RATINGS, "skill_id", MASTERS), (SCREENINGS, "room_id", ROOMS)):
+        assert dangling(deleted.after, *link) == dangling(deleted.before, *link)
+    assert run(normalized_cascade_delete, deleted.target).result.where("deleted").isEmpty()
+
+
+def test_the_orphan_check_covers_split_off_tables(spark, run, build, tmp_path):
+    source = build(
+        rooms=[keyed("r", vendor_links=["Lv"])], master_records=[keyed("v", kind="vendor")]
+    )
+    linked = run(build_link_junctions, source).target
+    run_step(spark, linked, tmp_path, lambda tables, out: out.write(ROOMS, tables[ROOMS].limit(0)))
+    assert_rows(orphan_references(spark, str(tmp_path)), (ROOM_VENDORS, "r|v", "room_id", "r"))
+
+
+def test_interview_rounds_follow_a_merge_and_go_with_a_prune(run, build):
+    key, early, late = dict.fromkeys(APPLICATION_KEY, "same"), at("2026-01-01"), at("2026-02-01")
+    applications = [
+        keyed("a1", **key, client_l1_screening_at=early, client_l2_screening_at=early),
+        keyed("a2", **key, client_l1_screening_at=late),
+    ]
+    source = run(unpivot_interview_rounds, build(applications_id=applications)).target
+    merged = run(merge_duplicate_applications, source).after
+    assert dangling(merged, INTERVIEW_ROUNDS, "application_id", APPLICATIONS) == []
+    assert_rows(merged[INTERVIEW_ROUNDS], ("a2", "l1", late, None), ("a2", "l2", early, None))
+    for job in (prune_duplicate_applications, dedupe_and_constrain):
+        assert_rows(run(job, source).after[INTERVIEW_ROUNDS], ("a2", "l1", late, None))
+
+
+def test_openings_and_their_junction_follow_a_merged_location(run, build):
+    def location(name, **values):
+        return keyed(name, kind="location", name=name) | values
+
+    source = build(
+        master_records=[location(name) for name in ("GOA", "PUNE", "Pune")]
+        + [location("Goa", airtable_id=None)],
+        openings=[keyed("o", location_links=["LGOA", "LPUNE", "LPune", "LPUNE", "Llost"])],
+    )
+    merged = run(dedupe_master_names, run(build_link_junctions, source).target)
+    moved = by_key(merged.result, "id", "moved_openings")
+    assert moved == {"GOA": 1, "Goa": 0, "PUNE": 1, "Pune": 0}
+    assert values_of(merged.after[OPENINGS], "location_links") == [["LPune"] * 3 + ["Llost"]]
+    assert_rows(merged.after[OPENING_LOCATIONS], ("o", "Goa"), ("o", "Pune"))

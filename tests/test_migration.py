@@ -1,4 +1,4 @@
-"""What the migrations write, and that running them again does no harm."""
+"""What the schema changes write, and that running them again does no harm."""
 
 import json
 from decimal import Decimal
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from hireloom.errors import IntegrityError
 from hireloom.jobs.migration import archives, assessments, backfills, keys, reshaping
 from hireloom.model.tables import (
+    ANSWERS,
     APPLICATIONS,
     FAILED_CHECKS,
     ORPHANS,
     PROFILES,
+    QUESTIONS,
     RATINGS,
+    REQUIREMENTS,
     SCREENINGS,
     SESSIONS,
     UNIQUE_DECLARATIONS,
@@ -212,11 +215,11 @@ def test_junctions_and_unresolved_links_share_out_all_links(run, messy):
 
 def test_assessment_tables_are_linked_by_unique_keys(run, messy):
     after = run(assessments.build_assessment_tables, messy).after
-    requirements = by_key(after[assessments.REQUIREMENTS], "id", "openings_id", "skill_id")
-    questions = after[assessments.QUESTIONS]
+    requirements = by_key(after[REQUIREMENTS], "id", "openings_id", "skill_id")
+    questions = after[QUESTIONS]
     for row in records(questions):
         assert requirements[row["skill_map_id"]] == (row["openings_id"], row["skill_id"])
-    asked, answers = by_key(questions, "id", "question_id"), records(after[assessments.ANSWERS])
+    asked, answers = by_key(questions, "id", "question_id"), records(after[ANSWERS])
     assert answers
     assert all(asked[row["opening_skill_question_id"]] == row["question_id"] for row in answers)
 
@@ -232,3 +235,26 @@ def test_only_filled_foreign_keys_change(run, messy):
     expected = reported_cells(filled.result.where("outcome = 'filled'"))
     assert expected
     assert changed_cells(filled, [APPLICATIONS, SCREENINGS]) == expected
+
+
+def test_a_restore_undoes_the_drop_and_leaves_the_archives(run, messy):
+    dropped = run(archives.legacy_column_cleanup, messy)
+    restored = run(archives.restore_legacy_columns, dropped.target).after
+    for table in CORE_TABLES:
+        assert sorted(restored[table].dtypes) == sorted(dropped.before[table].dtypes)
+        assert_same_rows(restored[table], dropped.before[table])
+        archive = archives.archive_name(table)
+        assert restored.path(archive) == dropped.after.path(archive)
+
+
+def test_a_restore_needs_sound_archives(spark, run, messy, tmp_path):
+    def repeat_rows(tables, out):
+        archive = archives.archive_name(SCREENINGS)
+        out.write(archive, tables[archive].union(tables[archive].limit(1)))
+
+    dropped = run(archives.legacy_column_cleanup, messy)
+    run_step(spark, dropped.target, tmp_path / "bad", repeat_rows)
+    for source, problem in ((messy, "there is no"), (tmp_path / "bad", "repeats ids")):
+        with pytest.raises(IntegrityError, match=problem):
+            archives.restore_legacy_columns(spark, source, tmp_path / "restored")
+    assert not (tmp_path / "restored" / "tables").exists()

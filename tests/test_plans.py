@@ -5,18 +5,21 @@ import pytest
 from hireloom.errors import IntegrityError
 from hireloom.jobs.migration.archives import LEGACY_COLUMNS, archive_name
 from hireloom.jobs.migration.backfills import sync_schema_backfill
-from hireloom.jobs.migration.keys import DEPARTMENT_DOCUMENTS
 from hireloom.jobs.reports.screenings import screening_list
 from hireloom.jobs.sync.upserts import sync_upsert_applications
+from hireloom.jobs.validation.deletes import cascade_delete_retired
 from hireloom.jobs.validation.rules import duplicate_keys, orphan_references
 from hireloom.model.tables import (
     APPLICATION_KEY,
     APPLICATIONS,
     ASSIGNMENT_KEY,
     ASSIGNMENTS,
+    DEPARTMENT_DOCUMENTS,
     OPENINGS,
     ORPHANS,
     RATINGS,
+    ROOM_VENDORS,
+    ROOMS,
     SCREENINGS,
     STATUSES,
     UNIQUE_DECLARATIONS,
@@ -157,3 +160,21 @@ def test_the_cutover_report_counts_the_published_rows_and_balances(cut_over):
 def test_reports_run_on_the_final_schema(run, cut_over):
     listed = run(screening_list, cut_over.target).result
     assert values_of(listed, "screening_id") == values_of(cut_over.after[SCREENINGS], "id")
+
+
+def test_a_delete_after_the_cutover_reaches_the_junctions(run, cut_over):
+    after = run(cascade_delete_retired, cut_over.target).after
+    rooms = after[ROOMS].selectExpr("id AS room_id")
+    assert after[ROOM_VENDORS].join(rooms, "room_id", "left_anti").isEmpty()
+    assert after[ROOM_VENDORS].count() < cut_over.after[ROOM_VENDORS].count()
+
+
+def test_a_placeholder_key_makes_no_screenings_duplicates(run, build):
+    keys = {"s1": "undefined", "s2": "undefined", "s3": "", "s4": "", "s5": "real", "s6": "real"}
+    screenings = [keyed(name, slot_key=key) for name, key in keys.items()]
+    screenings.append(keyed("s7", slotkey="undefined"))
+    cut = run(cutover.full_cutover, build(screenings=screenings))
+    kept = dict.fromkeys(["s1", "s2", "s3", "s4", "s7"]) | {"s6": "real"}
+    assert by_key(cut.after[SCREENINGS], "id", "slot_key") == kept
+    cleared = cut.result.where("measure = 'cleared_placeholders'")
+    assert by_key(cleared, "subject", "row_count") == {"slot_key": 5}
