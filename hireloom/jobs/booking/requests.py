@@ -25,7 +25,7 @@ from hireloom.model.tables import (
 )
 from hireloom.operators.admission import first_come_losers
 from hireloom.operators.frames import add_columns, append_rows, pick
-from hireloom.operators.joins import balanced_join, lookup, without
+from hireloom.operators.joins import balanced_join, lookup, needed_by, without
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
@@ -48,8 +48,21 @@ def _with_minute(rows: DataFrame) -> DataFrame:
     return rows.withColumn("minute", epoch_minute("scheduled_at"))
 
 
-def stored_holders(screenings: DataFrame, batch: DataFrame | None = None) -> Holders:
-    """The claims that the screenings hold; if a small ``batch`` is given, only those it asks for.
+def sharing_a_claim(screenings: DataFrame, requests: DataFrame) -> DataFrame:
+    """What `stored_holders` needs of the screenings that may share a claim with a few requests.
+
+    It takes one scan of their key columns, and shuffles only the screenings that it finds.
+    """
+    hashes = (F.when(all_set(*key), F.xxhash64(*key)) for key in _CLAIMS.values())
+    claims = F.explode(F.array(*hashes))
+    columns = ("id", "airtable_id", "created_at", *_ARGUMENTS)
+    held = pick(_with_minute(screenings), *columns, claim=claims)
+    asked = pick(_with_minute(requests), claim=claims)
+    return needed_by(held, "claim", asked, "claim").select(*columns).distinct()
+
+
+def stored_holders(screenings: DataFrame) -> Holders:
+    """The claims that the screenings hold.
 
     A booking is held by its oldest screening, which may name the request it was ``created_by``. Of
     the other claims only the fact is kept.
@@ -60,10 +73,7 @@ def stored_holders(screenings: DataFrame, batch: DataFrame | None = None) -> Hol
     holders = {}
     for claim, key in _CLAIMS.items():
         holder = oldest if claim == "booking" else F.lit(True)
-        held = screenings.where(all_set(*key)).groupBy(*key).agg(holder.alias("holder"))
-        if batch is not None:
-            held = held.join(_with_minute(batch).select(*key).distinct(), key, "left_semi")
-        holders[claim] = held
+        holders[claim] = screenings.where(all_set(*key)).groupBy(*key).agg(holder.alias("holder"))
     return holders
 
 

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hireloom.model.tables import SCHEMAS
+from hireloom.operators.frames import stack
+from hireloom.operators.joins import without
 from hireloom.session import split_skewed_joins
 from hireloom.sources import files
 
@@ -28,22 +33,65 @@ def is_published(spark: SparkSession, target: str) -> bool:
     return files.exists(spark, f"{target}/{PUBLISHED_FOLDER}/{MANIFEST}")
 
 
+def batch_folder(target: str, number: int) -> str:
+    """Where a stream publishes its batch of that number."""
+    return f"{target}/batches/{number:012d}"
+
+
+def _newest_batch(spark: SparkSession, target: str) -> str | None:
+    """The folder of a stream's last finished batch, found by bisection instead of a listing."""
+
+    def missing(number: int) -> bool:
+        return not is_published(spark, batch_folder(target, number))
+
+    beyond = 0
+    while not missing(beyond):
+        beyond = 2 * beyond + 1
+    finished = bisect_left(range(beyond), True, key=missing)
+    return batch_folder(target, finished - 1) if finished else None
+
+
+@dataclass(frozen=True)
+class Layers:
+    """What lies beneath the files of a table that a stream writes a layer at a time.
+
+    ``below`` has the paths of the earlier layers, oldest first, which rest on the source's table if
+    ``on_source``. With a ``key``, a row replaces those of its key in lower layers.
+    """
+
+    below: Sequence[str] = ()
+    key: str | None = None
+    on_source: bool = False
+
+
+def overlay(layers: Sequence[DataFrame], key: str | None) -> DataFrame:
+    """The rows of the layers, oldest first, less those whose ``key`` occurs in a newer one."""
+    if key is None:
+        return stack(layers)
+    visible = [
+        without(layer, key, stack(newer.select(key) for newer in layers[number:]), by=key)
+        for number, layer in enumerate(layers[:-1], start=1)
+    ]
+    return stack([*visible, layers[-1]])
+
+
 class Database(Mapping[str, DataFrame]):
     """The tables of a folder, with the columns they are stored with.
 
     The folder either holds ``<table>.parquet`` entries or is the target of an earlier job. A job
-    writes only the tables it changes, so the others are read from that job's own source.
+    writes only the tables it changes, so the others are read from that job's own source. A stream's
+    target gives the tables as of the last batch that had finished when it was opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         split_skewed_joins(spark)
         self.spark = spark
-        self.folder = files.qualified(spark, str(folder))
+        self.folder = files.qualified(spark, _newest_batch(spark, str(folder)) or str(folder))
         self._frames: dict[str, DataFrame] = {}
-        self._manifest = {"source": None, "schemas": {}}
+        self._manifest = {"source": None, "source_state": None, "schemas": {}, "layers": {}}
         if is_published(spark, self.folder):
             text = files.read_text(spark, f"{self.folder}/{PUBLISHED_FOLDER}/{MANIFEST}")
-            self._manifest = json.loads(text)
+            self._manifest |= json.loads(text)
 
     @cached_property
     def source(self) -> Database | None:
@@ -51,26 +99,55 @@ class Database(Mapping[str, DataFrame]):
         folder = self._manifest["source"]
         return None if folder is None else type(self)(self.spark, folder)
 
+    @cached_property
+    def state(self) -> str:
+        """A digest that changes when files of the tables are added, removed or replaced."""
+        if self.source is None:
+            parts = [(name, files.stamp(self.spark, self.path(name))) for name in self]
+        else:
+            manifest = f"{self.folder}/{PUBLISHED_FOLDER}/{MANIFEST}"
+            parts = [self.source.state, files.stamp(self.spark, manifest)]
+        return sha256(json.dumps(parts).encode()).hexdigest()
+
+    def require_made_from(self, source: Database) -> None:
+        """Raise `FileExistsError` unless a resumable job made this from the source as it is now."""
+        made_from = self._manifest["source"]
+        if made_from != source.folder:
+            raise FileExistsError(f"{self.folder} holds the result of a run on {made_from}")
+        if self._manifest["source_state"] != source.state:
+            raise FileExistsError(f"{made_from} has changed since {self.folder} was made from it")
+
     def path(self, name: str) -> str:
-        """The path of the table's files."""
+        """The path of the table's files, or of its newest layer."""
         if self.source is None:
             return table_path(self.folder, name)
         if name in self._manifest["schemas"]:
             return table_path(f"{self.folder}/{PUBLISHED_FOLDER}", name)
         return self.source.path(name)
 
+    def layers(self, name: str) -> Layers:
+        """What lies beneath the `path` of a table that was written here."""
+        return Layers(**self._manifest["layers"].get(name, {}))
+
+    def read(self, name: str, path: str) -> DataFrame:
+        """The files at a path, with the columns of the table."""
+        schema = self._known_schema(name)
+        return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(path)
+
     def _known_schema(self, name: str) -> StructType | str | None:
-        if name in self._manifest["schemas"]:
-            return StructType.fromJson(self._manifest["schemas"][name])
-        return None if self.source is None else self.source._known_schema(name)
+        stored = self._manifest["schemas"].get(name)
+        return None if stored is None else StructType.fromJson(stored)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self.source is not None and name not in self._manifest["schemas"]:
+            return self.source[name]
         if name not in self._frames:
             if name not in self:
                 raise KeyError(f"no table {name} in {self.folder}")
-            schema = self._known_schema(name)
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            self._frames[name] = reader.parquet(self.path(name))
+            layers = self.layers(name)
+            base = [self.source[name]] if layers.on_source else []
+            own = [self.read(name, path) for path in (*layers.below, self.path(name))]
+            self._frames[name] = overlay(base + own, layers.key)
         return self._frames[name]
 
     def __contains__(self, name: object) -> bool:

@@ -39,6 +39,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The number of files below a path, their bytes and the time the path last changed."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    changed = file_system.getFileStatus(location).getModificationTime()
+    return content.getFileCount(), content.getLength(), changed
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
+from dataclasses import asdict
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,14 @@ from pyspark.sql.types import StructType
 
 from hireloom.errors import IntegrityError
 from hireloom.sources import files
-from hireloom.sources.database import MANIFEST, PUBLISHED_FOLDER, Database, is_published, table_path
+from hireloom.sources.database import (
+    MANIFEST,
+    PUBLISHED_FOLDER,
+    Database,
+    Layers,
+    is_published,
+    table_path,
+)
 from hireloom.sources.scratch import scratch_scope, shared_folder
 
 _CONCURRENT_ACTIONS = 8
@@ -35,11 +44,13 @@ class Release(Mapping[str, DataFrame]):
         self._pool = pool
         self._actions: list[Future] = []
         self._written: dict[str, tuple[Future, StructType]] = {}
+        self._layers: dict[str, Layers] = {}
         self._frames: dict[str, DataFrame] = {}
 
     def submit(self, action: Callable[[], object]) -> Future:
         """Start a Spark action that must succeed before anything is published."""
-        future = self._pool.submit(inheritable_thread_target(self._source.spark)(action))
+        inheriting = inheritable_thread_target(self._source.spark)(action)
+        future = self._pool.submit(copy_context().run, inheriting)
         self._actions.append(future)
         return future
 
@@ -48,6 +59,11 @@ class Release(Mapping[str, DataFrame]):
         path = table_path(self.folder, name)
         self._written[name] = self.submit(lambda: rows.write.parquet(path)), rows.schema
 
+    def write_layer(self, name: str, rows: DataFrame, layers: Layers) -> None:
+        """Start writing the newest layer of a table. Readers will see it on top of the others."""
+        self._layers[name] = layers
+        self.write(name, rows)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Start writing several tables."""
         for name, rows in tables.items():
@@ -74,10 +90,17 @@ class Release(Mapping[str, DataFrame]):
         for action in self._actions:
             action.result()
 
-    def manifest(self) -> str:
+    def manifest(self, source_state: str | None) -> str:
         """The JSON note that tells readers which tables are here and where the others lie."""
         schemas = {name: schema.jsonValue() for name, (_, schema) in self._written.items()}
-        return json.dumps({"source": self._source.folder, "schemas": schemas})
+        return json.dumps(
+            {
+                "source": self._source.folder,
+                "source_state": source_state,
+                "schemas": schemas,
+                "layers": {name: asdict(layers) for name, layers in self._layers.items()},
+            }
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._written:
@@ -106,7 +129,7 @@ def target_or_default(spark: SparkSession, target: str | None) -> str:
     return files.PrivateFolder(spark, shared_folder(spark), "output").path
 
 
-def publish(tables: Database, target: str, step: Step) -> Database:
+def publish(tables: Database, target: str, step: Step, source_state: str | None = None) -> Database:
     """Run ``step`` on ``tables`` and publish what it writes in ``target``.
 
     Raises `FileExistsError`, before doing any work, if the target already holds published tables.
@@ -123,7 +146,7 @@ def publish(tables: Database, target: str, step: Step) -> Database:
             release = Release(tables, staging.path, pool)
             step(tables, release)
             release.wait()
-        files.write_text(spark, f"{staging.path}/{MANIFEST}", release.manifest())
+        files.write_text(spark, f"{staging.path}/{MANIFEST}", release.manifest(source_state))
         files.rename(spark, staging.path, destination)
     except BaseException:
         staging.remove()
@@ -135,12 +158,12 @@ def publish(tables: Database, target: str, step: Step) -> Database:
 
 
 def publish_once(tables: Database, target: str, step: Step) -> Database:
-    """Like `publish`, but take over the result of an earlier run on the same tables."""
+    """Like `publish`, but take over the result of an earlier run on the same, unchanged tables."""
     if not is_published(tables.spark, target):
-        return publish(tables, target, step)
+        return publish(tables, target, step, tables.state)
     finished = Database(tables.spark, target)
-    if finished.source.folder != tables.folder:
-        raise FileExistsError(f"{target} holds the result of a run on {finished.source.folder}")
+    finished.require_made_from(tables)
+    finished.source = tables
     return finished
 
 

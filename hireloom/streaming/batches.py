@@ -1,8 +1,9 @@
-"""Running a stream whose micro-batches each publish several tables exactly once.
+"""Running a stream whose micro-batches each publish a whole database, exactly once.
 
-The state of a stream is what its earlier batches have published, under ``<target>/batches``. A
-batch adds only its own rows; no large table is rewritten. There is no watermark, because a booking
-or a version must be compared with all earlier ones, however old.
+A batch writes only its own rows, as a layer on top of earlier ones, and `Database` shows the layers
+as one table. Layers are merged as the digits of a binary counter carry, so after ``n`` batches a
+table has at most ``log2(n) + 1`` of them. There is no watermark, because a booking or a version
+must be compared with all earlier ones, however old.
 """
 
 from __future__ import annotations
@@ -10,88 +11,105 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hireloom.model.tables import SCHEMAS, Tables, replacing
-from hireloom.operators.joins import needed_by, without
-from hireloom.sources import files
-from hireloom.sources.database import PUBLISHED_FOLDER, Database, is_published, table_path
+from hireloom.model.tables import SCHEMAS
+from hireloom.operators.frames import stack
+from hireloom.operators.joins import without
+from hireloom.sources.database import Database, Layers, batch_folder, is_published, overlay
 from hireloom.sources.release import Release, publish_once
 
 QUARANTINE = "quarantine"
+BATCH_BYTES = 1 << 30
 
 
-def _batches_folder(target: str) -> str:
-    return f"{target}/batches"
+class Batch:
+    """The ``rows`` that have arrived, what earlier batches made of theirs, and the new layers.
 
+    ``stored`` has the tables as they were before the stream began.
+    """
 
-class History:
-    """What a stream's finished batches had published when this object was made."""
-
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        self._spark = spark
-        parent = _batches_folder(target)
-        self._folders = [f"{parent}/{name}" for name in files.children(spark, parent)]
-        if self._folders and not is_published(spark, self._folders[-1]):
-            self._folders.pop()
-        self._newest = Database(spark, self._folders[-1]) if self._folders else None
-
-    def __len__(self) -> int:
-        return len(self._folders)
-
-    def latest(self, table: str) -> DataFrame | None:
-        """A table that every batch writes whole, as the newest left it; None before the first."""
-        return None if self._newest is None else self._newest[table]
-
-    def appended(self, table: str) -> DataFrame | None:
-        """The rows that all batches together have added to a table; None before the first."""
-        if self._newest is None:
-            return None
-        paths = (table_path(f"{folder}/{PUBLISHED_FOLDER}", table) for folder in self._folders)
-        return self._spark.read.schema(self._newest[table].schema).parquet(*paths)
-
-    def unseen(self, batch: DataFrame, key: str, *tables: str) -> DataFrame:
-        """The rows of a batch whose ``key`` no earlier batch has added to any of the tables."""
-        fresh = batch
-        for earlier in map(self.appended, tables):
-            if earlier is not None:
-                fresh = without(fresh, key, needed_by(earlier, key, batch, key), by=key)
-        return fresh
+    def __init__(
+        self, number: int, rows: DataFrame, stored: Database, target: str, out: Release
+    ) -> None:
+        self.rows, self.stored, self.out = rows, stored, out
+        self._carries = (number ^ (number + 1)).bit_length() - 1
+        self._previous = None
+        if number:
+            self._previous = Database(stored.spark, batch_folder(target, number - 1))
+
+    def earlier(self, table: str) -> DataFrame | None:
+        """A table of the stream as the last batch left it; None in the first batch."""
+        return None if self._previous is None else self._previous[table]
+
+    def unseen(self, rows: DataFrame, key: str, *tables: str) -> DataFrame:
+        """The rows whose ``key`` no earlier batch has added to any of the tables.
+
+        Keys rise with time, so the range of the batch's own rules out most earlier files unread.
+        """
+        if self._previous is None:
+            return rows
+        in_range = F.col(key).between(*self.rows.agg(F.min(key), F.max(key)).first())
+        seen = stack(self._previous[table].where(in_range).select(key) for table in tables)
+        return without(rows, key, seen, by=key)
+
+    def add(
+        self, table: str, rows: DataFrame, key: str | None = None, on_stored: bool = False
+    ) -> None:
+        """Add rows to a table, replacing those of the same ``key``. Every batch must do so.
+
+        The table starts as the stored one of that name if ``on_stored``, and otherwise empty.
+        """
+        paths = []
+        if self._previous is not None:
+            paths = [*self._previous.layers(table).below, self._previous.path(table)]
+        untouched = len(paths) - self._carries
+        merged = overlay([*(self._previous.read(table, at) for at in paths[untouched:]), rows], key)
+        layers = Layers(paths[:untouched], key, on_stored)
+        self.out.write_layer(table, merged.hint("rebalance"), layers)
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A streaming job over the rows of a ``log`` table, which arrive by their ``order`` column.
-
-    ``step`` takes a batch, the stored tables, the stream's history and the release to write to.
-    ``current`` gives the tables that the stream maintains, as of its last finished batch.
-    """
+    """A ``step`` for each batch of the rows of a ``log`` table, which arrive by their ``order``."""
 
     log: str
     order: str
-    step: Callable[[DataFrame, Tables, History, Release], None]
-    current: Callable[[Tables, History], dict[str, DataFrame]]
+    step: Callable[[Batch], None]
 
 
 def start(
-    stream: Stream, tables: Database, inbox: str, target: str, interval: str | None = None
+    stream: Stream,
+    tables: Database,
+    inbox: str,
+    target: str,
+    interval: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> StreamingQuery:
     """Process the Parquet files that arrive below ``inbox``, continuing where the last run stopped.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running; without one it ends when
-    it has processed the files that are there now.
+    it has processed the files that are there now. A batch takes the oldest files, up to
+    ``batch_bytes``. A stream refuses to continue on tables that have changed since it began.
     """
     spark = tables.spark
+    if is_published(spark, batch_folder(target, 0)):
+        Database(spark, target).require_made_from(tables)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(rows: DataFrame, number: int) -> None:
         def step(stored: Database, out: Release) -> None:
-            stream.step(batch, stored, History(spark, target), out)
+            stream.step(Batch(number, rows, stored, target, out))
 
         # Spark repeats a batch if it stopped between the batch's end and its own checkpoint.
-        publish_once(tables, f"{_batches_folder(target)}/{batch_id:012d}", step)
+        publish_once(tables, batch_folder(target, number), step)
 
-    arrivals = spark.readStream.schema(SCHEMAS[stream.log]).parquet(inbox, recursiveFileLookup=True)
+    arrivals = (
+        spark.readStream.schema(SCHEMAS[stream.log])
+        .options(**({} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}))
+        .parquet(inbox, recursiveFileLookup=True)
+    )
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
         arrivals.writeStream.foreachBatch(process)
@@ -99,19 +117,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def current_tables(stream: Stream, tables: Database, target: str) -> Tables:
-    """The database as the stream's last finished batch leaves it."""
-    history = History(tables.spark, target)
-    return replacing(tables, stream.current(tables, history)) if history else tables
-
-
-def publish_current(stream: Stream, tables: Database, target: str) -> Database:
-    """Write out the tables of a stream that has stopped, making its target a database."""
-
-    def step(stored: Database, out: Release) -> None:
-        if history := History(stored.spark, target):
-            out.write_all(stream.current(stored, history))
-
-    return publish_once(tables, target, step)

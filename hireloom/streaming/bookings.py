@@ -7,53 +7,44 @@ from pyspark.sql import functions as F
 
 from hireloom.jobs.booking.requests import (
     BOOKING_OUTCOMES,
-    CREATED_BY,
     created_screenings,
     decide_requests,
+    sharing_a_claim,
     stored_holders,
 )
-from hireloom.model.tables import (
-    APPLICATIONS,
-    BOOKING_REQUESTS,
-    PROFILES,
-    SCREENINGS,
-    Tables,
-    replacing,
-)
-from hireloom.operators.frames import add_columns, append_rows, pick
-from hireloom.operators.joins import needed_by
-from hireloom.sources.release import Release
+from hireloom.model.tables import APPLICATIONS, BOOKING_REQUESTS, PROFILES, SCREENINGS, replacing
+from hireloom.operators.frames import append_rows, pick
+from hireloom.operators.joins import lookup, needed_by
 from hireloom.sources.scratch import materialize
-from hireloom.streaming.batches import History, Stream
+from hireloom.streaming.batches import Batch, Stream
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 
-BOOKED_SCREENINGS = "booked_screenings"
-
 
-def _with_booked(stored: DataFrame, history: History) -> DataFrame:
-    """The stored screenings and, in the same columns, all that the stream has booked since."""
-    booked = history.appended(BOOKED_SCREENINGS)
-    return stored if booked is None else append_rows(stored, booked)
+def _in_the_way(batch: Batch, requests: DataFrame) -> DataFrame:
+    """The screenings so far that share a claim with a request, with their ``created_by``."""
+    outcomes = batch.earlier(BOOKING_OUTCOMES)
+    if outcomes is None:
+        return materialize(sharing_a_claim(batch.stored[SCREENINGS], requests))
+    rivals = materialize(sharing_a_claim(batch.earlier(SCREENINGS), requests))
+    creations = needed_by(outcomes.where("outcome = 'CREATED'"), "screening_id", rivals, "id")
+    return materialize(lookup(rivals, "id", creations, "created_by", by="screening_id"))
 
 
-def _admit_batch(batch: DataFrame, tables: Tables, history: History, out: Release) -> None:
-    requests = materialize(history.unseen(batch, "request_id", BOOKING_OUTCOMES))
+def _admit_batch(batch: Batch) -> None:
+    tables = batch.stored
+    requests = materialize(batch.unseen(batch.rows, "request_id", BOOKING_OUTCOMES))
     parents = {
         PROFILES: needed_by(tables[PROFILES], "id", requests, "candidate_id"),
         APPLICATIONS: needed_by(tables[APPLICATIONS], "id", requests, "application_id"),
     }
-    screenings = _with_booked(add_columns(tables[SCREENINGS], CREATED_BY), history)
-    holders = stored_holders(screenings, batch=requests)
-    decided = decide_requests(requests, replacing(tables, parents), holders)
-    out.write(BOOKED_SCREENINGS, created_screenings(out.save(BOOKING_OUTCOMES, decided)))
-
-
-def _current(tables: Tables, history: History) -> dict[str, DataFrame]:
-    outcomes = history.appended(BOOKING_OUTCOMES)
-    return {SCREENINGS: _with_booked(tables[SCREENINGS], history), BOOKING_OUTCOMES: outcomes}
+    holders = stored_holders(_in_the_way(batch, requests))
+    outcomes = materialize(decide_requests(requests, replacing(tables, parents), holders))
+    batch.add(BOOKING_OUTCOMES, outcomes)
+    booked = append_rows(tables[SCREENINGS].limit(0), created_screenings(outcomes))
+    batch.add(SCREENINGS, booked, on_stored=True)
 
 
-BOOKINGS = Stream(BOOKING_REQUESTS, "request_id", _admit_batch, _current)
+BOOKINGS = Stream(BOOKING_REQUESTS, "request_id", _admit_batch)
 
 
 def stream_bookings(

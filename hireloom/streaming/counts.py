@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.jobs.reports.screenings import daily_counts, day_and_status
-from hireloom.jobs.sync.feeds import SCREENING_FEED
-from hireloom.model.tables import CHANGES, SCREENINGS, Tables
+from hireloom.jobs.sync.feeds import LENIENT_SCREENING_FEED
+from hireloom.model.tables import CHANGES, SCREENINGS
 from hireloom.operators.frames import pick, stack, stack_labelled
 from hireloom.operators.joins import needed_by
 from hireloom.sources.feed import version_order
-from hireloom.sources.release import Release
-from hireloom.streaming.batches import History, Stream
+from hireloom.streaming.batches import Batch, Stream
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
-from hireloom.streaming.upserts import VERSIONS, record_batch
+from hireloom.streaming.upserts import VERSIONS, record_versions
 
 SCREENING_COUNTS = "screening_counts"
 
-_COUNTED_CELLS = replace(SCREENING_FEED, links={})
+_COUNTED_CELLS = replace(LENIENT_SCREENING_FEED, links={})
 _HIGHEST_CHANGE_ID = 2**63 - 1
 
 
@@ -56,26 +55,20 @@ def _count_moves(arrived: DataFrame, stored: DataFrame, earlier: DataFrame | Non
     return moves.select(F.inline(F.array_compact(steps)))
 
 
-def _count_batch(batch: DataFrame, tables: Tables, history: History, out: Release) -> None:
-    record_batch(batch, tables, history, out, _COUNTED_CELLS)
-    counts = history.latest(SCREENING_COUNTS)
-    if counts is None:
-        counts = daily_counts(tables[SCREENINGS])
-    moves = _count_moves(out[VERSIONS], tables[SCREENINGS], history.appended(VERSIONS))
-    out.write(
+def _count_batch(batch: Batch) -> None:
+    stored = batch.stored[SCREENINGS]
+    counts = batch.earlier(SCREENING_COUNTS)
+    moves = _count_moves(record_versions(batch, _COUNTED_CELLS), stored, batch.earlier(VERSIONS))
+    batch.out.write(
         SCREENING_COUNTS,
-        stack([counts, moves])
+        stack([daily_counts(stored) if counts is None else counts, moves])
         .groupBy("screening_date", "status")
         .agg(F.sum("screenings").alias("screenings"))
         .where("screenings > 0"),
     )
 
 
-def _current(tables: Tables, history: History) -> dict[str, DataFrame]:
-    return {SCREENING_COUNTS: history.latest(SCREENING_COUNTS)}
-
-
-SCREENING_STATS = Stream(CHANGES, "change_id", _count_batch, _current)
+SCREENING_STATS = Stream(CHANGES, "change_id", _count_batch)
 
 
 def stream_screening_stats(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.sources import files
 from hireloom.sources.database import PUBLISHED_FOLDER, Database
 from hireloom.sources.release import Release, publish_once, target_or_default
-from hireloom.streaming.batches import Stream, publish_current, start
+from hireloom.streaming.batches import Stream, start
 
 DEFAULT_BATCHES = 3
 
@@ -30,7 +30,7 @@ def _cut_step(tables: Database, out: Release, stream: Stream, batches: int) -> N
 def replay(
     stream: Stream, spark: SparkSession, source: str, target: str | None, batches: int
 ) -> Database:
-    """Feed the source's log to the stream in ``batches`` stretches, then publish its tables.
+    """Feed the source's log to the stream in ``batches`` stretches, and return its tables.
 
     The stretches wait in ``<target>/backlog`` and enter ``<target>/inbox`` one by one. Called again
     with the same target, the replay continues with whatever has not been processed.
@@ -42,7 +42,8 @@ def replay(
     publish_once(tables, backlog, partial(_cut_step, stream=stream, batches=batches))
 
     def drain() -> None:
-        start(stream, tables, inbox, target).awaitTermination()
+        # The files of a stretch are in no order, so they must not be parted.
+        start(stream, tables, inbox, target, batch_bytes=None).awaitTermination()
 
     if files.exists(spark, inbox):
         drain()
@@ -51,4 +52,4 @@ def replay(
         if name.startswith("stretch-"):
             files.rename(spark, f"{waiting}/{name}", f"{inbox}/{name}")
             drain()
-    return publish_current(stream, tables, target)
+    return Database(spark, target)

@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.model.rules import STATUS_DOMAINS
-from hireloom.model.tables import CHANGES, STATUSES, Tables
+from hireloom.model.tables import CHANGES, STATUSES
 from hireloom.operators.dictionary import extend_dictionary, normalize_statuses
 from hireloom.operators.frames import pick
 from hireloom.sources.feed import changes_of, readable, unreadable
-from hireloom.sources.release import Release
 from hireloom.sources.scratch import materialize
-from hireloom.streaming.batches import QUARANTINE, History, Stream
+from hireloom.streaming.batches import QUARANTINE, Batch, Stream
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 
 STATUS_WRITES = "status_writes"
 
 
-def _normalize_batch(batch: DataFrame, tables: Tables, history: History, out: Release) -> None:
-    relevant = changes_of(batch, *STATUS_DOMAINS)
-    unseen = history.unseen(relevant, "change_id", STATUS_WRITES, QUARANTINE)
+def _normalize_batch(batch: Batch) -> None:
+    relevant = changes_of(batch.rows, *STATUS_DOMAINS)
+    unseen = batch.unseen(relevant, "change_id", STATUS_WRITES, QUARANTINE)
     changes = materialize(unseen.distinct())
-    out.write(QUARANTINE, unreadable(changes))
+    batch.add(QUARANTINE, unreadable(changes))
 
     rows = pick(
         readable(changes, ["status"]),
@@ -32,20 +31,15 @@ def _normalize_batch(batch: DataFrame, tables: Tables, history: History, out: Re
         domain="source_table",
         status="record.status",
     ).replace(STATUS_DOMAINS, subset=["domain"])
-    known = history.latest(STATUSES)
+    known = batch.earlier(STATUSES)
     if known is None:
-        known = tables[STATUSES]
+        known = batch.stored[STATUSES]
     uses = rows.withColumnsRenamed({"change_id": "seen", "received_at": "used_at"})
-    dictionary = out.save(STATUSES, extend_dictionary(known, uses))
-    out.write(STATUS_WRITES, normalize_statuses(rows, dictionary, F.col("domain")))
+    dictionary = batch.out.save(STATUSES, extend_dictionary(known, uses))
+    batch.add(STATUS_WRITES, normalize_statuses(rows, dictionary, F.col("domain")))
 
 
-def _current(tables: Tables, history: History) -> dict[str, DataFrame]:
-    appended = {name: history.appended(name) for name in (STATUS_WRITES, QUARANTINE)}
-    return {STATUSES: history.latest(STATUSES), **appended}
-
-
-STATUS_RULE = Stream(CHANGES, "change_id", _normalize_batch, _current)
+STATUS_RULE = Stream(CHANGES, "change_id", _normalize_batch)
 
 
 def stream_statuses(

@@ -1,14 +1,11 @@
 """Keeping tables in step with the change feed as it arrives.
 
-The table is merged on read. Each batch publishes its latest version of every record it mentions,
-and from that moment `current_tables` gives the stored rows with the latest of all those versions
-applied. The result does not depend on how the feed was ordered or batched.
+Each batch works out the latest version so far of every record it mentions, and replaces just those
+rows of the table. The result does not depend on how the feed was ordered or batched.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +30,8 @@ from hireloom.operators.frames import pick
 from hireloom.operators.joins import lookup, needed_by
 from hireloom.operators.upsert import apply_upsert, plan_upsert
 from hireloom.sources.feed import changes_of, latest_versions, readable
-from hireloom.sources.release import Release
 from hireloom.sources.scratch import materialize
-from hireloom.streaming.batches import QUARANTINE, History, Stream
+from hireloom.streaming.batches import Batch, Stream
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 
 VERSIONS = "versions"
@@ -54,34 +50,40 @@ def _with_linked_parents_only(tables: Tables, changes: DataFrame, feed: Feed) ->
     return replacing(tables, parents)
 
 
-def record_batch(
-    batch: DataFrame, tables: Tables, history: History, out: Release, feed: Feed
-) -> None:
-    """Write the batch's latest version of each of the feed's records, and its rejected changes."""
-    changes = changes_of(batch, feed.table)
-    tables = _with_linked_parents_only(tables, changes, feed)
-    out.write(VERSIONS, current_versions(tables, changes, feed).drop("record"))
+def record_versions(batch: Batch, feed: Feed) -> DataFrame:
+    """Record and return the latest version so far of each record in the batch; quarantine too."""
+    changes = changes_of(batch.rows, feed.table)
+    tables = _with_linked_parents_only(batch.stored, changes, feed)
+    quarantine = quarantine_name(feed)
     rejected = rejected_changes(tables, changes, feed)
-    out.write(QUARANTINE, history.unseen(rejected, "change_id", QUARANTINE))
-
-
-def _current(
-    tables: Tables, history: History, feed: Feed, stamp: Column | None = None
-) -> dict[str, DataFrame]:
-    stored = tables[feed.table]
-    versions = latest_versions(history.appended(VERSIONS), feed.columns)
-    writes = plan_upsert(stored, versions, feed.table, stamp)
-    return {
-        feed.table: apply_upsert(stored, writes, feed.columns),
-        writes_name(feed): writes,
-        quarantine_name(feed): history.appended(QUARANTINE),
-    }
+    batch.add(quarantine, batch.unseen(rejected, "change_id", quarantine))
+
+    versions = current_versions(tables, changes, feed).drop("record")
+    if (earlier := batch.earlier(VERSIONS)) is not None:
+        rivals = needed_by(earlier, "airtable_id", changes, "airtable_id")
+        versions = latest_versions(versions.unionByName(rivals), feed.columns, feed.lasting)
+    versions = materialize(versions)
+    batch.add(VERSIONS, versions, key="airtable_id")
+    return versions
+
 
+def _upsert_batch(batch: Batch, feed: Feed, stamp: Column | None) -> None:
+    versions = record_versions(batch, feed)
+    has_own_files = feed.table in batch.stored
+    stored = (batch.stored if has_own_files else with_override_table(batch.stored))[feed.table]
+    mentioned = needed_by(stored, "airtable_id", versions, "airtable_id")
+    writes = materialize(plan_upsert(mentioned, versions, feed.table, stamp, feed.lasting))
+    batch.add(writes_name(feed), writes, key="id")
+    # Overrides that still lie within their rooms are all written by the first batch.
+    if has_own_files or batch.earlier(VERSIONS) is not None:
+        stored = needed_by(stored, "id", writes, "id")
+    rows = apply_upsert(stored, writes, feed.columns)
+    batch.add(feed.table, rows, key="id", on_stored=has_own_files)
 
-def upsert_stream(feed: Feed) -> Stream:
-    """The stream that keeps the feed's table in step."""
-    step, current = partial(record_batch, feed=feed), partial(_current, feed=feed)
-    return Stream(CHANGES, "change_id", step, current)
+
+def upsert_stream(feed: Feed, stamp: Column | None = None) -> Stream:
+    """The stream that keeps the feed's table in step, with ``stamp`` as a written row's time."""
+    return Stream(CHANGES, "change_id", partial(_upsert_batch, feed=feed, stamp=stamp))
 
 
 def stream_application_upserts(
@@ -115,9 +117,5 @@ def stream_slot_overrides(
 
     Changes that break the status or room rules are quarantined. Returns each override's action.
     """
-
-    def current(tables: Tables, history: History) -> dict[str, DataFrame]:
-        return _current(with_override_table(tables), history, OVERRIDE_FEED, F.lit(run_time))
-
-    stream = replace(upsert_stream(OVERRIDE_FEED), current=current)
+    stream = upsert_stream(OVERRIDE_FEED, stamp=F.lit(run_time))
     return override_actions(replay(stream, spark, source, target, batches))

@@ -10,7 +10,7 @@ from hireloom.plans.stages import run_plan
 from hireloom.sources.database import Database, DeclaredTables
 from hireloom.sources.release import run_step
 from hireloom.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import keyed, records, values_of
+from tests.support import keyed, records, values_of, write_rows
 
 
 def drop_names(tables, out):
@@ -87,6 +87,9 @@ def test_a_plan_resumes_after_its_last_finished_stage(spark, source, build, tmp_
     assert "room_name" not in result["copy"].columns
     with pytest.raises(FileExistsError, match="result of a run on"):
         run_plan(spark, build(), tmp_path, {"first": first}, final)
+    write_rows(Path(source) / "rooms.parquet", "rooms", [keyed("r1"), keyed("r2")])
+    with pytest.raises(FileExistsError, match="has changed"):
+        run_plan(spark, source, tmp_path, {"first": first}, final)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

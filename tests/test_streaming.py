@@ -1,12 +1,16 @@
 """Streams give the batch result however the input is cut, repeated or interrupted."""
 
+import os
 from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hireloom.jobs.booking.requests import BOOKING_OUTCOMES, admit_bookings
+from hireloom.jobs.reports.candidates import application_list
 from hireloom.jobs.sync.feeds import APPLICATION_FEED
 from hireloom.jobs.sync.upserts import quarantine_name, sync_upsert_applications
 from hireloom.model.tables import (
@@ -18,7 +22,7 @@ from hireloom.model.tables import (
     STATUSES,
 )
 from hireloom.sources.database import Database
-from hireloom.streaming.batches import current_tables, start
+from hireloom.streaming.batches import Stream, start
 from hireloom.streaming.bookings import BOOKINGS, stream_bookings
 from hireloom.streaming.counts import SCREENING_COUNTS, SCREENING_STATS
 from hireloom.streaming.replay import replay
@@ -28,7 +32,9 @@ from tests import one_by_one
 from tests.support import (
     assert_matches_statement,
     assert_same_rows,
+    at,
     by_key,
+    keyed,
     records,
     stored,
     write_rows,
@@ -47,8 +53,9 @@ class Inbox:
         write_rows(self.folder / "inbox" / f"{self.deliveries}.parquet", self.stream.log, rows)
         self.deliveries += 1
 
-    def start(self, interval=None):
-        return start(self.stream, self.tables, f"{self.folder}/inbox", str(self.folder), interval)
+    def start(self, interval=None, **options):
+        folders = f"{self.folder}/inbox", str(self.folder)
+        return start(self.stream, self.tables, *folders, interval, **options)
 
     def deliver(self, rows):
         self.put(rows)
@@ -61,7 +68,7 @@ class Inbox:
             (self.folder / "checkpoint" / "commits" / name).unlink()
 
     def current(self):
-        return current_tables(self.stream, self.tables, str(self.folder))
+        return Database(self.tables.spark, self.folder)
 
 
 def overlapping_halves(folder, table, order):
@@ -122,7 +129,7 @@ def test_after_every_batch_the_table_equals_a_sync_of_the_feed_so_far(
 ):
     inbox = Inbox(spark, upsert_stream(APPLICATION_FEED), messy, tmp_path)
     so_far = {table: stored(messy, table) for table in SCHEMAS} | {CHANGES: []}
-    assert_same_rows(inbox.current()[APPLICATIONS], so_far[APPLICATIONS])
+    assert APPLICATIONS not in inbox.current()
     for changes in shuffled_thirds(messy):
         inbox.deliver(changes)
         so_far[CHANGES] += changes
@@ -167,3 +174,51 @@ def test_a_replay_resumes_after_a_batch_fails_halfway(spark, messy, tmp_path):
     counts = replay(flaky, spark, messy, tmp_path, batches=3)[SCREENING_COUNTS]
     assert len(calls) == 4
     assert_matches_statement(counts, "stream_screening_stats", messy)
+
+
+def status_change(number, record, status):
+    time = at("2026-01-01") + timedelta(minutes=number)
+    header = {"change_id": number, "source_table": APPLICATIONS, "airtable_id": record}
+    payload = f'{{"status":"{status}"}}'
+    return header | {"modified_at": time, "received_at": time, "payload": payload}
+
+
+def test_the_target_shows_each_batch_and_feeds_the_next_job(spark, run, build, tmp_path):
+    source = build(applications_id=[keyed("a", status="v0"), keyed("b", status="v0")])
+    inbox = Inbox(spark, upsert_stream(APPLICATION_FEED), source, tmp_path)
+    inbox.deliver([status_change(1, "La", "v1")])
+    first = inbox.current()
+    inbox.deliver([status_change(2, "La", "v2")])
+    assert by_key(first[APPLICATIONS], "id", "status") == {"a": "v1", "b": "v0"}
+    listed = run(application_list, str(tmp_path)).result
+    assert by_key(listed, "application_id", "status") == {"a": "v2", "b": "v0"}
+
+
+def test_a_batch_reads_few_files_however_many_came_before(spark, build, tmp_path):
+    files_read = []
+
+    def step(batch):
+        earlier = batch.earlier("latest")
+        files_read.append(0 if earlier is None else len(earlier.inputFiles()))
+        batch.add("latest", batch.rows.select("airtable_id", "change_id"), key="airtable_id")
+
+    inbox = Inbox(spark, Stream(CHANGES, "change_id", step), build(), tmp_path)
+    for number in range(33):
+        inbox.put([status_change(number, f"L{min(number, number % 5 + 1)}", "")])
+        os.utime(tmp_path / "inbox" / f"{number}.parquet", (number + 1, number + 1))
+    inbox.start(batch_bytes=1).awaitTermination()
+    assert files_read == [number.bit_count() for number in range(33)]
+    latest = by_key(inbox.current()["latest"], "airtable_id", "change_id")
+    assert latest == {"L0": 0, "L1": 30, "L2": 31, "L3": 32, "L4": 28, "L5": 29}
+
+
+def test_a_stream_refuses_to_continue_on_a_changed_source(spark, build, tmp_path):
+    changes = [status_change(1, "La", "v1"), status_change(2, "La", "v2")]
+    source = build(sync_changes=changes[:1])
+    stream = Stream(CHANGES, "change_id", lambda batch: batch.add("seen", batch.rows))
+    replay(stream, spark, source, tmp_path, batches=1)
+    write_rows(Path(source) / f"{CHANGES}.parquet", CHANGES, changes)
+    with pytest.raises(FileExistsError, match="has changed"):
+        replay(stream, spark, source, tmp_path, batches=1)
+    with pytest.raises(FileExistsError, match="has changed"):
+        Inbox(spark, stream, source, tmp_path).start()
