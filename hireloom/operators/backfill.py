@@ -1,7 +1,8 @@
 """Filling null cells from older columns and from parent rows. A stored value always stays.
 
 The joins to the parents run once, on narrow rows, and give a patch. The patch is both the record
-of what changed and all that the wide table needs to be joined to.
+of what changed and all that the wide table needs to be joined to. A parent's text enters a shuffle
+only if some child lacks it, and a wide row only if it is patched.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.casts import as_text
-from hireloom.functions.columns import ColumnOrName, any_set, named
+from hireloom.functions.columns import ColumnOrName, any_of, any_set, named
 from hireloom.model.tables import Tables
 from hireloom.operators.frames import add_columns, number_as_text, one_row_each, pick
-from hireloom.operators.joins import lookup, never_broadcast
+from hireloom.operators.joins import lookup, never_broadcast, sifted
 from hireloom.operators.links import resolve_names
 
 
@@ -78,7 +79,7 @@ def _with_sources(tables: Tables, backfill: Backfill, presence_only: bool = Fals
     ``presence_only`` the parents' values stay out too, and are merely set or null.
     """
     flags = {f"_null_{fill.target}": F.isnull(fill.target) for fill in backfill.fills}
-    rows = _widened(tables, backfill).withColumns(flags)
+    rows = flagged = _widened(tables, backfill).withColumns(flags)
     sources = {source for fill in backfill.fills for source in fill.sources}
     for parent, column in backfill.parents.items():
         parents = tables[parent]
@@ -91,10 +92,27 @@ def _with_sources(tables: Tables, backfill: Backfill, presence_only: bool = Fals
             marks = {local: F.when(F.isnotnull(name), True) for local, name in wanted.items()}
             rows = lookup(rows, column, parents, **marks)
         elif wanted:
-            rows = lookup(rows, column, never_broadcast(parents), **wanted)
+            needed = _needed_cells(parents, wanted, pick(flagged, *flags, id=column), backfill)
+            rows = lookup(rows, column, never_broadcast(needed), *wanted)
     return rows
 
 
+def _needed_cells(
+    parents: DataFrame, wanted: Mapping[str, str], children: DataFrame, backfill: Backfill
+) -> DataFrame:
+    """The parents' wanted columns, under their local names, emptied where no child lacks them."""
+    lacking = {
+        f"_needs_{local}": any_of(
+            F.col(f"_null_{fill.target}")
+            for fill in backfill.fills
+            if local in map(_local_name, fill.sources)
+        )
+        for local in wanted
+    }
+    cells = {local: F.when(F.col(f"_needs_{local}"), F.col(name)) for local, name in wanted.items()}
+    return pick(sifted(parents, "id", children, **lacking), "id", **cells).where(any_set(*cells))
+
+
 def _existing_sources(rows: DataFrame, fill: Fill) -> list[ColumnOrName]:
     existing = [name for name in map(_local_name, fill.sources) if name in rows.columns]
     return existing or [F.lit(None).cast(fill.data_type)]
@@ -145,7 +163,11 @@ def apply_backfill(tables: Tables, backfill: Backfill, patch: DataFrame) -> Data
             source = _first_source(table, fill).try_cast(fill.data_type)
             values[fill.target] = F.coalesce(fill.target, source)
     if patched:
-        table = lookup(table, "id", patch.where(any_set(*patched.values())), **patched)
+        patch = patch.where(any_set(*patched.values()))
+        marked = sifted(table, "id", patch, _patched=F.lit(True))
+        joined = lookup(marked.where("_patched"), "id", never_broadcast(patch), **patched)
+        passed = marked.where("NOT _patched")
+        table = joined.unionByName(passed, allowMissingColumns=True).drop("_patched")
     return table.withColumns(values).drop(*patched)
 
 

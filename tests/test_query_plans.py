@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireloom.jobs.booking.slots import booking_grid
+from hireloom.jobs.migration.backfills import MOVED_COLUMNS
 from hireloom.jobs.reports.screenings import screening_list
 from hireloom.jobs.skills.matching import shortlist_applicants
 from hireloom.jobs.sync.monitoring import reconcile_profiles, sync_backlog
 from hireloom.jobs.validation.rules import check_violations
+from hireloom.operators.backfill import apply_backfill, plan_backfill
 from hireloom.operators.joins import lookup, without
 from hireloom.operators.survivors import find_losers
-from tests.support import settings
+from hireloom.sources.database import Database
+from hireloom.sources.scratch import materialize
+from tests.support import keyed, settings, values_of
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -72,3 +76,39 @@ def test_slots_are_listed_after_the_last_shuffle(spark, sample):
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(booking_grid(spark, sample))
     assert plan.index("explode(sequence(1, daily_slots") < plan.index("Exchange")
+
+
+def shuffled_bytes(frame) -> int:
+    """Run the frame, and add up the size of all rows that its shuffles were given."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def test_a_backfill_shuffles_only_the_texts_that_it_copies(spark, build):
+    text = "x" * 100_000
+    texts = {"transcript": text, "post_screening_report": text}
+    source = build(
+        applications_id=[keyed(f"a{n}", **texts) for n in range(50)],
+        screenings=[
+            keyed(f"s{n}", application_id=f"a{n}", post_screening_report="own")
+            | {"transcript": text if n >= 2 else None}
+            for n in range(40)
+        ],
+    )
+    tables, backfill = Database(spark, source), MOVED_COLUMNS[-1]
+    with settings(spark, AS_IF_LARGE):
+        patch = plan_backfill(tables, backfill)
+        filled = apply_backfill(tables, backfill, materialize(patch))
+        assert 2 * len(text) < shuffled_bytes(patch) < 3 * len(text)
+        assert 2 * len(text) < shuffled_bytes(filled) < 3 * len(text)
+    assert values_of(filled, "transcript") == [text] * 40
