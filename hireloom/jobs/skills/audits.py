@@ -1,133 +1,160 @@
-"""Auditing how well each screening covered its opening, from the words of its transcript.
+"""Auditing how well each screening covered the skills of its opening, from its transcript.
 
-The topics of an opening are the content words of its title and description. A transcript covers a
-topic by mentioning it and explores it by returning to it. The marks are a lexical aid for choosing
-which screenings to listen to; they do not replace the stored marks given by people.
+The topics of an opening are the skills that it requires or names, with aliases resolved; a skill
+weighs more the fewer openings want it. A transcript covers a topic by naming it and explores it by
+returning to it. The marks help to choose which screenings to listen to; they do not replace the
+stored marks given by people.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import named, or_zero
-from hireloom.functions.text import is_blank, words
-from hireloom.model.tables import APPLICATIONS, OPENINGS, SCREENINGS, Tables
-from hireloom.operators.frames import pick
-from hireloom.operators.joins import balanced_join, lookup, never_broadcast, spread
+from hireloom.jobs.skills.mentions import skill_catalog, skill_mentions, skills_of_openings
+from hireloom.model.tables import APPLICATIONS, CAPTIONS, MASTERS, OPENINGS, SCREENINGS, Tables
+from hireloom.operators.frames import add_columns, pick, stack_labelled
+from hireloom.operators.joins import balanced_join, lookup
 from hireloom.sources.database import Database, DeclaredTables
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
 
 SCREENER_AUDITS = "screener_audits"
+AUDIT_COLUMN = "post_screening_audit_json"
 
 # A topic counts as explored from this many mentions on.
 EXPLORED_MENTIONS = 3
 
+# The header, cue times and voice tags of a WebVTT file.
+_CAPTION_MARKUP = r"\AWEBVTT|[0-9:.]{9,13} --> [0-9:.]{9,13}|</?v[^<>\n]{0,80}>"
 
-def opening_topics(openings: DataFrame) -> DataFrame:
-    """Per opening ``id``, its ``topics`` with their weights, the most telling first.
 
-    A word weighs less the more openings use it, so boilerplate hardly counts.
-    """
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    text = F.concat_ws("\n", "job_title", "job_description")
-    content_words = F.explode(F.array_except(words(text), stop_words))
-    used = materialize(pick(spread(openings, "id"), "id", word=content_words))
+def opening_topics(tables: Tables, catalog: DataFrame) -> DataFrame:
+    """Per opening ``id``, its ``topics`` with weight, name and term, the weightiest first."""
+    openings = tables[OPENINGS]
+    wanted = materialize(skills_of_openings(openings, catalog))
     weight = F.log1p(F.lit(openings.count()) / F.count("*"))
-    weights = used.groupBy("word").agg(weight.alias("weight"))
-    topics = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
-    return balanced_join(used, weights, "word").groupBy("id").agg(topics.alias("topics"))
+    weights = wanted.groupBy("term").agg(weight.alias("weight"))
+    weights = lookup(weights, "term", tables[MASTERS], "name")
+    topic = F.struct("weight", F.coalesce("name", "term").alias("name"), "term")
+    topics = F.sort_array(F.collect_list(topic), asc=False).alias("topics")
+    return balanced_join(wanted, weights, "term").groupBy(F.col("query").alias("id")).agg(topics)
+
+
+def _talks(tables: Tables) -> DataFrame:
+    """Each transcript that has any words: its ``text``, and as ``id`` its source and owner."""
+    texts = {
+        "screening": pick(tables[SCREENINGS], owner="id", text="transcript"),
+        "application": pick(tables[APPLICATIONS], owner="id", text="transcript"),
+    }
+    if CAPTIONS in tables:
+        spoken = F.regexp_replace("transcript", _CAPTION_MARKUP, " ")
+        texts["captions"] = pick(tables[CAPTIONS], owner="screening_id", text=spoken)
+    worded = stack_labelled("source", texts).where(F.col("text").rlike(r"\p{L}"))
+    return pick(worded, "text", id=F.struct("source", "owner"))
 
 
-def _with_vocabulary(rows: DataFrame, name: str) -> DataFrame:
-    """Add the struct ``name``: the transcript's length, its words and those it keeps returning to.
+def _with_talk(screenings: DataFrame, tables: Tables, catalog: DataFrame) -> DataFrame:
+    """Add the best transcript as ``talk``: its source, the terms ``said`` and those ``repeated``.
 
-    It is taken where the transcript is read, so that no transcript is ever shuffled.
+    Transcripts are reduced to their mentions where they are read, so none is ever shuffled.
     """
-    spoken = F.col("_sorted")
-    repeated = F.filter(spoken, lambda word, at: word == F.get(spoken, at + EXPLORED_MENTIONS - 1))
-    vocabulary = named(
-        words=F.size(spoken), said=F.array_distinct(spoken), repeated=F.array_distinct(repeated)
-    )
-    return (
-        rows.withColumn("_sorted", F.sort_array(words("transcript")))
-        .withColumn(name, F.when(F.size(spoken) > 0, F.struct(*vocabulary)))
-        .drop("_sorted")
+    talks = _talks(tables)
+    counts = skill_mentions(talks, catalog).groupBy("id", "term").count()
+    repeated = F.when(F.col("count") >= EXPLORED_MENTIONS, F.col("term"))
+    summaries = materialize(
+        counts.unionByName(talks.select("id"), allowMissingColumns=True)
+        .groupBy("id.source", "id.owner")
+        .agg(*named(said=F.collect_list("term"), repeated=F.collect_list(repeated)))
     )
+    owners = {"captions": "id", "screening": "id", "application": "application_id"}
+    for source, column in owners.items():
+        summary = {source: F.struct("source", "said", "repeated")}
+        of_source = summaries.where(F.col("source") == source)
+        screenings = lookup(screenings, column, of_source, by="owner", **summary)
+    return screenings.withColumn("talk", F.coalesce(*owners))
+
 
+def _topics_among(terms: str) -> Column:
+    return F.filter("topics", lambda topic: F.array_contains(terms, topic["term"]))
 
-def _total_weight(topics: Column) -> Column:
-    return F.aggregate(topics["weight"], F.lit(0.0), lambda total, weight: total + weight)
 
+def _share(part: str, whole: str) -> Column:
+    """The share of the weight of some topics that others make up."""
 
-def _mark(part: str, whole: str) -> Column:
-    """The share of a list that another makes up, on a scale from 1 to 5."""
-    return 1 + 4 * or_zero(F.try_divide(F.size(part), F.size(whole)))
+    def weight(topics: str) -> Column:
+        return F.aggregate(f"{topics}.weight", F.lit(0.0), lambda total, more: total + more)
+
+    return or_zero(F.try_divide(weight(part), weight(whole)))
+
+
+def _listed(topics: str) -> Column:
+    return F.when(F.size(topics) > 0, F.array_join(f"{topics}.name", ", ")).otherwise("none")
 
 
 def screener_audits(tables: Tables) -> DataFrame:
-    """One audit per screening, from its own transcript or else its application's."""
-    applications = never_broadcast(_with_vocabulary(tables[APPLICATIONS], "theirs"))
-    linked = (
-        _with_vocabulary(tables[SCREENINGS], "own")
-        .transform(lookup, "application_id", applications, "openings_id", "theirs")
-        .withColumn("talk", F.coalesce("own", "theirs"))
+    """One audit per screening, from its captions, its own transcript or else its application's."""
+    catalog = skill_catalog(tables)
+    screenings = tables[SCREENINGS].select("id", "application_id", "screener_id")
+    compared = (
+        _with_talk(screenings, tables, catalog)
+        .transform(lookup, "application_id", tables[APPLICATIONS], "openings_id")
         .withColumn("audited_opening", F.when(F.isnotnull("talk"), F.col("openings_id")))
-        .transform(lookup, "audited_opening", opening_topics(tables[OPENINGS]), "topics")
-    )
-    compared = linked.withColumns(
-        {
-            "covered": F.array_intersect("topics.word", "talk.said"),
-            "explored": F.array_intersect("topics.word", "talk.repeated"),
-            "missed": F.array_except("topics.word", "talk.said"),
-        }
+        .transform(lookup, "audited_opening", opening_topics(tables, catalog), "topics")
+        .withColumn("covered", _topics_among("talk.said"))
+        .withColumn("explored", _topics_among("talk.repeated"))
+        .withColumn("missed", F.array_except("topics", "covered"))
     )
-    topics = F.col("topics")
-    covered = F.filter(topics, lambda topic: F.array_contains("covered", topic["word"]))
     marks = {
-        "interview_breadth_rating": _mark("covered", "topics"),
-        "interview_depth_rating": _mark("explored", "covered"),
-        "overall_coverage_pct": 100 * _total_weight(covered) / _total_weight(topics),
+        "interview_breadth_rating": 1 + 4 * _share("covered", "topics"),
+        "interview_depth_rating": 1 + 4 * _share("explored", "covered"),
+        "overall_coverage_pct": 50 * (_share("covered", "topics") + _share("explored", "topics")),
     }
     report = F.format_string(
-        "Covered %d of %d topics in %d words. Explored: %s. Missed: %s.",
+        "Covered %d of %d skills. Explored: %s. Missed: %s.",
         F.size("covered"),
         F.size("topics"),
-        "talk.words",
-        *(_listed(name) for name in ("explored", "missed")),
+        _listed("explored"),
+        _listed("missed"),
     )
-    audited = topics.isNotNull()
+    audited = F.isnotnull("topics")
     status = F.when(audited, "audited").when(F.isnull("talk"), "no_transcript")
     return pick(
         compared,
         screening_id="id",
         screener_id="screener_id",
         openings_id="openings_id",
-        audit_status=status.otherwise("no_description"),
+        audit_status=status.otherwise("no_skills_wanted"),
+        transcript_source="talk.source",
         **{name: F.when(audited, mark).cast("decimal(5,2)") for name, mark in marks.items()},
-        missed_topics="missed",
+        missed_topics="missed.name",
         audit_report=F.when(audited, report),
     )
 
 
-def _listed(topics: str) -> Column:
-    text = F.array_join(topics, ", ")
-    return F.when(is_blank(text), "none").otherwise(text)
-
-
 def _audit_step(tables: Database, out: Release) -> None:
-    out.write(SCREENER_AUDITS, screener_audits(DeclaredTables(tables.spark, tables.folder)))
+    audits = out.save(SCREENER_AUDITS, screener_audits(DeclaredTables(tables.spark, tables.folder)))
+    findings = audits.drop("screening_id", "screener_id", "openings_id", "audit_status").columns
+    audited = lookup(
+        add_columns(tables[SCREENINGS], {AUDIT_COLUMN: "string"}),
+        "id",
+        audits.where("audit_status = 'audited'"),
+        by="screening_id",
+        _audit=F.to_json(F.struct(*findings)),
+    )
+    stored = audited.withColumn(AUDIT_COLUMN, F.coalesce("_audit", AUDIT_COLUMN))
+    out.write(SCREENINGS, stored.drop("_audit"))
 
 
 def generate_screener_audits(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Write and return an audit of every screening, with a report and three marks.
+    """Audit every screening, with a report and three marks, and store the audit on it as JSON.
 
-    Breadth (1 to 5) is the share of topics covered, depth (1 to 5) the share of those explored, and
-    coverage the percentage of the topics' weight covered. Without a transcript or a description
+    All marks go by the skills' weights. Breadth (1 to 5) is the share covered, depth (1 to 5) the
+    share of that explored, and coverage counts a skill half if covered and fully if explored.
+    ``transcript_source`` says whose words were judged. Without a transcript or any wanted skill
     there are no marks, and ``audit_status`` says which is missing.
     """
     return run_step(spark, source, target, _audit_step)[SCREENER_AUDITS]

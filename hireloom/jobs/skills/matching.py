@@ -1,21 +1,25 @@
-"""The best candidates for each opening: among its applicants, and in the whole pool."""
+"""The best candidates: among an opening's applicants, in the whole pool, and on request."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import or_zero
+from hireloom.functions.columns import named, or_false, or_zero
 from hireloom.functions.ids import derived_id
-from hireloom.functions.text import words
-from hireloom.model.tables import APPLICATIONS, OPENINGS, PROFILES, RATINGS, Tables, masters
+from hireloom.jobs.skills.mentions import (
+    required_skills,
+    skill_catalog,
+    skill_mentions,
+    skills_of_openings,
+)
+from hireloom.model.tables import APPLICATIONS, OPENINGS, PROFILES, RANKING_JOBS, RATINGS, Tables
 from hireloom.operators.frames import pick
-from hireloom.operators.hierarchy import find_roots
-from hireloom.operators.joins import balanced_join, lookup, spread
-from hireloom.operators.ranking import best_matches, top_per_group
-from hireloom.operators.survivors import with_reference_counts
+from hireloom.operators.joins import balanced_join, lookup, matching, offer, spread
+from hireloom.operators.ranking import best_matches, rank_pairs, top_per_group
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
@@ -24,10 +28,6 @@ RANKING_REQUESTS = "ranking_requests"
 RANKING_RESULTS = "ranking_results"
 
 
-def _required_skills() -> Column:
-    return F.explode(F.array_distinct(F.array_compact("required_skills.skill_id")))
-
-
 def _ratings_by_profile(tables: Tables, ratings: DataFrame) -> DataFrame:
     profiles = pick(tables[PROFILES], candidate_id="airtable_id", profile_id="id")
     return balanced_join(ratings, profiles, "candidate_id", "inner")
@@ -45,7 +45,7 @@ def shortlist_applicants(spark: SparkSession, source: str, *, size: int = 10) ->
         .distinct()
         .transform(lookup, "profile_id", tables[PROFILES], candidate_id="airtable_id")
         .transform(lookup, "openings_id", tables[OPENINGS], "required_skills")
-        .withColumn("skill_id", _required_skills())
+        .withColumn("skill_id", required_skills())
     )
     ratings = tables[RATINGS].where("overall_rating BETWEEN 1 AND 5")
     rated = (
@@ -59,36 +59,6 @@ def shortlist_applicants(spark: SparkSession, source: str, *, size: int = 10) ->
     )
 
 
-def skill_catalog(tables: Tables) -> DataFrame:
-    """Each ``skill_id`` with the words of its ``name`` and its ``term``: its root, or itself."""
-    skills = masters(tables, "skill")
-    rooted = lookup(skills, "id", find_roots(skills), "root_id")
-    return pick(rooted, skill_id="id", name=words("name"), term=F.coalesce("root_id", "id"))
-
-
-def wanted_skills(openings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The distinct ``(query, term)`` pairs of an opening and a skill that it requires or names.
-
-    Each word of the title and description is joined to the names that begin with it, and only
-    those are compared in full.
-    """
-    longest = max(1, catalog.agg(F.max(F.size("name"))).first()[0] or 1)
-    texts = F.explode(F.array(words("job_title"), words("job_description")))
-    positions = (
-        pick(spread(openings, "id"), "id", words=texts)
-        .select("id", "words", F.posexplode("words").alias("at", "word"))
-        .select("id", "word", F.slice("words", F.col("at") + 1, longest).alias("from_here"))
-    )
-    names = pick(catalog, "term", "name", word=F.get("name", 0)).distinct()
-    mentioned = balanced_join(positions, names, "word", "inner").where(
-        "slice(from_here, 1, size(name)) = name"
-    )
-    requirements = pick(openings, "id", skill_id=_required_skills())
-    required = balanced_join(requirements, catalog, "skill_id", "inner")
-    pair = (F.col("id").alias("query"), "term")
-    return mentioned.select(*pair).unionByName(required.select(*pair)).distinct()
-
-
 def proficiencies(tables: Tables, catalog: DataFrame) -> DataFrame:
     """Per profile (``item``) and skill (``term``), the best ``proficiency`` shown, from 1 to 100.
 
@@ -120,60 +90,131 @@ def _skill_weights(catalog: DataFrame, held: DataFrame, pool_size: int) -> DataF
     return pick(terms, "term", weight=F.ceil(1000 * rarity))
 
 
-def _ranking_step(tables: Tables, out: Release, size: int) -> None:
-    openings, profiles = tables[OPENINGS], tables[PROFILES]
-    catalog = materialize(skill_catalog(tables))
-    wanted = materialize(wanted_skills(openings, catalog))
-    held = materialize(proficiencies(tables, catalog))
-    weights = materialize(_skill_weights(catalog, held, profiles.count()))
-    offered = balanced_join(held, weights, "term").withColumn(
-        "points", F.col("proficiency") * F.col("weight")
-    )
-    demands = (
-        balanced_join(wanted, weights, "term")
-        .groupBy("query")
-        .agg(F.sum("weight").alias("demand"), F.count("*").alias("skills"))
-    )
-
-    matches = (
-        best_matches(wanted, offered, size)
-        .transform(lookup, "query", demands, "demand", by="query")
-        .transform(lookup, "item", profiles, "candidate_name")
-    )
-    results = pick(
-        matches,
-        request_id=derived_id(RANKING_REQUESTS, "query"),
-        openings_id="query",
-        match_rank="rank",
-        profile_id="item",
-        candidate_name="candidate_name",
-        match_score=F.col("points") / F.col("demand"),
-        matched_skills="shared",
-    )
-    ranked = (out.save(RANKING_RESULTS, results), "openings_id")
-    requests = with_reference_counts(openings.select("id", "opening_id"), ranked=ranked)
-    status = F.when(F.col("ranked") > 0, "completed").when(F.isnull("skills"), "no_skills_named")
-    out.write(
-        RANKING_REQUESTS,
-        pick(
-            lookup(requests, "id", demands, "skills", by="query"),
-            request_id=derived_id(RANKING_REQUESTS, "id"),
-            openings_id="id",
-            opening_code="opening_id",
-            status=status.otherwise("no_candidates"),
+class _Pool:
+    """All candidates, with the points that each has in each skill."""
+
+    def __init__(self, tables: Tables) -> None:
+        self.profiles = tables[PROFILES]
+        self.catalog = skill_catalog(tables)
+        held = materialize(proficiencies(tables, self.catalog))
+        self._weights = materialize(_skill_weights(self.catalog, held, self.profiles.count()))
+        self.offered = balanced_join(held, self._weights, "term").withColumn(
+            "points", F.col("proficiency") * F.col("weight")
+        )
+
+    def everyone_for(self, queries: DataFrame) -> DataFrame:
+        """Each profile, as ``item``, with each ``id`` of a few queries, as ``query``."""
+        items = spread(pick(self.profiles, item="id", only_to=F.lit(None)), "item")
+        return offer(items, "only_to", queries.select("id"), "query").drop("only_to")
+
+    def publish(
+        self, out: Release, requests: DataFrame, wanted: DataFrame, ranked: DataFrame
+    ) -> None:
+        """Write the results down to each request's ``depth``, and each request's status."""
+        demands = (
+            balanced_join(wanted, self._weights, "term")
+            .groupBy("query")
+            .agg(F.sum("weight").alias("demand"), F.count("*").alias("skills"))
+        )
+        requests = materialize(requests.join(demands, "query", "left"))
+        matches = balanced_join(materialize(ranked), requests, "query", "inner")
+        within_depth = F.coalesce(F.col("rank") <= F.col("depth"), F.lit(True))
+        results = pick(
+            lookup(matches.where(within_depth), "item", self.profiles, "candidate_name"),
+            "request_id",
+            "openings_id",
+            match_rank=F.col("rank").cast("bigint"),
+            profile_id="item",
+            candidate_name="candidate_name",
+            match_score=or_zero(F.col("points") / F.col("demand")),
+            matched_skills="shared",
+        )
+        out.write(RANKING_RESULTS, results)
+
+        tallies = named(
+            ranked=F.count_if(within_depth), more=F.bool_or(~within_depth), best=F.max("points")
+        )
+        status = (
+            F.when(F.isnull("skills"), "no_skills_named")
+            .when(or_zero("best") == 0, "no_candidates")
+            .when(F.col("more"), "cut_at_depth")
+            .otherwise("completed")
+        )
+        judged = pick(
+            requests.join(matches.groupBy("query").agg(*tallies), "query", "left"),
+            *requests.drop("query", "demand", "skills").columns,
+            status=status,
             wanted_skills=or_zero("skills"),
-            ranked_candidates="ranked",
-        ),
+            ranked_candidates=or_zero("ranked"),
+            more_matched=or_false("more"),
+        )
+        out.write(RANKING_REQUESTS, judged)
+
+
+def _opening_ranking_step(
+    tables: Tables, out: Release, depth: int, uncut_for: Sequence[str]
+) -> None:
+    pool = _Pool(tables)
+    wanted = materialize(skills_of_openings(tables[OPENINGS], pool.catalog))
+    uncut = list(uncut_for)
+    # The one match beyond the depth shows whether there are more.
+    ranked = best_matches(wanted.where(~F.col("query").isin(uncut)), pool.offered, depth + 1)
+    if uncut:
+        pairs = pool.everyone_for(tables[OPENINGS].where(F.col("id").isin(uncut)))
+        ranked = ranked.unionByName(rank_pairs(pairs, wanted, pool.offered))
+    requests = pick(
+        tables[OPENINGS],
+        query="id",
+        request_id=derived_id(RANKING_REQUESTS, "id"),
+        openings_id="id",
+        opening_code="opening_id",
+        depth=F.when(~F.col("id").isin(uncut), depth),
     )
+    pool.publish(out, requests, wanted, ranked)
 
 
 def rank_candidates_by_description(
-    spark: SparkSession, source: str, target: str | None = None, *, size: int = 25
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    depth: int = 25,
+    uncut_for: Sequence[str] = (),
 ) -> DataFrame:
-    """Find for each opening the best matches in the whole candidate pool, applicants or not.
+    """Rank the whole candidate pool, applicants or not, against each opening.
 
     An opening wants the skills that its title and description name and those it requires, with
     aliases resolved. ``match_score`` is the candidate's mean proficiency in them, from 0 to 100,
-    with rare skills weighing more. One ranking request per opening is stored with its results.
+    with rare skills weighing more.
+
+    Each opening gets a stored request that states its ``depth``. Exactly that many best matches are
+    kept, and the request is ``cut_at_depth`` if more matched. The openings whose ids are in
+    ``uncut_for`` have no depth, and every profile is ranked for them.
+    """
+    if depth < 1:
+        raise ValueError("a ranking needs a depth of at least one")
+    step = partial(_opening_ranking_step, depth=depth, uncut_for=uncut_for)
+    return run_step(spark, source, target, step)[RANKING_RESULTS]
+
+
+def _requested_ranking_step(tables: Tables, out: Release) -> None:
+    pool, jobs = _Pool(tables), tables[RANKING_JOBS]
+    mentioned = skill_mentions(pick(spread(jobs, "id"), "id", text="jd"), pool.catalog)
+    wanted = materialize(pick(mentioned, "term", query="id").distinct())
+    listed = pick(jobs, query="id", item=F.explode(F.array_distinct("to_rank")))
+    pairs = matching(listed, "item", pool.profiles).unionByName(
+        pool.everyone_for(jobs.where("to_rank IS NULL"))
+    )
+    requests = pick(
+        jobs, query="id", request_id="id", openings_id="openings_id", depth=F.lit(None).cast("int")
+    )
+    pool.publish(out, requests, wanted, rank_pairs(pairs, wanted, pool.offered))
+
+
+def process_ranking_jobs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Answer the waiting ranking requests, each from the skills that its own description names.
+
+    Every known profile that a request lists is ranked once, whatever its score, and a request
+    without a list ranks all profiles. Scores are those of `rank_candidates_by_description`.
     """
-    return run_step(spark, source, target, partial(_ranking_step, size=size))[RANKING_RESULTS]
+    return run_step(spark, source, target, _requested_ranking_step)[RANKING_RESULTS]

@@ -1,4 +1,9 @@
-"""The best few rows per group, and the best few items per query without scoring every pair."""
+"""Ranking items for queries by the points they have in the terms that a query wants.
+
+``wanted`` holds unique ``(query, term)`` rows, and ``offered`` unique ``(item, term)`` rows with
+positive whole ``points``. A ranking has ``query``, ``item``, ``rank``, ``points`` and the sorted
+``shared`` terms. Ties go to the lower item.
+"""
 
 from __future__ import annotations
 
@@ -7,100 +12,147 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import named, or_empty, sort_key, sorted_set
 from hireloom.operators.frames import pick, stack
-from hireloom.operators.joins import balanced_join
+from hireloom.operators.joins import balanced_join, spread
+from hireloom.operators.running import with_position
 from hireloom.sources.scratch import materialize
 
+# Up to this limit Spark itself cuts each group within a task, before the shuffle.
+_LIMIT_PUSHED_DOWN = 1000
+# A term's holders are graded by their points in it and in commoner terms, so often per doubling.
+_GRADES = 4
+_BLOCK_ITEMS = 4096
+
 
 def top_per_group(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank``.
 
-    Spark applies such a limit (up to 1,000) within each input partition before it shuffles, so a
-    huge group sends only a few rows per partition to its task.
+    A huge group is cut in parts first, and sends only that many rows per part to its last task.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    def first(rows: DataFrame, *key: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    if count > _LIMIT_PUSHED_DOWN:
+        rows = first(rows.withColumn("_part", F.spark_partition_id()), *key, "_part").drop("_part")
+    return first(rows, *key)
+
+
+def rank_pairs(pairs: DataFrame, wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """Rank all the given distinct pairs of ``query`` and ``item``, those without points included.
+
+    Nothing is cut, and the pairs of a query are shared among tasks if they are many.
+    """
+    wants = wanted.groupBy("query").agg(F.collect_list("term").alias("wants"))
+    offers = offered.groupBy("item").agg(F.collect_list(F.struct("term", "points")).alias("offers"))
+    met = balanced_join(balanced_join(pairs, offers, "item"), wants, "query")
+    scored = materialize(pick(met, "query", "item", **_score(or_empty("offers"))))
+    ranked = with_position(scored, ["query"], sort_key(-F.col("points"), "item"))
+    return pick(ranked, *scored.columns, rank="position")
 
 
 def best_matches(wanted: DataFrame, offered: DataFrame, count: int) -> DataFrame:
-    """For each query, exactly the ``count`` items with the most points in the terms it wants.
-
-    ``wanted`` holds unique ``(query, term)`` rows and ``offered`` unique ``(item, term)`` rows with
-    positive whole ``points``. Ties go to the lower item. Returns ``query``, ``item``, ``rank``,
-    ``points`` and the ``shared`` terms; items that share none are not ranked.
-
-    Joining the two on the term would pair every query with every item of a popular term. Instead,
-    items are ranked once per combination of terms that many queries want: first single terms, then
-    pairs, and so on. A query scores only the leaders of its own combinations. That is exact: an
-    item that does not lead on the very terms it shares with a query is beaten by ``count`` items on
-    those terms alone. A combination with few queries or few items is joined outright and extended
-    no further, so none yields more than ``count`` pairs for each of its queries and items.
+    """For each query, exactly the ``count`` best of the items that share a term with it.
+
+    Joining the two on the term would pair every query with every holder of a popular term. This is
+    a threshold search instead (Fagin, Lotem and Naor, 2001; Ding and Suel, 2011). Scoring a few
+    leaders per term shows what an item needs at least. A term's holders lie in blocks with known
+    maxima, and a query reads only the blocks that could reach its threshold.
     """
-    terms = wanted.select("term").distinct()
-    # Terms take part as short numbers. Once written, these stay put whatever is computed again.
-    numbers = materialize(terms.withColumn("number", F.monotonically_increasing_id()))
-    items = _listed(balanced_join(offered, numbers, "term", "inner"), "item", "offers")
-    queries = _listed(balanced_join(wanted, numbers, "term", "inner"), "query", "wants")
     # Queries that want the same terms are one demand, which is answered once.
-    queries = queries.withColumn("demand", F.col("wants.number").cast("string"))
-    demands = queries.select("demand", "wants").distinct()
+    queries = materialize(wanted.groupBy("query").agg(sorted_set("term").alias("wants")))
+    demands = materialize(queries.groupBy("wants").agg(F.min("query").alias("demand")))
+    asking = spread(demands, "demand").withColumn("term", F.explode("wants"))
+    postings = materialize(_postings(offered, asking.select("term").distinct(), count))
+
+    thresholds = _thresholds(asking, postings, count)
+    asking = balanced_join(asking, thresholds, "demand").fillna(0, ["threshold"])
+    blocks = materialize(_blocks(postings))
+    promising = balanced_join(_with_slack(asking, blocks), blocks, "term", "inner").where(
+        F.col("most_points") + F.least("most_rest", "slack") >= F.col("threshold")
+    )
+    block = ["term", "grade", "part"]
+    reads = promising.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    shelved = balanced_join(postings, blocks, block[:2]).withColumn(
+        "part", F.pmod(F.xxhash64("item"), "parts")
+    )
+    contenders = spread(reads.select(*block, "demand", "wants", "threshold"), *block).join(
+        shelved.select(*block, "item", "tail"), block
+    )
+    best = _best(contenders, count, at_least=F.col("threshold"))
+    answered = balanced_join(queries, demands, "wants").select("query", "demand")
+    return balanced_join(answered, best, "demand", "inner").drop("demand")
 
-    pairs = balanced_join(_nominees(demands, items, count), items, "item", "inner")
-    shared = F.filter("offers", lambda offer: F.array_contains("wants.number", offer["number"]))
-    scored = pick(balanced_join(pairs, demands, "demand"), "demand", "item", shared=shared)
-    points = F.aggregate("shared.points", F.lit(0).cast("bigint"), lambda total, one: total + one)
-    totals = pick(scored, "demand", "item", points=points, shared=F.sort_array("shared.term"))
-    best = top_per_group(totals, ["demand"], _best_first(), count)
-    return balanced_join(queries, best, "demand", "inner").drop("demand", "wants")
 
+def _score(offers: Column) -> dict[str, Column]:
+    shared = F.filter(offers, lambda offer: F.array_contains("wants", offer["term"]))
+    return {"points": _total(shared["points"]), "shared": F.sort_array(shared["term"])}
 
-def _best_first() -> list[Column]:
-    return [F.desc("points"), F.asc("item")]
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
-def _listed(rows: DataFrame, owner: str, name: str) -> DataFrame:
-    """Per owner, the list ``name`` of its rows, in the order of their terms' numbers."""
-    entry = F.struct("number", *rows.drop(owner, "number").columns)
-    return materialize(rows.groupBy(owner).agg(F.sort_array(F.collect_list(entry)).alias(name)))
 
+def _postings(offered: DataFrame, terms: DataFrame, count: int) -> DataFrame:
+    """Each item under each of its terms, with its ``tail``: that offer and its commoner ones.
 
-def _extend(combinations: DataFrame) -> DataFrame:
-    """Each way to extend ``terms`` by one ``added`` entry of ``rest``, leaving the later ones."""
-    return combinations.select("*", F.posexplode("rest").alias("at", "added")).withColumns(
-        {
-            "terms": F.concat_ws(" ", "terms", "added.number"),
-            "rest": F.slice("rest", F.col("at") + 2, F.size("rest")),
-        }
+    Under the rarest term that an item shares with a query, its tail gives its full score. Of the
+    items with one tail, only the lowest ``count`` can therefore owe a place to it.
+    """
+    offers = balanced_join(offered.select("item", "term", "points"), terms, "term", "left_semi")
+    holders = offers.groupBy("term").agg(F.count("*").alias("holders"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "term", "points")))
+    items = balanced_join(offers, holders, "term").groupBy("item").agg(rarest_first.alias("all"))
+    tail = F.slice("all", F.col("pos") + 1, F.size("all"))
+    tails = pick(items.select("*", F.posexplode("all")), "item", "col.*", tail=tail)
+    own, rest = F.log2("points") * _GRADES, F.log2(F.col("rest") + 1) * _GRADES
+    return (
+        top_per_group(tails, ["tail"], [F.asc("item")], count)
+        .drop("rank")
+        .withColumn("rest", _total(F.col("tail.points")) - F.col("points"))
+        .withColumn("grade", F.struct(*named(own=F.ceil(own), rest=F.ceil(rest))))
     )
 
 
-def _nominees(demands: DataFrame, items: DataFrame, count: int) -> DataFrame:
-    """Distinct ``(demand, item)`` pairs that include the best items of every demand."""
-
-    def numbered(entries: str) -> Column:
-        return F.transform(entries, lambda entry: entry.dropFields("term"))
-
-    asked = pick(demands, "demand", terms=F.lit(""), rest=numbered("wants"))
-    contending = pick(items, "item", terms=F.lit(""), rest=numbered("offers"), points=F.lit(0))
-    nominees = []
-    while True:
-        asked = materialize(_extend(asked).drop("at", "added"))
-        in_demand = asked.groupBy("terms").agg((F.count("*") > count).alias("popular"))
-        extended = _extend(contending).withColumn("points", F.expr("points + added.points"))
-        entrants = materialize(
-            balanced_join(extended.drop("at", "added"), in_demand, "terms", "inner")
-        )
-        rivals = entrants.where("popular").drop("rest")
-        leaders = materialize(top_per_group(rivals, ["terms"], _best_first(), count))
-        outright = entrants.where("NOT popular").select("terms", "item")
-        chosen = leaders.select("terms", "item").unionByName(outright)
-        nominees.append(asked.join(chosen, "terms").select("demand", "item"))
-
-        contested = leaders.where(F.col("rank") == count).select("terms")
-        if contested.isEmpty():
-            return stack(nominees).distinct()
-        asked = balanced_join(asked, contested, "terms", "left_semi")
-        outranked = entrants.where("popular").join(leaders, ["terms", "item"], "left_anti")
-        contending = outranked.drop("popular")
+def _blocks(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("term", "grade").agg(
+        F.max("holders").alias("commonness"),
+        F.max("points").alias("most_points"),
+        F.max("rest").alias("most_rest"),
+        F.ceil(F.count("*") / _BLOCK_ITEMS).alias("parts"),
+    )
+
+
+def _thresholds(asking: DataFrame, postings: DataFrame, count: int) -> DataFrame:
+    """Per demand, a score that ``count`` items are known to reach."""
+    orders = (F.col("points"), F.col("points") + F.col("rest"))
+    leaders = stack(
+        top_per_group(postings, ["term"], [F.desc(merit), F.desc("rest"), F.asc("item")], count)
+        for merit in orders
+    )
+    best = _best(balanced_join(asking, leaders, "term", "inner"), count, at_least=F.lit(0))
+    return pick(best.where(F.col("rank") == count), "demand", threshold="points")
+
+
+def _with_slack(asking: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the ``slack``: the most that a demand's commoner terms can add to a term's points."""
+    terms = blocks.groupBy("term", "commonness").agg(F.max("most_points").alias("ceiling"))
+    commonest_first = Window.partitionBy("demand").orderBy(F.desc("commonness"), F.desc("term"))
+    slack = F.sum("ceiling").over(commonest_first) - F.col("ceiling")
+    return pick(balanced_join(asking, terms, "term", "inner"), *asking.columns, slack=slack)
+
+
+def _best(met: DataFrame, count: int, at_least: Column) -> DataFrame:
+    scored = pick(met, "demand", "item", **_score(F.col("tail")), needed=at_least)
+    return top_per_group(
+        scored.where("points >= needed")
+        .groupBy("demand", "item")
+        .agg(F.max("points").alias("points"), F.max_by("shared", "points").alias("shared")),
+        ["demand"],
+        [F.desc("points"), F.asc("item")],
+        count,
+    )

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from hireloom.operators import admission, ranking
 from hireloom.operators.admission import first_come_losers
 from hireloom.operators.components import connected_components
 from hireloom.operators.hierarchy import find_roots
@@ -14,7 +15,8 @@ from hireloom.operators.intervals import overlap_runs, overlapping_pairs
 from hireloom.operators.joins import offer
 from hireloom.operators.ranking import best_matches
 from hireloom.operators.running import Running, with_running
-from tests.support import by_key, records, small_tasks, values_of
+from hireloom.sources.scratch import materialize
+from tests.support import assert_rows, by_key, records, small_tasks, values_of
 
 
 @pytest.fixture(params=[25, 100_000], ids=["split", "whole"])
@@ -153,3 +155,47 @@ def test_many_shared_terms_are_not_tried_in_every_combination(spark):
     offered = everything("item").withColumn("points", F.col("item") + 1)
     matches = best_matches(everything("query"), offered, count=1)
     assert by_key(matches, "query", "item", "points") == dict.fromkeys(range(20), (19, 800))
+
+
+def test_distinct_queries_with_many_shared_terms_write_few_rows(spark, monkeypatch):
+    random, shared = Random(6), [f"shared{number}" for number in range(20)]
+    wanted = {query: [*shared, f"own{query}"] for query in range(30)}
+    offered = {
+        item: {term: random.randint(1, 100) for term in [*shared, f"own{item % 60}"]}
+        for item in range(1000)
+    }
+    written = []
+
+    def counting(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(ranking, "materialize", counting)
+    wishes = [(query, term) for query in wanted for term in wanted[query]]
+    offers = [(item, *offer) for item in offered for offer in offered[item].items()]
+    matches = best_matches(
+        spark.createDataFrame(wishes, "query int, term string"),
+        spark.createDataFrame(offers, "item int, term string, points int"),
+        count=25,
+    )
+    expected = []
+    for query, wants in wanted.items():
+        scores = sorted((-sum(has.get(t, 0) for t in wants), item) for item, has in offered.items())
+        expected += [(query, rank, item) for rank, (_, item) in enumerate(scores[:25], start=1)]
+    assert_rows(matches.select("query", "rank", "item"), *expected)
+    assert len(written) <= 5
+    assert sum(table.count() for table in written) < 1.3 * len(offers)
+
+
+def test_a_long_chain_of_clashes_is_labelled_once(spark, monkeypatch):
+    labellings = []
+
+    def counting(edges):
+        labellings.append(edges)
+        return connected_components(edges)
+
+    monkeypatch.setattr(admission, "connected_components", counting)
+    chain = spark.range(100).selectExpr("id", "array(string(id), string(id + 1)) AS claims")
+    with small_tasks(spark, 25):
+        assert values_of(first_come_losers(chain), "id") == list(range(1, 100, 2))
+    assert len(labellings) == 1

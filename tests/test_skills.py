@@ -1,5 +1,6 @@
 """Aliases, assessments, rankings and audits. The transcripts are made up for the tests."""
 
+import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -8,8 +9,29 @@ from decimal import Decimal
 import pytest
 
 from hireloom.jobs.skills import aliases, assessments, audits, matching, unification
-from hireloom.model.tables import MASTERS, OPENINGS, PROFILES, RATINGS, SCREENINGS
-from tests.support import by_key, keyed, records, stored, values_of
+from hireloom.model.tables import (
+    KEYED_RESULTS,
+    MASTERS,
+    OPENINGS,
+    PROFILES,
+    RANKING_JOBS,
+    RATINGS,
+    REQUIREMENTS,
+    SCREENINGS,
+    SESSIONS,
+    UNIFIED_ASSESSMENTS,
+)
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    assert_unchanged,
+    by_key,
+    keyed,
+    records,
+    small_tasks,
+    stored,
+    values_of,
+)
 
 
 def skill(skill_id, parent=None, name=None):
@@ -56,7 +78,7 @@ def test_the_unified_table_keeps_other_ratings_and_sets_strays_aside(run, build)
         candidate_skill_map=[rating(1, "p", "s", self_rating=7), rating(2, "lost", "s")],
     )
     after = run(unification.unify_skill_assessments, source).after
-    assert by_key(after[unification.UNIFIED], "profile_id", "self_rating") == {"p": 7}
+    assert by_key(after[UNIFIED_ASSESSMENTS], "profile_id", "self_rating") == {"p": 7}
     strays = by_key(after[unification.SET_ASIDE], "profile_link", "reason")
     assert strays == {"Lp": "no_skill", "Llost": "no_profile"}
 
@@ -104,8 +126,8 @@ def test_a_skill_named_at_the_end_of_a_long_description_finds_its_holders(run, b
     assert statuses == {"wordy": "completed", "rare": "no_candidates", "vague": "no_skills_named"}
 
 
-def spelled_out(text):
-    return " " + " ".join(re.findall(r"[^\W_]+(?:\.[^\W_]+)*[+#]*", (text or "").lower())) + " "
+def words_of(text):
+    return tuple(re.findall(r"[^\W_]+(?:\.[^\W_]+)*[+#]*", (text or "").lower()))
 
 
 def proficiency(row):
@@ -119,61 +141,130 @@ def proficiency(row):
     return 1
 
 
-def test_the_ranking_equals_scoring_the_whole_pool(run, sample):
-    roots = by_key(run(aliases.resolve_skill_aliases, sample).result, "skill_id", "root_id")
-    terms = {each: root or each for each, root in roots.items()}
-    names = {row["id"]: spelled_out(row["name"]) for row in stored(sample, MASTERS)}
-    pool = {row["airtable_id"]: row["id"] for row in stored(sample, PROFILES)}
-    held = defaultdict(Counter)
-    for row in stored(sample, RATINGS):
-        if row["candidate_id"] in pool and row["skill_id"] in terms:
-            held[terms[row["skill_id"]]] |= {pool[row["candidate_id"]]: proficiency(row)}
+class WholePool:
+    """Scores every candidate for every request, one at a time."""
 
-    expected = {}
-    for opening in stored(sample, OPENINGS):
-        text = spelled_out(opening["job_title"]) + "|" + spelled_out(opening["job_description"])
+    def __init__(self, run, folder):
+        roots = by_key(run(aliases.resolve_skill_aliases, folder).result, "skill_id", "root_id")
+        self.terms = {each: root or each for each, root in roots.items()}
+        self.names, self.held = defaultdict(set), defaultdict(Counter)
+        for row in stored(folder, MASTERS):
+            if row["id"] in self.terms:
+                self.names[words_of(row["name"])].add(row["id"])
+        self.pool = {row["airtable_id"]: row["id"] for row in stored(folder, PROFILES)}
+        for row in stored(folder, RATINGS):
+            if row["candidate_id"] in self.pool and row["skill_id"] in self.terms:
+                profile = self.pool[row["candidate_id"]]
+                self.held[self.terms[row["skill_id"]]] |= {profile: proficiency(row)}
+
+    def named_in(self, text):
+        found, reach, tokens = set(), 0, words_of(text)
+        for start in range(len(tokens)):
+            for end in range(min(start + 5, len(tokens)), max(start, reach), -1):
+                if tokens[start:end] in self.names:
+                    found, reach = found | self.names[tokens[start:end]], end
+                    break
+        return found
+
+    def ranking(self, skills, profiles):
+        """Each of the profiles with its rank and score."""
+        points, most = Counter(), 0
+        for term in {self.terms[each] for each in skills & self.terms.keys()}:
+            weight = math.ceil(1000 * math.log1p((len(self.pool) + 1) / (len(self.held[term]) + 1)))
+            points.update({profile: weight * level for profile, level in self.held[term].items()})
+            most += weight
+        ranked = enumerate(sorted(profiles, key=lambda each: (-points[each], each)), start=1)
+        return [(rank, profile, points[profile] / max(most, 1)) for rank, profile in ranked]
+
+
+def scores_by(result, request):
+    rows = records(result)
+    return {(r[request], r["match_rank"], r["profile_id"]): r["match_score"] for r in rows}
+
+
+def test_the_ranking_equals_scoring_the_whole_pool_and_says_where_it_is_cut(spark, run, sample):
+    pool, openings = WholePool(run, sample), stored(sample, OPENINGS)
+    uncut = (openings[0]["id"], openings[1]["id"])
+    expected, requests = {}, {}
+    for opening in openings:
         listed = {entry["skill_id"] for entry in opening["required_skills"] or [] if entry}
-        named = {each for each in terms if names[each].strip() and names[each] in text}
-        wanted = {terms[each] for each in (listed | named) & terms.keys()}
-        rarity = {term: math.log1p((len(pool) + 1) / (len(held[term]) + 1)) for term in wanted}
-        weights = {term: math.ceil(1000 * rarity[term]) for term in wanted}
-        points = Counter()
-        for term, weight in weights.items():
-            points.update({profile: weight * level for profile, level in held[term].items()})
-        best = sorted(points.items(), key=lambda scored: (-scored[1], scored[0]))[:25]
-        for rank, (profile, total) in enumerate(best, start=1):
-            expected[opening["id"], rank, profile] = total / sum(weights.values())
-
-    found = {
-        (row["openings_id"], row["match_rank"], row["profile_id"]): row["match_score"]
-        for row in records(run(matching.rank_candidates_by_description, sample).result)
-    }
-    assert found == pytest.approx(expected)
+        named = pool.named_in(opening["job_title"]) | pool.named_in(opening["job_description"])
+        everyone = pool.ranking(listed | named, pool.pool.values())
+        matched = [match for match in everyone if match[2]]
+        whole = opening["id"] in uncut
+        requests[opening["id"]] = (None, False) if whole else (25, len(matched) > 25)
+        for rank, profile, score in everyone if whole else matched[:25]:
+            expected[opening["id"], rank, profile] = score
+
+    with small_tasks(spark, 200):
+        ranked = run(matching.rank_candidates_by_description, sample, uncut_for=uncut)
+    assert scores_by(ranked.result, "openings_id") == pytest.approx(expected)
+    stated = ranked.after[matching.RANKING_REQUESTS]
+    assert by_key(stated, "openings_id", "depth", "more_matched") == requests
+    assert stated.where("more_matched <> (status = 'cut_at_depth')").isEmpty()
 
 
-def test_audit_marks_follow_the_topics_covered_and_explored(run, build):
-    thorough = "Indexes. " * 3 + "and so on " * 5000 + "caching, queues and testing"
+def test_each_request_ranks_all_the_profiles_it_asks_for(run, database):
+    pool, expected = WholePool(run, database), {}
+    everyone = set(pool.pool.values())
+    for job in stored(database, RANKING_JOBS):
+        asked = everyone if job["to_rank"] is None else everyone & set(job["to_rank"])
+        for rank, profile, score in pool.ranking(pool.named_in(job["jd"]), asked):
+            expected[job["id"], rank, profile] = score
+    ranked = run(matching.process_ranking_jobs, database)
+    assert scores_by(ranked.result, "request_id") == pytest.approx(expected)
+    assert ranked.after[matching.RANKING_REQUESTS].count() == ranked.before[RANKING_JOBS].count()
+
+
+def test_results_carry_their_keys_and_sessions_their_totals(run, database):
+    published = run(assessments.publish_assessment_results, database)
+    unkeyed = published.result.drop("result_id", "skill_map_id")
+    assert_matches_statement(unkeyed, "results_with_session_totals", database)
+
+    required = by_key(published.after[REQUIREMENTS], "id", "openings_id", "skill_id")
+    links = by_key(published.after[KEYED_RESULTS], "id", "skill_map_id", "openings_id", "skill_id")
+    assert all(required[link[0]] == link[1:] for link in links.values())
+    sessions = published.after[SESSIONS].drop("total_score", "passed")
+    assert_same_rows(sessions, published.before[SESSIONS])
+    again = run(assessments.publish_assessment_results, published.target)
+    assert_unchanged(again, KEYED_RESULTS, REQUIREMENTS, SESSIONS)
+
+
+def test_audit_marks_follow_the_weights_of_the_skills_covered_and_explored(run, build):
+    captions = "WEBVTT\n\n00:00:01.000 --> 00:00:02.000\n<v Rust>"
+    thorough = "SQL. " * 3 + "and so on " * 5000 + "rust"
     source = build(
-        openings=[keyed("o", job_description="Indexes and caching, with queues or testing.")],
-        applications_id=[keyed("a", openings_id="o", transcript="Only caching."), keyed("bare")],
+        master_records=[skill("sql", name="SQL"), skill("pg", "sql", name="Postgres SQL")]
+        + [skill("rust", name="Rust")],
+        openings=[keyed("o", job_description="Junior v104: SQL.", required_skills=required("rust"))]
+        + [keyed(name, job_title="SQL") for name in ("second", "third")],
+        applications_id=[keyed("a", openings_id="o", transcript="Only Rust."), keyed("bare")],
         screenings=[
             keyed("thorough", application_id="a", transcript=thorough),
+            keyed("recorded", application_id="a", transcript="Rust"),
             keyed("inherited", application_id="a", transcript=" "),
             keyed("silent", application_id="bare"),
-            keyed("aimless", application_id="bare", transcript="Indexes."),
+            keyed("aimless", application_id="bare", transcript="SQL."),
+        ],
+        screening_transcripts=[
+            {"screening_id": "recorded", "transcript": f"{captions}Postgres SQL or postgres sql?"},
+            {"screening_id": "silent", "transcript": captions},
         ],
     )
-    result = run(audits.generate_screener_audits, source).result
+    # All three openings want SQL and one wants Rust, so Rust weighs twice as much: ln 4 to ln 2.
+    audited = run(audits.generate_screener_audits, source)
     marks = ("interview_breadth_rating", "interview_depth_rating", "overall_coverage_pct")
-    assert by_key(result, "screening_id", "audit_status", *marks) == {
-        "thorough": ("audited", Decimal(5), Decimal(2), Decimal(100)),
-        "inherited": ("audited", Decimal(2), Decimal(1), Decimal(25)),
-        "silent": ("no_transcript", None, None, None),
-        "aimless": ("no_description", None, None, None),
+    assert by_key(audited.result, "screening_id", "audit_status", "transcript_source", *marks) == {
+        "thorough": ("audited", "screening", 5, Decimal("2.33"), Decimal("66.67")),
+        "recorded": ("audited", "captions", Decimal("2.33"), 1, Decimal("16.67")),
+        "inherited": ("audited", "application", Decimal("3.67"), 1, Decimal("33.33")),
+        "silent": ("no_transcript", None, None, None, None),
+        "aimless": ("no_skills_wanted", "screening", None, None, None),
     }
-    assert by_key(result, "screening_id", "audit_report")["inherited"] == (
-        "Covered 1 of 4 topics in 2 words. Explored: none. Missed: testing, queues, indexes."
-    )
+    on_screening = by_key(audited.after[SCREENINGS], "id", audits.AUDIT_COLUMN)
+    assert on_screening["silent"] is None
+    report = json.loads(on_screening["inherited"])["audit_report"]
+    assert report == "Covered 1 of 2 skills. Explored: none. Missed: SQL."
 
 
 def test_every_screening_gets_an_audit_with_marks_in_range(run, database):
@@ -184,4 +275,5 @@ def test_every_screening_gets_an_audit_with_marks_in_range(run, database):
     for row in marked:
         assert 1 <= row["interview_breadth_rating"] <= 5
         assert 1 <= row["interview_depth_rating"] <= 5
-        assert (row["overall_coverage_pct"] == 100) == (not row["missed_topics"])
+        assert 0 <= row["overall_coverage_pct"] <= 100
+        assert (row["interview_breadth_rating"] == 5) == (not row["missed_topics"])
