@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hireloom.functions.casts import parse_amount, parse_date, parse_flag
 from hireloom.functions.ids import derived_id
 from hireloom.functions.text import is_blank
 from hireloom.functions.times import DEFAULT_RUN_TIME
 from hireloom.jobs.sync.feeds import PROFILE_FEED
-from hireloom.model.tables import CHANGES, PROFILES, SCREENINGS, Tables
+from hireloom.model.rules import REQUIRED_COLUMNS
+from hireloom.model.tables import CHANGES, PROFILES, SCHEMAS, SCREENINGS, Tables
 from hireloom.operators.frames import append_rows, pick, stack_labelled
 from hireloom.operators.joins import without
-from hireloom.sources.exports import FORMATS, export_table, load_table
+from hireloom.sources import files
+from hireloom.sources.database import Database
+from hireloom.sources.exports import FORMATS, Loaded, export_table, load_table
 from hireloom.sources.feed import changes_of, decode
 from hireloom.sources.release import Release, run_step
 
@@ -25,6 +28,8 @@ QUARANTINED_CHANGES = "profile_changes_quarantine"
 INSERTED_PROFILES = "inserted_profiles"
 LOADED_EXPORTS = "loaded_exports"
 QUARANTINED_EXPORTS = "loaded_exports_quarantine"
+IMPORT_REPORT = "import_report"
+IMPORT_QUARANTINE = "import_quarantine"
 
 _TYPED_CELLS = {"ctc_lpa": parse_amount, "last_working_day": parse_date, "is_resigned": parse_flag}
 _FLAG_DEFAULTS = {"is_resigned": False, "is_draft": False}
@@ -124,11 +129,13 @@ def _export_step(tables: Tables, out: Release) -> None:
     for file_format, path in paths.items():
         out.submit(partial(export_table, screenings, path, file_format))
     out.wait()
-    rows, rejects = {}, {}
-    for file_format, path in paths.items():
-        rows[file_format], rejects[file_format] = load_table(
-            screenings.sparkSession, path, screenings.schema, file_format, ["id", "airtable_id"]
-        )
+    load = partial(load_table, screenings.sparkSession, required=REQUIRED_COLUMNS[SCREENINGS])
+    loading = {
+        file_format: out.submit(partial(load, path, screenings.schema, file_format))
+        for file_format, path in paths.items()
+    }
+    rows = {file_format: each.result().rows for file_format, each in loading.items()}
+    rejects = {file_format: each.result().rejects for file_format, each in loading.items()}
     out.write(LOADED_EXPORTS, stack_labelled("file_format", rows))
     out.write(QUARANTINED_EXPORTS, stack_labelled("file_format", rejects))
 
@@ -150,3 +157,55 @@ def load_table_exports(spark: SparkSession, source: str, target: str | None = No
         "overall_coverage_pct",
         "created_at",
     )
+
+
+def _find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The format of each declared table that the folder holds as ``<table>.<format>``."""
+    found = {}
+    for entry in files.children(spark, folder):
+        table, _, file_format = entry.rpartition(".")
+        if table in SCHEMAS and file_format in FORMATS:
+            if table in found:
+                raise ValueError(f"{folder} holds more than one export of {table}")
+            found[table] = file_format
+    if not found:
+        raise FileNotFoundError(f"{folder} holds no export of a declared table")
+    return found
+
+
+def _import_step(source: Database, out: Release, run_time: datetime, one_line: bool) -> None:
+    formats = _find_exports(source.spark, source.folder)
+    stamps = dict.fromkeys(("created_at", "updated_at"), F.lit(run_time))
+
+    def load(table: str) -> Loaded:
+        path = f"{source.folder}/{table}.{formats[table]}"
+        schema, required = StructType.fromDDL(SCHEMAS[table]), REQUIRED_COLUMNS[table]
+        return load_table(source.spark, path, schema, formats[table], required, stamps, one_line)
+
+    loading = {table: out.submit(partial(load, table)) for table in formats}
+    rejects, reports = {}, {}
+    for table, each in loading.items():
+        rows, rejects[table], report = each.result()
+        out.write(table, rows)
+        reports[table] = report.select(F.lit(formats[table]).alias("file_format"), "*")
+    out.write(IMPORT_QUARANTINE, stack_labelled("table_name", rejects))
+    out.write(IMPORT_REPORT, stack_labelled("table_name", reports))
+
+
+def import_exports(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    one_line_records: bool = False,
+) -> DataFrame:
+    """Turn a folder of another system's table exports into a typed database.
+
+    Each file or folder named ``<table>.csv``, ``.tsv``, ``.json`` or ``.parquet`` after a declared
+    table is loaded by column name. Omitted ``created_at`` and ``updated_at`` become ``run_time``,
+    and undeclared columns are left out. A record that lacks a key or does not fit the types is
+    quarantined with its raw values. Returns each table's counts and unmatched columns.
+    """
+    step = partial(_import_step, run_time=run_time, one_line=one_line_records)
+    return run_step(spark, source, target, step)[IMPORT_REPORT]

@@ -6,18 +6,31 @@ offset and microseconds. Lists and structs are written as JSON.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
-
-from hireloom.functions.json_text import is_json
+from pyspark.sql.types import (
+    ArrayType,
+    DecimalType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from hireloom.functions.columns import named
+from hireloom.functions.json_text import is_json, is_json_object
+from hireloom.functions.text import is_blank
 from hireloom.operators.frames import pick
+from hireloom.sources.scratch import materialize
 
 FORMATS = ("parquet", "csv", "tsv", "json")
+EXPORT_FILE_ROWS = 100_000
 
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -31,10 +44,14 @@ _MALFORMED = "_malformed"
 
 
 class Loaded(NamedTuple):
-    """The typed ``rows`` of an export, and the ``rejects`` with their ``errors`` and ``record``."""
+    """An export's typed ``rows``, and its ``rejects`` with their ``errors`` and raw ``record``.
+
+    The one row of the ``report`` counts both, and names the omitted and the undeclared columns.
+    """
 
     rows: DataFrame
     rejects: DataFrame
+    report: DataFrame
 
 
 def _is_nested(field: StructField) -> bool:
@@ -46,17 +63,20 @@ def _require_known(file_format: str) -> None:
         raise ValueError(f"unknown format {file_format!r}; choose one of {FORMATS}")
 
 
-def export_table(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write the rows into a new folder."""
+def export_table(
+    rows: DataFrame, path: str, file_format: str, file_rows: int = EXPORT_FILE_ROWS
+) -> None:
+    """Write the rows into a new folder, in files of at most ``file_rows`` records."""
     _require_known(file_format)
+    options = {**_TIMES, "maxRecordsPerFile": file_rows}
     if file_format == "parquet":
         rows.write.parquet(path)
     elif file_format == "json":
-        rows.write.options(**_TIMES).json(path)
+        rows.write.options(**options, ignoreNullFields=False).json(path)
     else:
         nested = [field.name for field in rows.schema if _is_nested(field)]
         flat = rows.withColumns({name: F.to_json(name, _TIMES) for name in nested})
-        flat.write.options(**_DELIMITED, **_TIMES, sep=_SEPARATORS[file_format]).csv(path)
+        flat.write.options(**_DELIMITED, **options, sep=_SEPARATORS[file_format]).csv(path)
 
 
 def load_table(
@@ -65,58 +85,122 @@ def load_table(
     schema: StructType,
     file_format: str,
     required: Sequence[str] = (),
+    defaults: Mapping[str, Column] | None = None,
+    one_line_records: bool = False,
 ) -> Loaded:
-    """Load an export with a declared schema, inferring nothing.
+    """Load an export by its column names with a declared schema, in one pass and inferring nothing.
 
     A record is rejected if it is malformed, lacks a ``required`` value, or has a cell that cannot
-    take its type. ``errors`` then holds ``record`` or the names of the cells at fault.
+    take its type unchanged. ``errors`` then holds ``record`` or the names of the cells at fault. An
+    omitted column takes its default or null, whereas a null that is given stays null.
+
+    A CSV or TSV file is read by one task, since a line break may lie within quotes. If the caller
+    knows of ``one_line_records``, large files are split among tasks.
     """
     _require_known(file_format)
-    cells = _read_cells(spark, path, schema, file_format)
-    typed = {
-        field.name: F.col(field.name) if file_format == "parquet" else _typed(field)
-        for field in schema
-    }
-    faults = [F.when(F.col(_MALFORMED).isNotNull(), "record")]
+    records = _read_records(spark, path, schema, file_format, one_line_records)
+    typed, faults = {}, []
     for field in schema:
-        if field.name in required:
-            faults.append(F.when(typed[field.name].isNull(), field.name))
-        elif field.dataType != cells.schema[field.name].dataType:
-            mistyped = F.col(field.name).isNotNull() & typed[field.name].isNull()
-            faults.append(F.when(mistyped, field.name))
-    sound = F.coalesce(*faults).isNull()
-    rejects = pick(
-        cells.where(~sound),
-        errors=F.array_compact(F.array(*faults)),
-        record=F.coalesce(_MALFORMED, F.to_json(F.struct(*schema.names), _TIMES)),
+        name, cell = field.name, F.col("cells")[field.name]
+        is_text = records.schema["cells"].dataType[name].dataType == StringType()
+        typed[name] = _from_text(cell, field) if is_text else cell.try_cast(field.dataType)
+        if name in (defaults or {}):
+            given = F.array_contains("given", name)
+            typed[name] = F.when(given, typed[name]).otherwise(defaults[name])
+        lost = F.col("row")[name].isNull() & (cell.isNotNull() | (name in required))
+        faults.append(F.when(lost, name))
+    errors = F.when(F.col("malformed"), F.array(F.lit("record"))).otherwise(F.array(*faults))
+    rejected, declared = F.size("errors") > 0, F.lit(schema.names)
+    judged = records.withColumn("row", F.struct(*named(**typed)))
+    parsed = materialize(
+        pick(
+            judged.withColumn("errors", F.array_compact(errors)),
+            "row",
+            "errors",
+            record=F.when(rejected, F.col("record")),
+            omitted=F.array_except(declared, "given"),
+            undeclared=F.array_except("given", declared),
+        )
     )
-    return Loaded(pick(cells.where(sound), **typed), rejects)
+    rows, rejects = parsed.where(~rejected), parsed.where(rejected)
+    return Loaded(rows.select("row.*"), rejects.select("errors", "record"), _report(parsed))
 
 
-def _read_cells(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
-    """The declared columns (as text, unless the format is typed) and any malformed record."""
-    if file_format == "parquet":
-        rows = spark.read.schema(schema).parquet(path)
-        return rows.withColumn(_MALFORMED, F.lit(None).cast("string"))
-    as_text = StructType([StructField(name, StringType()) for name in [*schema.names, _MALFORMED]])
-    reader = spark.read.schema(as_text).option("columnNameOfCorruptRecord", _MALFORMED)
+def _report(parsed: DataFrame) -> DataFrame:
+    def in_any_record(names: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(names))))
+
+    return pick(
+        parsed,
+        loaded_records=F.count_if(F.size("errors") == 0),
+        quarantined_records=F.count_if(F.size("errors") > 0),
+        omitted_columns=in_any_record("omitted"),
+        undeclared_columns=in_any_record("undeclared"),
+    )
+
+
+def _read_records(
+    spark: SparkSession, path: str, schema: StructType, file_format: str, one_line_records: bool
+) -> DataFrame:
+    """Per raw ``record``: its declared ``cells``, the names ``given``, and if it is ``malformed``.
+
+    Cells are text, unless the format is typed.
+    """
     if file_format == "json":
-        return reader.json(path)
+        lines = spark.read.text(path).where(~is_blank("value"))
+        members = F.when(is_json_object("value"), F.try_parse_json("value"))
+        members = members.try_cast("map<string, string>")
+        return pick(
+            pick(lines, "value", members=members),
+            cells=F.struct(*(F.col("members")[name].alias(name) for name in schema.names)),
+            given=F.map_keys("members"),
+            malformed=F.isnull("members"),
+            record="value",
+        )
+    if file_format == "parquet":
+        rows = spark.read.parquet(path).withColumn(_MALFORMED, F.lit(None).cast("string"))
+    else:
+        rows = _read_delimited(spark, path, _SEPARATORS[file_format], one_line_records)
+    given = [name for name in rows.columns if name != _MALFORMED]
+    absent = F.lit(None).cast("string")
+    cells = {name: name if name in given else absent for name in schema.names}
+    return pick(
+        rows,
+        cells=F.struct(*named(**cells)),
+        given=F.lit(given).cast("array<string>"),
+        malformed=F.isnotnull(_MALFORMED),
+        record=F.coalesce(_MALFORMED, F.to_json(F.struct("*"), _TIMES)),
+    )
+
+
+def _read_delimited(spark: SparkSession, path: str, separator: str, one_line: bool) -> DataFrame:
+    """The columns that the header names, as text. All files must have the same header."""
+    options = {**_DELIMITED, "sep": separator, "multiLine": not one_line, "enforceSchema": False}
+    header = spark.read.options(**options).csv(path).schema
     # Spark reads text equal to the null marker as null even in quotes. With a marker that no file
     # contains, only cells with nothing in them are null.
-    return reader.options(**_DELIMITED).csv(
-        path,
-        sep=_SEPARATORS[file_format],
-        multiLine=True,
-        enforceSchema=False,
-        nullValue=uuid4().hex,
+    return (
+        spark.read.schema(StructType([*header, StructField(_MALFORMED, StringType())]))
+        .options(**options, nullValue=uuid4().hex, columnNameOfCorruptRecord=_MALFORMED)
+        .csv(path)
     )
 
 
-def _typed(field: StructField) -> Column:
-    if not _is_nested(field):
-        return F.col(field.name).try_cast(field.dataType)
-    holder = StructType().add("value", field.dataType).add(_MALFORMED, StringType())
-    enclosed = F.concat(F.lit('{"value":'), field.name, F.lit("}"))
-    parsed = F.from_json(enclosed, holder, {"columnNameOfCorruptRecord": _MALFORMED})
-    return F.when(is_json(field.name) & parsed[_MALFORMED].isNull(), parsed["value"])
+def _from_text(text: Column, field: StructField) -> Column:
+    """The value that the text spells, or null if the field's type cannot hold exactly that."""
+    value = text.try_cast(field.dataType)
+    match field.dataType:
+        case IntegralType():
+            return F.when(F.trim(text).rlike(r"\A[+-]?[0-9]+\z"), value)
+        case DecimalType(scale=scale):
+            return F.when(~text.rlike(rf"\.[0-9]{{{scale}}}0*[1-9][0-9]* *\z"), value)
+        case TimestampType():
+            in_utc = (F.concat(F.trim(text), F.lit(end)) for end in ("Z", ":00Z", "T00:00:00Z"))
+            return F.coalesce(*(each.try_cast("timestamp") for each in in_utc), value)
+        case ArrayType() | MapType() | StructType():
+            holder = StructType().add("value", field.dataType).add(_MALFORMED, StringType())
+            enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
+            options = {"columnNameOfCorruptRecord": _MALFORMED, "timeZone": "UTC"}
+            parsed = F.from_json(enclosed, holder, options)
+            return F.when(is_json(text) & parsed[_MALFORMED].isNull(), parsed["value"])
+    return value

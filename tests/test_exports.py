@@ -6,8 +6,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import StructType
 
+from hireloom.functions.times import DEFAULT_RUN_TIME
+from hireloom.jobs.sync.loading import IMPORT_QUARANTINE, import_exports
+from hireloom.model.tables import ASSIGNMENTS, OPENINGS, ROOMS, SCHEMAS
 from hireloom.sources.exports import FORMATS, export_table, load_table
-from tests.support import assert_same_rows, at, records, values_of
+from tests.support import assert_rows, assert_same_rows, at, by_key, records, settings, values_of
 
 AWKWARD_TEXTS = [
     *(None, "", " ", " a ", "\t", "a,b", "a\nb", "a\r\nb", "\r", '"', '""', ' "a" ', "\\", '\\"'),
@@ -57,3 +60,52 @@ def test_bad_records_are_rejected_with_their_faults(spark, tmp_path, file_format
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown format"):
         export_table(spark.range(1), str(tmp_path), "xlsx")
+
+
+def test_a_folder_of_foreign_exports_becomes_a_database(spark, run, tmp_path):
+    exports = {
+        "rooms.csv": "colour,daily_end_time,id,created_at\nred,+60 ,r1,2026-01-01 09:00\n"
+        "blue,60\t,r2,\nteal,1.0,r3,\ngrey,,,\n",
+        "screener_assignments.tsv": 'role\tapplication_id\tscreener_id\n""\ta,1\t"s\n1"\n',
+        "openings.json": '{"id":"o1","airtable_id":"L1","max_ctc_lpa":12.50,"updated_at":null}\n\n'
+        '{"id":"o2","airtable_id":"L2","created_at":"2026-01-01T05:30:00+05:30"}\n'
+        '{"id":"o3","airtable_id":"L3","max_ctc_lpa":1.005}\n{"id":"o4","airtable_id":"L4"} tail\n',
+        "notes.txt": "no table",
+    }
+    for name, content in exports.items():
+        (tmp_path / name).write_text(content)
+    imported = run(import_exports, str(tmp_path))
+    tables = imported.after
+
+    assert_rows(
+        imported.result.drop("omitted_columns"),
+        (ROOMS, "csv", 1, 3, ["colour"]),
+        (ASSIGNMENTS, "tsv", 1, 0, []),
+        (OPENINGS, "json", 2, 2, []),
+    )
+    assert by_key(imported.result, "table_name", "omitted_columns")[ASSIGNMENTS] == ["assigned_at"]
+    assert tables[ROOMS].schema == StructType.fromDDL(SCHEMAS[ROOMS])
+    rooms = tables[ROOMS].select("id", "daily_end_time", "created_at")
+    assert_rows(rooms, ("r1", 60, at("2026-01-01T09:00")))
+    assert_rows(tables[ASSIGNMENTS], ("s\n1", "a,1", "", None))
+    assert_rows(
+        tables[OPENINGS].select("id", "max_ctc_lpa", "created_at", "updated_at"),
+        ("o1", Decimal("12.5"), DEFAULT_RUN_TIME, None),
+        ("o2", None, at("2026-01-01"), DEFAULT_RUN_TIME),
+    )
+    assert_rows(
+        tables[IMPORT_QUARANTINE].drop("record"),
+        *[(ROOMS, ["daily_end_time"])] * 2,
+        (ROOMS, ["id"]),
+        (OPENINGS, ["max_ctc_lpa"]),
+        (OPENINGS, ["record"]),
+    )
+
+
+def test_a_file_of_one_line_records_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "export").write_text("id\n" + "".join(f"{number}\n" for number in range(5000)))
+    schema = StructType.fromDDL("id int")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
+        loaded = load_table(spark, f"{tmp_path}/export", schema, "csv", one_line_records=True)
+    assert len(loaded.rows.inputFiles()) > 3
+    assert values_of(loaded.rows, "id") == list(range(5000))
