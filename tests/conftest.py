@@ -10,6 +10,7 @@ import pytest
 
 from hireloom.catalog import Job, publishes
 from hireloom.session import build_session
+from tests import office
 from tests.messy import MessyDatabase
 from tests.support import Run, write_database
 
@@ -48,6 +49,13 @@ def messy(tmp_path_factory) -> str:
     return write_database(tmp_path_factory.mktemp("messy"), **MessyDatabase(seed=1).tables())
 
 
+@pytest.fixture(scope="session")
+def on_office(spark, tmp_path_factory):
+    """Gives a read-only job's result on the database that is small enough to work by hand."""
+    folder = write_database(tmp_path_factory.mktemp("office"), **office.TABLES)
+    return lambda job, **parameters: job(spark, folder, **parameters)
+
+
 @pytest.fixture(params=["messy", "sample"])
 def database(request) -> str:
     """Each of the two shared databases in turn."""
