@@ -89,7 +89,9 @@ def _unsettled(entries: DataFrame, labels: DataFrame) -> DataFrame:
 def _open_pairs(entries: DataFrame, compatible: Compatible) -> DataFrame:
     """Pair the distinct traits first, so that a crowd of incompatible items is never paired up."""
     outsiders = entries.where(F.col("open_pairs") > 0)
-    partners = pick(entries, "bucket", their_traits="traits", their_id="id", their_group="component")
+    partners = pick(
+        entries, "bucket", their_traits="traits", their_id="id", their_group="component"
+    )
     matches = balanced_join(
         partners.select("bucket", "their_traits").distinct(),
         outsiders.select("bucket", "traits").distinct(),
@@ -108,7 +110,7 @@ def _extend(labels: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links)
     if links.isEmpty():
         return labels
-    return connected_components(links.unionByName(pick(labels, one="id", other="component")))
+    return connected_components(links.unionByName(pick(labels, one="component", other="id")))
 
 
 def _smallest_ids(labels: DataFrame) -> DataFrame:
