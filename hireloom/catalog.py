@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,16 +16,23 @@ _PACKAGES = ("hireloom.jobs", "hireloom.plans", "hireloom.streaming")
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function that needs just ``(spark, source)``, in the order of their modules."""
+    """The `jobs_in` all modules of the job packages, in the order of the modules."""
     found = {}
     for package in map(import_module, _PACKAGES):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(entry.name)).items():
-                if not name.startswith("_") and _is_job(member) and member.__module__ == entry.name:
-                    found[name] = member
+            found |= jobs_in(import_module(entry.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that needs just ``(spark, source)``."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if not name.startswith("_") and _is_job(member) and member.__module__ == module.__name__
+    }
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from hireloom.catalog import Job, all_jobs, publishes
@@ -41,20 +41,20 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job and one option per keyword parameter."""
     parser = argparse.ArgumentParser(prog="hireloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_arguments(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, from among ``jobs`` or else all of this package's."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     result = job(build_session(), **options)
     if result_path is None:

@@ -52,7 +52,7 @@ def lookup(
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a join side that carries long texts, whose size Spark would grossly underestimate."""
+    """Mark a join side whose compressed size is no guide to its size in memory."""
     return rows.hint("merge")
 
 
