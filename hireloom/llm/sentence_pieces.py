@@ -71,7 +71,6 @@ class PieceModel:
     def __init__(self, path: str) -> None:
         self._file = file = SentencePieceProcessor(model_file=path)
         self._unknown_id = file.unk_id()
-        self._prefix = b" " if file.normalize("a").startswith(_SPACE_MARK) else b""
         self._ids: dict[str, int] = {}
         self._byte_ids: dict[int, int] = {}
         surfaces = []
@@ -86,8 +85,13 @@ class PieceModel:
                 surfaces.append(piece.replace(_SPACE_MARK, " ").encode())
                 self._ids[piece] = number
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        trims = file.normalize(" a") == file.normalize("a")
-        self._ignored_at_start = self._ids.get(_SPACE_MARK) if trims else None
+        # The model may put a space before each text, and may trim those that the text begins with.
+        self._silent_at_start = {number for number, surface in enumerate(surfaces) if not surface}
+        if file.normalize(" a") == file.normalize("a"):
+            self._silent_at_start.add(self._ids.get(_SPACE_MARK))
+        self._prefixed = set()
+        if file.normalize("a").startswith(_SPACE_MARK):
+            self._prefixed = {n for piece, n in self._ids.items() if piece.startswith(_SPACE_MARK)}
         scores = {piece: file.get_score(number) for piece, number in self._ids.items()}
         self.lattice = UnigramLattice(scores) if _is_unigram(file) else MergeLattice(scores)
         self._unbridged = _unbridged_pairs(scores)
@@ -107,10 +111,10 @@ class PieceModel:
         bounds = ids.offsets.to_numpy()
         texts = []
         for first, end in pairwise(bounds - bounds[0]):
-            while first < end and known[first] == self._ignored_at_start:
+            while first < end and known[first] in self._silent_at_start:
                 first += 1
-            content = data[ends[first] : ends[end]].tobytes()
-            texts.append(content.removeprefix(self._prefix).decode(errors="replace"))
+            start = ends[first] + (first < end and known[first] in self._prefixed)
+            texts.append(data[start : ends[end]].tobytes().decode(errors="replace"))
         return pa.array(texts, pa.string())
 
     def _sure_boundaries(self, data: np.ndarray) -> np.ndarray:
