@@ -45,6 +45,8 @@ _LONGEST_GRAM = 4
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
+# How many rows are drawn per example, to make up for copies and texts without a letter.
+_OVERDRAW = 4
 _PENALTY = 2.0
 _EPOCHS = 8
 # Turns a margin into odds: a text right on a machine's margin is given 98 percent.
@@ -167,10 +169,10 @@ def _balanced_sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     )
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
     chosen = (
-        usable.select("lang", "draw")
+        pick(usable.join(F.broadcast(sizes), "lang"), "lang", "draw", rank=F.expr("draw * count"))
+        .where(F.col("rank") <= _OVERDRAW * max_examples)
         .distinct()
-        .join(F.broadcast(sizes), "lang")
-        .orderBy(F.col("draw") * F.col("count"), "lang")
+        .orderBy("rank", "lang")
         .limit(max_examples)
     )
     sample = usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
