@@ -20,6 +20,7 @@ from hireloom.model.tables import (
     SCREENINGS,
     SESSIONS,
     UNIQUE_DECLARATIONS,
+    primary_key,
 )
 from hireloom.sources.release import run_step
 from tests.support import (
@@ -205,9 +206,9 @@ def test_views_rename_columns_and_keep_the_rest(spark, run, messy):
 
 def test_junctions_and_unresolved_links_share_out_all_links(run, messy):
     built = run(keys.build_link_junctions, messy)
-    for name, junction in keys.JUNCTIONS.items():
+    for name in keys.JUNCTIONS:
         resolved = built.result.where(f"junction = '{name}' AND target_id IS NOT NULL")
-        pairs = resolved.select("owner_id", "target_id").distinct().toDF(*junction.columns)
+        pairs = resolved.select("owner_id", "target_id").distinct().toDF(*primary_key(name))
         assert_same_rows(built.after[name], pairs)
     unresolved = built.result.where("target_id IS NULL").drop("target_id")
     assert_same_rows(built.after[keys.UNRESOLVED_LINKS], unresolved)

@@ -23,8 +23,10 @@ from hireloom.model.tables import (
 )
 from tests.support import (
     assert_matches_statement,
+    assert_rows,
     assert_same_rows,
     assert_unchanged,
+    at,
     by_key,
     keyed,
     records,
@@ -277,3 +279,26 @@ def test_every_screening_gets_an_audit_with_marks_in_range(run, database):
         assert 1 <= row["interview_depth_rating"] <= 5
         assert 0 <= row["overall_coverage_pct"] <= 100
         assert (row["interview_breadth_rating"] == 5) == (not row["missed_topics"])
+
+
+def test_a_session_total_counts_the_latest_answers_in_the_required_skills(spark, build):
+    def answer(number, asked, correct, day=None):
+        given = {"id": number, "question_id": asked, "is_correct": correct}
+        return given | {"time_spent_seconds": number, "created_at": day and at(f"2026-01-0{day}")}
+
+    questions = [question(1, "a"), question(2, "a"), question(3, "b"), question(4, "unrequired")]
+    answers = [answer(1, 1, True, 1), answer(2, 1, False), answer(3, 3, False, 2)]
+    answers += [answer(4, 3, True, 2), answer(5, 4, True, 1), None]
+    source = build(
+        openings=[keyed("o", opening_id=1, required_skills=required("a", "b"), questions=questions)]
+        + [keyed("bare", opening_id=2)],
+        assessment_sessions=[
+            {"id": f"t{code}", "opening_id": code, "candidate_id": "c", "answers": answers}
+            for code in (1, 2, 3)
+        ],
+    )
+    assert_rows(
+        assessments.assessment_session_totals(spark, source),
+        ("t1", 1, "c", 3, 2, 2, 5, 200 / 3, True, 4, "proceed"),
+        ("t2", 2, "c", 0, 0, 0, 0, None, None, None, None),
+    )
