@@ -23,6 +23,7 @@ from hireloom.sources.database import (
     PUBLISHED_FOLDER,
     Database,
     Layers,
+    batch_folder,
     is_published,
     table_path,
 )
@@ -138,7 +139,7 @@ def publish(tables: Database, target: str, step: Step, source_state: str | None
     if files.qualified(spark, target) == tables.folder:
         raise ValueError(f"{target} is the source; the target must be another folder")
     destination = f"{target}/{PUBLISHED_FOLDER}"
-    if files.exists(spark, destination):
+    if files.exists(spark, destination) or is_published(spark, batch_folder(target, 0)):
         raise FileExistsError(f"{target} already holds published tables")
     staging = files.PrivateFolder(spark, target, "staging")
     try:

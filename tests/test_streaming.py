@@ -192,6 +192,8 @@ def test_the_target_shows_each_batch_and_feeds_the_next_job(spark, run, build, t
     assert by_key(first[APPLICATIONS], "id", "status") == {"a": "v1", "b": "v0"}
     listed = run(application_list, str(tmp_path)).result
     assert by_key(listed, "application_id", "status") == {"a": "v2", "b": "v0"}
+    with pytest.raises(FileExistsError):
+        sync_upsert_applications(spark, source, str(tmp_path))
 
 
 def test_a_batch_reads_few_files_however_many_came_before(spark, build, tmp_path):
