@@ -17,7 +17,7 @@ from hireloom.functions.casts import as_text
 from hireloom.functions.columns import ColumnOrName, any_of, any_set, named
 from hireloom.model.tables import Tables
 from hireloom.operators.frames import add_columns, number_as_text, one_row_each, pick
-from hireloom.operators.joins import lookup, never_broadcast, sifted
+from hireloom.operators.joins import lookup, lookup_texts, never_broadcast, sifted
 from hireloom.operators.links import resolve_names
 
 
@@ -162,13 +162,10 @@ def apply_backfill(tables: Tables, backfill: Backfill, patch: DataFrame) -> Data
         else:
             source = _first_source(table, fill).try_cast(fill.data_type)
             values[fill.target] = F.coalesce(fill.target, source)
-    if patched:
-        patch = patch.where(any_set(*patched.values()))
-        marked = sifted(table, "id", patch, _patched=F.lit(True))
-        joined = lookup(marked.where("_patched"), "id", never_broadcast(patch), **patched)
-        passed = marked.where("NOT _patched")
-        table = joined.unionByName(passed, allowMissingColumns=True).drop("_patched")
-    return table.withColumns(values).drop(*patched)
+    if not patched:
+        return table.withColumns(values)
+    news = pick(patch.where(any_set(*patched.values())), "id", **patched)
+    return lookup_texts(table, news).withColumns(values).select(*table.columns)
 
 
 def changed_cells(patch: DataFrame) -> DataFrame:

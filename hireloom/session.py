@@ -52,3 +52,8 @@ def task_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session sizes a shuffle for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session broadcasts a join side; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
