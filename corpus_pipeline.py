@@ -58,7 +58,7 @@ STAGES = [
 
 @materialized
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, each on the Parquet table that the last one wrote."""
+    """Apply the stages to a folder's documents, each on the Parquet table of the one before."""
     *cleaning, (_, pack) = STAGES
     docs = read_documents(spark, sf_dir)
     with prompt_shuffle_cleanup(spark):
