@@ -13,7 +13,7 @@ from hireloom.llm.line_dedup import dedup_lines
 from hireloom.llm.packing import cut_pieces, place_pieces
 from hireloom.llm.pii.patterns import KINDS
 from hireloom.llm.pii.scan import personal_data, train_tagger
-from hireloom.llm.quality import fit_log_ratios, importance_weights, resample
+from hireloom.llm.quality import fit_log_ratios, importance_weights, resample, target_documents
 from hireloom.llm.sentence_pieces import encode_documents
 from hireloom.llm.token_store import write_token_store
 from hireloom.llm.tokenizing import tokenize, vocabulary_path
@@ -110,7 +110,7 @@ def select_by_quality(spark: SparkSession, source: str, *, seed: int = 0) -> Dat
     docs, labels = tables["documents"], tables["labels"]
     good = F.col("quality") == 1
     share = labels.agg(F.coalesce(F.avg(good.cast("int")), F.lit(1.0))).first()[0]
-    target = docs.join(labels.where(good).select("doc_id"), "doc_id", "left_semi")
+    target = target_documents(docs, labels.where(good))
     weights = importance_weights(docs, fit_log_ratios(target, docs))
     return resample(weights, round(share * docs.count()), seed)
 

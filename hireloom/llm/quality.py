@@ -22,6 +22,7 @@ from hireloom.llm.ordering import with_rank
 from hireloom.llm.runtime import ship_package
 from hireloom.llm.shingles import gram_hashes, word_hashes
 from hireloom.operators.frames import pick
+from hireloom.operators.joins import matching, never_broadcast, sifted
 from hireloom.sources.scratch import materialize
 
 BUCKETS = 1 << 16
@@ -30,6 +31,13 @@ BUCKETS = 1 << 16
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 
 
+def target_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts of the documents whose ``doc_id`` is ``chosen``. The others are not shuffled."""
+    ids = pick(chosen, id="doc_id")
+    likely = sifted(docs.select("doc_id", "text"), "doc_id", ids, likely=F.lit(True))
+    return matching(likely.where("likely").drop("likely"), "doc_id", never_broadcast(ids))
+
+
 def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """How often each bucket occurs in all texts. Each task sends one sum per bucket."""
     ship_package(docs.sparkSession)
