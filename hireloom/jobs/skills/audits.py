@@ -118,14 +118,19 @@ def screener_audits(tables: Tables) -> DataFrame:
         _listed("explored"),
         _listed("missed"),
     )
-    audited = F.isnotnull("topics")
-    status = F.when(audited, "audited").when(F.isnull("talk"), "no_transcript")
+    audited = F.isnotnull("topics") & (F.array_size("talk.said") > 0)
+    status = (
+        F.when(audited, "audited")
+        .when(F.isnull("talk"), "no_transcript")
+        .when(F.isnull("topics"), "no_skills_wanted")
+        .otherwise("no_skills_named")
+    )
     return pick(
         compared,
         screening_id="id",
         screener_id="screener_id",
         openings_id="openings_id",
-        audit_status=status.otherwise("no_skills_wanted"),
+        audit_status=status,
         transcript_source="talk.source",
         **{name: F.when(audited, mark).cast("decimal(5,2)") for name, mark in marks.items()},
         missed_topics="missed.name",
@@ -154,7 +159,7 @@ def generate_screener_audits(
 
     All marks go by the skills' weights. Breadth (1 to 5) is the share covered, depth (1 to 5) the
     share of that explored, and coverage counts a skill half if covered and fully if explored.
-    ``transcript_source`` says whose words were judged. Without a transcript or any wanted skill
-    there are no marks, and ``audit_status`` says which is missing.
+    ``transcript_source`` says whose words were judged. There are no marks without a transcript,
+    a wanted skill, or any skill at all in the transcript; ``audit_status`` says which is missing.
     """
     return run_step(spark, source, target, _audit_step)[SCREENER_AUDITS]

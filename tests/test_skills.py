@@ -246,6 +246,7 @@ def test_audit_marks_follow_the_weights_of_the_skills_covered_and_explored(run,
             keyed("recorded", application_id="a", transcript="Rust"),
             keyed("inherited", application_id="a", transcript=" "),
             keyed("silent", application_id="bare"),
+            keyed("chatty", application_id="a", transcript="Fine weather."),
             keyed("aimless", application_id="bare", transcript="SQL."),
         ],
         screening_transcripts=[
@@ -261,6 +262,7 @@ def test_audit_marks_follow_the_weights_of_the_skills_covered_and_explored(run,
         "recorded": ("audited", "captions", Decimal("2.33"), 1, Decimal("16.67")),
         "inherited": ("audited", "application", Decimal("3.67"), 1, Decimal("33.33")),
         "silent": ("no_transcript", None, None, None, None),
+        "chatty": ("no_skills_named", "screening", None, None, None),
         "aimless": ("no_skills_wanted", "screening", None, None, None),
     }
     on_screening = by_key(audited.after[SCREENINGS], "id", audits.AUDIT_COLUMN)
