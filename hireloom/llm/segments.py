@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,13 @@ from hireloom.llm.arrays import bounded_slices, utf8_bytes
 _ID_LISTS = pa.list_(pa.int32())
 
 # These bound a worker's memory. None of them changes a result.
-_REMEMBERED_SEGMENTS = 1_000_000
-_LONGEST_REMEMBERED_BYTES = 32
-_ENCODED_AT_ONCE_BYTES = 64 << 10
+_REMEMBERED_BYTES = 64 << 20
+_ENCODED_AT_ONCE_BYTES = 2 << 10
+_FADING = 0.75
 
 
 class SegmentEncoder:
-    """Cuts texts where no token can cross, and remembers the ids of recently used segments.
+    """Cuts texts where no token can cross, and remembers the ids of much used segments.
 
     ``find_cuts`` gives the positions in a run of UTF-8 bytes at which it may be cut, and
     ``encode_segments`` the ids of each of a list of segments.
@@ -28,12 +29,13 @@ class SegmentEncoder:
     def __init__(
         self,
         find_cuts: Callable[[np.ndarray], np.ndarray],
-        encode_segments: Callable[[list[str]], Sequence[Sequence[int]]],
+        encode_segments: Callable[[list[str]], Iterable[list[int]]],
     ) -> None:
         self._find_cuts = find_cuts
         self._encode_segments = encode_segments
         self._segments = pa.array([], pa.large_string())
         self._ids = pa.array([], _ID_LISTS)
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
@@ -52,26 +54,39 @@ class SegmentEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
     def _look_up(self, wanted: pa.Array) -> pa.ListArray:
-        """The ids of distinct segments, which become the most recently used ones."""
+        """The ids of distinct segments. Those that are new are encoded and remembered."""
         places = pc.index_in(self._segments, wanted).fill_null(-1).to_numpy()
-        used = places >= 0
+        known = np.flatnonzero(places >= 0)
         slots = np.full(len(wanted), -1)
-        slots[places[used]] = np.flatnonzero(used)
+        slots[places[known]] = known
         missing = np.flatnonzero(slots < 0)
         slots[missing] = len(self._segments) + np.arange(len(missing))
-        fresh = (
-            pa.array(self._encode_segments(part.to_numpy(False).tolist()), _ID_LISTS)
-            for part in bounded_slices(wanted.take(missing), _ENCODED_AT_ONCE_BYTES)
-        )
-        ids = _joined([self._ids, *fresh]).take(slots)
-
-        short = np.flatnonzero(pc.binary_length(wanted).to_numpy() <= _LONGEST_REMEMBERED_BYTES)
-        recent = short[:_REMEMBERED_SEGMENTS]
-        older = np.flatnonzero(~used)[: _REMEMBERED_SEGMENTS - len(recent)]
-        self._segments = pa.concat_arrays([wanted.take(recent), self._segments.take(older)])
-        self._ids = _joined([ids.take(recent), self._ids.take(older)])
+        new = wanted.take(missing)
+        self._segments = pa.concat_arrays([self._segments, new])
+        fresh = map(self._encode_new, bounded_slices(new, _ENCODED_AT_ONCE_BYTES))
+        self._ids = _joined([self._ids, *fresh])
+        self._uses = np.append(self._uses, np.zeros(len(new), np.float32))
+        self._uses[slots] += 1
+        ids = self._ids.take(slots)
+        if self._segments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         return ids
 
+    def _encode_new(self, segments: pa.Array) -> pa.ListArray:
+        values, offsets = array("i"), array("i", [0])
+        for ids in self._encode_segments(segments.to_numpy(zero_copy_only=False).tolist()):
+            values.fromlist(ids)
+            offsets.append(len(values))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(values))
+
+    def _forget(self) -> None:
+        """Keep the most used segments that fill half the room, and let their past count less."""
+        most_used = np.argsort(-self._uses, kind="stable")
+        sizes = pc.binary_length(self._segments).to_numpy()[most_used].cumsum()
+        kept = most_used[sizes <= sizes[-1] // 2]
+        self._segments, self._ids = self._segments.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept] * _FADING
+
 
 def _joined(parts: Iterable[pa.ListArray]) -> pa.ListArray:
     return pa.concat_arrays([pa.array([], _ID_LISTS), *parts])

@@ -81,9 +81,9 @@ def _encoder(vocabulary: str) -> SegmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(segments: list[str]) -> list[list[int]]:
+    def encode(segments: list[str]) -> Iterator[list[int]]:
         encodings = tokenizer.encode_batch_fast(segments, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        return (encoding.ids for encoding in encodings)
 
     needs = _cut_conditions(json.loads(tokenizer.to_str()))
     return SegmentEncoder(partial(_word_ends, needs=needs), encode)

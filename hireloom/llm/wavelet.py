@@ -92,7 +92,8 @@ class WaveletMatrix:
             planes.append(BitPlane.of(bits))
             below = np.empty_like(ids)
             for stride, chosen, place, _ in _stable_partition(bits, planes[-1].zeros):
-                below[place] = ids[stride].take(chosen)
+                # No index is out of range; this mode just spares the check and a copy.
+                ids[stride].take(chosen, out=below[place], mode="wrap")
             ids = below
         return cls(planes)
 
