@@ -39,9 +39,9 @@ def mark_duplicates(docs: DataFrame, *, salts: int = SALTS, digest: Digest = sha
     collisions = groups.groupBy("digest").count().where("count > 1").select("digest")
     if collisions.isEmpty():
         # The stages have compared all texts, and shown that each digest stands for just one.
-        marked = balanced_join(contents.drop("content"), groups, "digest", "inner")
+        marked = balanced_join(contents.drop("content"), groups, "digest")
     else:
-        marked = balanced_join(contents, _winners(contents, salts), ["digest", "content"], "inner")
+        marked = balanced_join(contents, _winners(contents, salts), ["digest", "content"])
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return pick(marked, "doc_id", "keep_id", "group_size", kept=kept, digest="digest")
 
@@ -49,7 +49,8 @@ def mark_duplicates(docs: DataFrame, *, salts: int = SALTS, digest: Digest = sha
 def drop_duplicates(docs: DataFrame, *, salts: int = SALTS) -> DataFrame:
     """One row of ``docs`` per distinct text: the one that `mark_duplicates` keeps.
 
-    A repeated row stays once, and so does a text that only rows without an id have.
+    Rows that share an id are taken for repeats and stay once, as does a text that only rows without
+    an id have.
     """
     winners = _combine(_contents(docs, sha256), salts)
     key = free_name(docs, "key")
