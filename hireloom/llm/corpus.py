@@ -42,3 +42,12 @@ def once_per_key(docs: DataFrame, key: str) -> DataFrame:
     copy = free_name(docs, "copy")
     numbered = docs.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("text")))
     return numbered.where((F.col(copy) == 1) | F.isnull(key)).drop(copy)
+
+
+def replace_texts(docs: DataFrame, new_text: Column) -> DataFrame:
+    """Put in the new text where it is not null, and its length if the table has ``n_chars``."""
+    changes = {"text": F.coalesce(new_text, "text")}
+    if "n_chars" in docs.columns:
+        length = F.length(new_text).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.coalesce(length, "n_chars")
+    return docs.withColumns(changes)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName
 from hireloom.llm.arrays import bounded_slices
-from hireloom.llm.corpus import free_name, whole_text
+from hireloom.llm.corpus import free_name, replace_texts, whole_text
 from hireloom.llm.pii.examples import MAX_EXCERPTS, labelled_examples, sample_excerpts
 from hireloom.llm.pii.patterns import Span, in_reading_order, pattern_spans
 from hireloom.llm.pii.tagger import Tagger
@@ -21,7 +21,7 @@ from hireloom.llm.runtime import ship_package
 TRAINING_EXAMPLES = 6000
 
 _TAGGED_AT_ONCE_BYTES = 1 << 21
-_FINDINGS = "array<struct<kind string, start long, end long, by_pattern boolean, by_tagger boolean>>"
+_FINDING = "struct<kind string, start long, end long, by_pattern boolean, by_tagger boolean>"
 
 
 class Finding(NamedTuple):
@@ -53,7 +53,7 @@ def personal_data(tagger: Tagger, text: ColumnOrName = "text") -> Column:
     kinds = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
     lists = pa.list_(pa.struct(zip(Finding._fields, kinds, strict=True)))
 
-    @F.arrow_udf(_FINDINGS)
+    @F.arrow_udf(f"array<{_FINDING}>")
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([findings for _, findings in _scan(tagger, texts)], lists)
 
@@ -75,12 +75,8 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         return pa.array([_masked(*each) if each[1] else None for each in scanned], pa.string())
 
     masked = free_name(docs, "masked")
-    changes = {"text": F.coalesce(masked, "text")}
-    if "n_chars" in docs.columns:
-        length = F.length(masked).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.coalesce(length, "n_chars")
     scanned = docs.withColumn(masked, mask.asNondeterministic()(whole_text()))
-    return scanned.withColumns(changes).drop(masked)
+    return replace_texts(scanned, F.col(masked)).drop(masked)
 
 
 def _scan(tagger: Tagger, texts: pa.Array) -> Iterator[tuple[str, list[Finding]]]:

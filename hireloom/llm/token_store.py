@@ -111,7 +111,7 @@ class TokenStore:
         return partial_counts.groupBy("token").agg(F.sum("found").alias("occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """Every ``position`` of a token, with its ``doc_id`` and its ``offset`` in that document."""
+        """Every ``position`` of a token, with its ``doc_id`` and its ``offset`` there."""
         return self._ask(
             self._shards,
             lambda shard: shard.locate(shard.matrix.occurrences(token)),

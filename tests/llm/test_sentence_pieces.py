@@ -14,8 +14,9 @@ from hireloom.llm.sentence_pieces import PieceModel, decode_documents, encode_do
 from hireloom.llm.tokenizing import vocabulary_path
 from hireloom.llm.viterbi import StreamingViterbi, UnigramLattice
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, by_key, stored
+from tests.support import assert_rows, assert_same_rows, by_key, stored
 
+NORMAL, UNKNOWN = 1, 2
 PARTS = [*"abcd \n=.é語🙂𓀀▁", "    ", "====", "the", "ing", "<s>", "<0x41>"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=40).map("".join)
 
@@ -27,12 +28,12 @@ def write_unigram_model(path):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + b"\x18" + kind)
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
     random = Random(0)
     texts = {"".join(random.choices("▁abcd", k=random.randint(1, 4))) for _ in range(150)}
-    pieces = [piece(text, -random.randrange(2000, 9000) / 1024, b"\x01") for text in sorted(texts)]
-    path.write_bytes(b"".join([piece("<unk>", 0, b"\x02"), *pieces, field(2, b"\x18\x01")]))
+    pieces = [piece(text, -random.randrange(2000, 9000) / 1024, NORMAL) for text in sorted(texts)]
+    path.write_bytes(b"".join([piece("<unk>", 0, UNKNOWN), *pieces, field(2, b"\x18\x01")]))
     return str(path)
 
 
@@ -81,8 +82,7 @@ def test_odd_rows_make_the_round_trip(spark, library):
     path = vocabulary_path(PIECE_MODEL)
     encoded = encode_documents(documents(spark, ODD_ROWS), path)
     texts = [{"doc_id": doc_id, "text": text or ""} for doc_id, text in ODD_ROWS]
-    wanted = [dict(doc_id=r["doc_id"], ids=library.encode(r["text"]), round_trip=True) for r in texts]
-    assert_same_rows(encoded, wanted)
+    assert_rows(encoded, *((row["doc_id"], library.encode(row["text"]), True) for row in texts))
     assert_same_rows(decode_documents(encoded, path), texts)
     assert encode_documents(documents(spark, []), path).isEmpty()
 

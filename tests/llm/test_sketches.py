@@ -27,7 +27,8 @@ def stretch(start, shingles):
 
 
 def compare(spark, pairs, k=128):
-    texts = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    texts = spark.createDataFrame(rows, "n int, a string, b string")
     sketched = pick(texts, "n", a=sketch_of("a", k), b=sketch_of("b", k))
     measures = {
         "resemblance": resemblance("a", "b", k),
