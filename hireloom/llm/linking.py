@@ -5,8 +5,9 @@ groups it is enough to compare items that are not yet known to be connected:
 
 1. Each bucket's items are compared with one pivot, which is linear work and joins up a flock of
    near copies. Further pivots are tried for as long as that pays.
-2. The items outside their bucket's largest group are then compared with every compatible item of
-   another group, so no link that would join two groups is missed.
+2. The items outside their bucket's largest group are then paired with every compatible item of
+   another group. One pair per group is compared first, and then all whose ends are still apart, so
+   no link that would join two groups is missed.
 """
 
 from __future__ import annotations
@@ -19,16 +20,17 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.components import connected_components
 from hireloom.operators.frames import pick
-from hireloom.operators.joins import balanced_join
+from hireloom.operators.joins import balanced_join, lookup
 from hireloom.sources.scratch import materialize
 
 Compatible = Callable[[Column, Column], Column]
 Verify = Callable[[DataFrame], DataFrame]
 
 # Pivots are tried until the open pairs are this few per entry, or a pivot leaves this share of them
-# open. Neither number changes the result.
+# open. With few pairs per group, all are compared at once. No number here changes the result.
 _FEW_PAIRS_PER_ENTRY = 16
 _LITTLE_PROGRESS = 0.7
+_FEW_PAIRS_PER_GROUP = 4
 
 
 def link_buckets(entries: DataFrame, compatible: Compatible, verify: Verify) -> DataFrame:
@@ -51,7 +53,13 @@ def link_buckets(entries: DataFrame, compatible: Compatible, verify: Verify) ->
         if not _FEW_PAIRS_PER_ENTRY * n_entries < open_pairs < _LITTLE_PROGRESS * open_before:
             break
         open_before = open_pairs
-    return _smallest_ids(_extend(labels, verify(_open_pairs(unsettled, compatible))))
+    return _smallest_ids(_settle(labels, materialize(_open_pairs(unsettled, compatible)), verify))
+
+
+def all_candidates(entries: DataFrame, compatible: Compatible) -> DataFrame:
+    """Every pair of compatible items in a bucket, once, with the smaller id as ``one``."""
+    alone = entries.withColumns({"component": F.col("id"), "open_pairs": F.lit(1)})
+    return _open_pairs(alone, compatible).where("one < other").select("one", "other")
 
 
 def _pivot_pairs(entries: DataFrame, preference: Column, compatible: Compatible) -> DataFrame:
@@ -103,11 +111,24 @@ def _open_pairs(entries: DataFrame, compatible: Compatible) -> DataFrame:
         .join(partners, ["bucket", "their_traits"])
         .where(F.col("component") != F.col("their_group"))
     )
-    return pick(met, one=F.least("id", "their_id"), other=F.greatest("id", "their_id")).distinct()
+    return pick(met, "component", "their_group", one="their_id", other="id").distinct()
+
+
+def _settle(labels: DataFrame, pairs: DataFrame, verify: Verify) -> DataFrame:
+    n_pairs, n_groups = pairs.agg(F.count("*"), F.approx_count_distinct("component")).first()
+    if n_pairs > _FEW_PAIRS_PER_GROUP * n_groups:
+        scout = F.min(F.struct("their_group", "one", "other")).alias("scout")
+        scouts = pairs.groupBy("component").agg(scout).select("scout.one", "scout.other")
+        labels = _extend(labels, verify(scouts))
+        for end in ("one", "other"):
+            pairs = lookup(pairs, end, labels, **{f"{end}_label": "component"})
+        pairs = pairs.where("coalesce(one_label, one) != coalesce(other_label, other)")
+    once = pick(pairs, one=F.least("one", "other"), other=F.greatest("one", "other")).distinct()
+    return _extend(labels, verify(once))
 
 
 def _extend(labels: DataFrame, links: DataFrame) -> DataFrame:
-    links = materialize(links)
+    links = materialize(links.select("one", "other"))
     if links.isEmpty():
         return labels
     return connected_components(links.unionByName(pick(labels, one="component", other="id")))
