@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from xxhash import xxh3_128_digest
 from hireloom.functions.columns import or_zero
 from hireloom.llm.arrays import bounded_batches, each_value, list_array
 from hireloom.llm.corpus import free_name, ids_and_texts, once_per_key
-from hireloom.llm.linking import link_buckets
+from hireloom.llm.linking import all_candidates, link_buckets
 from hireloom.llm.runtime import prompt_shuffle_cleanup, ship_package
 from hireloom.llm.shingles import HASH_RANGE, SHINGLE_WORDS, shingle_set
 from hireloom.operators.frames import pick
@@ -58,6 +59,17 @@ class Similarity:
         return 100 * overlap >= self.percent * (one_size + other_size - overlap)
 
 
+class Links(NamedTuple):
+    """Linked ``pairs`` of representatives, and as ``members`` each document's ``representative``.
+
+    A pair has the ids ``one`` and ``other``, the sizes of both sets and their ``overlap``. Equal
+    sets are represented by the smallest of their ids.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def similarity_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), fragments: int = FRAGMENTS
 ) -> DataFrame:
@@ -79,8 +91,33 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return once_per_key(docs.join(losers, F.col("doc_id") == F.col(loser), "left_anti"), "doc_id")
 
 
-@materialized
-def _find_groups(texts: DataFrame, similarity: Similarity, fragments: int) -> DataFrame:
+def similarity_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), fragments: int = FRAGMENTS
+) -> Links:
+    """The join itself: every link between two different shingle sets.
+
+    Near copies of one text all link with each other, so their links are quadratic in their number.
+    Where only the groups matter, `similarity_groups` finds them in linear work.
+    """
+    ship_package(docs.sparkSession)
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        index = _build_index(ids_and_texts(docs), similarity, fragments)
+    candidates = all_candidates(index.entries, partial(_could_reach, similarity))
+    members = balanced_join(index.profiles, index.classes, "digest")
+    return Links(
+        _similar_pairs(index.segments, similarity, candidates),
+        pick(members, "doc_id", representative=F.coalesce("id", "doc_id")),
+    )
+
+
+class _Index(NamedTuple):
+    profiles: DataFrame
+    classes: DataFrame
+    segments: DataFrame
+    entries: DataFrame
+
+
+def _build_index(texts: DataFrame, similarity: Similarity, fragments: int) -> _Index:
     profiles = materialize(_profiles(texts, similarity))
     # Documents with the same set are represented by the smallest of their ids.
     classes = materialize(
@@ -88,14 +125,16 @@ def _find_groups(texts: DataFrame, similarity: Similarity, fragments: int) -> Da
     )
     chosen = texts.join(pick(classes, doc_id="id"), "doc_id", "left_semi")
     segments = materialize(_segments(once_per_key(chosen, "doc_id"), similarity, fragments))
-    labels = link_buckets(
-        materialize(_prefix_entries(segments, similarity)),
-        partial(_could_reach, similarity),
-        partial(_similar_pairs, segments, similarity),
-    )
-    groups = classes.join(labels, "id", "left")
+    return _Index(profiles, classes, segments, materialize(_prefix_entries(segments, similarity)))
+
+
+@materialized
+def _find_groups(texts: DataFrame, similarity: Similarity, fragments: int) -> DataFrame:
+    index = _build_index(texts, similarity, fragments)
+    verify = partial(_similar_pairs, index.segments, similarity)
+    labels = link_buckets(index.entries, partial(_could_reach, similarity), verify)
+    members = balanced_join(index.profiles, index.classes.join(labels, "id", "left"), "digest")
     component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "id", "doc_id"))
-    members = balanced_join(profiles, groups, "digest")
     return pick(members, "doc_id", n_shingles="size", component_id=component)
 
 
@@ -148,7 +187,7 @@ def _may_have_partner(profiles: DataFrame) -> DataFrame:
 
 def _segments(texts: DataFrame, similarity: Similarity, fragments: int) -> DataFrame:
     """Each document's ``grams`` per ``fragment`` of the n-gram order, with its whole ``size``."""
-    pivots = np.array([HASH_RANGE // fragments * number for number in range(1, fragments)], np.int64)
+    pivots = np.array([HASH_RANGE // fragments * n for n in range(1, fragments)], np.int64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, sets, sizes in _shingle_sets(batches, similarity.words):
@@ -204,5 +243,4 @@ def _similar_pairs(segments: DataFrame, similarity: Similarity, pairs: DataFrame
         .groupBy("one", "other", "one_size", "other_size")
         .agg(F.sum(partial_overlap).alias("overlap"))
         .where(similarity.reached(F.col("overlap"), F.col("one_size"), F.col("other_size")))
-        .select("one", "other")
     )

@@ -6,12 +6,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
+from hireloom.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    similarity_groups,
+    similarity_links,
+)
 from hireloom.llm.jobs import similar_documents
 from hireloom.llm.linking import link_buckets
 from hireloom.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, smallest_reachable, words
-from tests.support import assert_same_rows, by_key, stored
+from tests.support import assert_rows, assert_same_rows, by_key, stored
 
 
 def shingles(text, size):
@@ -64,6 +69,20 @@ def test_groups_are_those_of_comparing_all_pairs(spark, similarity, fragments):
     assert_same_rows(found, all_pairs_groups(rows, similarity))
 
 
+def test_every_link_between_different_sets_is_listed_with_its_overlap(spark):
+    rows = drifting_copies(4)
+    sets = {doc_id: frozenset(shingles(text, 5)) for doc_id, text in rows if text}
+    first = {grams: doc_id for doc_id, grams in reversed(sets.items())}
+    wanted = [
+        (one, other, len(sets[one]), len(sets[other]), len(sets[one] & sets[other]))
+        for one, other in combinations(sorted(first.values()), 2)
+        if 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
+    ]
+    pairs, members = similarity_links(documents(spark, rows))
+    assert_rows(pairs, *wanted)
+    assert_rows(members, *((doc_id, first.get(sets.get(doc_id), doc_id)) for doc_id, _ in rows))
+
+
 def test_the_threshold_itself_links_and_one_row_per_group_stays(spark):
     ten, other = words(Random(1), 10), words(Random(2), 9)
     rows = [
