@@ -45,7 +45,10 @@ LOOKALIKES = (
 
 def sample_excerpts(docs: DataFrame, max_excerpts: int = MAX_EXCERPTS) -> list[str]:
     """A window of training text from each of at most ``max_excerpts`` documents, drawn by hash."""
-    texts = pick(docs, text=whole_text(), draw=uniform("doc_id", "text"))
+    # Left to choose from all its rows, every task would send a full sample of its own.
+    share = 2 * max_excerpts / max(docs.count(), 1)
+    drawn = pick(docs, text=whole_text(), draw=uniform("doc_id", "text"))
+    texts = drawn.where(F.col("draw") < share)
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - TRAINING_WINDOW, F.lit(1)))
     excerpts = pick(texts, "draw", excerpt=F.substring("text", start + 1, TRAINING_WINDOW))
     return [row["excerpt"] for row in excerpts.orderBy("draw", "excerpt").take(max_excerpts)]
