@@ -20,20 +20,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is the id of some member of the component.
     """
+    contractions = _contract_fully(edges)
+    if not contractions:
+        return pick(edges, id="one", component="other").limit(0)
+    return _follow(contractions)
+
+
+def merge_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Relabel each ``id`` and ``component`` for new edges, whose ends are component labels.
+
+    Only the graph of components is contracted, so the work of finding them is not done again.
+    """
+    contractions = _contract_fully(edges)
+    if not contractions:
+        return labels
+    return _follow([pick(labels, "id", leader="component"), *contractions])
+
+
+def _contract_fully(edges: DataFrame) -> list[DataFrame]:
+    """Per pass, the ``leader`` of each ``id`` that still had an edge."""
     edges = materialize(edges.select("one", "other"))
     contractions = []
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
         edges = materialize(_contract(edges, leaders))
         contractions.append(leaders)
-    if not contractions:
-        return pick(edges, id="one", component="other")
+    return contractions
+
 
-    labels = pick(contractions.pop(), "id", component="leader")
-    for leaders in reversed(contractions):
+def _follow(contractions: list[DataFrame]) -> DataFrame:
+    """Each ``id`` of the first pass, with the last leader above it as ``component``."""
+    *earlier, last = contractions
+    labels = pick(last, "id", component="leader")
+    for leaders in reversed(earlier):
         inherited = lookup(leaders, "leader", labels, "component")
         labels = pick(inherited, "id", component=F.coalesce("component", "leader"))
-    return materialize(labels)
+    return materialize(labels) if earlier else labels
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

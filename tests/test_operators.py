@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators import admission, ranking
 from hireloom.operators.admission import first_come_losers
-from hireloom.operators.components import connected_components
+from hireloom.operators.components import connected_components, merge_components
 from hireloom.operators.hierarchy import find_roots
 from hireloom.operators.intervals import overlap_runs, overlapping_pairs
 from hireloom.operators.joins import offer
@@ -60,6 +60,17 @@ def test_components_of_chains_stars_and_loops(spark, task_limit):
     assert sorted(members.values(), key=min) == expected
 
 
+def test_new_edges_merge_whole_components_and_leave_the_others(spark):
+    before = {1: 1, 2: 1, 3: 4, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8}
+    labels = spark.createDataFrame(before.items(), "id long, component long")
+    edges = spark.createDataFrame([(1, 4), (5, 4), (8, 8)], "one long, other long")
+
+    after = by_key(merge_components(labels, edges), "id", "component")
+    assert after[1] in (1, 4, 5)
+    assert after == before | dict.fromkeys(range(1, 6), after[1])
+    assert by_key(merge_components(labels, edges.limit(0)), "id", "component") == before
+
+
 def test_admission_equals_taking_turns(spark, task_limit):
     random = Random(3)
     chain = [[f"link{n}", f"link{n + 1}"] for n in range(70)]
