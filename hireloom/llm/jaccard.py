@@ -240,7 +240,7 @@ def _similar_pairs(segments: DataFrame, similarity: Similarity, pairs: DataFrame
     return (
         pairs.join(others, "other")
         .join(ones, ["one", "fragment"])
-        .groupBy("one", "other", "one_size", "other_size")
+        .groupBy(*pairs.columns, "one_size", "other_size")
         .agg(F.sum(partial_overlap).alias("overlap"))
         .where(similarity.reached(F.col("overlap"), F.col("one_size"), F.col("other_size")))
     )

@@ -18,7 +18,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.components import connected_components
+from hireloom.functions.columns import named
+from hireloom.operators.components import merge_components
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, lookup
 from hireloom.sources.scratch import materialize
@@ -34,13 +35,21 @@ _FEW_PAIRS_PER_GROUP = 4
 
 
 def link_buckets(entries: DataFrame, compatible: Compatible, verify: Verify) -> DataFrame:
-    """Give each ``id`` that has a link the smallest id of its group as ``component``.
+    """Give each ``id`` that `label_groups` links the smallest id of its group as ``component``."""
+    labels = label_groups(entries, compatible, verify)
+    groups = labels.groupBy("component").agg(*named(smallest=F.min("id"), size=F.count("*")))
+    linked = balanced_join(labels, groups.where("size > 1"), "component", "inner")
+    return pick(linked, "id", component="smallest")
+
+
+def label_groups(entries: DataFrame, compatible: Compatible, verify: Verify) -> DataFrame:
+    """Give each ``id`` the id of some member of its group as ``component``.
 
     ``entries`` is a written table of ``bucket``, ``id`` and ``traits``; the lowest traits make a
     bucket's first pivot. ``compatible`` is a symmetric test of two traits, and ``verify`` keeps
-    those pairs of ``one`` and ``other`` that are truly similar.
+    those rows, with all their columns, whose ids ``one`` and ``other`` are truly similar.
     """
-    labels = pick(entries, "id", component="id").limit(0)
+    labels = entries.select("id").distinct().withColumn("component", F.col("id"))
     unsettled = entries.withColumn("component", F.col("id"))
     open_before = float("inf")
     for attempt in count():
@@ -49,17 +58,17 @@ def link_buckets(entries: DataFrame, compatible: Compatible, verify: Verify) ->
         unsettled = materialize(_unsettled(unsettled, labels))
         n_entries, open_pairs = unsettled.agg(F.count("*"), F.sum("open_pairs")).first()
         if not n_entries:
-            return _smallest_ids(labels)
+            return labels
         if not _FEW_PAIRS_PER_ENTRY * n_entries < open_pairs < _LITTLE_PROGRESS * open_before:
             break
         open_before = open_pairs
-    return _smallest_ids(_settle(labels, materialize(_open_pairs(unsettled, compatible)), verify))
+    return _settle(labels, materialize(_open_pairs(unsettled, compatible)), verify)
 
 
 def all_candidates(entries: DataFrame, compatible: Compatible) -> DataFrame:
     """Every pair of compatible items in a bucket, once, with the smaller id as ``one``."""
     alone = entries.withColumns({"component": F.col("id"), "open_pairs": F.lit(1)})
-    return _open_pairs(alone, compatible).where("one < other").select("one", "other")
+    return _open_pairs(alone, compatible).select("one", "other")
 
 
 def _pivot_pairs(entries: DataFrame, preference: Column, compatible: Compatible) -> DataFrame:
@@ -69,7 +78,8 @@ def _pivot_pairs(entries: DataFrame, preference: Column, compatible: Compatible)
     met = balanced_join(entries, pivots, "bucket", "inner").where(
         apart & compatible(F.col("pivot.traits"), F.col("traits"))
     )
-    return pick(met, one="pivot.id", other="id").distinct()
+    groups = {"one_group": "pivot.component", "other_group": "component"}
+    return pick(met, one="pivot.id", other="id", **groups).distinct()
 
 
 def _unsettled(entries: DataFrame, labels: DataFrame) -> DataFrame:
@@ -78,7 +88,6 @@ def _unsettled(entries: DataFrame, labels: DataFrame) -> DataFrame:
     ``open_pairs`` is 0 within the bucket's largest group, and the bucket's size outside it.
     """
     labelled = balanced_join(entries.select("bucket", "id", "traits"), labels, "id")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     buckets = (
         labelled.groupBy("bucket", "component")
         .count()
@@ -95,7 +104,10 @@ def _unsettled(entries: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _open_pairs(entries: DataFrame, compatible: Compatible) -> DataFrame:
-    """Pair the distinct traits first, so that a crowd of incompatible items is never paired up."""
+    """Each compatible pair of items in different groups, once, with the lower group first.
+
+    Distinct traits are paired first, so that a crowd of incompatible items is never paired up.
+    """
     outsiders = entries.where(F.col("open_pairs") > 0)
     partners = pick(
         entries, "bucket", their_traits="traits", their_id="id", their_group="component"
@@ -111,29 +123,27 @@ def _open_pairs(entries: DataFrame, compatible: Compatible) -> DataFrame:
         .join(partners, ["bucket", "their_traits"])
         .where(F.col("component") != F.col("their_group"))
     )
-    return pick(met, "component", "their_group", one="their_id", other="id").distinct()
+    ours = F.struct(*named(group="component", id="id"))
+    theirs = F.struct(*named(group="their_group", id="their_id"))
+    ends = pick(met, low=F.least(ours, theirs), high=F.greatest(ours, theirs))
+    groups = {"one_group": "low.group", "other_group": "high.group"}
+    return pick(ends, one="low.id", other="high.id", **groups).distinct()
 
 
 def _settle(labels: DataFrame, pairs: DataFrame, verify: Verify) -> DataFrame:
-    n_pairs, n_groups = pairs.agg(F.count("*"), F.approx_count_distinct("component")).first()
+    n_pairs, n_groups = pairs.agg(F.count("*"), F.approx_count_distinct("other_group")).first()
     if n_pairs > _FEW_PAIRS_PER_GROUP * n_groups:
-        scout = F.min(F.struct("their_group", "one", "other")).alias("scout")
-        scouts = pairs.groupBy("component").agg(scout).select("scout.one", "scout.other")
+        scout = F.min(F.struct("one_group", "one", "other")).alias("scout")
+        scouts = pairs.groupBy("other_group").agg(scout).select("other_group", "scout.*")
         labels = _extend(labels, verify(scouts))
-        for end in ("one", "other"):
-            pairs = lookup(pairs, end, labels, **{f"{end}_label": "component"})
-        pairs = pairs.where("coalesce(one_label, one) != coalesce(other_label, other)")
-    once = pick(pairs, one=F.least("one", "other"), other=F.greatest("one", "other")).distinct()
-    return _extend(labels, verify(once))
+        pairs = (
+            pairs.select("one", "other")
+            .transform(lookup, "one", labels, one_group="component")
+            .transform(lookup, "other", labels, other_group="component")
+            .where("one_group != other_group")
+        )
+    return _extend(labels, verify(pairs))
 
 
 def _extend(labels: DataFrame, links: DataFrame) -> DataFrame:
-    links = materialize(links.select("one", "other"))
-    if links.isEmpty():
-        return labels
-    return connected_components(links.unionByName(pick(labels, one="component", other="id")))
-
-
-def _smallest_ids(labels: DataFrame) -> DataFrame:
-    smallest = labels.groupBy("component").agg(F.min("id").alias("smallest"))
-    return pick(balanced_join(labels, smallest, "component"), "id", component="smallest")
+    return merge_components(labels, pick(links, one="one_group", other="other_group"))
