@@ -3,6 +3,9 @@
 Each step is a round-robin of one-versus-one linear support vector machines on hashed byte n-grams.
 The machines within a family see only their two languages, so they learn what tells close relatives
 apart instead of what they have in common.
+
+The machines only say which learnt language is nearest. Whether a text is in any of them is told by
+its fit: how likely its n-grams are in a language, compared with that language's held-out examples.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from hireloom.operators.frames import pick
 UNDETERMINED = "und"
 MAX_EXAMPLES = 4000
 MIN_SCORE = 0.3
+# Held-out clean texts fit at about 1, and 999 in 1,000 above 0.4. Texts in an unlearnt language fit
+# at about 0, and 99 in 100 below 0.25. Random letters are below 0.
+MIN_FIT = 0.3
 
 # ISO 639-1 codes of closely related languages. Any other label is a family of its own.
 FAMILIES = {
@@ -51,6 +57,9 @@ _PENALTY = 2.0
 _EPOCHS = 8
 # Turns a margin into odds: a text right on a machine's margin is given 98 percent.
 _ODDS_PER_MARGIN = 4.0
+# The share of a language's n-grams that is left for names, quotes and whatever the examples lack.
+_UNSEEN_SHARE = 0.1
+_MIN_PROFILE_EXAMPLES = 20
 
 
 @dataclass(frozen=True)
@@ -85,10 +94,11 @@ class RoundRobin:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The machines between families, and those within each."""
+    """The machines between families, those within each, and the languages' n-gram profiles."""
 
     between: RoundRobin
     within: Mapping[str, RoundRobin]
+    profiles: Mapping[str, np.ndarray]
 
     def classify(self, text: str) -> tuple[str, str, float]:
         """The family, the language and a score from 0 to 1.
@@ -97,7 +107,22 @@ class LanguageModel:
         """
         if not self.within or not _has_letter(text):
             return UNDETERMINED, UNDETERMINED, 0.0
+        return self._decide(_features(text))
+
+    def recognises(self, text: str, min_score: float = MIN_SCORE, min_fit: float = MIN_FIT) -> bool:
+        """Whether the text has ``min_score``, and ``min_fit`` in some language.
+
+        A text that is placed in a language with too few examples for a profile needs no fit.
+        """
+        if not self.within or not _has_letter(text):
+            return False
         features = _features(text)
+        _, language, score = self._decide(features)
+        shares = np.square(features)
+        fits = (profile @ shares >= min_fit for profile in self.profiles.values())
+        return score >= min_score and (language not in self.profiles or any(fits))
+
+    def _decide(self, features: np.ndarray) -> tuple[str, str, float]:
         family, family_chance = self.between.decide(features)
         language, chance = self.within[family].decide(features)
         return family, language, family_chance * chance
@@ -133,7 +158,13 @@ def train_language_model(
         members.setdefault(family_of.get(label, label), {})[label] = np.flatnonzero(labels == label)
     pooled = {family: np.concatenate(list(rows.values())) for family, rows in members.items()}
     within = {family: RoundRobin.fit(features, rows) for family, rows in members.items()}
-    return LanguageModel(RoundRobin.fit(features, pooled), within)
+    profiles = {
+        label: _fit_profile(features[rows])
+        for languages in members.values()
+        for label, rows in languages.items()
+        if len(rows) >= _MIN_PROFILE_EXAMPLES
+    }
+    return LanguageModel(RoundRobin.fit(features, pooled), within, profiles)
 
 
 def language_of(model: LanguageModel, text: ColumnOrName = "text") -> Column:
@@ -150,16 +181,23 @@ def language_of(model: LanguageModel, text: ColumnOrName = "text") -> Column:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, min_fit: float = MIN_FIT
 ) -> DataFrame:
-    """The rows, unchanged, whose language is recognised with at least ``min_score``.
+    """The rows, unchanged, whose language is recognised with ``min_score`` and ``min_fit``.
 
     Texts without a letter always go. A model that has learnt nothing rejects no other text.
     """
     lettered = docs.where(whole_text().rlike(r"\p{L}"))
     if not model.within:
         return lettered
-    return lettered.where(language_of(model)["score"] >= min_score)
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def recognised(texts: pa.Array) -> pa.Array:
+        verdicts = [model.recognises(text, min_score, min_fit) for text in each_value(texts)]
+        return pa.array(verdicts, pa.bool_())
+
+    return lettered.where(recognised.asNondeterministic()(whole_text()))
 
 
 def _balanced_sample(labelled: DataFrame, max_examples: int) -> DataFrame:
@@ -195,6 +233,17 @@ def _features(text: str) -> np.ndarray:
     return np.sqrt(counts.astype(np.float32) / np.float32(counts.sum()))
 
 
+def _fit_profile(examples: np.ndarray) -> np.ndarray:
+    """Each n-gram's log odds against chance, scaled so that the median held-out example gets 1."""
+
+    def log_odds(shares: np.ndarray) -> np.ndarray:
+        return np.log((1 - _UNSEEN_SHARE) * _FEATURES * shares.mean(axis=0) + _UNSEEN_SHARE)
+
+    shares = np.square(examples, dtype=np.float32)
+    typical = np.median(shares[1::2] @ log_odds(shares[::2]))
+    return log_odds(shares) / max(typical, np.finfo(np.float32).eps)
+
+
 def _fit_svm(features: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
     """Minimise the hinge loss by dual coordinate descent (Hsieh et al., 2008) on unit vectors."""
     rows = np.concatenate([positive, negative])

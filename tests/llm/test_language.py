@@ -2,9 +2,11 @@
 
 import zlib
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
+from corpus_pipeline import identify_language
 from hireloom.llm.jobs import identify_languages
 from hireloom.llm.language import keep_identified, language_of, train_language_model
 from tests.llm.corpora import ODD_ROWS, documents, words
@@ -74,6 +76,19 @@ def test_the_filter_drops_what_it_cannot_place(spark, model):
     assert sorted(by_key(kept, "doc_id", "text")) == list(range(6))
 
 
+@pytest.mark.parametrize("learnt", [("da",), ("da", "es"), ("da", "sv", "es", "pt")])
+def test_the_pipeline_stage_drops_junk_and_unlearnt_languages(spark, learnt):
+    random = Random(5)
+    clean = [row for row in labelled(5, 40) if row[2] in learnt]
+    unseen = [(1000 + doc_id, text) for doc_id, text, lang in labelled(6, 10) if lang in learnt]
+    # The junk and the foreign texts are made up for the test.
+    alphabets = [list(ascii_lowercase), SYLLABLES["xx"], "ku ha zu wi ty bo".split()]
+    strange = [" ".join(words(random, 40, alphabet)) for alphabet in alphabets * 10]
+    docs = documents(spark, [*clean, *unseen, *enumerate(strange, 2000)])
+    kept = by_key(identify_language(spark, docs, "unused"), "doc_id", "text")
+    assert set(kept) == {row[0] for row in clean + unseen}
+
+
 def test_without_labels_nothing_is_determined_and_no_lettered_text_dropped(spark):
     blank = train_language_model(documents(spark, []))
     assert blank.classify("words") == ("und", "und", 0)
