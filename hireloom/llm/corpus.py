@@ -19,6 +19,13 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def words_of(text: ColumnOrName) -> Column:
+    """The pieces of a text between ASCII white space."""
+    for separator in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id``, as a long, and the `whole_text`."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

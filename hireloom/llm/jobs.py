@@ -1,28 +1,32 @@
-"""The corpus operators as jobs on the ``documents`` table of a folder, with production settings."""
+"""The corpus operators as jobs on the tables of a folder, with production settings."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.llm.corpus import read_documents
+from hireloom.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
+from hireloom.llm.corpus import read_documents, words_of
 from hireloom.llm.exact_dedup import mark_duplicates
 from hireloom.llm.jaccard import Similarity, similarity_groups
 from hireloom.llm.language import language_of, train_language_model
 from hireloom.llm.line_dedup import dedup_lines
 from hireloom.llm.packing import cut_pieces, place_pieces
+from hireloom.llm.periodic_runs import find_runs
 from hireloom.llm.pii.patterns import KINDS
 from hireloom.llm.pii.scan import personal_data, train_tagger
+from hireloom.llm.prefix_trie import PrefixTrie, build_trie, with_end_checksums
 from hireloom.llm.quality import fit_log_ratios, importance_weights, resample, target_documents
 from hireloom.llm.sentence_pieces import encode_documents
 from hireloom.llm.token_store import write_token_store
-from hireloom.llm.tokenizing import tokenize, vocabulary_path
+from hireloom.llm.tokenizing import ID_TYPE, tokenize, vocabulary_path
 from hireloom.operators.frames import pick
 from hireloom.sources.database import Database
 from hireloom.sources.release import target_or_default
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_END_ID = 1
 STORE_END_ID = 2
 
@@ -115,6 +119,53 @@ def select_by_quality(spark: SparkSession, source: str, *, seed: int = 0) -> Dat
     return resample(weights, round(share * docs.count()), seed)
 
 
+def shared_conversation_prefixes(spark: SparkSession, source: str) -> DataFrame:
+    """List every distinct opening of the ``conversations``, with what caching it would save."""
+    return trie_report(build_trie(Database(spark, source)["conversations"]))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node, named by its smallest conversation and its depth, with its counts and ends."""
+    counts = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    return pick(
+        with_end_checksums(trie), "conv_id", "depth", "parent_conv_id", *counts, "ends_sha256"
+    )
+
+
+def round_trip_byte_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """Encode every document to byte-level BPE ids, decode those, and checksum both results."""
+    ranks = vocabulary_path(BYTE_PAIR_RANKS)
+    return pick(
+        encode_byte_pairs(read_documents(spark, source), ranks),
+        "doc_id",
+        n_tokens=(F.length("ids") / ID_TYPE.itemsize).cast("long"),
+        ids_sha256=F.sha2("ids", 256),
+        decoded_sha256=F.sha2(decode_byte_pairs("ids", ranks), 256),
+    )
+
+
+def find_periodic_runs(spark: SparkSession, source: str) -> DataFrame:
+    """Show for every document how many stretches of it go round in a loop, and the longest."""
+    return run_report(find_runs(read_documents(spark, source)))
+
+
+def run_report(found: DataFrame) -> DataFrame:
+    """Sum `find_runs` up: the first longest run, and checksums of all runs and the kept words."""
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    fields = ("start", "length", "period")
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", *map(r.getField, fields)))
+    return pick(
+        found.withColumn("longest", longest),
+        "doc_id",
+        n_runs=F.array_size("runs").cast("long"),
+        **{name: f"longest.{name}" for name in fields},
+        exponent_milli=F.expr("1000 * longest.length div longest.period"),
+        runs_sha256=F.sha2(F.array_join(lines, ""), 256),
+        collapsed_sha256=F.sha2(F.array_join(words_of("collapsed"), " "), 256),
+    )
+
+
 def _occurrences(values: Column, wanted: str | bool) -> Column:
     return F.array_size(F.filter(values, lambda value: value == wanted)).cast("long")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Iterable
 from functools import cache
+from hashlib import sha256
 from random import Random
 
 import numpy as np
@@ -94,3 +95,8 @@ def library_ids(text: str | None, end_id: int, name: str = WORD_VOCABULARY) -> l
 def packed(ids: Iterable[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     return np.array(ids, "<u4").tobytes()
+
+
+def checksum(content: bytes) -> str:
+    """The SHA-256 in lower-case hex."""
+    return sha256(content).hexdigest()
