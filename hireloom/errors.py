@@ -3,3 +3,7 @@
 
 class IntegrityError(RuntimeError):
     """The data breaks a rule that the job must uphold."""
+
+
+class UnreadableExport(ValueError):
+    """The files of an export are damaged, or are not of the format that their name promises."""

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import all_set, any_set, sort_key
+from hireloom.functions.columns import all_set, any_set, named, sort_key
 from hireloom.functions.ids import composite_key, derived_id
 from hireloom.functions.text import is_blank
-from hireloom.functions.times import epoch_minute
+from hireloom.functions.times import MINUTES_PER_DAY, epoch_minute
 from hireloom.model.tables import (
     APPLICATIONS,
     BOOKING_REQUESTS,
@@ -25,7 +25,7 @@ from hireloom.model.tables import (
 )
 from hireloom.operators.admission import first_come_losers
 from hireloom.operators.frames import add_columns, append_rows, pick
-from hireloom.operators.joins import balanced_join, lookup, needed_by, without
+from hireloom.operators.joins import balanced_join, lookup, without
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
@@ -39,6 +39,8 @@ _CLAIMS = {
     "slot_key": ["slot_key"],
     "room_minute": ["room_id", "minute"],
 }
+_HOLDER_COLUMNS = {"id": "string", "airtable_id": "string", "created_at": "timestamp", **CREATED_BY}
+_CLAIM_COLUMNS = [*(name for name in _ARGUMENTS if name != "vendor_id"), *_HOLDER_COLUMNS]
 
 # Per sort of claim, a table with one row for each claim that is held, and its `holder`.
 Holders = dict[str, DataFrame]
@@ -48,17 +50,24 @@ def _with_minute(rows: DataFrame) -> DataFrame:
     return rows.withColumn("minute", epoch_minute("scheduled_at"))
 
 
-def sharing_a_claim(screenings: DataFrame, requests: DataFrame) -> DataFrame:
-    """What `stored_holders` needs of the screenings that may share a claim with a few requests.
+def claims_of(rows: DataFrame) -> DataFrame:
+    """One row per claim of the screenings or requests: its hash as ``claim``, and its ``day``.
 
-    It takes one scan of their key columns, and shuffles only the screenings that it finds.
+    A slot key has no day. Of the other columns, each row has just those set that `stored_holders`
+    needs for its sort of claim.
     """
-    hashes = (F.when(all_set(*key), F.xxhash64(*key)) for key in _CLAIMS.values())
-    claims = F.explode(F.array(*hashes))
-    columns = ("id", "airtable_id", "created_at", *_ARGUMENTS)
-    held = pick(_with_minute(screenings), *columns, claim=claims)
-    asked = pick(_with_minute(requests), claim=claims)
-    return needed_by(held, "claim", asked, "claim").select(*columns).distinct()
+    rows = _with_minute(add_columns(rows, _HOLDER_COLUMNS))
+
+    def described(sort: str, key: list[str]) -> Column:
+        timed = "minute" in key
+        kept = [*key, *["scheduled_at"] * timed, *(_HOLDER_COLUMNS if sort == "booking" else ())]
+        cells = {name: name if name in kept else F.lit(None) for name in _CLAIM_COLUMNS}
+        day = F.floor(F.col("minute") / MINUTES_PER_DAY) if timed else F.lit(None)
+        claim = F.xxhash64(F.lit(sort), *key)
+        return F.when(all_set(*key), F.struct(*named(claim=claim, day=day, **cells)))
+
+    claims = F.array(*(described(sort, key) for sort, key in _CLAIMS.items()))
+    return rows.select(F.inline(claims)).where("claim IS NOT NULL")
 
 
 def stored_holders(screenings: DataFrame) -> Holders:

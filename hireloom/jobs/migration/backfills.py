@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,7 +166,7 @@ def patch_name(table: str) -> str:
 def write_patches(tables: Tables, out: Release, migration: Sequence[Backfill]) -> None:
     """Write each table's patch."""
     for step in migration:
-        out.write(patch_name(step.table), plan_backfill(tables, step))
+        out.write(patch_name(step.table), partial(plan_backfill, tables, step))
 
 
 def write_patch_counts(out: Release, migration: Sequence[Backfill]) -> None:
@@ -178,10 +179,18 @@ def patched_tables(
     tables: Tables, patches: Tables, migration: Sequence[Backfill]
 ) -> dict[str, DataFrame]:
     """The migration's tables with their written patches applied."""
-    return {
-        step.table: apply_backfill(tables, step, patches[patch_name(step.table)])
-        for step in migration
-    }
+    return {step.table: _patched(tables, patches, step) for step in migration}
+
+
+def _patched(tables: Tables, patches: Tables, step: Backfill) -> DataFrame:
+    return apply_backfill(tables, step, patches[patch_name(step.table)])
+
+
+def _write_migration(tables: Tables, out: Release, migration: Sequence[Backfill]) -> None:
+    """Write the patches, each table as soon as its own patch is there, and the counts."""
+    write_patches(tables, out, migration)
+    out.write_all({step.table: partial(_patched, tables, out, step) for step in migration})
+    write_patch_counts(out, migration)
 
 
 def _changes(published: Tables, migration: Sequence[Backfill]) -> DataFrame:
@@ -190,18 +199,14 @@ def _changes(published: Tables, migration: Sequence[Backfill]) -> DataFrame:
 
 
 def _normalization_step(tables: Tables, out: Release) -> None:
-    write_patches(tables, out, CANONICAL_COLUMNS)
-    out.write_all(patched_tables(tables, out, CANONICAL_COLUMNS))
-    write_patch_counts(out, CANONICAL_COLUMNS)
-    out.write(ORPHANS, orphans(out, _CANONICAL_REFERENCES))
-    out.write(UNIQUE_DECLARATIONS, unique_declarations(out, _CANONICAL_KEYS))
-    out.write(FAILED_CHECKS, failed_checks(out, _CANONICAL_CHECKS))
+    _write_migration(tables, out, CANONICAL_COLUMNS)
+    out.write(ORPHANS, partial(orphans, out, _CANONICAL_REFERENCES))
+    out.write(UNIQUE_DECLARATIONS, partial(unique_declarations, out, _CANONICAL_KEYS))
+    out.write(FAILED_CHECKS, partial(failed_checks, out, _CANONICAL_CHECKS))
 
 
 def _move_step(tables: Tables, out: Release) -> None:
-    write_patches(tables, out, MOVED_COLUMNS)
-    out.write_all(patched_tables(tables, out, MOVED_COLUMNS))
-    write_patch_counts(out, MOVED_COLUMNS)
+    _write_migration(tables, out, MOVED_COLUMNS)
     unfilled = unfilled_cells(out[patch_name(APPLICATIONS)])
     out.write(OVERSIZED_COSTS, unfilled.where("column_name = 'candidate_cost'"))
     out.write(ORPHANS, orphans(out, SCREENER_REFERENCES))

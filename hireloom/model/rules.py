@@ -24,6 +24,7 @@ from hireloom.model.tables import (
     INTERVIEW_ROUNDS,
     KEYED_RESULTS,
     MASTERS,
+    ONBOARDING_EVENTS,
     OPENING_LOCATIONS,
     OPENINGS,
     PROFILES,
@@ -34,6 +35,7 @@ from hireloom.model.tables import (
     ROOM_VENDORS,
     ROOMS,
     SCREENINGS,
+    SELECTIONS,
     SESSIONS,
     SLOT_OVERRIDES,
     STATUSES,
@@ -67,6 +69,18 @@ UNIQUE_KEYS = (
 
 DIFFICULTY_LEVELS = ("easy", "moderate", "difficult")
 
+# The allowed types of onboarding event; "bgv" is the background check.
+MILESTONES = (
+    "vendor_onboarding",
+    "internal_onboarding",
+    "client_onboarding",
+    "end_client_onboarding",
+    "bgv",
+    "bgv_doc_submission",
+    "sow_signing",
+    "crc_confirmation",
+)
+
 RATING_RANGES = (
     in_range(RATINGS, "overall_rating", 1, 5),
     in_range(RATINGS, "pre_screening_ai_rating", 0, 5),
@@ -86,6 +100,7 @@ REQUIRED_COLUMNS = {
     STATUSES: ("id", "domain", "code", "label"),
     RANKING_JOBS: ("id", "jd"),
     CAPTIONS: ("screening_id",),
+    ONBOARDING_EVENTS: ("id",),
 }
 
 CHECKS = (
@@ -175,7 +190,11 @@ ADDED_REFERENCES = (
     *_owned_by(KEYED_RESULTS, skill_id=_SKILL),
     *_owned_by(UNIFIED_ASSESSMENTS, profile_id=Parent(PROFILES), skill_id=_SKILL),
     Reference(UNIFIED_ASSESSMENTS, "application_id", Parent(APPLICATIONS), OnDelete.SET_NULL),
+    *_owned_by(SELECTIONS, application_id=Parent(APPLICATIONS)),
+    *_owned_by(ONBOARDING_EVENTS, selected_id=Parent(APPLICATIONS)),
 )
+# Onboarding events are held to their references only once they have been given their selections.
+_ENFORCED_WITH = {ONBOARDING_EVENTS: SELECTIONS}
 
 
 def added_references(tables: Tables, *parents: str) -> list[Reference]:
@@ -184,7 +203,7 @@ def added_references(tables: Tables, *parents: str) -> list[Reference]:
         reference
         for reference in ADDED_REFERENCES
         if (not parents or reference.parent.table in parents)
-        and reference.table in tables
+        and _ENFORCED_WITH.get(reference.table, reference.table) in tables
         and reference.column in tables[reference.table].columns
     ]
 

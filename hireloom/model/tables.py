@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Tables = Mapping[str, DataFrame]
 
@@ -24,6 +26,7 @@ MASTERS = "master_records"
 STATUSES = "status_config"
 RANKING_JOBS = "ranking_jobs"
 CAPTIONS = "screening_transcripts"
+ONBOARDING_EVENTS = "onboarding_events"
 
 # Kept inside rooms.slot_overrides until the first sync gives them a table of their own.
 SLOT_OVERRIDES = "screening_slot_overrides"
@@ -39,6 +42,7 @@ QUESTIONS = "opening_skill_question"
 ANSWERS = "opening_assessment_answer"
 KEYED_RESULTS = "opening_assessment_result"
 UNIFIED_ASSESSMENTS = "candidate_skill_assessments"
+SELECTIONS = "selected_candidates"
 
 # Where a job records how the tables it publishes stand against their rules.
 UNIQUE_DECLARATIONS = "unique_declarations"
@@ -126,18 +130,26 @@ CORE_SCHEMAS = {
         sort_order smallint, created_at timestamp""",
 }
 
-# A database has all the core tables, but may do without these two.
+# A database has all the core tables, but may do without these three.
 SCHEMAS = {
     **CORE_SCHEMAS,
     RANKING_JOBS: """
         id bigint, openings_id string, jd string, to_rank array<string>, created_at timestamp""",
     CAPTIONS: "screening_id string, transcript string",
+    ONBOARDING_EVENTS: """
+        id string, selected_id string, event_type string, event_date date, status string,
+        notes string, created_at timestamp, updated_at timestamp""",
 }
 
 APPLICATION_KEY = ("profiles_database_id", "openings_id", "vendor_id")
 ASSIGNMENT_KEY = ("screener_id", "application_id", "role")
 
-_COMPOSITE_KEYS = {
+_KEYS_OTHER_THAN_ID = {
+    BOOKING_REQUESTS: ("request_id",),
+    CHANGES: ("change_id",),
+    CAPTIONS: ("screening_id",),
+    SELECTIONS: ("application_id",),
+    ONBOARDING_EVENTS: ("selected_id", "event_type"),
     ASSIGNMENTS: ASSIGNMENT_KEY,
     OPENING_LOCATIONS: ("openings_id", "location_id"),
     VENDOR_OPENINGS: ("openings_id", "vendor_id"),
@@ -151,9 +163,15 @@ _COMPOSITE_KEYS = {
 INITIAL_STATUS = "Candidate Created"
 
 
+@cache
+def declared_schema(table: str) -> StructType:
+    """The columns and types that a table is declared with."""
+    return StructType.fromDDL(SCHEMAS[table])
+
+
 def primary_key(table: str) -> tuple[str, ...]:
     """The columns that identify a row of ``table``."""
-    return _COMPOSITE_KEYS.get(table, ("id",))
+    return _KEYS_OTHER_THAN_ID.get(table, ("id",))
 
 
 def row_key(table: str) -> Column:

@@ -17,8 +17,10 @@ from hireloom.functions.casts import as_text
 from hireloom.functions.columns import ColumnOrName, any_of, any_set, named
 from hireloom.model.tables import Tables
 from hireloom.operators.frames import add_columns, number_as_text, one_row_each, pick
-from hireloom.operators.joins import lookup, lookup_texts, never_broadcast, sifted
+from hireloom.operators.joins import lookup, never_broadcast
 from hireloom.operators.links import resolve_names
+from hireloom.operators.sieves import lookup_texts, sift
+from hireloom.sources.sizes import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,8 @@ def _with_sources(tables: Tables, backfill: Backfill, presence_only: bool = Fals
         if wanted and presence_only:
             marks = {local: F.when(F.isnotnull(name), True) for local, name in wanted.items()}
             rows = lookup(rows, column, parents, **marks)
+        elif wanted and fits_broadcast(offered := pick(parents, "id", **wanted)):
+            rows = lookup(rows, column, F.broadcast(offered), *wanted)
         elif wanted:
             needed = _needed_cells(parents, wanted, pick(flagged, *flags, id=column), backfill)
             rows = lookup(rows, column, never_broadcast(needed), *wanted)
@@ -110,7 +114,11 @@ def _needed_cells(
         for local in wanted
     }
     cells = {local: F.when(F.col(f"_needs_{local}"), F.col(name)) for local, name in wanted.items()}
-    return pick(sifted(parents, "id", children, **lacking), "id", **cells).where(any_set(*cells))
+
+    def emptied(flagged: DataFrame) -> DataFrame:
+        return pick(flagged, "id", **cells).where(any_set(*cells))
+
+    return sift(parents, "id", children, emptied, **lacking)
 
 
 def _existing_sources(rows: DataFrame, fill: Fill) -> list[ColumnOrName]:

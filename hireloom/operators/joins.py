@@ -13,13 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import ColumnOrName, or_zero
+from hireloom.functions.columns import ColumnOrName
 from hireloom.operators.frames import pick
-from hireloom.session import broadcast_bytes, shuffle_partitions, task_rows
+from hireloom.session import shuffle_partitions, task_rows
 
 _MAX_PARTITIONS = 2**31 - 1
 _SIEVE_WORDS = 1 << 20
-_CELL_BYTES = 16
 
 
 def balanced_join(
@@ -76,18 +75,20 @@ def needed_by(table: DataFrame, key: str, batch: DataFrame, column: str) -> Data
     return matching(table, key, pick(batch, id=column).distinct())
 
 
-def sifted(rows: DataFrame, column: str, keys: DataFrame, **wanted: Column) -> DataFrame:
+def sifted(
+    rows: DataFrame, column: str, keys: DataFrame, words: int = _SIEVE_WORDS, /, **wanted: Column
+) -> DataFrame:
     """Add a flag per keyword, false only if no ``id`` in ``keys`` that meets it equals ``column``.
 
     This thins a wide table out before a join, without shuffling it. The keys travel as a Bloom
-    filter of at most 2**20 longs per flag; the more there are, the more flags are needlessly true.
+    filter of at most ``words`` longs per flag, which `hireloom.operators.sieves` sizes and shards.
     """
 
     def place(key: str) -> tuple[Column, Column]:
         digest = F.xxhash64(F.col(key).cast("string"))
         shifts = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
-        return F.shiftrightunsigned(digest, 32) % _SIEVE_WORDS, reduce(Column.bitwiseOR, bits)
+        return F.shiftrightunsigned(digest, 32) % words, reduce(Column.bitwiseOR, bits)
 
     word, bits = place("id")
     sieve = keys.groupBy(word.alias("_word")).agg(
@@ -99,22 +100,6 @@ def sifted(rows: DataFrame, column: str, keys: DataFrame, **wanted: Column) -> D
     return joined.withColumns(flags).drop("_word")
 
 
-def lookup_texts(rows: DataFrame, few: DataFrame) -> DataFrame:
-    """Add the other columns of the few rows that share an ``id`` with those of a wide table.
-
-    They are broadcast if their measured, uncompressed size allows it. Otherwise only the wide rows
-    that may have a partner are shuffled, and the rest pass straight through.
-    """
-    texts = (or_zero(F.octet_length(name)) for name, kind in few.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_CELL_BYTES * len(few.columns)).cast("long"))
-    if few.agg(or_zero(F.sum(row_bytes))).first()[0] <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(few), "id", "left")
-    marked = sifted(rows, "id", few, _likely=F.lit(True))
-    joined = marked.where("_likely").join(never_broadcast(few), "id", "left")
-    passed = marked.where("NOT _likely")
-    return joined.unionByName(passed, allowMissingColumns=True).drop("_likely")
-
-
 def _filter_by_keys(
     rows: DataFrame, column: str, keys: DataFrame, by: ColumnOrName, how: str
 ) -> DataFrame:

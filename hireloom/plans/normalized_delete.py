@@ -71,5 +71,5 @@ def normalized_cascade_delete(
     the five built tables, and whether it was ``deleted``.
     """
     after = run_plan(spark, source, target, {"normalize": _normalize}, _delete)
-    fates = {table: _fates(after.source, after, table) for table in _ROW_NAMES}
+    fates = {table: _fates(after.origin, after, table) for table in _ROW_NAMES}
     return stack_labelled("table_name", fates)

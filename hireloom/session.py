@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 HOT_GROUP_ROWS_SETTING = "spark.hireloom.hotGroupRows"
 TASK_ROWS_SETTING = "spark.hireloom.taskRows"
+SIEVE_KEYS_SETTING = "spark.hireloom.sieveKeys"
+PARTITION_BYTES_SETTING = "spark.hireloom.partitionBytes"
 
 # Without this, adaptive execution leaves a skewed join whole if splitting it costs a shuffle.
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -49,6 +51,16 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "200000"))
 
 
+def sieve_keys(spark: SparkSession) -> int:
+    """The number of keys that one broadcast Bloom filter holds. It never changes a result."""
+    return int(spark.conf.get(SIEVE_KEYS_SETTING, "4000000"))
+
+
+def partition_bytes(spark: SparkSession) -> int:
+    """The size of the partitions in which a stream looks keys up. It never changes a result."""
+    return int(spark.conf.get(PARTITION_BYTES_SETTING, str(16 << 20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session sizes a shuffle for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
-from hireloom.model.tables import SCHEMAS
+from hireloom.model.tables import SCHEMAS, declared_schema
 from hireloom.operators.frames import stack
 from hireloom.operators.joins import without
 from hireloom.session import split_skewed_joins
 from hireloom.sources import files
+from hireloom.sources.partitions import PARTITION_COLUMNS, Layer
 
-PUBLISHED_FOLDER = "tables"
 MANIFEST = "_manifest.json"
+BATCHES_FOLDER = "batches"
 _SUFFIX = ".parquet"
 
 
@@ -30,36 +30,25 @@ def table_path(folder: str, name: str) -> str:
 
 def is_published(spark: SparkSession, target: str) -> bool:
     """Whether a job has published its tables in ``target``."""
-    return files.exists(spark, f"{target}/{PUBLISHED_FOLDER}/{MANIFEST}")
+    return files.exists(spark, f"{target}/{MANIFEST}")
 
 
-def batch_folder(target: str, number: int) -> str:
-    """Where a stream publishes its batch of that number."""
-    return f"{target}/batches/{number:012d}"
-
-
-def _newest_batch(spark: SparkSession, target: str) -> str | None:
-    """The folder of a stream's last finished batch, found by bisection instead of a listing."""
-
-    def missing(number: int) -> bool:
-        return not is_published(spark, batch_folder(target, number))
-
-    beyond = 0
-    while not missing(beyond):
-        beyond = 2 * beyond + 1
-    finished = bisect_left(range(beyond), True, key=missing)
-    return batch_folder(target, finished - 1) if finished else None
+def newest_batch(spark: SparkSession, target: str) -> str | None:
+    """The folder of the last batch that a stream has finished in ``target``, if any."""
+    names = reversed(files.children(spark, f"{target}/{BATCHES_FOLDER}"))
+    folders = (f"{target}/{BATCHES_FOLDER}/{name}" for name in names)
+    return next((folder for folder in folders if is_published(spark, folder)), None)
 
 
 @dataclass(frozen=True)
 class Layers:
-    """What lies beneath the files of a table that a stream writes a layer at a time.
+    """The ``parts`` of a table that a stream writes a layer at a time, oldest first.
 
-    ``below`` has the paths of the earlier layers, oldest first, which rest on the source's table if
-    ``on_source``. With a ``key``, a row replaces those of its key in lower layers.
+    They rest on the source's table if ``on_source``. With a ``key``, a row replaces those of its
+    key in lower layers.
     """
 
-    below: Sequence[str] = ()
+    parts: Sequence[Layer] = ()
     key: str | None = None
     on_source: bool = False
 
@@ -80,82 +69,115 @@ class Database(Mapping[str, DataFrame]):
 
     The folder either holds ``<table>.parquet`` entries or is the target of an earlier job. A job
     writes only the tables it changes, so the others are read from that job's own source. A stream's
-    target gives the tables as of the last batch that had finished when it was opened.
+    target gives the tables as of the last ``batch`` that had finished when it was opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         split_skewed_joins(spark)
         self.spark = spark
-        self.folder = files.qualified(spark, _newest_batch(spark, str(folder)) or str(folder))
+        self.folder = files.qualified(spark, newest_batch(spark, str(folder)) or str(folder))
         self._frames: dict[str, DataFrame] = {}
-        self._manifest = {"source": None, "source_state": None, "schemas": {}, "layers": {}}
+        self._listed: dict[str, DataFrame] = {}
+        self._manifest = {"schemas": {}, "layers": {}}
         if is_published(spark, self.folder):
-            text = files.read_text(spark, f"{self.folder}/{PUBLISHED_FOLDER}/{MANIFEST}")
-            self._manifest |= json.loads(text)
+            self._manifest = json.loads(files.read_text(spark, f"{self.folder}/{MANIFEST}"))
+        self.batch: int | None = self._manifest.get("batch")
+        self.written: list[str] = list(self._manifest["schemas"])
 
     @cached_property
     def source(self) -> Database | None:
-        """The database that the publishing job read; None for a plain folder."""
-        folder = self._manifest["source"]
+        """The database that has the tables which were not `written` here; None for a plain one."""
+        folder = self._manifest.get("source")
         return None if folder is None else type(self)(self.spark, folder)
 
+    @cached_property
+    def origin(self) -> Database:
+        """The database that the publishing job read: its source, or a stream's batch upon that."""
+        return type(self)(self.spark, self._manifest["origin"])
+
     @cached_property
     def state(self) -> str:
         """A digest that changes when files of the tables are added, removed or replaced."""
         if self.source is None:
             parts = [(name, files.stamp(self.spark, self.path(name))) for name in self]
         else:
-            manifest = f"{self.folder}/{PUBLISHED_FOLDER}/{MANIFEST}"
-            parts = [self.source.state, files.stamp(self.spark, manifest)]
+            parts = [self.source.state, files.stamp(self.spark, f"{self.folder}/{MANIFEST}")]
         return sha256(json.dumps(parts).encode()).hexdigest()
 
-    def require_made_from(self, source: Database) -> None:
-        """Raise `FileExistsError` unless a resumable job made this from the source as it is now."""
-        made_from = self._manifest["source"]
-        if made_from != source.folder:
+    def made_from(self, origin: Database) -> Database:
+        """Use the origin as it is open already, which saves listing its tables' files again."""
+        self.origin = origin
+        self.source = origin if origin.batch is None else origin.source
+        return self
+
+    def keep_listings(self, earlier: Database) -> None:
+        """Take over the file listings of the layers that an earlier batch had as well."""
+        self._listed = {path: earlier._listed[path] for path in self.paths & earlier._listed.keys()}
+
+    def require_made_from(self, origin: Database) -> None:
+        """Raise `FileExistsError` unless a resumable job made this from the origin as it is now."""
+        made_from = self._manifest["origin"]
+        if made_from != origin.folder:
             raise FileExistsError(f"{self.folder} holds the result of a run on {made_from}")
-        if self._manifest["source_state"] != source.state:
+        if self._manifest["origin_state"] != origin.state:
             raise FileExistsError(f"{made_from} has changed since {self.folder} was made from it")
 
+    @property
+    def paths(self) -> set[str]:
+        """The folders of all layers of the tables that were written here."""
+        return {part.path for name in self.written for part in self.layers(name).parts}
+
     def path(self, name: str) -> str:
         """The path of the table's files, or of its newest layer."""
         if self.source is None:
             return table_path(self.folder, name)
-        if name in self._manifest["schemas"]:
-            return table_path(f"{self.folder}/{PUBLISHED_FOLDER}", name)
+        if name in self.written:
+            return table_path(f"{self.folder}/{self._manifest['tables']}", name)
         return self.source.path(name)
 
     def layers(self, name: str) -> Layers:
-        """What lies beneath the `path` of a table that was written here."""
-        return Layers(**self._manifest["layers"].get(name, {}))
-
-    def read(self, name: str, path: str) -> DataFrame:
-        """The files at a path, with the columns of the table."""
-        schema = self._known_schema(name)
-        return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(path)
-
-    def _known_schema(self, name: str) -> StructType | str | None:
+        """The layers of a table that was written here. Most tables are a single one."""
+        stored = self._manifest["layers"].get(name)
+        if stored is None:
+            return Layers([Layer(self.path(name))])
+        return Layers(**stored | {"parts": [Layer(**part) for part in stored["parts"]]})
+
+    def read(self, name: str, layer: Layer, partitions: Column | None = None) -> DataFrame:
+        """The rows of one layer of a table, or of those of its ``partitions`` that pass a test."""
+        if layer.path not in self._listed:
+            schema = self._known_schema(name)
+            if layer.pool:
+                places = (StructField(column, LongType()) for column in PARTITION_COLUMNS)
+                schema = StructType([*schema, *places])
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            self._listed[layer.path] = reader.parquet(layer.path)
+        rows = self._listed[layer.path]
+        if not layer.pool:
+            return rows
+        return (rows if partitions is None else rows.where(partitions)).drop(*PARTITION_COLUMNS)
+
+    def _known_schema(self, name: str) -> StructType | None:
         stored = self._manifest["schemas"].get(name)
         return None if stored is None else StructType.fromJson(stored)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.source is not None and name not in self._manifest["schemas"]:
+        if self.source is not None and name not in self.written:
             return self.source[name]
         if name not in self._frames:
             if name not in self:
                 raise KeyError(f"no table {name} in {self.folder}")
             layers = self.layers(name)
             base = [self.source[name]] if layers.on_source else []
-            own = [self.read(name, path) for path in (*layers.below, self.path(name))]
+            own = [self.read(name, part) for part in layers.parts]
             self._frames[name] = overlay(base + own, layers.key)
         return self._frames[name]
 
     def __contains__(self, name: object) -> bool:
-        return files.exists(self.spark, self.path(str(name)))
+        return name in self.written or files.exists(self.spark, self.path(str(name)))
 
     def __iter__(self) -> Iterator[str]:
         if self.source is not None:
-            return iter(sorted({*self._manifest["schemas"], *self.source}))
+            return iter(sorted({*self.written, *self.source}))
         entries = files.children(self.spark, self.folder)
         return (entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX))
 
@@ -170,5 +192,5 @@ class DeclaredTables(Database):
     unchanged before and after a migration.
     """
 
-    def _known_schema(self, name: str) -> StructType | str | None:
-        return SCHEMAS.get(name) or super()._known_schema(name)
+    def _known_schema(self, name: str) -> StructType | None:
+        return declared_schema(name) if name in SCHEMAS else super()._known_schema(name)

@@ -39,6 +39,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a path."""
+    return stamp(spark, path)[1]
+
+
 def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """The number of files below a path, their bytes and the time the path last changed."""
     file_system, location = _locate(spark, path)
@@ -72,27 +77,33 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def rename(spark: SparkSession, folder: str, destination: str) -> None:
-    """Give a folder a new path in one step, failing if something already lies there."""
-    file_system, old = _locate(spark, folder)
+def move_file(spark: SparkSession, path: str, destination: str) -> None:
+    """Move one file, failing if something already lies there.
+
+    Even where moving means copying, a single file appears at its destination whole or not at all.
+    """
+    file_system, old = _locate(spark, path)
     _, new = _locate(spark, destination)
     if file_system.exists(new):
         raise FileExistsError(destination)
     file_system.mkdirs(new.getParent())
     if not file_system.rename(old, new):
-        raise OSError(f"could not rename {folder} to {destination}")
+        raise OSError(f"could not move {path} to {destination}")
 
 
 class PrivateFolder:
     """A folder under a fresh random name. It is the only thing this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
         self.path = posixpath.join(parent, f"{prefix}-{uuid4().hex}")
         self._file_system, self._location = _locate(spark, self.path)
 
-    def remove(self) -> None:
-        """Remove the folder with everything written into it."""
-        self._file_system.delete(self._location, True)
+    def remove(self, part: str | None = None) -> None:
+        """Remove the folder with everything written into it, or just one path within it."""
+        if part is not None and not part.startswith(f"{self.path}/"):
+            raise ValueError(f"{part} lies outside {self.path}")
+        self._file_system.delete(_locate(self._spark, part or self.path)[1], True)
 
     def remove_at_exit(self) -> None:
         """Have the folder, which must exist by now, removed when the application ends."""

@@ -1,16 +1,19 @@
 """Publishing several tables together or not at all.
 
-A job's step writes into a staging folder. When every write and every check has succeeded, one
-rename turns that folder into ``<target>/tables``. Inputs are never changed or overwritten.
+A job's step writes into a folder of its own, where the tables then stay. When every write and every
+check has succeeded, one small file is put in place: the manifest that names this folder. Readers go
+by the manifest alone, so publishing needs no atomic folder rename and works on object stores.
+Inputs are never changed or overwritten.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +23,22 @@ from hireloom.errors import IntegrityError
 from hireloom.sources import files
 from hireloom.sources.database import (
     MANIFEST,
-    PUBLISHED_FOLDER,
     Database,
     Layers,
-    batch_folder,
     is_published,
+    newest_batch,
+    overlay,
     table_path,
 )
+from hireloom.sources.partitions import Layer, LookupKey, sized, write_layer
 from hireloom.sources.scratch import scratch_scope, shared_folder
+from hireloom.sources.sizes import estimated_bytes
 
 _CONCURRENT_ACTIONS = 8
 
+# A table, or a function that builds it while the step goes on.
+Rows = DataFrame | Callable[[], DataFrame]
+
 
 class Release(Mapping[str, DataFrame]):
     """The output of a step while it is being written.
@@ -44,7 +52,7 @@ class Release(Mapping[str, DataFrame]):
         self._source = source
         self._pool = pool
         self._actions: list[Future] = []
-        self._written: dict[str, tuple[Future, StructType]] = {}
+        self._written: dict[str, Future[StructType]] = {}
         self._layers: dict[str, Layers] = {}
         self._frames: dict[str, DataFrame] = {}
 
@@ -55,17 +63,43 @@ class Release(Mapping[str, DataFrame]):
         self._actions.append(future)
         return future
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Start writing a table."""
-        path = table_path(self.folder, name)
-        self._written[name] = self.submit(lambda: rows.write.parquet(path)), rows.schema
-
-    def write_layer(self, name: str, rows: DataFrame, layers: Layers) -> None:
-        """Start writing the newest layer of a table. Readers will see it on top of the others."""
-        self._layers[name] = layers
-        self.write(name, rows)
-
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def write(self, name: str, rows: Rows) -> None:
+        """Start writing a table. A function may look up only the tables started before this one."""
+
+        def write() -> StructType:
+            table = rows if isinstance(rows, DataFrame) else rows()
+            table.write.parquet(table_path(self.folder, name))
+            return table.schema
+
+        self._written[name] = self.submit(write)
+
+    def write_layer(
+        self,
+        name: str,
+        rows: DataFrame,
+        layers: Layers = Layers(),
+        by: LookupKey | None = None,
+        read: Callable[[Layer], DataFrame] | None = None,
+    ) -> None:
+        """Start writing rows on top of a table's ``layers``, to be looked up ``by`` a key.
+
+        The new layer takes in the layers below it, which ``read`` opens, until the next one is more
+        than twice its size. So there are few layers, which together are under twice the largest.
+        """
+
+        def write() -> StructType:
+            below, parts = list(layers.parts), [sized(rows)]
+            size = estimated_bytes(parts[0])
+            while below and below[-1].size <= 2 * size:
+                size += below[-1].size
+                parts.insert(0, read(below.pop()))
+            top = write_layer(overlay(parts, layers.key), table_path(self.folder, name), by, size)
+            self._layers[name] = replace(layers, parts=[*below, top])
+            return rows.schema
+
+        self._written[name] = self.submit(write)
+
+    def write_all(self, tables: Mapping[str, Rows]) -> None:
         """Start writing several tables."""
         for name, rows in tables.items():
             self.write(name, rows)
@@ -91,25 +125,32 @@ class Release(Mapping[str, DataFrame]):
         for action in self._actions:
             action.result()
 
-    def manifest(self, source_state: str | None) -> str:
-        """The JSON note that tells readers which tables are here and where the others lie."""
-        schemas = {name: schema.jsonValue() for name, (_, schema) in self._written.items()}
-        return json.dumps(
-            {
-                "source": self._source.folder,
-                "source_state": source_state,
-                "schemas": schemas,
-                "layers": {name: asdict(layers) for name, layers in self._layers.items()},
-            }
-        )
+    def finish(self) -> dict:
+        """Wait for everything, and return the manifest: which tables are here, and where the rest.
+
+        A stream's batch expires, so if the step has read one, its layers are carried over.
+        """
+        origin = source = self._source
+        if origin.batch is not None:
+            source = origin.source
+            for name in sorted(set(origin.written) - self._written.keys()):
+                layers = origin.layers(name)
+                rows = overlay([origin.read(name, part) for part in layers.parts], layers.key)
+                self.write_layer(name, rows, replace(layers, parts=()))
+        self.wait()
+        return {
+            "tables": posixpath.basename(self.folder),
+            "source": source.folder,
+            "origin": origin.folder,
+            "schemas": {name: write.result().jsonValue() for name, write in self._written.items()},
+            "layers": {name: asdict(layers) for name, layers in self._layers.items()},
+        }
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._written:
             return self._source[name]
         if name not in self._frames:
-            write, schema = self._written[name]
-            write.result()
-            reader = self._source.spark.read.schema(schema)
+            reader = self._source.spark.read.schema(self._written[name].result())
             self._frames[name] = reader.parquet(table_path(self.folder, name))
         return self._frames[name]
 
@@ -130,42 +171,41 @@ def target_or_default(spark: SparkSession, target: str | None) -> str:
     return files.PrivateFolder(spark, shared_folder(spark), "output").path
 
 
-def publish(tables: Database, target: str, step: Step, source_state: str | None = None) -> Database:
-    """Run ``step`` on ``tables`` and publish what it writes in ``target``.
+def publish(tables: Database, target: str, step: Step, **notes: object) -> Database:
+    """Run ``step`` on ``tables`` and publish what it writes in ``target``, with ``notes`` on it.
 
     Raises `FileExistsError`, before doing any work, if the target already holds published tables.
+    A run that is killed leaves a folder that no manifest names, and that the next run ignores.
     """
-    spark = tables.spark
-    if files.qualified(spark, target) == tables.folder:
+    spark, target = tables.spark, files.qualified(tables.spark, target)
+    if target == tables.folder:
         raise ValueError(f"{target} is the source; the target must be another folder")
-    destination = f"{target}/{PUBLISHED_FOLDER}"
-    if files.exists(spark, destination) or is_published(spark, batch_folder(target, 0)):
+    if is_published(spark, target) or newest_batch(spark, target):
         raise FileExistsError(f"{target} already holds published tables")
-    staging = files.PrivateFolder(spark, target, "staging")
+    folder = files.PrivateFolder(spark, target, "tables")
+    draft, marker, manifest = f"{folder.path}/_draft.json", f"{target}/{MANIFEST}", None
     try:
         with scratch_scope(), ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-            release = Release(tables, staging.path, pool)
+            release = Release(tables, folder.path, pool)
             step(tables, release)
-            release.wait()
-        files.write_text(spark, f"{staging.path}/{MANIFEST}", release.manifest(source_state))
-        files.rename(spark, staging.path, destination)
+            manifest = json.dumps({"origin_state": None, **release.finish(), **notes})
+        files.write_text(spark, draft, manifest)
+        files.move_file(spark, draft, marker)
     except BaseException:
-        staging.remove()
+        # A store may report a failure although the manifest has arrived. Then the tables are live.
+        if not (is_published(spark, target) and files.read_text(spark, marker) == manifest):
+            folder.remove()
         raise
-    published = Database(spark, target)
-    # The source is open already, which saves listing its tables' files again.
-    published.source = tables
-    return published
+    return Database(spark, target).made_from(tables)
 
 
 def publish_once(tables: Database, target: str, step: Step) -> Database:
     """Like `publish`, but take over the result of an earlier run on the same, unchanged tables."""
     if not is_published(tables.spark, target):
-        return publish(tables, target, step, tables.state)
+        return publish(tables, target, step, origin_state=tables.state)
     finished = Database(tables.spark, target)
     finished.require_made_from(tables)
-    finished.source = tables
-    return finished
+    return finished.made_from(tables)
 
 
 def run_step(spark: SparkSession, source: str, target: str | None, step: Step) -> Database:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from itertools import chain
 from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and read them back from a written table.
 
     This cuts the lineage, and gives the optimizer a true size to choose join strategies by. The
     table lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    return _write(rows, _scope.get())
+    return _write([rows], _scope.get(), partition_by)
+
+
+def materialize_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
+    """Materialize several frames as one table, in turn, so that their broadcasts never meet."""
+    return _write(parts, _scope.get())
 
 
 def materialized(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
@@ -48,22 +54,27 @@ def materialized(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments,
     def run(*arguments: _Arguments.args, **keywords: _Arguments.kwargs) -> DataFrame:
         outer = _scope.get()
         with scratch_scope():
-            return _write(build(*arguments, **keywords), outer)
+            return _write([build(*arguments, **keywords)], outer)
 
     return run
 
 
-def _write(rows: DataFrame, scope: list[PrivateFolder] | None) -> DataFrame:
-    spark = rows.sparkSession
+def _write(
+    parts: Iterable[DataFrame], scope: list[PrivateFolder] | None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    parts = iter(parts)
+    first = next(parts)
+    spark = first.sparkSession
     folder = PrivateFolder(spark, shared_folder(spark), "scratch")
     try:
-        rows.write.parquet(folder.path)
+        for rows in chain([first], parts):
+            rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
     finally:
         if scope is None:
             folder.remove_at_exit()
         else:
             scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return spark.read.schema(first.schema).parquet(folder.path)
 
 
 @contextmanager

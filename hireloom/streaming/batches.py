@@ -1,15 +1,20 @@
 """Running a stream whose micro-batches each publish a whole database, exactly once.
 
 A batch writes only its own rows, as a layer on top of earlier ones, and `Database` shows the layers
-as one table. Layers are merged as the digits of a binary counter carry, so after ``n`` batches a
-table has at most ``log2(n) + 1`` of them. There is no watermark, because a booking or a version
-must be compared with all earlier ones, however old.
+as one table. Layers are merged until each is more than twice as large as the next, so a table has
+few of them, and all together are less than twice the largest.
+
+There is no watermark, because a booking or a version must be compared with all earlier ones,
+however old. Instead, whatever a batch looks things up in is partitioned by key, and the batch reads
+only the partitions that its own keys fall in.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,58 +22,111 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireloom.model.tables import SCHEMAS
 from hireloom.operators.frames import stack
-from hireloom.operators.joins import without
-from hireloom.sources.database import Database, Layers, batch_folder, is_published, overlay
-from hireloom.sources.release import Release, publish_once
+from hireloom.operators.joins import needed_by, without
+from hireloom.session import partition_bytes
+from hireloom.sources import files
+from hireloom.sources.database import BATCHES_FOLDER, Database, Layers, newest_batch, overlay
+from hireloom.sources.partitions import LookupKey, touched_partitions
+from hireloom.sources.release import Release, publish, publish_once
+from hireloom.sources.sizes import estimated_bytes
+from hireloom.streaming.retention import Housekeeper, Retention
 
 QUARANTINE = "quarantine"
 BATCH_BYTES = 1 << 30
 
+_ARRIVALS_PER_PERIOD = 1 << 20
+
+_housekeepers: dict[str, Housekeeper] = defaultdict(Housekeeper)
+
+
+def by_arrival(column: str) -> LookupKey:
+    """The key of a number that rises with time, so that a batch's rows share few periods."""
+    return LookupKey(column, f"{column} div {_ARRIVALS_PER_PERIOD}")
+
+
+def _rows_with_keys(tables: Database, name: str, by: LookupKey, keys: DataFrame) -> DataFrame:
+    """The rows of a table's own layers whose key occurs in ``keys``."""
+    layers = tables.layers(name)
+    touched = zip(layers.parts, touched_partitions(layers.parts, by, keys), strict=True)
+    parts = (tables.read(name, layer, partitions) for layer, partitions in touched)
+    return overlay([needed_by(rows, by.column, keys, by.column) for rows in parts], layers.key)
+
+
+class Indexes:
+    """Copies of stored rows, partitioned by key. Each is made once, when a batch first needs it."""
+
+    def __init__(self, stored: Database, folder: str) -> None:
+        self._stored, self._folder = stored, folder
+        self._open: dict[str, Database] = {}
+
+    def find(self, name: str, rows: DataFrame, by: LookupKey, keys: DataFrame) -> DataFrame:
+        """Those of the ``rows`` whose key occurs in ``keys``.
+
+        A name must always come with the same rows. If they fit one partition, no copy is made.
+        """
+        if estimated_bytes(rows) <= partition_bytes(rows.sparkSession):
+            return needed_by(rows, by.column, keys, by.column)
+
+        def build(stored: Database, out: Release) -> None:
+            out.write_layer(name, rows, by=by)
 
+        if name not in self._open:
+            self._open[name] = publish_once(self._stored, f"{self._folder}/{name}", build)
+        return _rows_with_keys(self._open[name], name, by, keys)
+
+
+@dataclass(frozen=True)
 class Batch:
     """The ``rows`` that have arrived, what earlier batches made of theirs, and the new layers.
 
-    ``stored`` has the tables as they were before the stream began.
+    ``stored`` has the tables as they were before the stream began, and ``indexes`` finds rows in
+    them. ``previous`` is what the last batch published; the first batch has none.
     """
 
-    def __init__(
-        self, number: int, rows: DataFrame, stored: Database, target: str, out: Release
-    ) -> None:
-        self.rows, self.stored, self.out = rows, stored, out
-        self._carries = (number ^ (number + 1)).bit_length() - 1
-        self._previous = None
-        if number:
-            self._previous = Database(stored.spark, batch_folder(target, number - 1))
+    rows: DataFrame
+    stored: Database
+    indexes: Indexes
+    previous: Database | None
+    out: Release
 
     def earlier(self, table: str) -> DataFrame | None:
-        """A table of the stream as the last batch left it; None in the first batch."""
-        return None if self._previous is None else self._previous[table]
+        """The whole of a table as the last batch left it; None in the first batch."""
+        return None if self.previous is None else self.previous[table]
 
-    def unseen(self, rows: DataFrame, key: str, *tables: str) -> DataFrame:
-        """The rows whose ``key`` no earlier batch has added to any of the tables.
+    def find(self, table: str, by: LookupKey, keys: DataFrame) -> list[DataFrame]:
+        """The rows with these keys that earlier batches have added ``by`` that key.
 
-        Keys rise with time, so the range of the batch's own rules out most earlier files unread.
+        They come as a list to be stacked with other rows, which in the first batch is empty.
         """
-        if self._previous is None:
+        return [] if self.previous is None else [_rows_with_keys(self.previous, table, by, keys)]
+
+    def unseen(self, rows: DataFrame, key: str, *tables: str) -> DataFrame:
+        """The rows whose ``key`` no earlier batch has added to any of the tables, `by_arrival`."""
+        if self.previous is None:
             return rows
+        seen = stack(self.find(table, by_arrival(key), rows)[0].select(key) for table in tables)
+        # Within the partitions, the range of the batch's keys rules out most files unread.
         in_range = F.col(key).between(*self.rows.agg(F.min(key), F.max(key)).first())
-        seen = stack(self._previous[table].where(in_range).select(key) for table in tables)
-        return without(rows, key, seen, by=key)
+        return without(rows, key, seen.where(in_range), by=key)
 
     def add(
-        self, table: str, rows: DataFrame, key: str | None = None, on_stored: bool = False
+        self,
+        table: str,
+        rows: DataFrame,
+        key: str | None = None,
+        on_stored: bool = False,
+        by: LookupKey | None = None,
     ) -> None:
         """Add rows to a table, replacing those of the same ``key``. Every batch must do so.
 
-        The table starts as the stored one of that name if ``on_stored``, and otherwise empty.
+        The table starts as the stored one of that name if ``on_stored``, and otherwise empty. Later
+        batches can `find` the rows ``by`` the given key.
         """
-        paths = []
-        if self._previous is not None:
-            paths = [*self._previous.layers(table).below, self._previous.path(table)]
-        untouched = len(paths) - self._carries
-        merged = overlay([*(self._previous.read(table, at) for at in paths[untouched:]), rows], key)
-        layers = Layers(paths[:untouched], key, on_stored)
-        self.out.write_layer(table, merged.hint("rebalance"), layers)
+        if self.previous is None:
+            self.out.write_layer(table, rows, Layers((), key, on_stored), by)
+        else:
+            layers, read = self.previous.layers(table), partial(self.previous.read, table)
+            self.out.write_layer(table, rows, layers, by, read)
 
 
 @dataclass(frozen=True)
@@ -80,6 +138,13 @@ class Stream:
     step: Callable[[Batch], None]
 
 
+def lasting(tables: Database, target: str) -> Database:
+    """The tables, carried into the target if they are another stream's batch, which expires."""
+    if tables.batch is None:
+        return tables
+    return publish_once(tables, f"{target}/base", lambda tables, out: None)
+
+
 def start(
     stream: Stream,
     tables: Database,
@@ -87,6 +152,7 @@ def start(
     target: str,
     interval: str | None = None,
     batch_bytes: int | None = BATCH_BYTES,
+    retention: Retention = Retention(),
 ) -> StreamingQuery:
     """Process the Parquet files that arrive below ``inbox``, continuing where the last run stopped.
 
@@ -94,16 +160,31 @@ def start(
     it has processed the files that are there now. A batch takes the oldest files, up to
     ``batch_bytes``. A stream refuses to continue on tables that have changed since it began.
     """
-    spark = tables.spark
-    if is_published(spark, batch_folder(target, 0)):
-        Database(spark, target).require_made_from(tables)
+    spark, target = tables.spark, files.qualified(tables.spark, target)
+    tables, newest = lasting(tables, target), None
+    if newest_batch(spark, target):
+        newest = Database(spark, target).made_from(tables)
+        newest.require_made_from(tables)
+    indexes, housekeeper = Indexes(tables, f"{target}/indexes"), _housekeepers[target]
 
     def process(rows: DataFrame, number: int) -> None:
-        def step(stored: Database, out: Release) -> None:
-            stream.step(Batch(number, rows, stored, target, out))
-
+        nonlocal newest
+        previous, due = newest, 0 if newest is None else newest.batch + 1
         # Spark repeats a batch if it stopped between the batch's end and its own checkpoint.
-        publish_once(tables, batch_folder(target, number), step)
+        if number == due - 1:
+            return
+        if number != due:
+            raise RuntimeError(f"the checkpoint is at batch {number}, but {target} awaits {due}")
+
+        def step(stored: Database, out: Release) -> None:
+            stream.step(Batch(rows, stored, indexes, previous, out))
+
+        folder = files.PrivateFolder(spark, f"{target}/{BATCHES_FOLDER}", f"{number:012d}")
+        newest = publish(tables, folder.path, step, origin_state=tables.state, batch=number)
+        if previous is not None:
+            newest.keep_listings(previous)
+        housekeeper.record(folder, newest)
+        housekeeper.expire(retention)
 
     arrivals = (
         spark.readStream.schema(SCHEMAS[stream.log])

@@ -1,4 +1,8 @@
-"""Admitting booking requests as they arrive."""
+"""Admitting booking requests as they arrive.
+
+Every claim that a screening has ever made is kept, partitioned by day and by the hash of the claim.
+A batch reads the partitions of its own claims, and never the screenings themselves.
+"""
 
 from __future__ import annotations
 
@@ -7,41 +11,61 @@ from pyspark.sql import functions as F
 
 from hireloom.jobs.booking.requests import (
     BOOKING_OUTCOMES,
+    claims_of,
     created_screenings,
     decide_requests,
-    sharing_a_claim,
     stored_holders,
 )
-from hireloom.model.tables import APPLICATIONS, BOOKING_REQUESTS, PROFILES, SCREENINGS, replacing
-from hireloom.operators.frames import append_rows, pick
-from hireloom.operators.joins import lookup, needed_by
+from hireloom.model.tables import (
+    APPLICATIONS,
+    BOOKING_REQUESTS,
+    PROFILES,
+    ROOMS,
+    SCREENINGS,
+    Tables,
+    replacing,
+)
+from hireloom.operators.frames import append_rows, pick, stack
+from hireloom.sources.partitions import LookupKey
 from hireloom.sources.scratch import materialize
-from hireloom.streaming.batches import Batch, Stream
+from hireloom.streaming.batches import Batch, Stream, by_arrival
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 
+CLAIMS = "booking_claims"
+
+_BY_CLAIM = LookupKey("claim", period="day")
+# Per parent table: the argument that names a row of it, and the columns that admission reads.
+_PARENTS = {
+    PROFILES: ("candidate_id", ["id", "candidate_id"]),
+    APPLICATIONS: ("application_id", ["id"]),
+    ROOMS: ("room_id", ["id", "airtable_id"]),
+}
+
+
+def _with_named_parents_only(batch: Batch, requests: DataFrame) -> Tables:
+    parents = {}
+    for table, (argument, columns) in _PARENTS.items():
+        rows, named = batch.stored[table].select(*columns), pick(requests, id=argument)
+        parents[table] = batch.indexes.find(table, rows, LookupKey("id"), named)
+    return replacing(batch.stored, parents)
+
 
-def _in_the_way(batch: Batch, requests: DataFrame) -> DataFrame:
-    """The screenings so far that share a claim with a request, with their ``created_by``."""
-    outcomes = batch.earlier(BOOKING_OUTCOMES)
-    if outcomes is None:
-        return materialize(sharing_a_claim(batch.stored[SCREENINGS], requests))
-    rivals = materialize(sharing_a_claim(batch.earlier(SCREENINGS), requests))
-    creations = needed_by(outcomes.where("outcome = 'CREATED'"), "screening_id", rivals, "id")
-    return materialize(lookup(rivals, "id", creations, "created_by", by="screening_id"))
+def _claims_in_the_way(batch: Batch, requests: DataFrame) -> DataFrame:
+    """The claims of the screenings so far that have the hash of one that a request makes."""
+    asked = claims_of(requests)
+    stored = batch.indexes.find(CLAIMS, claims_of(batch.stored[SCREENINGS]), _BY_CLAIM, asked)
+    return materialize(stack([stored, *batch.find(CLAIMS, _BY_CLAIM, asked)]))
 
 
 def _admit_batch(batch: Batch) -> None:
-    tables = batch.stored
     requests = materialize(batch.unseen(batch.rows, "request_id", BOOKING_OUTCOMES))
-    parents = {
-        PROFILES: needed_by(tables[PROFILES], "id", requests, "candidate_id"),
-        APPLICATIONS: needed_by(tables[APPLICATIONS], "id", requests, "application_id"),
-    }
-    holders = stored_holders(_in_the_way(batch, requests))
-    outcomes = materialize(decide_requests(requests, replacing(tables, parents), holders))
-    batch.add(BOOKING_OUTCOMES, outcomes)
-    booked = append_rows(tables[SCREENINGS].limit(0), created_screenings(outcomes))
-    batch.add(SCREENINGS, booked, on_stored=True)
+    tables = _with_named_parents_only(batch, requests)
+    holders = stored_holders(_claims_in_the_way(batch, requests))
+    outcomes = materialize(decide_requests(requests, tables, holders))
+    batch.add(BOOKING_OUTCOMES, outcomes, by=by_arrival("request_id"))
+    booked = created_screenings(outcomes)
+    batch.add(SCREENINGS, append_rows(tables[SCREENINGS].limit(0), booked), on_stored=True)
+    batch.add(CLAIMS, claims_of(booked), by=_BY_CLAIM)
 
 
 BOOKINGS = Stream(BOOKING_REQUESTS, "request_id", _admit_batch)

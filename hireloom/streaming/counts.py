@@ -11,11 +11,10 @@ from hireloom.jobs.reports.screenings import daily_counts, day_and_status
 from hireloom.jobs.sync.feeds import LENIENT_SCREENING_FEED
 from hireloom.model.tables import CHANGES, SCREENINGS
 from hireloom.operators.frames import pick, stack, stack_labelled
-from hireloom.operators.joins import needed_by
 from hireloom.sources.feed import version_order
 from hireloom.streaming.batches import Batch, Stream
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
-from hireloom.streaming.upserts import VERSIONS, record_versions
+from hireloom.streaming.upserts import BY_RECORD, VERSIONS, record_versions
 
 SCREENING_COUNTS = "screening_counts"
 
@@ -23,26 +22,24 @@ _COUNTED_CELLS = replace(LENIENT_SCREENING_FEED, links={})
 _HIGHEST_CHANGE_ID = 2**63 - 1
 
 
-def _count_moves(arrived: DataFrame, stored: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """For each screening in a batch, -1 where it was counted so far and +1 where it counts now."""
+def _known_states(batch: Batch, arrived: DataFrame) -> DataFrame:
+    """The stored row and the version from earlier batches of each screening in this one."""
     # A stored row holds its place against versions of the same time.
-    known = pick(
-        stored,
+    stored = pick(
+        batch.stored[SCREENINGS],
         "airtable_id",
         "scheduled_at",
         "status",
         modified_at="updated_at",
         change_id=F.lit(_HIGHEST_CHANGE_ID),
     )
-    if earlier is not None:
-        known = known.unionByName(earlier.select(*known.columns))
-    states = stack_labelled(
-        "age",
-        {
-            "known": needed_by(known, "airtable_id", arrived, "airtable_id"),
-            "new": arrived.select(*known.columns),
-        },
-    )
+    versions = (rows.select(*stored.columns) for rows in batch.find(VERSIONS, BY_RECORD, arrived))
+    return stack([batch.indexes.find(SCREENINGS, stored, BY_RECORD, arrived), *versions])
+
+
+def _count_moves(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """For each screening in a batch, -1 where it was counted so far and +1 where it counts now."""
+    states = stack_labelled("age", {"known": known, "new": arrived.select(*known.columns)})
     place = F.struct(*day_and_status())
     moves = states.groupBy("airtable_id").agg(
         F.max_by(place, F.when(F.col("age") == "known", version_order())).alias("was"),
@@ -58,7 +55,8 @@ def _count_moves(arrived: DataFrame, stored: DataFrame, earlier: DataFrame | Non
 def _count_batch(batch: Batch) -> None:
     stored = batch.stored[SCREENINGS]
     counts = batch.earlier(SCREENING_COUNTS)
-    moves = _count_moves(record_versions(batch, _COUNTED_CELLS), stored, batch.earlier(VERSIONS))
+    arrived = record_versions(batch, _COUNTED_CELLS)
+    moves = _count_moves(arrived, _known_states(batch, arrived))
     batch.out.write(
         SCREENING_COUNTS,
         stack([daily_counts(stored) if counts is None else counts, moves])

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.sources import files
-from hireloom.sources.database import PUBLISHED_FOLDER, Database
+from hireloom.sources.database import Database
 from hireloom.sources.release import Release, publish_once, target_or_default
-from hireloom.streaming.batches import Stream, start
+from hireloom.streaming.batches import Stream, lasting, start
+from hireloom.streaming.retention import Retention
 
 DEFAULT_BATCHES = 3
 
+_CATCHING_UP = Retention(age=timedelta(0))
+
 
 def _cut_step(tables: Database, out: Release, stream: Stream, batches: int) -> None:
     """Write the log as consecutive stretches of about equal size."""
@@ -33,23 +37,22 @@ def replay(
     """Feed the source's log to the stream in ``batches`` stretches, and return its tables.
 
     The stretches wait in ``<target>/backlog`` and enter ``<target>/inbox`` one by one. Called again
-    with the same target, the replay continues with whatever has not been processed.
+    with the same target, the replay continues with whatever has not been processed. Only the last
+    two batches stay readable.
     """
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
-    tables, target = Database(spark, source), target_or_default(spark, target)
-    backlog, inbox = f"{target}/backlog", f"{target}/inbox"
-    publish_once(tables, backlog, partial(_cut_step, stream=stream, batches=batches))
-
-    def drain() -> None:
+    target = target_or_default(spark, target)
+    tables, inbox = lasting(Database(spark, source), target), f"{target}/inbox"
+    cut = partial(_cut_step, stream=stream, batches=batches)
+    backlog = publish_once(tables, f"{target}/backlog", cut)
+    # The last stretch in the inbox may have entered only in part.
+    finished = max(0, len(files.children(spark, inbox)) - 1)
+    for stretch in backlog.written[finished:]:
+        waiting, entered = backlog.path(stretch), f"{inbox}/{stretch}"
+        for name in set(files.children(spark, waiting)) - set(files.children(spark, entered)):
+            files.move_file(spark, f"{waiting}/{name}", f"{entered}/{name}")
         # The files of a stretch are in no order, so they must not be parted.
-        start(stream, tables, inbox, target, batch_bytes=None).awaitTermination()
-
-    if files.exists(spark, inbox):
-        drain()
-    waiting = f"{backlog}/{PUBLISHED_FOLDER}"
-    for name in files.children(spark, waiting):
-        if name.startswith("stretch-"):
-            files.rename(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            drain()
+        query = start(stream, tables, inbox, target, batch_bytes=None, retention=_CATCHING_UP)
+        query.awaitTermination()
     return Database(spark, target)

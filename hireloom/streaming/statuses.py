@@ -11,7 +11,7 @@ from hireloom.operators.dictionary import extend_dictionary, normalize_statuses
 from hireloom.operators.frames import pick
 from hireloom.sources.feed import changes_of, readable, unreadable
 from hireloom.sources.scratch import materialize
-from hireloom.streaming.batches import QUARANTINE, Batch, Stream
+from hireloom.streaming.batches import QUARANTINE, Batch, Stream, by_arrival
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 
 STATUS_WRITES = "status_writes"
@@ -21,7 +21,7 @@ def _normalize_batch(batch: Batch) -> None:
     relevant = changes_of(batch.rows, *STATUS_DOMAINS)
     unseen = batch.unseen(relevant, "change_id", STATUS_WRITES, QUARANTINE)
     changes = materialize(unseen.distinct())
-    batch.add(QUARANTINE, unreadable(changes))
+    batch.add(QUARANTINE, unreadable(changes), by=by_arrival("change_id"))
 
     rows = pick(
         readable(changes, ["status"]),
@@ -36,7 +36,8 @@ def _normalize_batch(batch: Batch) -> None:
         known = batch.stored[STATUSES]
     uses = rows.withColumnsRenamed({"change_id": "seen", "received_at": "used_at"})
     dictionary = batch.out.save(STATUSES, extend_dictionary(known, uses))
-    batch.add(STATUS_WRITES, normalize_statuses(rows, dictionary, F.col("domain")))
+    writes = normalize_statuses(rows, dictionary, F.col("domain"))
+    batch.add(STATUS_WRITES, writes, by=by_arrival("change_id"))
 
 
 STATUS_RULE = Stream(CHANGES, "change_id", _normalize_batch)

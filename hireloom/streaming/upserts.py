@@ -2,10 +2,14 @@
 
 Each batch works out the latest version so far of every record it mentions, and replaces just those
 rows of the table. The result does not depend on how the feed was ordered or batched.
+
+The stored rows, their parents and the versions are all looked up in partitions by ``airtable_id``,
+so a small batch costs the same whatever the size of the tables.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,44 +30,50 @@ from hireloom.jobs.sync.upserts import (
     writes_name,
 )
 from hireloom.model.tables import CHANGES, Tables, replacing
-from hireloom.operators.frames import pick
+from hireloom.operators.frames import pick, stack
 from hireloom.operators.joins import lookup, needed_by
 from hireloom.operators.upsert import apply_upsert, plan_upsert
 from hireloom.sources.feed import changes_of, latest_versions, readable
+from hireloom.sources.partitions import LookupKey
 from hireloom.sources.scratch import materialize
-from hireloom.streaming.batches import Batch, Stream
+from hireloom.streaming.batches import Batch, Stream, by_arrival
 from hireloom.streaming.replay import DEFAULT_BATCHES, replay
 
 VERSIONS = "versions"
+BY_RECORD = LookupKey("airtable_id")
+
+# All that resolving a link reads of a parent table.
+_LINK_COLUMNS = ("id", "airtable_id", "kind")
 
 
-def _with_linked_parents_only(tables: Tables, changes: DataFrame, feed: Feed) -> Tables:
+def _with_linked_parents_only(batch: Batch, changes: DataFrame, feed: Feed) -> Tables:
     """The tables, with each parent of the feed cut down to the rows that the changes link to."""
     if not feed.links:
-        return tables
+        return batch.stored
     members = [link.member for link in feed.links.values()]
     links = materialize(readable(changes, members).select("record.*"))
-    parents = {
-        parent.table: needed_by(tables[parent.table], "airtable_id", links, member)
-        for member, parent in feed.links.values()
-    }
-    return replacing(tables, parents)
+    parents = {}
+    for member, parent in feed.links.values():
+        rows = batch.stored[parent.table]
+        rows = rows.select(*(name for name in _LINK_COLUMNS if name in rows.columns))
+        linked = pick(links, airtable_id=member)
+        parents[parent.table] = batch.indexes.find(parent.table, rows, BY_RECORD, linked)
+    return replacing(batch.stored, parents)
 
 
 def record_versions(batch: Batch, feed: Feed) -> DataFrame:
     """Record and return the latest version so far of each record in the batch; quarantine too."""
     changes = changes_of(batch.rows, feed.table)
-    tables = _with_linked_parents_only(batch.stored, changes, feed)
+    tables = _with_linked_parents_only(batch, changes, feed)
     quarantine = quarantine_name(feed)
-    rejected = rejected_changes(tables, changes, feed)
-    batch.add(quarantine, batch.unseen(rejected, "change_id", quarantine))
+    rejected = batch.unseen(rejected_changes(tables, changes, feed), "change_id", quarantine)
+    batch.add(quarantine, rejected, by=by_arrival("change_id"))
 
     versions = current_versions(tables, changes, feed).drop("record")
-    if (earlier := batch.earlier(VERSIONS)) is not None:
-        rivals = needed_by(earlier, "airtable_id", changes, "airtable_id")
-        versions = latest_versions(versions.unionByName(rivals), feed.columns, feed.lasting)
+    if rivals := batch.find(VERSIONS, BY_RECORD, changes):
+        versions = latest_versions(stack([versions, *rivals]), feed.columns, feed.lasting)
     versions = materialize(versions)
-    batch.add(VERSIONS, versions, key="airtable_id")
+    batch.add(VERSIONS, versions, key="airtable_id", by=BY_RECORD)
     return versions
 
 
@@ -71,12 +81,12 @@ def _upsert_batch(batch: Batch, feed: Feed, stamp: Column | None) -> None:
     versions = record_versions(batch, feed)
     has_own_files = feed.table in batch.stored
     stored = (batch.stored if has_own_files else with_override_table(batch.stored))[feed.table]
-    mentioned = needed_by(stored, "airtable_id", versions, "airtable_id")
+    mentioned = batch.indexes.find(feed.table, stored, BY_RECORD, versions)
     writes = materialize(plan_upsert(mentioned, versions, feed.table, stamp, feed.lasting))
     batch.add(writes_name(feed), writes, key="id")
     # Overrides that still lie within their rooms are all written by the first batch.
-    if has_own_files or batch.earlier(VERSIONS) is not None:
-        stored = needed_by(stored, "id", writes, "id")
+    if has_own_files or batch.previous is not None:
+        stored = needed_by(mentioned, "id", writes, "id")
     rows = apply_upsert(stored, writes, feed.columns)
     batch.add(feed.table, rows, key="id", on_stored=has_own_files)
 

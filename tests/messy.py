@@ -7,13 +7,14 @@ broken payloads. Values come from tiny pools, so ties, repeats, nulls and dead l
 from __future__ import annotations
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import product
 from random import Random
 
 import pyarrow as pa
 
+from hireloom.model.rules import MILESTONES
 from tests.support import arrow_schema, at
 
 TEXTS = [None, None, "", "  ", "plain", " padded ", 'a,"b"\t\\', "two\r\nlines\n", "\\N", "é😀|"]
@@ -76,8 +77,19 @@ class MessyDatabase:
             "sync_changes": self._delivered([self._change(number) for number in range(600)]),
             "ranking_jobs": [self._ranking_job(number) for number in range(20)],
             "screening_transcripts": [self._captions(number) for number in range(0, 140, 3)],
+            "onboarding_events": [self._onboarding_event(number) for number in range(150)],
         }
 
+    def _onboarding_event(self, number: int) -> dict:
+        return self._row(
+            "onboarding_events",
+            id=f"e{number}",
+            selected_id=self._id("a", 12),
+            event_type=self._one(*MILESTONES, None, "", "BGV", "bgv "),
+            event_date=self._one(None, *(date(2026, 4, day) for day in (1, 2, 3))),
+            status=self._one(None, "Completed", " completed ", "Completed\t", "Pending"),
+        )
+
     def _one(self, *choices):
         return self.random.choice(choices)
 

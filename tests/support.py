@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -169,6 +169,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes Spark reads from files during an action."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    # Vectored reads would bypass the count.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = statistics.getLong("bytesRead")
+        action()
+        return statistics.getLong("bytesRead") - before
+
+
 def small_tasks(spark: SparkSession, rows: int):
     """Lower the size limits, so that small inputs take the paths meant for huge groups."""
     return settings(spark, {HOT_GROUP_ROWS_SETTING: str(rows), TASK_ROWS_SETTING: str(rows)})

@@ -6,11 +6,13 @@ from urllib.parse import urlparse
 import pytest
 
 from hireloom.errors import IntegrityError
+from hireloom.plans.legacy_migration import legacy_migration
 from hireloom.plans.stages import run_plan
-from hireloom.sources.database import Database, DeclaredTables
+from hireloom.sources import files
+from hireloom.sources.database import MANIFEST, Database, DeclaredTables, is_published
 from hireloom.sources.release import run_step
 from hireloom.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import keyed, records, values_of, write_rows
+from tests.support import assert_matches_statement, keyed, records, values_of, write_rows
 
 
 def drop_names(tables, out):
@@ -54,6 +56,50 @@ def test_a_failed_write_takes_the_other_tables_with_it(spark, source, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_migration_killed_before_its_marker_shows_nothing_and_can_run_again(
+    spark, messy, tmp_path, monkeypatch
+):
+    move = files.move_file
+
+    def die_at_the_last_marker(spark, path, destination):
+        assert Path(urlparse(path).path).is_file(), "only single files may be moved"
+        if destination.endswith(f"{tmp_path}/{MANIFEST}"):
+            raise KeyboardInterrupt
+        move(spark, path, destination)
+
+    with monkeypatch.context() as killed, pytest.raises(KeyboardInterrupt):
+        killed.setattr(files, "move_file", die_at_the_last_marker)
+        killed.setattr(files.PrivateFolder, "remove", lambda folder: None)
+        legacy_migration(spark, messy, tmp_path)
+    (abandoned,) = tmp_path.glob("tables-*")
+    assert (abandoned / "screenings.parquet").exists() and not list(Database(spark, tmp_path))
+
+    assert_matches_statement(legacy_migration(spark, messy, tmp_path), "legacy_migration", messy)
+    assert abandoned.exists() and abandoned.name not in Database(spark, tmp_path).path("screenings")
+
+
+def test_tables_stay_if_their_marker_arrives_despite_an_error(spark, source, tmp_path, monkeypatch):
+    def copy_and_fail(spark, path, destination):
+        files.write_text(spark, destination, files.read_text(spark, path))
+        raise OSError("timed out")
+
+    monkeypatch.setattr(files, "move_file", copy_and_fail)
+    with pytest.raises(OSError, match="timed out"):
+        run_step(spark, source, tmp_path, drop_names)
+    assert values_of(Database(spark, tmp_path)["rooms"], "id") == ["r1"]
+
+
+def test_of_two_runs_into_one_target_the_first_to_finish_wins(spark, source, tmp_path):
+    def overtaken(tables, out):
+        out.write("rooms", tables["rooms"].limit(0))
+        run_step(spark, source, tmp_path, drop_names)
+
+    with pytest.raises(FileExistsError):
+        run_step(spark, source, tmp_path, overtaken)
+    assert values_of(Database(spark, tmp_path)["rooms"], "id") == ["r1"]
+    assert len(list(tmp_path.glob("tables-*"))) == 1
+
+
 def test_a_published_target_is_never_overwritten(spark, source, tmp_path):
     run_step(spark, source, tmp_path, drop_names)
     with pytest.raises(FileExistsError):
@@ -80,7 +126,7 @@ def test_a_plan_resumes_after_its_last_finished_stage(spark, source, build, tmp_
 
     with pytest.raises(KeyboardInterrupt):
         run_plan(spark, source, tmp_path, {"first": first}, final)
-    assert not (tmp_path / "tables").exists()
+    assert not is_published(spark, tmp_path)
     for _ in range(2):
         result = run_plan(spark, source, tmp_path, {"first": first}, final)
     assert calls == ["first", "final", "final"]

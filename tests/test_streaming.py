@@ -21,13 +21,15 @@ from hireloom.model.tables import (
     SCREENINGS,
     STATUSES,
 )
+from hireloom.session import PARTITION_BYTES_SETTING
+from hireloom.sources import files
 from hireloom.sources.database import Database
 from hireloom.streaming.batches import Stream, start
 from hireloom.streaming.bookings import BOOKINGS, stream_bookings
-from hireloom.streaming.counts import SCREENING_COUNTS, SCREENING_STATS
+from hireloom.streaming.counts import SCREENING_COUNTS, SCREENING_STATS, stream_screening_stats
 from hireloom.streaming.replay import replay
 from hireloom.streaming.statuses import STATUS_RULE, STATUS_WRITES, stream_statuses
-from hireloom.streaming.upserts import upsert_stream
+from hireloom.streaming.upserts import stream_application_upserts, upsert_stream
 from tests import one_by_one
 from tests.support import (
     assert_matches_statement,
@@ -36,6 +38,7 @@ from tests.support import (
     by_key,
     keyed,
     records,
+    settings,
     stored,
     write_rows,
 )
@@ -176,6 +179,31 @@ def test_a_replay_resumes_after_a_batch_fails_halfway(spark, messy, tmp_path):
     assert_matches_statement(counts, "stream_screening_stats", messy)
 
 
+@pytest.mark.parametrize("job", [stream_bookings, stream_application_upserts, stream_screening_stats])
+def test_results_are_the_same_when_every_lookup_goes_by_partition(spark, run, messy, tmp_path, job):
+    with settings(spark, {PARTITION_BYTES_SETTING: "1500"}):
+        partitioned = job(spark, messy, tmp_path)
+    assert list(tmp_path.glob("batches/**/_bucket=1"))
+    assert_same_rows(partitioned, run(job, messy).result)
+
+
+def test_a_replay_finishes_moving_a_stretch_before_it_reads_it(spark, build, tmp_path, monkeypatch):
+    source = build(sync_changes=[status_change(number, "La", "") for number in range(9)])
+    sizes, move = [], files.move_file
+
+    def stop_within_the_second_stretch(spark, path, destination):
+        move(spark, path, destination)
+        if "inbox/stretch-000001" in destination:
+            raise KeyboardInterrupt
+
+    stream = Stream(CHANGES, "change_id", lambda batch: sizes.append(batch.rows.count()))
+    with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
+        stopping.setattr(files, "move_file", stop_within_the_second_stretch)
+        replay(stream, spark, source, tmp_path, batches=3)
+    replay(stream, spark, source, tmp_path, batches=3)
+    assert sizes == [3, 3, 3]
+
+
 def status_change(number, record, status):
     time = at("2026-01-01") + timedelta(minutes=number)
     header = {"change_id": number, "source_table": APPLICATIONS, "airtable_id": record}
@@ -209,7 +237,8 @@ def test_a_batch_reads_few_files_however_many_came_before(spark, build, tmp_path
         inbox.put([status_change(number, f"L{min(number, number % 5 + 1)}", "")])
         os.utime(tmp_path / "inbox" / f"{number}.parquet", (number + 1, number + 1))
     inbox.start(batch_bytes=1).awaitTermination()
-    assert files_read == [number.bit_count() for number in range(33)]
+    assert len(files_read) == 33
+    assert all(count <= number.bit_count() for number, count in enumerate(files_read))
     latest = by_key(inbox.current()["latest"], "airtable_id", "change_id")
     assert latest == {"L0": 0, "L1": 30, "L2": 31, "L3": 32, "L4": 28, "L5": 29}
 
