@@ -10,12 +10,13 @@ from hireloom.functions.json_text import is_json_object
 from hireloom.functions.text import folded
 from hireloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, seconds_between, utc_date
 from hireloom.model.tables import APPLICATIONS, CHANGES, OPENINGS, PROFILES
-from hireloom.operators.comparison import reconcile
+from hireloom.operators.comparison import reconcile, reconcile_list
 from hireloom.operators.frames import pick, stack_labelled
-from hireloom.operators.joins import lookup
+from hireloom.operators.joins import lookup, matching
 from hireloom.operators.running import Running, with_running
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.feed import changes_of, latest_versions, readable
+from hireloom.sources.scratch import materialize
 
 
 def sync_backlog(spark: SparkSession, source: str) -> DataFrame:
@@ -33,17 +34,18 @@ def reconcile_profiles(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = DeclaredTables(spark, source)
     fields = ["candidate_id", "candidate_name", "candidate_email", "notice_period"]
-    lists = ["opening_links"]
-    versions = latest_versions(readable(changes_of(tables[CHANGES], PROFILES), fields, lists))
+    key, links, profiles = "airtable_id", "opening_links", tables[PROFILES]
+    versions = latest_versions(readable(changes_of(tables[CHANGES], PROFILES), fields, [links]))
+    upstream = materialize(versions.select(key, "record.*"))
     applied = (
-        lookup(tables[APPLICATIONS], "openings_id", tables[OPENINGS], link="airtable_id")
-        .where("profiles_database_id IS NOT NULL")
-        .groupBy("profiles_database_id")
-        .agg(F.collect_set("link").alias("opening_links"))
+        tables[APPLICATIONS]
+        .select("profiles_database_id", "openings_id")
+        .transform(lookup, "openings_id", tables[OPENINGS], entry=key)
+        .transform(lookup, "profiles_database_id", profiles, key)
     )
-    stored = lookup(tables[PROFILES], "id", applied, "opening_links", by="profiles_database_id")
-    upstream = versions.select("airtable_id", "record.*")
-    return reconcile(upstream, stored, "airtable_id", fields, lists)
+    on_both_sides = matching(upstream, key, profiles, by=key)
+    lists = reconcile_list(on_both_sides, links, applied, key)
+    return reconcile(upstream, profiles, key, fields).unionByName(lists)
 
 
 def sync_feed_health(

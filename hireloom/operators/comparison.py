@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import or_empty
-from hireloom.operators.frames import one_row_each, pick
+from hireloom.functions.columns import named, sorted_set
+from hireloom.operators.frames import one_row_each, pick, stack_labelled
+from hireloom.operators.joins import matching
 
 
 def missing_from(rows: DataFrame, copy: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,20 +23,13 @@ def missing_from(rows: DataFrame, copy: DataFrame, columns: Sequence[str]) -> Da
     return wanted.join(held, ["id", "fingerprint"], "left_anti").select("id")
 
 
-def reconcile(
-    upstream: DataFrame,
-    stored: DataFrame,
-    key: str,
-    fields: Sequence[str],
-    lists: Sequence[str] = (),
-) -> DataFrame:
+def reconcile(upstream: DataFrame, stored: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """One row per record and differing ``field``, with the ``difference`` and both values.
 
     A record on one side only gives the field ``*`` and ``only_upstream`` or ``only_stored``. A
-    field is ``null_upstream``, ``null_stored`` or ``changed``. Lists differ in their ``elements``,
-    shown as the entries that only that side has, or by upstream ``repeats_only``.
+    field is ``null_upstream``, ``null_stored`` or ``changed``.
     """
-    record = F.struct(*fields, *lists)
+    record = F.struct(*fields)
     sent, held = pick(upstream, key, upstream=record), pick(stored, key, stored=record)
     paired = sent.join(held, key, "full")
     ours, theirs = F.col("stored"), F.col("upstream")
@@ -44,7 +38,6 @@ def reconcile(
     findings = {
         "*": _finding(one_sided, nothing, nothing),
         **{name: _compare_values(theirs[name], ours[name]) for name in fields},
-        **{name: _compare_lists(theirs[name], ours[name]) for name in lists},
     }
     return (
         pick(paired, key, one_row_each("field", findings), paired=one_sided.isNull())
@@ -53,6 +46,40 @@ def reconcile(
     )
 
 
+def differing_entries(upstream: DataFrame, field: str, stored: DataFrame, key: str) -> DataFrame:
+    """Each ``entry`` that only one ``side`` has, for the records that are ``upstream``.
+
+    There the entries are a list in ``field``, whereas ``stored`` has a row of ``key`` and ``entry``
+    for each, however many. Null entries do not count.
+    """
+    pair = [key, "entry"]
+    sent = pick(upstream, key, entry=F.explode(field)).dropna()
+    held = matching(stored.select(*pair).dropna().distinct(), key, upstream, by=key)
+    extra, absent = sent.join(held, pair, "left_anti"), held.join(sent, pair, "left_anti")
+    return stack_labelled("side", {"upstream": extra, "stored": absent})
+
+
+def reconcile_list(upstream: DataFrame, field: str, stored: DataFrame, key: str) -> DataFrame:
+    """Like `reconcile` for a list, gathering nothing but the `differing_entries`.
+
+    The list differs in its ``elements``, shown as the entries that only that side has, or by
+    upstream ``repeats_only``.
+    """
+    entries = F.array_compact(field)
+    repeating = upstream.where(F.size(entries) > F.size(F.array_distinct(entries))).select(key)
+    extra, absent = (
+        F.array_join(sorted_set(F.when(F.col("side") == side, F.col("entry"))), ",")
+        for side in ("upstream", "stored")
+    )
+    difference = F.when(F.count("entry") > 0, "elements").otherwise("repeats_only")
+    return (
+        differing_entries(upstream, field, stored, key)
+        .unionByName(repeating, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(*named(field=F.lit(field), **_finding(difference, extra, absent)))
+    )
+
+
 def _finding(difference: Column, upstream: Column, stored: Column) -> dict[str, Column]:
     return {
         "difference": difference,
@@ -69,13 +96,3 @@ def _compare_values(upstream: Column, stored: Column) -> dict[str, Column]:
         .otherwise("changed")
     )
     return _finding(difference, upstream, stored)
-
-
-def _compare_lists(upstream: Column, stored: Column) -> dict[str, Column]:
-    upstream, stored = (F.array_compact(or_empty(side)) for side in (upstream, stored))
-    extra, absent = F.array_except(upstream, stored), F.array_except(stored, upstream)
-    difference = F.when(F.size(extra) + F.size(absent) > 0, "elements").when(
-        F.size(upstream) > F.size(F.array_distinct(upstream)), "repeats_only"
-    )
-    extra, absent = (F.sort_array(side).cast("array<string>") for side in (extra, absent))
-    return _finding(difference, F.array_join(extra, ","), F.array_join(absent, ","))

@@ -9,14 +9,18 @@ from hireloom.jobs.booking.slots import booking_grid
 from hireloom.jobs.migration.backfills import MOVED_COLUMNS
 from hireloom.jobs.reports.screenings import screening_list
 from hireloom.jobs.skills.matching import shortlist_applicants
-from hireloom.jobs.sync.monitoring import reconcile_profiles, sync_backlog
+from hireloom.jobs.sync.monitoring import sync_backlog
 from hireloom.jobs.validation.rules import check_violations
+from hireloom.model.tables import CHANGES
 from hireloom.operators.backfill import apply_backfill, plan_backfill
+from hireloom.operators.comparison import differing_entries, reconcile_list
 from hireloom.operators.joins import lookup, without
 from hireloom.operators.survivors import find_losers
+from hireloom.session import SIEVE_KEYS_SETTING
 from hireloom.sources.database import Database
+from hireloom.sources.feed import latest_versions, readable
 from hireloom.sources.scratch import materialize
-from tests.support import keyed, settings, values_of
+from tests.support import assert_rows, keyed, settings, values_of
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -65,7 +69,17 @@ def test_feeds_do_not_read_long_texts(spark, sample):
 
 
 def test_payloads_are_parsed_once(spark, sample):
-    assert plan_of(reconcile_profiles(spark, sample)).count("from_json") == 1
+    changes = readable(Database(spark, sample)[CHANGES], ["candidate_id"], ["opening_links"])
+    assert plan_of(latest_versions(changes).select("record.*")).count("from_json") == 1
+
+
+def test_a_huge_list_is_compared_without_being_gathered(spark):
+    size = 200_000
+    sent = spark.range(1).select("id", F.sequence(F.lit(3), F.lit(size)).alias("links"))
+    held = spark.range(size).selectExpr("0L AS id", "int(id) AS entry")
+    differing = differing_entries(sent, "links", held, "id")
+    assert "collect_" not in plan_of(differing) and differing.count() == 4
+    assert_rows(reconcile_list(sent, "links", held, "id"), (0, "links", "elements", "200000", "0,1,2"))
 
 
 def test_shortlists_are_cut_before_the_shuffle(spark, sample):
@@ -94,7 +108,8 @@ def shuffled_bytes(frame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
-def test_a_backfill_shuffles_only_the_texts_that_it_copies(spark, build):
+@pytest.mark.parametrize("sieve_keys", ["1", "1000"])
+def test_a_backfill_shuffles_only_the_texts_that_it_copies(spark, build, sieve_keys):
     text = "x" * 100_000
     texts = {"transcript": text, "post_screening_report": text}
     source = build(
@@ -106,7 +121,7 @@ def test_a_backfill_shuffles_only_the_texts_that_it_copies(spark, build):
         ],
     )
     tables, backfill = Database(spark, source), MOVED_COLUMNS[-1]
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE | {SIEVE_KEYS_SETTING: sieve_keys}):
         patch = plan_backfill(tables, backfill)
         filled = apply_backfill(tables, backfill, materialize(patch))
         assert 2 * len(text) < shuffled_bytes(patch) < 3 * len(text)
