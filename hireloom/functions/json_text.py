@@ -15,13 +15,23 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName, any_set, as_column
 
+# Options for Spark's JSON and CSV writers that keep the microseconds of a time.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = f"seal_{uuid4().hex}"
+_NUMBER_MARK = f"number_{uuid4().hex}:"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _VALUE_END = r"\s*+[,}\]]"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?={_VALUE_END})'
+_HALF_PAIR = r"\\u[dD][89a-fA-F]"
+_LONE_HALF_PAIR = rf"\A(?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]|(?!{_HALF_PAIR})\\.)*+{_HALF_PAIR}"
 
 
 def _parse_sealed(text: ColumnOrName, value_type: str, seal: str) -> Column:
@@ -64,11 +74,53 @@ def parse_object(text: ColumnOrName, members: Mapping[str, str]) -> Column:
     as their JSON text. A member that is absent, or is no list where one is asked for, is null.
     """
     fields = ", ".join(f"`{name}` {data_type}" for name, data_type in members.items())
+    return _parse_members(_quote_numbers(as_column(text)), fields)
+
+
+def _quote_numbers(text: Column, mark: str = "") -> Column:
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{mark}$2"')
+    return F.when(text.rlike(f"[0-9]{_VALUE_END}"), quoted).otherwise(text)
+
+
+def mark_numbers(text: ColumnOrName) -> Column:
+    """A JSON list or object with each number as a marked string, which parsing cannot respell.
+
+    Text that escapes half a surrogate pair, which parsing would turn into ``?``, becomes no JSON.
+    """
     text = as_column(text)
-    numbers_quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    may_hold_number = text.rlike(f"[0-9]{_VALUE_END}")
-    exact = F.when(may_hold_number, numbers_quoted).otherwise(text)
-    return _parse_members(exact, fields)
+    is_damaged = text.contains("\\u") & text.rlike(_LONE_HALF_PAIR)
+    return F.when(is_damaged, "").otherwise(_quote_numbers(text, _NUMBER_MARK))
+
+
+def is_marked_number(value: Column) -> Column:
+    """Whether a parsed value was a number before `mark_numbers`."""
+    return value.startswith(_NUMBER_MARK)
+
+
+def unmarked(value: Column) -> Column:
+    """A parsed value with all its numbers spelt as they were before `mark_numbers`."""
+    nested = F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return (
+        F.when(is_marked_number(value), F.substr(value, F.lit(len(_NUMBER_MARK) + 1)))
+        .when(value.contains(_NUMBER_MARK), nested)
+        .otherwise(value)
+    )
+
+
+def parse_members(text: ColumnOrName) -> Column:
+    """A map of an object's members as text, or null unless it is complete and repeats no name."""
+
+    def names_differ(members: Column) -> Column:
+        return F.size(F.array_distinct(F.map_keys(members))) == F.size(members)
+
+    sealed = _parse_sealed(text, "map<string, string>", json.dumps({_SEAL: _SEAL}))
+    return F.get(F.filter(F.slice(sealed, 1, 1), names_differ), 0)
+
+
+def parse_elements(text: ColumnOrName) -> Column:
+    """The entries of a list as text, or null unless the text is one complete JSON list."""
+    is_list = as_column(text).rlike(r"\A\s*\[") & is_json(text)
+    return F.when(is_list, F.from_json(text, "array<string>", _STRICT))
 
 
 def json_string(text: ColumnOrName) -> Column:

@@ -1,50 +1,58 @@
-"""Writing and loading table exports as Parquet, CSV, TSV or JSON lines, without losing a value.
+"""Writing, checking and loading table exports as Parquet, CSV, TSV or JSON lines, losing no value.
 
 In CSV and TSV an empty cell is null and a quoted empty cell is empty text. Times carry their
-offset and microseconds. Lists and structs are written as JSON.
+offset and microseconds. Lists and structs are written as JSON. Text formats may be gzipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
-from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DecimalType,
-    IntegralType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import ArrayType, MapType, NullType, StructField, StructType
 
+from hireloom.errors import UnreadableExport
+from hireloom.functions import json_text
 from hireloom.functions.columns import named
-from hireloom.functions.json_text import is_json, is_json_object
+from hireloom.functions.conversions import Finding, from_json_value, from_text, from_typed
 from hireloom.functions.text import is_blank
 from hireloom.operators.frames import pick
+from hireloom.sources.delimited import read_delimited
 from hireloom.sources.scratch import materialize
 
 FORMATS = ("parquet", "csv", "tsv", "json")
 EXPORT_FILE_ROWS = 100_000
+GZIP_SUFFIX = ".gz"
+
+# A load keeps the spelling of a number in a text column, so that only a check reports it. And it
+# takes whole numbers from text only as plain digits, although other spellings change no value.
+REFUSED = ~Finding.NUMBER_AS_TEXT
+REPORTED = ~Finding.NOT_PLAIN_DIGITS
 
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
-_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _DELIMITED = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_MALFORMED = "_malformed"
+# Spark's error conditions for files that are damaged or not of their format.
+_FILE_ERRORS = (
+    "FAILED_READ_FILE",
+    "CANNOT_READ_FILE_FOOTER",
+    "CANNOT_MERGE_SCHEMAS",
+    "PARQUET_TYPE_",
+    "UNABLE_TO_INFER_SCHEMA",
+)
 
 
 class Loaded(NamedTuple):
-    """An export's typed ``rows``, and its ``rejects`` with their ``errors`` and raw ``record``.
+    """An export's typed ``rows``, and its ``rejects`` with ``errors``, ``reasons`` and ``record``.
 
     The one row of the ``report`` counts both, and names the omitted and the undeclared columns.
     """
@@ -54,28 +62,42 @@ class Loaded(NamedTuple):
     report: DataFrame
 
 
-def _is_nested(field: StructField) -> bool:
-    return isinstance(field.dataType, ArrayType | MapType | StructType)
+class Checked(NamedTuple):
+    """An export's ``findings``, each with ``row_id``, ``column_name`` and ``spelling``.
 
+    The one row of the ``report`` counts the ``records``, the ``findings`` and the records that a
+    load would refuse, and names the omitted and the undeclared columns.
+    """
 
-def _require_known(file_format: str) -> None:
-    if file_format not in FORMATS:
-        raise ValueError(f"unknown format {file_format!r}; choose one of {FORMATS}")
+    findings: DataFrame
+    report: DataFrame
+
+
+class _Export(NamedTuple):
+    """Per raw ``record``, the names ``given`` and if it is ``malformed``; and how to read a cell."""
+
+    records: DataFrame
+    converted: Mapping[str, Column]
+    spellings: Mapping[str, Column]
 
 
 def export_table(
     rows: DataFrame, path: str, file_format: str, file_rows: int = EXPORT_FILE_ROWS
 ) -> None:
-    """Write the rows into a new folder, in files of at most ``file_rows`` records."""
+    """Write the rows into a new folder, in files of at most ``file_rows`` records.
+
+    The files of a text format are gzipped if the path ends in ``.gz``.
+    """
     _require_known(file_format)
-    options = {**_TIMES, "maxRecordsPerFile": file_rows}
+    compression = "gzip" if path.endswith(GZIP_SUFFIX) else "none"
+    options = {**json_text.EXACT_TIMES, "maxRecordsPerFile": file_rows, "compression": compression}
     if file_format == "parquet":
         rows.write.parquet(path)
     elif file_format == "json":
         rows.write.options(**options, ignoreNullFields=False).json(path)
     else:
         nested = [field.name for field in rows.schema if _is_nested(field)]
-        flat = rows.withColumns({name: F.to_json(name, _TIMES) for name in nested})
+        flat = rows.withColumns({name: F.to_json(name, json_text.EXACT_TIMES) for name in nested})
         flat.write.options(**_DELIMITED, **options, sep=_SEPARATORS[file_format]).csv(path)
 
 
@@ -86,121 +108,188 @@ def load_table(
     file_format: str,
     required: Sequence[str] = (),
     defaults: Mapping[str, Column] | None = None,
-    one_line_records: bool = False,
 ) -> Loaded:
-    """Load an export by its column names with a declared schema, in one pass and inferring nothing.
+    """Load an export by its column names with a declared schema, inferring nothing.
 
     A record is rejected if it is malformed, lacks a ``required`` value, or has a cell that cannot
-    take its type unchanged. ``errors`` then holds ``record`` or the names of the cells at fault. An
-    omitted column takes its default or null, whereas a null that is given stays null.
-
-    A CSV or TSV file is read by one task, since a line break may lie within quotes. If the caller
-    knows of ``one_line_records``, large files are split among tasks.
+    take its type unchanged. ``errors`` then holds ``record`` or the names of the cells at fault, and
+    ``reasons`` what is wrong with each. An omitted column takes its default or null, whereas a null
+    that is given stays null. Raises `UnreadableExport` if the files themselves are damaged.
     """
-    _require_known(file_format)
-    records = _read_records(spark, path, schema, file_format, one_line_records)
-    typed, faults = {}, []
-    for field in schema:
-        name, cell = field.name, F.col("cells")[field.name]
-        is_text = records.schema["cells"].dataType[name].dataType == StringType()
-        typed[name] = _from_text(cell, field) if is_text else cell.try_cast(field.dataType)
-        if name in (defaults or {}):
+    with _reading(path):
+        judged, _ = _judged(spark, path, schema, file_format, required)
+        values = {name: _cell(name)["value"] for name in schema.names}
+        for name in values.keys() & (defaults or {}).keys():
             given = F.array_contains("given", name)
-            typed[name] = F.when(given, typed[name]).otherwise(defaults[name])
-        lost = F.col("row")[name].isNull() & (cell.isNotNull() | (name in required))
-        faults.append(F.when(lost, name))
-    errors = F.when(F.col("malformed"), F.array(F.lit("record"))).otherwise(F.array(*faults))
-    rejected, declared = F.size("errors") > 0, F.lit(schema.names)
-    judged = records.withColumn("row", F.struct(*named(**typed)))
-    parsed = materialize(
-        pick(
-            judged.withColumn("errors", F.array_compact(errors)),
-            "row",
-            "errors",
-            record=F.when(rejected, F.col("record")),
-            omitted=F.array_except(declared, "given"),
-            undeclared=F.array_except("given", declared),
+            values[name] = F.when(given, values[name]).otherwise(defaults[name])
+        rejected = F.size("faults") > 0
+        row, record = F.struct(*named(**values)), F.when(rejected, F.col("record"))
+        parsed = materialize(pick(judged, "faults", "unmatched", row=row, record=record))
+    rows, rejects = parsed.where(~rejected), parsed.where(rejected)
+    counts = {"loaded_records": F.count_if(~rejected), "quarantined_records": F.count_if(rejected)}
+    return Loaded(
+        rows.select("row.*"),
+        pick(rejects, errors="faults.name", reasons="faults.reason", record="record"),
+        _report(parsed, **counts),
+    )
+
+
+def check_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str,
+    key: Sequence[str],
+    required: Sequence[str] = (),
+) -> Checked:
+    """Find every cell of an export that its declared type would change or cannot read.
+
+    ``row_id`` is the record's ``key`` as text, and ``spelling`` the cell as a text format has it. A
+    malformed record is one ``unreadable`` finding without a column, spelt by its raw text.
+    """
+    with _reading(path):
+        judged, spellings = _judged(spark, path, schema, file_format, required)
+
+        def finding(column: str | None, name: Column, spelling: Column) -> Column:
+            entry = named(column_name=F.lit(column).cast("string"), finding=name, spelling=spelling)
+            return F.when(name.isNotNull(), F.struct(*entry))
+
+        cells = (
+            finding(name, REPORTED.first_in(_cell(name)["findings"]), spellings[name])
+            for name in schema.names
         )
+        whole = finding(None, F.lit("unreadable"), F.col("record"))
+        parts = (F.coalesce(spellings[name], _cell(name)["value"].cast("string")) for name in key)
+        parts = F.array_compact(F.array(*parts))
+        row_id = F.when((F.size("found") > 0) & (F.size(parts) > 0), F.array_join(parts, "|"))
+        judged = judged.withColumn("found", _unless_malformed(whole, *cells))
+        refused = F.size("faults") > 0
+        checked = materialize(pick(judged, "found", "unmatched", row_id=row_id, refused=refused))
+    counts = {
+        "records": F.count("*"),
+        "findings": F.coalesce(F.sum(F.size("found")), F.lit(0)),
+        "refused_records": F.count_if("refused"),
+    }
+    return Checked(checked.select("row_id", F.inline("found")), _report(checked, **counts))
+
+
+def _is_nested(field: StructField) -> bool:
+    return isinstance(field.dataType, ArrayType | MapType | StructType)
+
+
+def _require_known(file_format: str) -> None:
+    if file_format not in FORMATS:
+        raise ValueError(f"unknown format {file_format!r}; choose one of {FORMATS}")
+
+
+@contextmanager
+def _reading(path: str) -> Iterator[None]:
+    """Tell damaged files apart from failures of the cluster, which are passed on as they are."""
+    try:
+        yield
+    except (AnalysisException, Py4JJavaError) as error:
+        if any(condition in str(error) for condition in _FILE_ERRORS):
+            raise UnreadableExport(f"the files of {path} cannot be read") from error
+        raise
+
+
+def _cell(name: str) -> Column:
+    return F.col(f"`cell {name}`")
+
+
+def _unless_malformed(whole: Column, *cells: Column) -> Column:
+    entries = F.when(F.col("malformed"), F.array(whole)).otherwise(F.array(*cells))
+    return F.array_compact(entries)
+
+
+def _judged(
+    spark: SparkSession, path: str, schema: StructType, file_format: str, required: Sequence[str]
+) -> tuple[DataFrame, Mapping[str, Column]]:
+    """The records with each converted `_cell`, their ``faults`` and their ``unmatched`` names."""
+    _require_known(file_format)
+    if file_format in _SEPARATORS:
+        export = _read_delimited(spark, path, schema, _SEPARATORS[file_format])
+    else:
+        export = (_read_json if file_format == "json" else _read_parquet)(spark, path, schema)
+
+    def fault(name: str, reason: Column) -> Column:
+        return F.when(reason.isNotNull(), F.struct(*named(name=F.lit(name), reason=reason)))
+
+    def reason(name: str) -> Column:
+        missing = F.when(_cell(name)["value"].isNull() & (name in required), "missing")
+        return F.coalesce(REFUSED.first_in(_cell(name)["findings"]), missing)
+
+    faults = (fault(name, reason(name)) for name in schema.names)
+    declared = F.lit(schema.names)
+    unmatched = named(
+        omitted=F.array_except(declared, "given"), undeclared=F.array_except("given", declared)
     )
-    rows, rejects = parsed.where(~rejected), parsed.where(rejected)
-    return Loaded(rows.select("row.*"), rejects.select("errors", "record"), _report(parsed))
+    judged = export.records.withColumns(
+        {f"cell {name}": cell for name, cell in export.converted.items()}
+    ).withColumns(
+        {
+            "faults": _unless_malformed(fault("record", F.lit("unreadable")), *faults),
+            "unmatched": F.struct(*unmatched),
+        }
+    )
+    return judged, export.spellings
 
 
-def _report(parsed: DataFrame) -> DataFrame:
+def _report(judged: DataFrame, **counts: Column) -> DataFrame:
     def in_any_record(names: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(names))))
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(f"unmatched.{names}"))))
 
     return pick(
-        parsed,
-        loaded_records=F.count_if(F.size("errors") == 0),
-        quarantined_records=F.count_if(F.size("errors") > 0),
+        judged,
+        **counts,
         omitted_columns=in_any_record("omitted"),
         undeclared_columns=in_any_record("undeclared"),
     )
 
 
-def _read_records(
-    spark: SparkSession, path: str, schema: StructType, file_format: str, one_line_records: bool
-) -> DataFrame:
-    """Per raw ``record``: its declared ``cells``, the names ``given``, and if it is ``malformed``.
-
-    Cells are text, unless the format is typed.
-    """
-    if file_format == "json":
-        lines = spark.read.text(path).where(~is_blank("value"))
-        members = F.when(is_json_object("value"), F.try_parse_json("value"))
-        members = members.try_cast("map<string, string>")
-        return pick(
-            pick(lines, "value", members=members),
-            cells=F.struct(*(F.col("members")[name].alias(name) for name in schema.names)),
-            given=F.map_keys("members"),
-            malformed=F.isnull("members"),
-            record="value",
-        )
-    if file_format == "parquet":
-        rows = spark.read.parquet(path).withColumn(_MALFORMED, F.lit(None).cast("string"))
-    else:
-        rows = _read_delimited(spark, path, _SEPARATORS[file_format], one_line_records)
-    given = [name for name in rows.columns if name != _MALFORMED]
-    absent = F.lit(None).cast("string")
-    cells = {name: name if name in given else absent for name in schema.names}
-    return pick(
-        rows,
-        cells=F.struct(*named(**cells)),
-        given=F.lit(given).cast("array<string>"),
-        malformed=F.isnotnull(_MALFORMED),
-        record=F.coalesce(_MALFORMED, F.to_json(F.struct("*"), _TIMES)),
+def _read_json(spark: SparkSession, path: str, schema: StructType) -> _Export:
+    lines = spark.read.text(path).where(~is_blank("value"))
+    exact = F.when(F.is_valid_utf8("value"), json_text.mark_numbers("value"))
+    records = pick(
+        lines.withColumn("members", F.explode_outer(F.array(json_text.parse_members(exact)))),
+        "members",
+        record=F.make_valid_utf8("value"),
+        given=F.map_keys("members"),
+        malformed=F.isnull("members"),
     )
+    cells = {name: F.col("members")[name] for name in schema.names}
+    converted = {field.name: from_json_value(cells[field.name], field.dataType) for field in schema}
+    return _Export(records, converted, {name: json_text.unmarked(c) for name, c in cells.items()})
 
 
-def _read_delimited(spark: SparkSession, path: str, separator: str, one_line: bool) -> DataFrame:
-    """The columns that the header names, as text. All files must have the same header."""
-    options = {**_DELIMITED, "sep": separator, "multiLine": not one_line, "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).schema
-    # Spark reads text equal to the null marker as null even in quotes. With a marker that no file
-    # contains, only cells with nothing in them are null.
-    return (
-        spark.read.schema(StructType([*header, StructField(_MALFORMED, StringType())]))
-        .options(**options, nullValue=uuid4().hex, columnNameOfCorruptRecord=_MALFORMED)
-        .csv(path)
+def _read_delimited(spark: SparkSession, path: str, schema: StructType, separator: str) -> _Export:
+    header, parsed = read_delimited(spark, path, separator)
+    given = F.lit(header).cast("array<string>")
+    records = pick(
+        parsed.withColumn("cells", F.explode_outer(F.array("cells"))),
+        "cells",
+        record=F.coalesce(F.to_json(F.map_from_arrays(given, "cells")), "record"),
+        given=given,
+        malformed=F.isnull("cells"),
     )
+    cells = {
+        name: F.get("cells", header.index(name)) if name in header else F.lit(None).cast("string")
+        for name in schema.names
+    }
+    converted = {field.name: from_text(cells[field.name], field.dataType) for field in schema}
+    return _Export(records, converted, cells)
 
 
-def _from_text(text: Column, field: StructField) -> Column:
-    """The value that the text spells, or null if the field's type cannot hold exactly that."""
-    value = text.try_cast(field.dataType)
-    match field.dataType:
-        case IntegralType():
-            return F.when(F.trim(text).rlike(r"\A[+-]?[0-9]+\z"), value)
-        case DecimalType(scale=scale):
-            return F.when(~text.rlike(rf"\.[0-9]{{{scale}}}0*[1-9][0-9]* *\z"), value)
-        case TimestampType():
-            in_utc = (F.concat(F.trim(text), F.lit(end)) for end in ("Z", ":00Z", "T00:00:00Z"))
-            return F.coalesce(*(each.try_cast("timestamp") for each in in_utc), value)
-        case ArrayType() | MapType() | StructType():
-            holder = StructType().add("value", field.dataType).add(_MALFORMED, StringType())
-            enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
-            options = {"columnNameOfCorruptRecord": _MALFORMED, "timeZone": "UTC"}
-            parsed = F.from_json(enclosed, holder, options)
-            return F.when(is_json(text) & parsed[_MALFORMED].isNull(), parsed["value"])
-    return value
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> _Export:
+    rows = spark.read.parquet(path, mergeSchema=True)
+    records = pick(
+        pick(rows, cells=F.struct("*")),
+        "cells",
+        record=F.to_json("cells", json_text.EXACT_TIMES),
+        given=F.lit(rows.columns),
+        malformed=F.lit(False),
+    )
+    cells = {field.name: (F.col("cells")[field.name], field.dataType) for field in rows.schema}
+    absent = F.lit(None), NullType()
+    converted = {f.name: from_typed(*cells.get(f.name, absent), f.dataType) for f in schema}
+    return _Export(records, converted, dict.fromkeys(schema.names, F.lit(None).cast("string")))

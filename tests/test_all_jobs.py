@@ -15,6 +15,8 @@ from tests.support import assert_matches_statement, records
 JOBS = all_jobs()
 # The jobs that work on what another has published.
 PREPARED_BY = {"restore_legacy_columns": "legacy_column_cleanup"}
+# This folder holds nothing but declared tables of the declared types.
+WITHOUT_FINDINGS = {("messy", "audit_exports")}
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,7 @@ def checks(request, run, messy, sample):
         if name in PREPARED_BY:
             folder = run(JOBS[PREPARED_BY[name]], folder).target
         result = run(JOBS[name], folder).result
-        assert records(result.limit(1))
+        assert bool(records(result.limit(1))) != ((source, name) in WITHOUT_FINDINGS)
         if has_statement(name):
             assert_matches_statement(result, name, sources[source])
 

@@ -1,14 +1,27 @@
 """Exports lose no value, and loading sets bad records aside. The damaged files are made up."""
 
+import gzip
 from datetime import date
 from decimal import Decimal
+from shutil import copytree
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from hireloom.functions.times import DEFAULT_RUN_TIME
-from hireloom.jobs.sync.loading import IMPORT_QUARANTINE, import_exports
-from hireloom.model.tables import ASSIGNMENTS, OPENINGS, ROOMS, SCHEMAS
+from hireloom.jobs.sync.imports import AUDIT_REPORT, IMPORT_QUARANTINE, audit_exports, import_exports
+from hireloom.model.tables import (
+    APPLICATIONS,
+    ASSIGNMENTS,
+    OPENINGS,
+    PROFILES,
+    RATINGS,
+    ROOMS,
+    SCHEMAS,
+    SCREENINGS,
+)
 from hireloom.sources.exports import FORMATS, export_table, load_table
 from tests.support import assert_rows, assert_same_rows, at, by_key, records, settings, values_of
 
@@ -78,7 +91,8 @@ def test_a_folder_of_foreign_exports_becomes_a_database(spark, run, tmp_path):
     tables = imported.after
 
     assert_rows(
-        imported.result.drop("omitted_columns"),
+        imported.result.drop("export_name", "skipped", "omitted_columns"),
+        (None,) * 5,
         (ROOMS, "csv", 1, 3, ["colour"]),
         (ASSIGNMENTS, "tsv", 1, 0, []),
         (OPENINGS, "json", 2, 2, []),
@@ -94,7 +108,7 @@ def test_a_folder_of_foreign_exports_becomes_a_database(spark, run, tmp_path):
         ("o2", None, at("2026-01-01"), DEFAULT_RUN_TIME),
     )
     assert_rows(
-        tables[IMPORT_QUARANTINE].drop("record"),
+        tables[IMPORT_QUARANTINE].drop("record", "reasons"),
         *[(ROOMS, ["daily_end_time"])] * 2,
         (ROOMS, ["id"]),
         (OPENINGS, ["max_ctc_lpa"]),
@@ -102,10 +116,83 @@ def test_a_folder_of_foreign_exports_becomes_a_database(spark, run, tmp_path):
     )
 
 
-def test_a_file_of_one_line_records_is_split_among_tasks(spark, tmp_path):
-    (tmp_path / "export").write_text("id\n" + "".join(f"{number}\n" for number in range(5000)))
-    schema = StructType.fromDDL("id int")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
-        loaded = load_table(spark, f"{tmp_path}/export", schema, "csv", one_line_records=True)
+def test_one_file_with_quoted_line_breaks_loads_in_several_tasks(spark, tmp_path):
+    (tmp_path / "export").write_text("id,note\n" + "".join(f'{n},"a\n{n},b"\n' for n in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "15k"}):
+        loaded = load_table(spark, f"{tmp_path}/export", StructType.fromDDL("id int, note string"), "csv")
     assert len(loaded.rows.inputFiles()) > 3
-    assert values_of(loaded.rows, "id") == list(range(5000))
+    assert by_key(loaded.rows, "id", "note") == {n: f"a\n{n},b" for n in range(5000)}
+
+
+@pytest.fixture(scope="module")
+def unfitting(tmp_path_factory):
+    """Exports with values that a plain cast would change."""
+    folder = tmp_path_factory.mktemp("unfitting")
+    screenings = b"id,airtable_id,created_at\ns1,L1,09:30\ns2,L2,2026\ns3,L3,2026-01-05\ns4\ns5,,\n"
+    (folder / "screenings.csv.gz").write_bytes(gzip.compress(screenings))
+    (folder / "profiles_database.jsonl").write_text(
+        '{"id":"p1","airtable_id":"L1","candidate_cost":1e-7,"is_draft":"perhaps"}\n'
+        '{"id":"p2","airtable_id":"L2","notice_period":1.10,"communication_rating":3.0,'
+        '"comments":{"z":[1.50],"a":"2"}}\n'
+    )
+    ratings = {"id": [1, 2], "candidate_id": ["L1", "L2"], "skill_id": ["k", "k"]}
+    ratings = pa.table(ratings | {"self_rating": [3.7, 3.0]})
+    pq.write_table(ratings, folder / "candidate_skill_map.parquet")
+    costs = {"id": ["a1", "a2"], "airtable_id": ["L1", "L2"], "candidate_cost": [1.23456789, 1e10]}
+    pq.write_table(pa.table(costs), folder / "applications_id.parquet")
+    for name in ("rooms.xlsx", "notes.csv", "_SUCCESS"):
+        (folder / name).write_text("anything")
+    return folder
+
+
+def test_a_value_is_loaded_exactly_or_quarantined_and_every_export_is_reported(run, unfitting):
+    imported = run(import_exports, str(unfitting))
+    assert_rows(
+        imported.after[IMPORT_QUARANTINE].drop("record"),
+        *[(SCREENINGS, ["created_at"], ["incomplete_time"])] * 2,
+        (SCREENINGS, ["record"], ["unreadable"]),
+        (SCREENINGS, ["airtable_id"], ["missing"]),
+        (PROFILES, ["is_draft", "candidate_cost"], ["unreadable", "rounded"]),
+        (RATINGS, ["self_rating"], ["rounded"]),
+        *[(APPLICATIONS, ["candidate_cost"], [reason]) for reason in ("rounded", "out_of_range")],
+    )
+    profiles = imported.after[PROFILES].select("notice_period", "communication_rating", "comments")
+    assert_rows(profiles, ("1.10", 3, '{"z":[1.50],"a":"2"}'))
+    assert by_key(imported.result, "export_name", "skipped", "loaded_records") == {
+        **dict.fromkeys(("screenings.csv.gz", "profiles_database.jsonl"), (None, 1)),
+        "candidate_skill_map.parquet": (None, 1),
+        "applications_id.parquet": (None, 0),
+        "rooms.xlsx": ("unknown_format", None),
+        "notes.csv": ("unknown_table", None),
+    }
+
+
+def test_an_audit_lists_each_unfitting_cell_and_each_skipped_export(run, unfitting, tmp_path):
+    copytree(unfitting, tmp_path, dirs_exist_ok=True)
+    for name in ("openings.parquet", "status_config.json.gz"):
+        (tmp_path / name).write_text("not what its name says")
+    (tmp_path / "screener_assignments.tsv").write_text(
+        "role\tapplication_id\tscreener_id\tassigned_at\nscreener\ta1\tm1\t 9:30\n"
+    )
+    audited = run(audit_exports, str(tmp_path))
+    assert_rows(
+        audited.result,
+        ("screenings.csv.gz", "s1", "created_at", "incomplete_time", "09:30"),
+        ("screenings.csv.gz", "s2", "created_at", "incomplete_time", "2026"),
+        ("screenings.csv.gz", None, None, "unreadable", "s4"),
+        ("screener_assignments.tsv", "m1|a1|screener", "assigned_at", "incomplete_time", " 9:30"),
+        ("profiles_database.jsonl", "p1", "candidate_cost", "rounded", "1e-7"),
+        ("profiles_database.jsonl", "p1", "is_draft", "unreadable", "perhaps"),
+        ("profiles_database.jsonl", "p2", "notice_period", "number_as_text", "1.10"),
+        ("candidate_skill_map.parquet", "1", "self_rating", "rounded", None),
+        ("applications_id.parquet", "a1", "candidate_cost", "rounded", None),
+        ("applications_id.parquet", "a2", "candidate_cost", "out_of_range", None),
+        ("rooms.xlsx", None, None, "unknown_format", None),
+        ("notes.csv", None, None, "unknown_table", None),
+        ("openings.parquet", None, None, "unreadable_export", None),
+        ("status_config.json.gz", None, None, "unreadable_export", None),
+    )
+    counts = ("records", "findings", "refused_records")
+    report = by_key(audited.after[AUDIT_REPORT], "export_name", *counts)
+    assert len(report) == 9 and report["rooms.xlsx"] == (None, 1, None)
+    assert (report["screenings.csv.gz"], report["profiles_database.jsonl"]) == ((5, 3, 4), (2, 3, 1))
