@@ -1,4 +1,4 @@
-"""UTC calendar arithmetic. Nothing here depends on the session's time zone."""
+"""UTC calendar arithmetic and wall clocks. Nothing here depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -38,6 +38,19 @@ def utc_instant(day: ColumnOrName, seconds: ColumnOrName) -> Column:
     return F.timestamp_seconds(midnight + as_column(seconds))
 
 
+def wall_clock(instant: ColumnOrName, time_zone: str) -> Column:
+    """What the zone's clocks show at the instant, as the time at which UTC clocks show the same."""
+    return as_column(instant) if time_zone == "UTC" else F.from_utc_timestamp(instant, time_zone)
+
+
+def first_instant(clock: Column, time_zone: str) -> Column:
+    """The first instant with that `wall_clock`; null if the zone's clocks skip it."""
+    if time_zone == "UTC":
+        return clock
+    instant = F.to_utc_timestamp(clock, time_zone)
+    return F.when(wall_clock(instant, time_zone) == clock, instant)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end`` minus ``start`` in whole seconds, rounded down."""
     return F.unix_seconds(F.timestamp_micros(F.unix_micros(end) - F.unix_micros(start)))

@@ -2,19 +2,31 @@
 
 Slots far outnumber bookings, so everything is joined per room and day, and a day is expanded into
 its slots only afterwards. Slots themselves are never shuffled.
+
+Days and room hours are read off the wall clock of a ``time_zone``. A start that the clocks skip
+gives no slot, and one that they repeat counts the first time only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName, named, or_false, or_zero, sort_key
 from hireloom.functions.ids import derived_id
-from hireloom.functions.times import MINUTES_PER_DAY, epoch_minute, utc_date, utc_instant
+from hireloom.functions.times import (
+    MINUTES_PER_DAY,
+    epoch_minute,
+    first_instant,
+    utc_date,
+    utc_instant,
+    utc_text,
+    wall_clock,
+)
 from hireloom.model.tables import ROOMS, SCREENINGS, SLOT_OVERRIDES, Tables, chosen_vendors, masters
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, lookup, offer, spread
@@ -22,6 +34,14 @@ from hireloom.operators.links import linked_values
 from hireloom.sources.database import DeclaredTables
 
 
+class Period(NamedTuple):
+    """Two local dates of a time zone, and all between."""
+
+    first_day: date
+    last_day: date
+    time_zone: str = "UTC"
+
+
 def slot_overrides(tables: Tables) -> DataFrame:
     """The slots cancelled or reopened by hand, from their own table once a sync has written it."""
     if SLOT_OVERRIDES in tables:
@@ -46,8 +66,9 @@ def _weekly_plans(rooms: DataFrame) -> DataFrame:
     return rooms.withColumnRenamed("id", "room_id").withColumn("daily_slots", daily_slots)
 
 
-def _room_days(rooms: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each room's weekly plan, once for every ``day`` of the range."""
+def _room_days(rooms: DataFrame, period: Period) -> DataFrame:
+    """Each room's weekly plan, once for every ``day`` of the period."""
+    first_day, last_day, _ = period
     if first_day > last_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
@@ -60,46 +81,85 @@ def _is_open() -> Column:
     return planned_day & (F.col("daily_slots") > 0)
 
 
-def _expand(days: DataFrame) -> DataFrame:
+def _slot_seconds() -> Column:
+    return F.col("slot_duration_minutes").cast("bigint") * 60
+
+
+def _slot_starts(time_zone: str) -> Callable[[Column], Column]:
+    """When the slot of some number starts on the row's ``day``; null if the clocks skip it."""
+
+    def start_of(slot_no: Column) -> Column:
+        clock = utc_instant("day", F.col("daily_start_time") + (slot_no - 1) * _slot_seconds())
+        return first_instant(clock, time_zone)
+
+    return start_of
+
+
+def _expand(days: DataFrame, time_zone: str) -> DataFrame:
     """One row per slot of each open day."""
-    length = F.col("slot_duration_minutes").cast("bigint") * 60
-    end = F.col("daily_start_time") + F.col("slot_no") * length
-    return days.withColumn("slot_no", F.explode(F.sequence(F.lit(1), "daily_slots"))).withColumns(
-        {"slot_start": utc_instant("day", end - length), "slot_end": utc_instant("day", end)}
+    slot_no, start_of = F.col("slot_no"), _slot_starts(time_zone)
+    later = F.transform(F.sequence(slot_no + 1, F.col("daily_slots") + 1), start_of)
+    end = F.timestamp_seconds(F.unix_seconds("slot_start") + _slot_seconds())
+    if time_zone != "UTC":
+        # Where the clocks jump ahead, the next slot or the end of the day may come sooner.
+        end = F.least(end, F.coalesce(start_of(slot_no + 1), F.array_min(later)))
+    return (
+        days.withColumn("slot_no", F.explode(F.sequence(F.lit(1), "daily_slots")))
+        .withColumn("slot_start", start_of(slot_no))
+        .where(F.isnotnull("slot_start"))
+        .withColumn("slot_end", end)
     )
 
 
-def _by_room_minute(
-    rows: DataFrame, time: ColumnOrName, first_day: date, last_day: date
-) -> GroupedData:
-    """The rows within the range, grouped by ``room_id``, ``day`` and ``minute``."""
-    placed = rows.withColumns({"day": utc_date(time), "minute": epoch_minute(time)})
-    in_range = F.isnotnull("room_id") & F.col("day").between(first_day, last_day)
+def _with_day_and_minute(rows: DataFrame, time: ColumnOrName, time_zone: str) -> DataFrame:
+    """Add the local ``day`` of a time, and the number of its ``minute`` since 1970."""
+    day = utc_date(wall_clock(time, time_zone))
+    return rows.withColumns({"day": day, "minute": epoch_minute(time)})
+
+
+def _by_room_minute(rows: DataFrame, time: ColumnOrName, period: Period) -> GroupedData:
+    """The rows within the period, grouped by ``room_id``, ``day`` and ``minute``."""
+    in_range = F.isnotnull("room_id") & F.col("day").between(period.first_day, period.last_day)
+    placed = _with_day_and_minute(rows, time, period.time_zone)
     return placed.where(in_range).groupBy("room_id", "day", "minute")
 
 
-def slot_grid(tables: Tables, rooms: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def _cancelled(overrides: GroupedData) -> DataFrame:
+    """The groups whose latest override is a cancellation."""
+    latest = F.max_by("status", sort_key("updated_at", "airtable_id")).alias("status")
+    return overrides.agg(latest).where("status = 'cancelled'")
+
+
+def _starts_slot(time_zone: str) -> Column:
+    """Whether a slot of a weekly plan starts in the row's ``minute``, found by arithmetic."""
+    instant = F.timestamp_seconds(F.col("minute") * 60)
+    clock = wall_clock(instant, time_zone)
+    minute_of_day = F.pmod(epoch_minute(clock), F.lit(MINUTES_PER_DAY))
+    index = F.try_divide(minute_of_day - F.expr("daily_start_time div 60"), "slot_duration_minutes")
+    on_grid = (index % 1 == 0) & (index >= 0) & (index < F.col("daily_slots"))
+    return _is_open() & on_grid & (first_instant(clock, time_zone) == instant)
+
+
+def slot_grid(tables: Tables, rooms: DataFrame, period: Period) -> DataFrame:
     """The slots of ``rooms`` with their ``slot_status``, ``bookings`` and first ``screening_id``.
 
-    A day's bookings and cancellations are gathered by minute, so neither has over 1,440 entries.
+    A day's bookings and cancellations are gathered by minute, so neither has over 1,500 entries.
     """
     room_day = ["room_id", "day"]
     booking = F.struct(*named(bookings=F.count("*"), screening_id=F.min("id")))
     booked = (
-        _by_room_minute(tables[SCREENINGS], "scheduled_at", first_day, last_day)
+        _by_room_minute(tables[SCREENINGS], "scheduled_at", period)
         .agg(booking.alias("booking"))
         .groupBy(*room_day)
         .agg(F.map_from_entries(F.collect_list(F.struct("minute", "booking"))).alias("booked"))
     )
     cancelled = (
-        _by_room_minute(slot_overrides(tables), "date_time", first_day, last_day)
-        .agg(F.max_by("status", sort_key("updated_at", "airtable_id")).alias("status"))
-        .where("status = 'cancelled'")
+        _cancelled(_by_room_minute(slot_overrides(tables), "date_time", period))
         .groupBy(*room_day)
         .agg(F.collect_list("minute").alias("cancelled"))
     )
     days = (
-        spread(_room_days(rooms, first_day, last_day).where(_is_open()), *room_day)
+        spread(_room_days(rooms, period).where(_is_open()), *room_day)
         .join(booked, room_day, "left")
         .join(cancelled, room_day, "left")
     )
@@ -110,7 +170,7 @@ def slot_grid(tables: Tables, rooms: DataFrame, first_day: date, last_day: date)
         .otherwise("free")
     )
     return (
-        _expand(days)
+        _expand(days, period.time_zone)
         .withColumn("booking", F.try_element_at("booked", minute))
         .withColumns(
             {
@@ -136,11 +196,16 @@ def generate_slots(
     *,
     first_day: date = date(2026, 1, 1),
     last_day: date = date(2026, 3, 31),
+    time_zone: str = "UTC",
 ) -> DataFrame:
-    """Expand the active rooms' weekly plans into whole slots, for both days and all between."""
+    """Expand the active rooms' weekly plans into whole slots, for both days and all between.
+
+    Slots never overlap: when the clocks go forward, the one in progress ends by the next one's
+    start. The skipped slots leave a gap in ``slot_no``.
+    """
     rooms = spread(DeclaredTables(spark, source)[ROOMS], "id")
-    slots = _expand(_room_days(rooms, first_day, last_day).where(_is_open()))
-    return slots.select("room_id", "slot_start", "slot_end", "slot_no")
+    days = _room_days(rooms, Period(first_day, last_day, time_zone)).where(_is_open())
+    return _expand(days, time_zone).select("room_id", "slot_start", "slot_end", "slot_no")
 
 
 def booking_grid(
@@ -149,10 +214,11 @@ def booking_grid(
     *,
     first_day: date = date(2026, 1, 1),
     last_day: date = date(2026, 3, 31),
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Show each slot as booked, else cancelled if its latest override says so, else free."""
     tables = DeclaredTables(spark, source)
-    grid = slot_grid(tables, tables[ROOMS], first_day, last_day)
+    grid = slot_grid(tables, tables[ROOMS], Period(first_day, last_day, time_zone))
     return grid.select("room_id", "slot_start", "slot_status", "bookings", "screening_id")
 
 
@@ -175,34 +241,37 @@ def available_slots(
     *,
     first_day: date = date(2026, 3, 16),
     last_day: date = date(2026, 3, 17),
+    time_zone: str = "UTC",
     vendor_ids: Sequence[str] = (),
 ) -> DataFrame:
     """List for each vendor the free slots of the rooms it may use."""
     tables = DeclaredTables(spark, source)
-    grid = slot_grid(tables, _rooms_with_vendors(tables, vendor_ids), first_day, last_day)
+    rooms = _rooms_with_vendors(tables, vendor_ids)
+    grid = slot_grid(tables, rooms, Period(first_day, last_day, time_zone))
     free = grid.where("slot_status = 'free'").select("room_id", "slot_start", "slot_end", "listed")
     offered = offer(free, "listed", chosen_vendors(tables, vendor_ids), "vendor_id")
     return offered.select("vendor_id", "room_id", "slot_start", "slot_end")
 
 
-def _monthly_slots(rooms: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Every room and ``month_start`` with its number of ``slots`` within the range."""
-    slots = F.when(_is_open(), F.col("daily_slots")).otherwise(0)
+def _monthly_slots(rooms: DataFrame, period: Period) -> DataFrame:
+    """Every room and ``month_start`` with its number of ``slots`` within the period."""
+    daily = F.col("daily_slots")
+    if period.time_zone != "UTC":
+        starts = F.transform(F.sequence(F.lit(1), daily), _slot_starts(period.time_zone))
+        daily = F.size(F.array_compact(starts))
+    slots = F.when(_is_open(), daily).otherwise(0)
     return (
-        _room_days(spread(rooms, "id"), first_day, last_day)
+        _room_days(spread(rooms, "id"), period)
         .groupBy("room_id", F.trunc("day", "month").alias("month_start"))
         .agg(F.sum(slots).alias("slots"))
     )
 
 
-def _monthly_use(tables: Tables, first_day: date, last_day: date) -> DataFrame:
+def _monthly_use(tables: Tables, period: Period) -> DataFrame:
     """Per room and ``month_start``, its ``screenings``, ``booked_slots`` and ``off_plan``."""
-    since_opening = F.pmod("minute", F.lit(MINUTES_PER_DAY)) - F.expr("daily_start_time div 60")
-    slot_index = F.try_divide(since_opening, "slot_duration_minutes")
-    starts_slot = (slot_index % 1 == 0) & (slot_index >= 0) & (slot_index < F.col("daily_slots"))
-    on_plan = _is_open() & starts_slot
+    on_plan = _starts_slot(period.time_zone)
     time = F.coalesce("scheduled_at", "legacy_date")
-    minutes = _by_room_minute(tables[SCREENINGS], time, first_day, last_day).count()
+    minutes = _by_room_minute(tables[SCREENINGS], time, period).count()
     return (
         balanced_join(minutes, _weekly_plans(tables[ROOMS]), "room_id", "inner")
         .groupBy("room_id", F.trunc("day", "month").alias("month_start"))
@@ -220,16 +289,51 @@ def room_utilization(
     *,
     first_day: date = date(2025, 10, 1),
     last_day: date = date(2026, 3, 31),
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Compare each room's planned slots with its bookings, per month of the range.
 
     A screening that starts in no slot's first minute is ``off_plan``. Slots are counted and matched
     by arithmetic on the weekly plan, without being listed.
     """
-    tables = DeclaredTables(spark, source)
+    tables, period = DeclaredTables(spark, source), Period(first_day, last_day, time_zone)
     return (
-        _monthly_slots(tables[ROOMS], first_day, last_day)
-        .join(_monthly_use(tables, first_day, last_day), ["room_id", "month_start"], "left")
+        _monthly_slots(tables[ROOMS], period)
+        .join(_monthly_use(tables, period), ["room_id", "month_start"], "left")
         .fillna(0)
         .withColumn("utilization", F.try_divide("booked_slots", "slots"))
     )
+
+
+def room_hours_breaches(
+    spark: SparkSession, source: str, *, time_zone: str = "Europe/London"
+) -> DataFrame:
+    """List the screenings, of any status, that booking lets through although the room is shut.
+
+    The ``breach`` is an ``inactive_room``, else a time that is ``off_plan`` because no slot starts
+    in its minute, else a ``cancelled_slot``. Screenings without a room or a time are not judged.
+    """
+    tables = DeclaredTables(spark, source)
+    time = F.coalesce("scheduled_at", "legacy_date")
+    booked = pick(tables[SCREENINGS], "room_id", screening_id="id", time=time).dropna()
+    minute = epoch_minute("date_time").alias("minute")
+    cancelled = _cancelled(slot_overrides(tables).groupBy("room_id", minute))
+    judged = (
+        _with_day_and_minute(booked, "time", time_zone)
+        .transform(balanced_join, _weekly_plans(tables[ROOMS]), "room_id", "inner")
+        .transform(balanced_join, cancelled, ["room_id", "minute"])
+    )
+    breach = (
+        F.when(~or_false("is_active"), "inactive_room")
+        .when(~_starts_slot(time_zone), "off_plan")
+        .when(F.isnotnull("status"), "cancelled_slot")
+    )
+    clock = wall_clock("time", time_zone)
+    return pick(
+        judged,
+        "screening_id",
+        "room_id",
+        local_time=F.substring_index(utc_text(clock), ":", 2),
+        utc_offset_minutes=(epoch_minute(clock) - F.col("minute")).cast("int"),
+        breach=breach,
+    ).where("breach IS NOT NULL")
