@@ -1,9 +1,9 @@
 """Auditing how well each screening covered the skills of its opening, from its transcript.
 
-The topics of an opening are the skills that it requires or names, with aliases resolved; a skill
-weighs more the fewer openings want it. A transcript covers a topic by naming it and explores it by
-returning to it. The marks help to choose which screenings to listen to; they do not replace the
-stored marks given by people.
+An opening expects the skills that it requires or names, and a skill weighs more the fewer openings
+expect it. A transcript covers a skill by naming it and probes it by returning to it. Names count
+literally, so an alias is a skill of its own. The marks help to choose which screenings to listen
+to; they do not replace the stored marks given by people.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import named, or_zero
-from hireloom.jobs.skills.mentions import skill_catalog, skill_mentions, skills_of_openings
-from hireloom.model.tables import APPLICATIONS, CAPTIONS, MASTERS, OPENINGS, SCREENINGS, Tables
+from hireloom.functions.columns import named, or_empty
+from hireloom.functions.text import is_blank
+from hireloom.jobs.skills.mentions import literal_mentions, opening_texts, required_skills
+from hireloom.model.tables import APPLICATIONS, CAPTIONS, OPENINGS, SCREENINGS, Tables, masters
 from hireloom.operators.frames import add_columns, pick, stack_labelled
 from hireloom.operators.joins import balanced_join, lookup
 from hireloom.sources.database import Database, DeclaredTables
@@ -23,50 +24,49 @@ from hireloom.sources.scratch import materialize
 SCREENER_AUDITS = "screener_audits"
 AUDIT_COLUMN = "post_screening_audit_json"
 
-# A topic counts as explored from this many mentions on.
-EXPLORED_MENTIONS = 3
+# A skill counts as probed from this many mentions on.
+PROBING_MENTIONS = 3
 
-# The header, cue times and voice tags of a WebVTT file.
-_CAPTION_MARKUP = r"\AWEBVTT|[0-9:.]{9,13} --> [0-9:.]{9,13}|</?v[^<>\n]{0,80}>"
+_FINDINGS = ("expected", "covered", "probed", "breadth", "depth", "coverage_pct", "audit_report")
 
 
-def opening_topics(tables: Tables, catalog: DataFrame) -> DataFrame:
-    """Per opening ``id``, its ``topics`` with weight, name and term, the weightiest first."""
-    openings = tables[OPENINGS]
-    wanted = materialize(skills_of_openings(openings, catalog))
-    weight = F.log1p(F.lit(openings.count()) / F.count("*"))
-    weights = wanted.groupBy("term").agg(weight.alias("weight"))
-    weights = lookup(weights, "term", tables[MASTERS], "name")
-    topic = F.struct("weight", F.coalesce("name", "term").alias("name"), "term")
-    topics = F.sort_array(F.collect_list(topic), asc=False).alias("topics")
-    return balanced_join(wanted, weights, "term").groupBy(F.col("query").alias("id")).agg(topics)
+def opening_topics(openings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Per opening ``id``, the skills it expects as ``topics``, the weightiest first."""
+    mentioned = pick(literal_mentions(opening_texts(openings), skills), "id.id", "skill_id")
+    required = pick(openings, "id", skill_id=required_skills())
+    wanted = materialize(required.unionByName(mentioned).distinct())
+    weight = 1 + F.log(F.lit(openings.count()) / F.count("*"))
+    weights = wanted.groupBy("skill_id").agg(weight.alias("weight"))
+    known = weights.join(pick(skills, "name", skill_id="id"), "skill_id")
+    topics = F.sort_array(F.collect_list(F.struct("weight", "name", "skill_id")), asc=False)
+    weighed = balanced_join(wanted, known, "skill_id", "inner")
+    return weighed.groupBy("id").agg(topics.alias("topics"))
 
 
 def _talks(tables: Tables) -> DataFrame:
-    """Each transcript that has any words: its ``text``, and as ``id`` its source and owner."""
+    """Each transcript that is not blank: its ``text``, and as ``id`` its source and owner."""
     texts = {
         "screening": pick(tables[SCREENINGS], owner="id", text="transcript"),
         "application": pick(tables[APPLICATIONS], owner="id", text="transcript"),
     }
     if CAPTIONS in tables:
-        spoken = F.regexp_replace("transcript", _CAPTION_MARKUP, " ")
-        texts["captions"] = pick(tables[CAPTIONS], owner="screening_id", text=spoken)
-    worded = stack_labelled("source", texts).where(F.col("text").rlike(r"\p{L}"))
-    return pick(worded, "text", id=F.struct("source", "owner"))
+        texts["captions"] = pick(tables[CAPTIONS], owner="screening_id", text="transcript")
+    written = stack_labelled("source", texts).where(~is_blank("text"))
+    return pick(written, "text", id=F.struct("source", "owner"))
 
 
-def _with_talk(screenings: DataFrame, tables: Tables, catalog: DataFrame) -> DataFrame:
-    """Add the best transcript as ``talk``: its source, the terms ``said`` and those ``repeated``.
+def _with_talk(screenings: DataFrame, tables: Tables, skills: DataFrame) -> DataFrame:
+    """Add the best transcript as ``talk``: its source, the skills ``said`` and those ``repeated``.
 
     Transcripts are reduced to their mentions where they are read, so none is ever shuffled.
     """
     talks = _talks(tables)
-    counts = skill_mentions(talks, catalog).groupBy("id", "term").count()
-    repeated = F.when(F.col("count") >= EXPLORED_MENTIONS, F.col("term"))
+    counts = literal_mentions(talks, skills).groupBy("id", "skill_id").count()
+    repeated = F.when(F.col("count") >= PROBING_MENTIONS, F.col("skill_id"))
     summaries = materialize(
         counts.unionByName(talks.select("id"), allowMissingColumns=True)
         .groupBy("id.source", "id.owner")
-        .agg(*named(said=F.collect_list("term"), repeated=F.collect_list(repeated)))
+        .agg(*named(said=F.collect_list("skill_id"), repeated=F.collect_list(repeated)))
     )
     owners = {"captions": "id", "screening": "id", "application": "application_id"}
     for source, column in owners.items():
@@ -76,17 +76,12 @@ def _with_talk(screenings: DataFrame, tables: Tables, catalog: DataFrame) -> Dat
     return screenings.withColumn("talk", F.coalesce(*owners))
 
 
-def _topics_among(terms: str) -> Column:
-    return F.filter("topics", lambda topic: F.array_contains(terms, topic["term"]))
+def _topics_among(skill_ids: str) -> Column:
+    return F.filter("topics", lambda topic: F.array_contains(skill_ids, topic["skill_id"]))
 
 
-def _share(part: str, whole: str) -> Column:
-    """The share of the weight of some topics that others make up."""
-
-    def weight(topics: str) -> Column:
-        return F.aggregate(f"{topics}.weight", F.lit(0.0), lambda total, more: total + more)
-
-    return or_zero(F.try_divide(weight(part), weight(whole)))
+def _weight(topics: str) -> Column:
+    return F.aggregate(f"{topics}.weight", F.lit(0.0), lambda total, more: total + more)
 
 
 def _listed(topics: str) -> Column:
@@ -94,59 +89,45 @@ def _listed(topics: str) -> Column:
 
 
 def screener_audits(tables: Tables) -> DataFrame:
-    """One audit per screening, from its captions, its own transcript or else its application's."""
-    catalog = skill_catalog(tables)
+    """One audit per screening that has captions, its own transcript or else its application's."""
+    skills = masters(tables, "skill").where(~is_blank("name")).select("id", "name")
     screenings = tables[SCREENINGS].select("id", "application_id", "screener_id")
     compared = (
-        _with_talk(screenings, tables, catalog)
+        _with_talk(screenings, tables, skills)
+        .where(F.isnotnull("talk"))
         .transform(lookup, "application_id", tables[APPLICATIONS], "openings_id")
-        .withColumn("audited_opening", F.when(F.isnotnull("talk"), F.col("openings_id")))
-        .transform(lookup, "audited_opening", opening_topics(tables, catalog), "topics")
-        .withColumn("covered", _topics_among("talk.said"))
-        .withColumn("explored", _topics_among("talk.repeated"))
-        .withColumn("missed", F.array_except("topics", "covered"))
-    )
-    marks = {
-        "interview_breadth_rating": 1 + 4 * _share("covered", "topics"),
-        "interview_depth_rating": 1 + 4 * _share("explored", "covered"),
-        "overall_coverage_pct": 50 * (_share("covered", "topics") + _share("explored", "topics")),
-    }
-    report = F.format_string(
-        "Covered %d of %d skills. Explored: %s. Missed: %s.",
-        F.size("covered"),
-        F.size("topics"),
-        _listed("explored"),
-        _listed("missed"),
-    )
-    audited = F.isnotnull("topics") & (F.array_size("talk.said") > 0)
-    status = (
-        F.when(audited, "audited")
-        .when(F.isnull("talk"), "no_transcript")
-        .when(F.isnull("topics"), "no_skills_wanted")
-        .otherwise("no_skills_named")
+        .transform(lookup, "openings_id", opening_topics(tables[OPENINGS], skills), "topics")
+        .withColumn("topics", or_empty("topics"))
+        .withColumns({"said": _topics_among("talk.said"), "repeated": _topics_among("talk.repeated")})
+        .withColumn("missed", F.array_except("topics", "said"))
     )
+    expected, covered, probed = (F.size(each).cast("long") for each in ("topics", "said", "repeated"))
+    report = "Covered %d of %d skills. Probed: %s. Missed: %s."
     return pick(
         compared,
         screening_id="id",
         screener_id="screener_id",
         openings_id="openings_id",
-        audit_status=status,
         transcript_source="talk.source",
-        **{name: F.when(audited, mark).cast("decimal(5,2)") for name, mark in marks.items()},
-        missed_topics="missed.name",
-        audit_report=F.when(audited, report),
+        expected=expected,
+        covered=covered,
+        probed=probed,
+        breadth=F.when(expected > 0, 1 + 4 * covered / expected),
+        depth=F.when(expected > 0, 1 + 4 * probed / F.greatest(covered, F.lit(1))),
+        coverage_pct=F.when(expected > 0, 100 * (_weight("said") / _weight("topics"))),
+        missed_skills="missed.name",
+        audit_report=F.format_string(report, covered, expected, *map(_listed, ("repeated", "missed"))),
     )
 
 
 def _audit_step(tables: Database, out: Release) -> None:
     audits = out.save(SCREENER_AUDITS, screener_audits(DeclaredTables(tables.spark, tables.folder)))
-    findings = audits.drop("screening_id", "screener_id", "openings_id", "audit_status").columns
     audited = lookup(
         add_columns(tables[SCREENINGS], {AUDIT_COLUMN: "string"}),
         "id",
-        audits.where("audit_status = 'audited'"),
+        audits.where("expected > 0"),
         by="screening_id",
-        _audit=F.to_json(F.struct(*findings)),
+        _audit=F.to_json(F.struct("transcript_source", *_FINDINGS, "missed_skills")),
     )
     stored = audited.withColumn(AUDIT_COLUMN, F.coalesce("_audit", AUDIT_COLUMN))
     out.write(SCREENINGS, stored.drop("_audit"))
@@ -155,11 +136,11 @@ def _audit_step(tables: Database, out: Release) -> None:
 def generate_screener_audits(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Audit every screening, with a report and three marks, and store the audit on it as JSON.
+    """Audit every screening that has a transcript, and store its marks and report on it as JSON.
 
-    All marks go by the skills' weights. Breadth (1 to 5) is the share covered, depth (1 to 5) the
-    share of that explored, and coverage counts a skill half if covered and fully if explored.
-    ``transcript_source`` says whose words were judged. There are no marks without a transcript,
-    a wanted skill, or any skill at all in the transcript; ``audit_status`` says which is missing.
+    Breadth (1 to 5) goes by the share of the expected skills that are covered, and depth (1 to 5)
+    by the share of those that are probed. Coverage is the covered percentage of the expected
+    weight. There are no marks if no skill is expected. The report names every missed skill.
     """
-    return run_step(spark, source, target, _audit_step)[SCREENER_AUDITS]
+    audits = run_step(spark, source, target, _audit_step)[SCREENER_AUDITS]
+    return audits.select("screening_id", *_FINDINGS)

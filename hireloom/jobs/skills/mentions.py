@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import or_zero
-from hireloom.functions.text import words
+from hireloom.functions.text import folded, words
 from hireloom.model.tables import Tables, masters
 from hireloom.operators.frames import one_row_each, pick
 from hireloom.operators.hierarchy import find_roots
 from hireloom.operators.joins import balanced_join, lookup, spread
 from hireloom.sources.scratch import materialize
 
+_WORD_CHARACTER = "[a-z0-9_]"
+
 
 def required_skills() -> Column:
     """A generator of the distinct ids of the skills that an opening requires."""
@@ -50,11 +52,42 @@ def skill_mentions(texts: DataFrame, catalog: DataFrame) -> DataFrame:
     return pick(found, "id", "term", apart=or_zero(reach) < end).where("apart").drop("apart")
 
 
-def skills_of_openings(openings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The distinct ``(query, term)`` pairs of an opening and a skill that it requires or names."""
+def literal_mentions(texts: DataFrame, skills: DataFrame) -> DataFrame:
+    """One row of ``id`` and ``skill_id`` for each place where a ``text`` has a skill's ``name``.
+
+    The trimmed name must stand there exactly but for case, with no ASCII letter, digit or
+    underscore next to it. Mentions may overlap or lie within one another.
+    """
+
+    def atoms(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(f"(?s){_WORD_CHARACTER}++|."), 0)
+
+    names = pick(skills, skill_id="id", name=atoms(folded("name")))
+    longest = names.agg(or_zero(F.max(F.array_size("name")))).first()[0]
+    margin = F.lit(" ")
+    places = (
+        pick(texts, "id", atoms=atoms(F.concat(margin, F.lower("text"), margin)))
+        .select("id", "atoms", F.posexplode_outer("atoms").alias("at", "atom"))
+        .where(F.col("atom") != margin)
+        .select("id", "atom", F.slice("atoms", F.col("at"), longest + 2).alias("around"))
+    )
+    size = F.array_size("name")
+    stands_there = F.slice("around", 2, size) == F.col("name")
+    neighbours = F.concat(F.get("around", 0), F.get("around", size + 1))
+    met = balanced_join(places, names.withColumn("atom", F.get("name", 0)), "atom", "inner")
+    return met.where(stands_there & ~neighbours.rlike(_WORD_CHARACTER)).select("id", "skill_id")
+
+
+def opening_texts(openings: DataFrame) -> DataFrame:
+    """Each title and description as a ``text``, whose ``id`` has the opening's ``id`` within it."""
     fields = {name: {"text": name} for name in ("job_title", "job_description")}
     texts = spread(openings, "id").select("id", one_row_each("field", fields))
-    mentioned = skill_mentions(pick(texts, "text", id=F.struct("id", "field")), catalog)
+    return pick(texts, "text", id=F.struct("id", "field"))
+
+
+def skills_of_openings(openings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The distinct ``(query, term)`` pairs of an opening and a skill that it requires or names."""
+    mentioned = skill_mentions(opening_texts(openings), catalog)
     requirements = pick(openings, query="id", skill_id=required_skills())
     required = balanced_join(requirements, catalog, "skill_id", "inner").select("query", "term")
     return required.unionByName(pick(mentioned, "term", query="id.id")).distinct()

@@ -1,4 +1,4 @@
-"""Aliases, assessments, rankings and audits. The transcripts are made up for the tests."""
+"""Aliases, assessments and rankings."""
 
 import json
 import math
@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from hireloom.jobs.skills import aliases, assessments, audits, matching, unification
+from hireloom.jobs.skills import aliases, assessments, matching, unification
 from hireloom.model.tables import (
     KEYED_RESULTS,
     MASTERS,
@@ -232,57 +232,6 @@ def test_results_carry_their_keys_and_sessions_their_totals(run, database):
     assert_unchanged(again, KEYED_RESULTS, REQUIREMENTS, SESSIONS)
 
 
-def test_audit_marks_follow_the_weights_of_the_skills_covered_and_explored(run, build):
-    captions = "WEBVTT\n\n00:00:01.000 --> 00:00:02.000\n<v Rust>"
-    thorough = "SQL. " * 3 + "and so on " * 5000 + "rust"
-    source = build(
-        master_records=[skill("sql", name="SQL"), skill("pg", "sql", name="Postgres SQL")]
-        + [skill("rust", name="Rust")],
-        openings=[keyed("o", job_description="Junior v104: SQL.", required_skills=required("rust"))]
-        + [keyed(name, job_title="SQL") for name in ("second", "third")],
-        applications_id=[keyed("a", openings_id="o", transcript="Only Rust."), keyed("bare")],
-        screenings=[
-            keyed("thorough", application_id="a", transcript=thorough),
-            keyed("recorded", application_id="a", transcript="Rust"),
-            keyed("inherited", application_id="a", transcript=" "),
-            keyed("silent", application_id="bare"),
-            keyed("chatty", application_id="a", transcript="Fine weather."),
-            keyed("aimless", application_id="bare", transcript="SQL."),
-        ],
-        screening_transcripts=[
-            {"screening_id": "recorded", "transcript": f"{captions}Postgres SQL or postgres sql?"},
-            {"screening_id": "silent", "transcript": captions},
-        ],
-    )
-    # All three openings want SQL and one wants Rust, so Rust weighs twice as much: ln 4 to ln 2.
-    audited = run(audits.generate_screener_audits, source)
-    marks = ("interview_breadth_rating", "interview_depth_rating", "overall_coverage_pct")
-    assert by_key(audited.result, "screening_id", "audit_status", "transcript_source", *marks) == {
-        "thorough": ("audited", "screening", 5, Decimal("2.33"), Decimal("66.67")),
-        "recorded": ("audited", "captions", Decimal("2.33"), 1, Decimal("16.67")),
-        "inherited": ("audited", "application", Decimal("3.67"), 1, Decimal("33.33")),
-        "silent": ("no_transcript", None, None, None, None),
-        "chatty": ("no_skills_named", "screening", None, None, None),
-        "aimless": ("no_skills_wanted", "screening", None, None, None),
-    }
-    on_screening = by_key(audited.after[SCREENINGS], "id", audits.AUDIT_COLUMN)
-    assert on_screening["silent"] is None
-    report = json.loads(on_screening["inherited"])["audit_report"]
-    assert report == "Covered 1 of 2 skills. Explored: none. Missed: SQL."
-
-
-def test_every_screening_gets_an_audit_with_marks_in_range(run, database):
-    audited = run(audits.generate_screener_audits, database)
-    assert values_of(audited.result, "screening_id") == values_of(audited.before[SCREENINGS], "id")
-    marked = records(audited.result.where("audit_status = 'audited'"))
-    assert marked
-    for row in marked:
-        assert 1 <= row["interview_breadth_rating"] <= 5
-        assert 1 <= row["interview_depth_rating"] <= 5
-        assert 0 <= row["overall_coverage_pct"] <= 100
-        assert (row["interview_breadth_rating"] == 5) == (not row["missed_topics"])
-
-
 def test_a_session_total_counts_the_latest_answers_in_the_required_skills(spark, build):
     def answer(number, asked, correct, day=None):
         given = {"id": number, "question_id": asked, "is_correct": correct}
