@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -22,6 +22,11 @@ def named(**values: ColumnOrName) -> list[Column]:
     return [as_column(value).alias(name) for name, value in values.items()]
 
 
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), lambda computed: use(computed)), 0)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(or_, conditions)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hireloom.functions import json_text
-from hireloom.functions.columns import named, or_empty, or_zero
+from hireloom.functions.columns import named, or_empty, or_zero, using
 from hireloom.functions.times import utc_text
 
 
@@ -104,7 +104,7 @@ def from_json_value(cell: Column, data_type: T.DataType) -> Column:
         unreadable = _result(F.lit(None), F.lit(int(Finding.UNREADABLE)))
         return F.when(cell.isNotNull() & content.isNull(), unreadable).otherwise(convert(content))
 
-    return _using(parsed, judged)
+    return using(parsed, judged)
 
 
 def from_typed(value: Column, source: T.DataType, data_type: T.DataType) -> Column:
@@ -136,11 +136,6 @@ def _first(conditions: Mapping[Finding, Column]) -> Column:
     return F.coalesce(*(F.when(holds, int(each)) for each, holds in conditions.items()), F.lit(0))
 
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once, however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), lambda computed: use(computed)), 0)
-
-
 def _spelt(value: Column, source: T.DataType) -> Column:
     match source:
         case T.FloatType() | T.DoubleType():
@@ -234,14 +229,14 @@ def _list(entries: Column, convert: Callable[[Column], Column]) -> Column:
         each = or_empty(converted["findings"])
         return _result(converted["value"], F.aggregate(each, F.lit(0), lambda a, b: a.bitwiseOR(b)))
 
-    return _using(F.transform(entries, convert), together)
+    return using(F.transform(entries, convert), together)
 
 
 def _map(entries: Column, convert: Callable[[Column], Column]) -> Column:
     def keyed(values: Column) -> Column:
         return _result(F.map_from_arrays(F.map_keys(entries), values["value"]), values["findings"])
 
-    return _using(_list(F.map_values(entries), convert), keyed)
+    return using(_list(F.map_values(entries), convert), keyed)
 
 
 def _struct(whole: Column, members: Mapping[str, Column], has_others: Column) -> Column:
@@ -251,7 +246,7 @@ def _struct(whole: Column, members: Mapping[str, Column], has_others: Column) ->
         others = _first({Finding.UNDECLARED_MEMBER: has_others})
         return _result(F.when(whole.isNotNull(), value), reduce(Column.bitwiseOR, findings, others))
 
-    return _using(F.struct(*named(**members)), together)
+    return using(F.struct(*named(**members)), together)
 
 
 def _from_members(data_type: T.StructType, given: Column) -> Column:

@@ -179,6 +179,22 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
         return statistics.getLong("bytesRead") - before
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run the frame, and add up the size of all rows that its shuffles were given."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def small_tasks(spark: SparkSession, rows: int):
     """Lower the size limits, so that small inputs take the paths meant for huge groups."""
     return settings(spark, {HOT_GROUP_ROWS_SETTING: str(rows), TASK_ROWS_SETTING: str(rows)})

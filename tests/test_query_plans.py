@@ -20,7 +20,7 @@ from hireloom.session import SIEVE_KEYS_SETTING
 from hireloom.sources.database import Database
 from hireloom.sources.feed import latest_versions, readable
 from hireloom.sources.scratch import materialize
-from tests.support import assert_rows, keyed, settings, values_of
+from tests.support import assert_rows, keyed, settings, shuffled_bytes, values_of
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -92,30 +92,15 @@ def test_slots_are_listed_after_the_last_shuffle(spark, sample):
     assert plan.index("explode(sequence(1, daily_slots") < plan.index("Exchange")
 
 
-def shuffled_bytes(frame) -> int:
-    """Run the frame, and add up the size of all rows that its shuffles were given."""
-
-    def below(node) -> int:
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            return below(node.executedPlan())
-        if kind.endswith("QueryStageExec"):
-            return below(node.plan())
-        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
-        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
-
-    frame.collect()
-    return below(frame._jdf.queryExecution().executedPlan())
-
-
 @pytest.mark.parametrize("sieve_keys", ["1", "1000"])
 def test_a_backfill_shuffles_only_the_texts_that_it_copies(spark, build, sieve_keys):
     text = "x" * 100_000
     texts = {"transcript": text, "post_screening_report": text}
+    own = dict.fromkeys(("pre_screening_report", "post_screening_report", "screening_report_link"), "")
     source = build(
         applications_id=[keyed(f"a{n}", **texts) for n in range(50)],
         screenings=[
-            keyed(f"s{n}", application_id=f"a{n}", post_screening_report="own")
+            keyed(f"s{n}", application_id=f"a{n}", **own)
             | {"transcript": text if n >= 2 else None}
             for n in range(40)
         ],
