@@ -44,11 +44,17 @@ def uniform(*seeds: ColumnOrName) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52
 
 
-def once_per_key(docs: DataFrame, key: str) -> DataFrame:
-    """Of the rows that share a key, the one with the lowest text. Rows without a key all stay."""
+def once_per_key(docs: DataFrame, *key: ColumnOrName) -> DataFrame:
+    """Of the rows that share a key, the one with the lowest text. Each task sends at most one."""
     copy = free_name(docs, "copy")
-    numbered = docs.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("text")))
-    return numbered.where((F.col(copy) == 1) | F.isnull(key)).drop(copy)
+    numbered = docs.withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy("text")))
+    return numbered.where(F.col(copy) == 1).drop(copy)
+
+
+def repeated_ids(docs: DataFrame) -> DataFrame:
+    """Each ``id`` that several rows have."""
+    counts = docs.groupBy(F.col("doc_id").alias("id")).count()
+    return counts.where("count > 1 AND id IS NOT NULL").select("id")
 
 
 def replace_texts(docs: DataFrame, new_text: Column) -> DataFrame:

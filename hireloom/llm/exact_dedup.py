@@ -12,10 +12,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.corpus import free_name, once_per_key
+from hireloom.llm.corpus import free_name, once_per_key, repeated_ids
 from hireloom.llm.runtime import prompt_shuffle_cleanup
 from hireloom.operators.frames import pick
-from hireloom.operators.joins import balanced_join
+from hireloom.operators.joins import balanced_join, without
+from hireloom.operators.sieves import set_aside
 from hireloom.sources.scratch import materialize
 
 Digest = Callable[[Column], Column]
@@ -49,16 +50,17 @@ def mark_duplicates(docs: DataFrame, *, salts: int = SALTS, digest: Digest = sha
 def drop_duplicates(docs: DataFrame, *, salts: int = SALTS) -> DataFrame:
     """One row of ``docs`` per distinct text: the one that `mark_duplicates` keeps.
 
-    Rows that share an id are taken for repeats and stay once, as does a text that only rows without
-    an id have.
+    A repeated row stays once, as does a text that only rows without an id have. Different texts
+    under one id are judged each on its own. A row that alone has a winner's id is not shuffled.
     """
     winners = _combine(_contents(docs, sha256), salts)
+    unsure = without(pick(docs, id="doc_id").distinct(), "id", winners, by="keep_id")
+    doubtful, sure = set_aside(docs, "doc_id", materialize(unsure.union(repeated_ids(docs))))
     key = free_name(docs, "key")
-    # The digest tells rows without an id apart, and spreads them over the tasks.
-    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("string"), sha256(_normalised())))
-    winner = F.coalesce(F.col("keep_id").cast("string"), "digest")
-    kept = keyed.join(winners.select(winner.alias(key)), key, "left_semi")
-    return once_per_key(kept, key).drop(key)
+    keyed = doubtful.withColumn(key, F.concat_ws(":", "doc_id", sha256(_normalised())))
+    winning = winners.select(F.concat_ws(":", "keep_id", "digest").alias(key))
+    kept = keyed.join(winning, keyed[key] == winning[key], "left_semi")
+    return sure.union(once_per_key(kept, key).drop(key))
 
 
 def _normalised() -> Column:

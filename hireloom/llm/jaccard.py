@@ -21,12 +21,13 @@ from xxhash import xxh3_128_digest
 
 from hireloom.functions.columns import or_zero
 from hireloom.llm.arrays import bounded_batches, each_value, list_array
-from hireloom.llm.corpus import free_name, ids_and_texts, once_per_key
+from hireloom.llm.corpus import free_name, ids_and_texts, once_per_key, repeated_ids
 from hireloom.llm.linking import all_candidates, link_buckets
 from hireloom.llm.runtime import prompt_shuffle_cleanup, ship_package
 from hireloom.llm.shingles import HASH_RANGE, SHINGLE_WORDS, shingle_set
 from hireloom.operators.frames import pick
-from hireloom.operators.joins import balanced_join
+from hireloom.operators.joins import balanced_join, matching
+from hireloom.operators.sieves import likely_matching, set_aside
 from hireloom.sources.scratch import materialize, materialized
 
 FRAGMENTS = 8
@@ -84,11 +85,18 @@ def similarity_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The row with the smallest id of each of the `similarity_groups`, and all without an id."""
+    """The row with the smallest id of each of the `similarity_groups`, and all without an id.
+
+    Rows that share an id stay or go together, and each of their texts stays once. Only the rows
+    that lose or repeat an id are shuffled.
+    """
     loser = free_name(docs, "loser")
-    groups = similarity_groups(docs, similarity)
-    losers = groups.where("doc_id != component_id").select(F.col("doc_id").alias(loser))
-    return once_per_key(docs.join(losers, F.col("doc_id") == F.col(loser), "left_anti"), "doc_id")
+    losers = pick(similarity_groups(docs, similarity).where("doc_id != component_id"), id="doc_id")
+    doubtful, others = set_aside(docs, "doc_id", materialize(losers.union(repeated_ids(docs))))
+    named = doubtful.where(F.isnotnull("doc_id"))
+    winners = named.join(losers.toDF(loser), F.col("doc_id") == F.col(loser), "left_anti")
+    once = once_per_key(winners, "doc_id", F.sha2("text", 256))
+    return others.union(doubtful.where(F.isnull("doc_id"))).union(once)
 
 
 def similarity_links(
@@ -123,7 +131,7 @@ def _build_index(texts: DataFrame, similarity: Similarity, fragments: int) -> _I
     classes = materialize(
         _may_have_partner(profiles).groupBy("digest").agg(F.min("doc_id").alias("id"))
     )
-    chosen = texts.join(pick(classes, doc_id="id"), "doc_id", "left_semi")
+    chosen = matching(likely_matching(texts, "doc_id", classes), "doc_id", classes)
     segments = materialize(_segments(once_per_key(chosen, "doc_id"), similarity, fragments))
     return _Index(profiles, classes, segments, materialize(_prefix_entries(segments, similarity)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hireloom.llm.exact_dedup import drop_duplicates, mark_duplicates
 from hireloom.llm.jobs import exact_duplicates
 from tests.llm.corpora import ODD_ROWS, documents
-from tests.support import assert_matches_statement, assert_same_rows, by_key
+from tests.support import assert_matches_statement, assert_rows, assert_same_rows, by_key
 
 ROWS = [
     (1, "Hello World"),
@@ -73,3 +73,9 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_job_matches_its_statement(spark, sample):
     assert_matches_statement(exact_duplicates(spark, sample), "exact_duplicates", sample)
+
+
+def test_different_texts_under_one_id_are_judged_each_on_its_own(spark):
+    docs = documents(spark, [(1, "one"), (1, "ONE"), (1, "two"), (1, "three"), (2, "three")])
+    kept = drop_duplicates(docs).select("doc_id", "text")
+    assert_rows(kept, (1, "ONE"), (1, "two"), (2, "three"))

@@ -15,8 +15,8 @@ from hireloom.llm.jaccard import (
 from hireloom.llm.jobs import similar_documents
 from hireloom.llm.linking import link_buckets
 from hireloom.sources.scratch import materialize
-from tests.llm.corpora import ODD_ROWS, documents, smallest_reachable, words
-from tests.support import assert_rows, assert_same_rows, by_key, stored
+from tests.llm.corpora import ODD_ROWS, documents, prose, smallest_reachable, words
+from tests.support import assert_rows, assert_same_rows, by_key, settings, shuffled_bytes, stored
 
 
 def shingles(text, size):
@@ -130,3 +130,24 @@ def test_a_crowded_bucket_costs_few_comparisons_per_item(spark):
 def test_the_job_on_the_sample(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in stored(sample, "documents")]
     assert_same_rows(similar_documents(spark, sample), all_pairs_groups(rows, Similarity(3, 90)))
+
+
+def test_rows_that_share_an_id_stay_or_go_together(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (3, "c"), (3, "d"), (None, "c"), (None, "c")]
+    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
+    assert_rows(kept, (1, "a"), (1, "b"), (2, "c"), (None, "c"), (None, "c"))
+
+
+def test_texts_without_a_partner_stay_out_of_the_shuffles(spark, monkeypatch):
+    rows = [(number, prose(max(number, 1), 2000)) for number in range(100)]
+    docs, shuffled = materialize(documents(spark, rows)), []
+
+    def watched(frame):
+        if "grams" in frame.columns:
+            shuffled.append(shuffled_bytes(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("hireloom.llm.jaccard.materialize", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled.append(shuffled_bytes(drop_near_duplicates(docs)))
+    assert len(shuffled) == 2 and max(shuffled) < 6 * len(rows[0][1])
