@@ -24,13 +24,15 @@ from hireloom.llm.arrays import each_value, utf8_bytes
 from hireloom.llm.corpus import uniform, whole_text
 from hireloom.llm.runtime import ship_package
 from hireloom.operators.frames import pick
+from hireloom.operators.joins import balanced_join
+from hireloom.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 4000
 MIN_SCORE = 0.3
-# Held-out clean texts fit at about 1, and 999 in 1,000 above 0.4. Texts in an unlearnt language fit
-# at about 0, and 99 in 100 below 0.25. Random letters are below 0.
-MIN_FIT = 0.3
+# Held-out clean texts fit at about 1, and hardly ever below 0.2. Of texts in an unlearnt language,
+# 99 in 100 fit below 0.1, and random letters are below -0.5.
+MIN_FIT = 0.15
 
 # ISO 639-1 codes of closely related languages. Any other label is a family of its own.
 FAMILIES = {
@@ -51,15 +53,14 @@ _LONGEST_GRAM = 4
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
-# How many rows are drawn per example, to make up for copies and texts without a letter.
-_OVERDRAW = 4
 _PENALTY = 2.0
 _EPOCHS = 8
 # Turns a margin into odds: a text right on a machine's margin is given 98 percent.
 _ODDS_PER_MARGIN = 4.0
 # The share of a language's n-grams that is left for names, quotes and whatever the examples lack.
 _UNSEEN_SHARE = 0.1
-_MIN_PROFILE_EXAMPLES = 20
+# A new text of a language is expected to score at least this share of what the examples score.
+_LEAST_TRANSFER = 0.25
 
 
 @dataclass(frozen=True)
@@ -110,17 +111,14 @@ class LanguageModel:
         return self._decide(_features(text))
 
     def recognises(self, text: str, min_score: float = MIN_SCORE, min_fit: float = MIN_FIT) -> bool:
-        """Whether the text has ``min_score``, and ``min_fit`` in some language.
-
-        A text that is placed in a language with too few examples for a profile needs no fit.
-        """
+        """Whether the text has ``min_score``, and ``min_fit`` in some language."""
         if not self.within or not _has_letter(text):
             return False
         features = _features(text)
-        _, language, score = self._decide(features)
+        *_, score = self._decide(features)
         shares = np.square(features)
         fits = (profile @ shares >= min_fit for profile in self.profiles.values())
-        return score >= min_score and (language not in self.profiles or any(fits))
+        return score >= min_score and any(fits)
 
     def _decide(self, features: np.ndarray) -> tuple[str, str, float]:
         family, family_chance = self.between.decide(features)
@@ -137,7 +135,7 @@ def train_language_model(
     """Learn from ``text`` and ``lang``, skipping rows that lack a label or a letter.
 
     At most ``max_examples`` whole texts are used, drawn by their hash and about equally from all
-    languages. Only their feature vectors, of 8 kB each, leave the executors.
+    languages, and copies count once. Only feature vectors, of 8 kB each, leave the executors.
     """
     ship_package(labelled.sparkSession)
 
@@ -146,8 +144,10 @@ def train_language_model(
         vectors = (_features(text).astype(np.float16).tobytes() for text in each_value(texts))
         return pa.array(vectors, pa.binary())
 
-    sample = pick(_balanced_sample(labelled, max_examples), "lang", "draw", vector=vector("text"))
-    examples = sample.toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
+    with scratch_scope():
+        sample = _balanced_sample(labelled, max_examples)
+        examples = pick(sample, "lang", "draw", vector=vector("text")).toArrow()
+    examples = examples.sort_by([("draw", "ascending"), ("lang", "ascending")])
     data, _ = utf8_bytes(examples["vector"].combine_chunks())
     features = data.view(np.float16).reshape(-1, _FEATURES)
     labels = examples["lang"].to_numpy()
@@ -162,7 +162,6 @@ def train_language_model(
         label: _fit_profile(features[rows])
         for languages in members.values()
         for label, rows in languages.items()
-        if len(rows) >= _MIN_PROFILE_EXAMPLES
     }
     return LanguageModel(RoundRobin.fit(features, pooled), within, profiles)
 
@@ -201,18 +200,16 @@ def keep_identified(
 
 
 def _balanced_sample(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """The distinct texts with the lowest expected rank, by their ``draw``, in their language."""
+    """The texts with the lowest expected rank, by their ``draw``, among their language's own.
+
+    Only distinct, usable texts are ranked and counted, so that no heap of copies thins them out.
+    """
     usable = pick(labelled, "lang", text=whole_text(), draw=uniform("text")).where(
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     )
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
-    chosen = (
-        pick(usable.join(F.broadcast(sizes), "lang"), "lang", "draw", rank=F.expr("draw * count"))
-        .where(F.col("rank") <= _OVERDRAW * max_examples)
-        .distinct()
-        .orderBy("rank", "lang")
-        .limit(max_examples)
-    )
+    draws = materialize(usable.select("lang", "draw").distinct())
+    ranked = balanced_join(draws, draws.groupBy("lang").count(), "lang")
+    chosen = ranked.orderBy(F.expr("draw * count"), "lang").limit(max_examples)
     sample = usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
     return sample.dropDuplicates(["lang", "draw"])
 
@@ -234,14 +231,22 @@ def _features(text: str) -> np.ndarray:
 
 
 def _fit_profile(examples: np.ndarray) -> np.ndarray:
-    """Each n-gram's log odds against chance, scaled so that the median held-out example gets 1."""
+    """Each n-gram's log odds, scaled so that random n-grams get -1 and the median example 1.
+
+    An example is scored by the profile of all the others. One imaginary example with every n-gram
+    equally often is always among them, so a language with few examples gets a lenient profile.
+    """
 
-    def log_odds(shares: np.ndarray) -> np.ndarray:
-        return np.log((1 - _UNSEEN_SHARE) * _FEATURES * shares.mean(axis=0) + _UNSEEN_SHARE)
+    def log_odds(total: np.ndarray, count: int) -> np.ndarray:
+        return np.log((1 - _UNSEEN_SHARE) * (_FEATURES * total + 1) / (count + 1) + _UNSEEN_SHARE)
 
     shares = np.square(examples, dtype=np.float32)
-    typical = np.median(shares[1::2] @ log_odds(shares[::2]))
-    return log_odds(shares) / max(typical, np.finfo(np.float32).eps)
+    total, count = shares.sum(axis=0, dtype=np.float64), len(shares)
+    typical = np.median([own @ log_odds(total - own, count - 1) for own in shares])
+    odds = log_odds(total, count)
+    typical = max(typical, _LEAST_TRANSFER * (total @ odds) / count)
+    spread = max(typical - odds.mean(), np.finfo(np.float32).eps)
+    return (2 * (odds - odds.mean()) / spread - 1).astype(np.float32)
 
 
 def _fit_svm(features: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:

@@ -1,14 +1,16 @@
 """Language identification, by its accuracy on texts that it has not learnt from."""
 
 import zlib
+from itertools import product
 from random import Random
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import identify_language
 from hireloom.llm.jobs import identify_languages
-from hireloom.llm.language import keep_identified, language_of, train_language_model
+from hireloom.llm.language import RoundRobin, keep_identified, language_of, train_language_model
 from tests.llm.corpora import ODD_ROWS, documents, words
 from tests.support import by_key, records, stored
 
@@ -102,3 +104,38 @@ def test_the_job_is_accurate_on_the_held_out_fifth(spark, sample):
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     assert held_out == {doc_id for doc_id in truth if found[doc_id][0]}
     assert sum(found[doc_id][1] == truth[doc_id] for doc_id in held_out) >= 0.98 * len(held_out)
+
+
+@pytest.mark.parametrize("copied", ["Seite nicht gefunden", "404"])
+def test_a_heap_of_copies_costs_its_language_no_example(spark, copied):
+    docs = documents(spark, [row for row in labelled(7, 100) if row[2] in ("da", "es")])
+    heap = spark.sql(f"SELECT id AS doc_id, '{copied}' text, 'da' lang FROM range(1000, 501000)")
+    kept = identify_language(spark, docs.unionByName(heap, allowMissingColumns=True), "unused")
+    assert by_key(kept.where("doc_id < 1000"), "doc_id", "lang") == by_key(docs, "doc_id", "lang")
+
+
+@pytest.mark.parametrize("examples", [1, 2, 19, 20])
+def test_junk_goes_and_clean_text_stays_however_few_the_examples(spark, examples):
+    learnt, random = train_language_model(documents(spark, labelled(8, examples))), Random(8)
+    junk = (" ".join(words(random, 40, list(ascii_lowercase))) for _ in range(200))
+    assert not any(map(learnt.recognises, junk))
+    assert all(learnt.recognises(text, min_score=0) for _, text, _ in labelled(9, 20))
+
+
+def test_a_machine_has_the_widest_margin_that_trying_every_direction_finds():
+    angles = np.radians([10, 35, 60, -50, -70, -110])
+    features = np.zeros((len(angles), 4096), np.float32)
+    features[:, 0], features[:, 1] = np.cos(angles), np.sin(angles)
+    (machine,) = RoundRobin.fit(features, {"a": np.arange(3), "b": np.arange(3, 6)}).machines
+    sides = np.repeat([1, -1], 3)
+    best = max(range(360), key=lambda turn: (sides * np.cos(angles - np.radians(turn))).min())
+    assert np.degrees(np.arctan2(machine[1], machine[0])) == pytest.approx(best, abs=0.5)
+
+
+def test_the_label_that_wins_most_duels_is_chosen():
+    for margins in product((-2.0, -1.0, 1.5), repeat=6):
+        table = np.zeros((4, 4))
+        table[np.triu_indices(4, 1)] = margins
+        standing = [((row > 0).sum(), row.sum()) for row in table - table.T]
+        label, _ = RoundRobin(tuple("abcd"), np.array(margins)[:, None]).decide(np.ones(1))
+        assert label == "abcd"[standing.index(max(standing))]
