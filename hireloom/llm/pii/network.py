@@ -161,6 +161,12 @@ def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return tags
 
 
+def tag_chances(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """For scores by tag and position, the CRF's probability of each position's given tag."""
+    _, surplus, _ = _crf_gradient(scores.T[:, :, None], transitions, tags[:, None])
+    return 1 + surplus[np.arange(len(tags)), tags, 0]
+
+
 def runs(values: np.ndarray) -> list[tuple[int, int]]:
     """The start and end of each run of one value other than zero."""
     if not values.any():

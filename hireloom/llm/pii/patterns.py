@@ -27,17 +27,8 @@ _NUMBERS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 
-# Other spellings that a tagged span may have.
-_DOT = r"(?:\.| ?[\[(](?:dot|\.)[\])] ?)"
-_LOOSE = {
-    "email": re.compile(rf"(?i)[\w.%+-]+ ?(?:@|[\[(]at[\])]) ?[\w-]+(?:{_DOT}[\w-]+)+"),
-    "ip": re.compile(rf"[0-9]+(?:{_DOT}[0-9]+){{3}}"),
-    "card": re.compile(r"[0-9]{4,}+(?:[ ./-]{1,3}[0-9]{3,}+)*"),
-    "phone": re.compile(
-        r"(?:\+|\(?0)[0-9]{1,4}(?:[ ()./-]{1,2}[0-9]{1,8})+|\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}"
-    ),
-}
 _DIGITS = re.compile(r"[0-9]+")
+_WORDS = re.compile(r"\w+")
 _LUHN_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -52,8 +43,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def is_plausible(kind: str, value: str) -> bool:
-    """Whether a value could be of that kind in some spelling, and passes the kind's check."""
-    return _adds_up(kind, value) and _LOOSE[kind].fullmatch(value) is not None
+    """Whether a value, however it is spelt, has the parts and the check digits of its kind."""
+    if kind == "email":
+        return len(_WORDS.findall(value)) >= 3 and "/" not in value
+    return _adds_up(kind, value)
 
 
 def in_reading_order(spans: Iterable[Span]) -> list[Span]:
@@ -77,7 +70,7 @@ def _adds_up(kind: str, value: str) -> bool:
     parts = _DIGITS.findall(value)
     digits = "".join(parts)
     if kind == "ip":
-        return all(float(part) <= 255 for part in parts)
+        return len(parts) == 4 and all(float(part) <= 255 for part in parts)
     if kind == "card":
         return 12 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
     return kind == "email" or 9 <= len(digits) <= 15

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from hireloom.llm.pii.network import OUTSIDE, Network, best_tags, runs, train
+from hireloom.llm.pii.network import OUTSIDE, Network, best_tags, runs, tag_chances, train
 from hireloom.llm.pii.patterns import KINDS, Span, is_plausible
 
 TRAINING_STEPS = 400
 TRAINING_WINDOW = 80
+MIN_CONFIDENCE = 0.8
 
 # Each window is trusted for its middle, which has at least the margin as context on either side.
 _MIDDLE = 208
@@ -36,9 +37,14 @@ class LabelledText(NamedTuple):
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained network, which finds personal data by how it looks and what surrounds it."""
+    """A trained network, which finds personal data by how it looks and what surrounds it.
+
+    It reports a span, in whatever spelling, if the CRF gives its characters their tag with a mean
+    probability of ``min_confidence``.
+    """
 
     network: Network
+    min_confidence: float = MIN_CONFIDENCE
 
     @classmethod
     def fit(
@@ -65,6 +71,7 @@ class Tagger:
 
         The scores from the middles of a text's windows are joined, and the CRF chooses one best
         path through the whole text. A span is thus neither cut nor doubled where windows meet.
+        This takes about 100 bytes of memory per character of the longest text.
         """
         if not texts:
             return []
@@ -72,12 +79,19 @@ class Tagger:
         scores = self._middle_scores(np.concatenate(windows))
         found, start = [], 0
         for text, own in zip(texts, windows, strict=True):
-            tags = best_tags(scores[:, start : start + len(text)], self.network.transitions)
-            spans = (_trimmed(text, KINDS[tags[run[0]] - 1], *run) for run in runs(tags))
+            spans = (_trimmed(text, *s) for s in self._decode(scores[:, start : start + len(text)]))
             found.append([span for span in spans if _stands_alone(text, span)])
             start += len(own) * _MIDDLE
         return found
 
+    def _decode(self, scores: np.ndarray) -> Iterator[Span]:
+        tags = best_tags(scores, self.network.transitions)
+        for start, end in runs(tags):
+            around = slice(max(start - _MARGIN, 0), end + _MARGIN)
+            chances = tag_chances(scores[:, around], self.network.transitions, tags[around])
+            if chances[start - around.start : end - around.start].mean() >= self.min_confidence:
+                yield Span(KINDS[tags[start] - 1], start, end)
+
     def _middle_scores(self, windows: np.ndarray) -> np.ndarray:
         scores = np.empty((1 + len(KINDS), len(windows), _MIDDLE), np.float32)
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
