@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
-from hireloom.llm.corpus import read_documents, words_of
+from hireloom.llm.corpus import ids_and_texts, read_documents, words_of
 from hireloom.llm.exact_dedup import mark_duplicates
 from hireloom.llm.jaccard import Similarity, similarity_groups
 from hireloom.llm.language import language_of, train_language_model
 from hireloom.llm.line_dedup import dedup_lines
+from hireloom.llm.ordering import with_next_text
 from hireloom.llm.packing import cut_pieces, place_pieces
 from hireloom.llm.periodic_runs import find_runs
 from hireloom.llm.pii.patterns import KINDS
@@ -18,6 +19,7 @@ from hireloom.llm.pii.scan import personal_data, train_tagger
 from hireloom.llm.prefix_trie import PrefixTrie, build_trie, with_end_checksums
 from hireloom.llm.quality import fit_log_ratios, importance_weights, resample, target_documents
 from hireloom.llm.sentence_pieces import encode_documents
+from hireloom.llm.sketches import compare_texts
 from hireloom.llm.token_store import write_token_store
 from hireloom.llm.tokenizing import ID_TYPE, tokenize, vocabulary_path
 from hireloom.operators.frames import pick
@@ -99,6 +101,12 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return mark_duplicates(read_documents(spark, source)).withColumnRenamed("digest", "text_sha256")
 
 
+def fingerprint_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprint every document, and compare it with the next by id, as suits page revisions."""
+    paired = with_next_text(ids_and_texts(read_documents(spark, source)))
+    return compare_texts(paired, next="next_text").drop("text", "next_text")
+
+
 def remove_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Rewrite every document without the lines that occur earlier, exactly or nearly."""
     return dedup_lines(read_documents(spark, source).select("doc_id", "text"))
@@ -108,7 +116,8 @@ def select_by_quality(spark: SparkSession, source: str, *, seed: int = 0) -> Dat
     """Resample the corpus towards the documents that ``labels`` calls good, and mark those kept.
 
     The sample is as large a share of the corpus as the good documents are of the labelled ones.
-    Without labels, every text that is not blank is kept.
+    A null ``quality`` is no label. Without labels every text that is not blank is kept, and if all
+    labels are bad, none is.
     """
     tables = Database(spark, source)
     docs, labels = tables["documents"], tables["labels"]

@@ -36,7 +36,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     ``model_path`` is a path that every executor can open. A null or empty text has no ids. Repeated
     rows and rows without an id are encoded like any other. A text fails to come back only if the
-    model normalises it, lacks byte pieces for it, or reads a U+2581 in it as a space.
+    model normalises it, lacks byte pieces for it, or reads a U+2581 in it as a space. A very long
+    text is encoded whole, in time and memory proportional to it.
     """
     ship_package(docs.sparkSession)
 

@@ -38,6 +38,25 @@ def sketch_of(text: ColumnOrName, k: int = SKETCH_SIZE, words: int = SHINGLE_WOR
     return bottom_k.asNondeterministic()(whole_text(text))
 
 
+def compare_texts(rows: DataFrame, **others: ColumnOrName) -> DataFrame:
+    """Add the ``fingerprint`` and ``distinct_shingles`` of ``text``, and compare it with others.
+
+    Each keyword names another text of the row, and adds ``<name>_fingerprint``, the `resemblance`
+    ``near_<name>`` and the `containment` ``kept_in_<name>``, replacing columns of those names. A
+    null text is empty, a text of any length is read whole, and each row is treated on its own.
+    """
+    own = free_name(rows, "sketch")
+    theirs = {name: free_name(rows, f"sketch_of_{name}") for name in others}
+    sketches = {theirs[name]: sketch_of(text) for name, text in others.items()}
+    added = {"fingerprint": as_text(own), "distinct_shingles": distinct_shingles(own)}
+    for name, other in theirs.items():
+        added[f"{name}_fingerprint"] = as_text(other)
+        added[f"near_{name}"] = resemblance(own, other)
+        added[f"kept_in_{name}"] = containment(own, other)
+    sketched = rows.withColumns({own: sketch_of("text"), **sketches})
+    return sketched.withColumns(added).drop(own, *sketches)
+
+
 def merged(one: ColumnOrName, other: ColumnOrName, k: int = SKETCH_SIZE) -> Column:
     """The sketch of the union of two sketched sets. Here and below, null is the empty sketch."""
     return F.slice(F.sort_array(F.array_union(or_empty(one), or_empty(other))), 1, k)

@@ -46,7 +46,9 @@ def assert_like_the_library(texts, path=RANKS):
 
 def one_merge_at_a_time(word, ranks):
     parts = [word] if word in ranks else [bytes([byte]) for byte in word]
-    while merges := [(ranks[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+    while merges := [
+        (ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
+    ]:
         _, place = min(merges)
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
     return packed([ranks[part] for part in parts])

@@ -21,7 +21,7 @@ def turn_table(spark, rows):
 
 
 def rows_of(conversations):
-    return [(conv, n, *turn) for conv, turns in conversations.items() for n, turn in enumerate(turns)]
+    return [(conv, n, *turn) for conv, said in conversations.items() for n, turn in enumerate(said)]
 
 
 def report_by_insertion(conversations):
@@ -35,7 +35,8 @@ def report_by_insertion(conversations):
     for path in sorted(members, key=len, reverse=True):
         below, ids = [(*path, turn) for turn in children[path]], members[path]
         leaves[path] = sum(map(leaves.get, below)) or 1
-        saved[path] = sum(map(saved.get, below)) + ((len(ids) - 1) * len(path[-1][1]) if path else 0)
+        own_saving = (len(ids) - 1) * len(path[-1][1]) if path else 0
+        saved[path] = own_saving + sum(map(saved.get, below))
         ends = ",".join(str(each) for each in ids if len(conversations[each]) == len(path))
         parent = members[path[:-1]][0] if path else None
         counts = len(ids), len(below), leaves[path], saved[path]
@@ -51,7 +52,8 @@ def random_conversations(seed):
 
 def test_a_trie_worked_by_hand(spark):
     hello, yes, no = ("user", "hello"), ("bot", "yes"), ("bot", "no")
-    turns = turn_table(spark, rows_of({10: [hello, yes], 9: [hello, yes], 3: [hello, no], 7: [hello]}))
+    conversations = {10: [hello, yes], 9: [hello, yes], 3: [hello, no], 7: [hello]}
+    turns = turn_table(spark, rows_of(conversations))
     trie = build_trie(turns)
     assert_rows(
         trie_report(trie),

@@ -8,6 +8,7 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
+from hireloom.llm.corpus import uniform
 from hireloom.llm.jobs import select_by_quality
 from hireloom.llm.quality import fit_log_ratios, importance_weights, resample
 from tests.llm.corpora import ODD_ROWS, documents
@@ -77,3 +78,28 @@ def test_the_job_keeps_the_good_share(spark, sample):
     good = [doc_id for doc_id in quality if quality[doc_id]]
     assert sum(kept.values()) == round(len(kept) * len(good) / len(quality))
     assert sum(kept[doc_id] for doc_id in good) > 0.95 * len(good)
+
+
+def test_the_kept_rows_are_the_top_of_a_plain_sort_of_the_gumbel_keys(spark):
+    weights = spark.sql("SELECT id doc_id, 1L n_features, sin(id) log_weight FROM range(500)")
+    drawn = records(weights.withColumn("draw", uniform(F.lit(3), "doc_id")))
+    drawn.sort(key=lambda row: row["log_weight"] - log(-log(row["draw"])), reverse=True)
+    kept = by_key(resample(weights, 60, seed=3).where("kept"), "rank", "doc_id")
+    assert kept == {rank: row["doc_id"] for rank, row in enumerate(drawn[:60])}
+
+
+@pytest.mark.parametrize(
+    ("rows", "labels", "kept"),
+    [
+        ([(1, "a"), (2, " ")], [], {1: True, 2: False}),
+        ([(1, "a"), (2, "b")], [(1, None)], {1: True, 2: True}),
+        ([(1, "a"), (2, "b")], [(1, 0), (None, 0)], {1: False, 2: False}),
+        ([], [(1, 1)], {}),
+    ],
+    ids=["no labels", "null quality", "nothing good", "no documents"],
+)
+def test_the_job_on_odd_tables(spark, tmp_path, rows, labels, kept):
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality long")
+    labelled.write.parquet(f"{tmp_path}/labels.parquet")
+    assert by_key(select_by_quality(spark, str(tmp_path)), "doc_id", "kept") == kept

@@ -104,3 +104,18 @@ def test_the_job_gives_the_ids_of_the_library(spark, sample, library):
     found = by_key(encode_sentence_pieces(spark, sample), "doc_id", "ids", "round_trip")
     rows = stored(sample, "documents")
     assert found == {row["doc_id"]: (library.encode(row["text"]), True) for row in rows}
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_the_path_is_the_best_of_all_segmentations(seed):
+    random = Random(seed)
+    pieces = ["a", "b", *("".join(random.choices("ab", k=random.randint(2, 4))) for _ in range(9))]
+    scores = {piece: -random.uniform(1, 5) for piece in pieces}
+
+    def totals(text):
+        heads = [piece for piece in scores if text.startswith(piece)]
+        return [scores[head] + rest for head in heads for rest in totals(text[len(head) :])] or [0]
+
+    text = "".join(random.choices("ab", k=16))
+    path = StreamingViterbi(UnigramLattice(scores)).finish(text)
+    assert "".join(path) == text and sum(map(scores.get, path)) == pytest.approx(max(totals(text)))

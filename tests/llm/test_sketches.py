@@ -1,10 +1,14 @@
 """Bottom-k estimates against the true shingle sets."""
 
+import math
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from hireloom.llm.jobs import fingerprint_documents
+from hireloom.llm.shingles import shingle_set
 from hireloom.llm.sketches import (
     as_text,
     containment,
@@ -16,7 +20,7 @@ from hireloom.llm.sketches import (
 )
 from hireloom.operators.frames import pick
 from tests.llm.corpora import ODD_ROWS, documents, words
-from tests.support import by_key, records
+from tests.support import assert_rows, by_key, records
 
 WORDS = words(Random(0), 20_000)
 
@@ -91,3 +95,22 @@ def test_odd_rows_get_fingerprints_that_depend_on_their_words_alone(spark):
 def test_an_empty_table_has_no_sketches(spark):
     sketched = documents(spark, []).withColumn("sketch", sketch_of(F.col("text")))
     assert merge_sketches(sketched, ["source"]).isEmpty()
+
+
+def test_a_sketch_is_the_smallest_of_the_hashes_of_its_shingles_taken_one_by_one(spark):
+    spoken = Random(1).choices(WORDS[:3], k=900)
+    shingles = {" ".join(spoken[start : start + 5]) for start in range(len(spoken) - 4)}
+    hashes = sorted(shingle_set(shingle.encode(), 5).item() for shingle in shingles)
+    assert len(set(hashes)) == len(shingles) > 128
+    sketched = documents(spark, [(1, " ".join(spoken))]).select(sketch_of("text"))
+    assert sketched.first()[0] == hashes[:128]
+
+
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, (1, stretch(0, 40)), (2, stretch(10, 40))], []])
+def test_the_job_compares_each_of_the_odd_rows_with_the_next(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    ordered = sorted(rows, key=lambda row: (-math.inf if row[0] is None else row[0], row[1] or ""))
+    sets = [set(shingle_set((text or "").encode(), 5)) for _, text in ordered]
+    near = [len(a & b) / len(a | b) if a | b else 1.0 for a, b in pairwise(sets + sets[:1])]
+    found = fingerprint_documents(spark, str(tmp_path)).select("doc_id", "near_next")
+    assert_rows(found, *zip((doc_id for doc_id, _ in ordered), near, strict=True))
