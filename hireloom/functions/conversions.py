@@ -117,7 +117,10 @@ def from_typed(value: Column, source: T.DataType, data_type: T.DataType) -> Colu
         case T.StructType(), T.StructType():
             given = {field.name: (value[field.name], field.dataType) for field in source}
             absent = F.lit(None), T.NullType()
-            members = {f.name: from_typed(*given.pop(f.name, absent), f.dataType) for f in data_type}
+            members = {
+                field.name: from_typed(*given.pop(field.name, absent), field.dataType)
+                for field in data_type
+            }
             others = F.array(F.lit(False), *(other.isNotNull() for other, _ in given.values()))
             return _struct(value, members, has_others=F.array_max(others))
         case T.BinaryType(), _:

@@ -31,7 +31,8 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _VALUE_END = r"\s*+[,}\]]"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?={_VALUE_END})'
 _HALF_PAIR = r"\\u[dD][89a-fA-F]"
-_LONE_HALF_PAIR = rf"\A(?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]|(?!{_HALF_PAIR})\\.)*+{_HALF_PAIR}"
+_WHOLE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F]"
+_LONE_HALF_PAIR = rf"\A(?:[^\\]++|{_WHOLE_PAIR}|(?!{_HALF_PAIR})\\.)*+{_HALF_PAIR}"
 
 
 def _parse_sealed(text: ColumnOrName, value_type: str, seal: str) -> Column:

@@ -98,10 +98,12 @@ def screener_audits(tables: Tables) -> DataFrame:
         .transform(lookup, "application_id", tables[APPLICATIONS], "openings_id")
         .transform(lookup, "openings_id", opening_topics(tables[OPENINGS], skills), "topics")
         .withColumn("topics", or_empty("topics"))
-        .withColumns({"said": _topics_among("talk.said"), "repeated": _topics_among("talk.repeated")})
+        .withColumn("said", _topics_among("talk.said"))
+        .withColumn("repeated", _topics_among("talk.repeated"))
         .withColumn("missed", F.array_except("topics", "said"))
     )
-    expected, covered, probed = (F.size(each).cast("long") for each in ("topics", "said", "repeated"))
+    expected, covered, probed = (F.size(one).cast("long") for one in ("topics", "said", "repeated"))
+    named_in_report = _listed("repeated"), _listed("missed")
     report = "Covered %d of %d skills. Probed: %s. Missed: %s."
     return pick(
         compared,
@@ -116,7 +118,7 @@ def screener_audits(tables: Tables) -> DataFrame:
         depth=F.when(expected > 0, 1 + 4 * probed / F.greatest(covered, F.lit(1))),
         coverage_pct=F.when(expected > 0, 100 * (_weight("said") / _weight("topics"))),
         missed_skills="missed.name",
-        audit_report=F.format_string(report, covered, expected, *map(_listed, ("repeated", "missed"))),
+        audit_report=F.format_string(report, covered, expected, *named_in_report),
     )
 
 

@@ -74,7 +74,7 @@ class Checked(NamedTuple):
 
 
 class _Export(NamedTuple):
-    """Per raw ``record``, the names ``given`` and if it is ``malformed``; and how to read a cell."""
+    """Each raw ``record``, with the names ``given`` and if it is ``malformed``; and its cells."""
 
     records: DataFrame
     converted: Mapping[str, Column]
@@ -112,9 +112,9 @@ def load_table(
     """Load an export by its column names with a declared schema, inferring nothing.
 
     A record is rejected if it is malformed, lacks a ``required`` value, or has a cell that cannot
-    take its type unchanged. ``errors`` then holds ``record`` or the names of the cells at fault, and
-    ``reasons`` what is wrong with each. An omitted column takes its default or null, whereas a null
-    that is given stays null. Raises `UnreadableExport` if the files themselves are damaged.
+    take its type unchanged. ``errors`` then holds ``record`` or the names of the cells at fault,
+    and ``reasons`` what is wrong with each. An omitted column takes its default or null, whereas a
+    null that is given stays null. Raises `UnreadableExport` if the files themselves are damaged.
     """
     with _reading(path):
         judged, _ = _judged(spark, path, schema, file_format, required)

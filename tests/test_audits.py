@@ -1,4 +1,4 @@
-"""Screener audits, by hand and against a plain search. The transcripts are made up for the tests."""
+"""Screener audits, by hand and against a plain search. The transcripts here are made up."""
 
 import json
 import math
@@ -42,7 +42,7 @@ def test_marks_follow_the_skills_covered_and_probed(run, build):
             {"screening_id": "silent", "transcript": ""},
         ],
     )
-    # Every opening expects SQL, which so weighs 1. The other two skills are expected by one of three.
+    # SQL weighs 1, because every opening expects it. Only one of three expects the other skills.
     rare = 1 + math.log(3)
     audited = run(generate_screener_audits, source)
     assert_rows(

@@ -33,7 +33,8 @@ TEXTS = {
         **dict.fromkeys(("1.5f", "0x1p3"), UNREADABLE),
     },
     "timestamp": {
-        **dict.fromkeys(("2026-03-08", "2026-3-8 0:00", "2026-03-08T05:30+05:30"), at("2026-03-08")),
+        **dict.fromkeys(("2026-03-08", "2026-3-8 0:00"), at("2026-03-08")),
+        "2026-03-08T05:30+05:30": at("2026-03-08"),
         **dict.fromkeys(("2026-03-08 01:00:00+01", "2026-03-08 00:00:00 UTC"), at("2026-03-08")),
         "2026-03-08 02:30:00.000001000": at("2026-03-08T02:30:00.000001"),
         "2026-03-08 02:30:00.0000001": ROUNDED,

@@ -45,7 +45,7 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(
 
 @pytest.mark.parametrize("split_bytes", [7, 1 << 20])
 def test_a_damaged_record_spoils_no_other(spark, tmp_path, split_bytes):
-    lines = [b"\xef\xbb\xbfa,b", b'1,5" disk', b"", b'"2"x,y', b"3,\xff", b"4", b',""', b'5,"x', b'y"']
+    lines = [b"\xef\xbb\xbfa,b", b'1,5" disk', b"", b'"2"x,y', b"3,\xff", b"4", b',""', b'5,"x\ny"']
     (tmp_path / "export").write_bytes(b"\n".join([*lines, b'6,"open', b"7,end"]))
     with in_splits_of(spark, split_bytes):
         header, found = read_delimited(spark, f"{tmp_path}/export", ",")

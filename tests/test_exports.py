@@ -11,7 +11,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from hireloom.functions.times import DEFAULT_RUN_TIME
-from hireloom.jobs.sync.imports import AUDIT_REPORT, IMPORT_QUARANTINE, audit_exports, import_exports
+from hireloom.jobs.sync.imports import (
+    AUDIT_REPORT,
+    IMPORT_QUARANTINE,
+    audit_exports,
+    import_exports,
+)
 from hireloom.model.tables import (
     APPLICATIONS,
     ASSIGNMENTS,
@@ -117,9 +122,11 @@ def test_a_folder_of_foreign_exports_becomes_a_database(spark, run, tmp_path):
 
 
 def test_one_file_with_quoted_line_breaks_loads_in_several_tasks(spark, tmp_path):
-    (tmp_path / "export").write_text("id,note\n" + "".join(f'{n},"a\n{n},b"\n' for n in range(5000)))
+    lines = ["id,note", *(f'{n},"a\n{n},b"' for n in range(5000))]
+    (tmp_path / "export").write_text("\n".join(lines))
+    schema = StructType.fromDDL("id int, note string")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "15k"}):
-        loaded = load_table(spark, f"{tmp_path}/export", StructType.fromDDL("id int, note string"), "csv")
+        loaded = load_table(spark, f"{tmp_path}/export", schema, "csv")
     assert len(loaded.rows.inputFiles()) > 3
     assert by_key(loaded.rows, "id", "note") == {n: f"a\n{n},b" for n in range(5000)}
 
@@ -195,4 +202,5 @@ def test_an_audit_lists_each_unfitting_cell_and_each_skipped_export(run, unfitti
     counts = ("records", "findings", "refused_records")
     report = by_key(audited.after[AUDIT_REPORT], "export_name", *counts)
     assert len(report) == 9 and report["rooms.xlsx"] == (None, 1, None)
-    assert (report["screenings.csv.gz"], report["profiles_database.jsonl"]) == ((5, 3, 4), (2, 3, 1))
+    assert report["screenings.csv.gz"] == (5, 3, 4)
+    assert report["profiles_database.jsonl"] == (2, 3, 1)

@@ -12,7 +12,15 @@ from hireloom.jobs.onboarding.events import (
 )
 from hireloom.model.rules import MILESTONES
 from hireloom.model.tables import ONBOARDING_EVENTS, SELECTIONS
-from tests.support import assert_rows, assert_same_rows, at, by_key, keyed, values_of, write_database
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    at,
+    by_key,
+    keyed,
+    values_of,
+    write_database,
+)
 
 MARCH, APRIL = date(2026, 3, 1), date(2026, 4, 2)
 

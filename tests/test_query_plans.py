@@ -79,7 +79,8 @@ def test_a_huge_list_is_compared_without_being_gathered(spark):
     held = spark.range(size).selectExpr("0L AS id", "int(id) AS entry")
     differing = differing_entries(sent, "links", held, "id")
     assert "collect_" not in plan_of(differing) and differing.count() == 4
-    assert_rows(reconcile_list(sent, "links", held, "id"), (0, "links", "elements", "200000", "0,1,2"))
+    reconciled = reconcile_list(sent, "links", held, "id")
+    assert_rows(reconciled, (0, "links", "elements", "200000", "0,1,2"))
 
 
 def test_shortlists_are_cut_before_the_shuffle(spark, sample):
@@ -96,7 +97,8 @@ def test_slots_are_listed_after_the_last_shuffle(spark, sample):
 def test_a_backfill_shuffles_only_the_texts_that_it_copies(spark, build, sieve_keys):
     text = "x" * 100_000
     texts = {"transcript": text, "post_screening_report": text}
-    own = dict.fromkeys(("pre_screening_report", "post_screening_report", "screening_report_link"), "")
+    reports = ("pre_screening_report", "post_screening_report", "screening_report_link")
+    own = dict.fromkeys(reports, "own")
     source = build(
         applications_id=[keyed(f"a{n}", **texts) for n in range(50)],
         screenings=[

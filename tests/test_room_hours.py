@@ -37,10 +37,11 @@ def test_the_skipped_hour_has_no_slot_and_the_repeated_hour_one(spark, build):
             spark, source, first_day=day, last_day=day, time_zone="Europe/London"
         )
         times = by_key(found, "slot_no", "slot_start", "slot_end")
-        return {n: "-".join(f"{t.astimezone(UTC):%H:%M}" for t in ends) for n, ends in times.items()}
+        return {n: "-".join(f"{t.astimezone(UTC):%H:%M}" for t in two) for n, two in times.items()}
 
     assert slots_on(SPRING) == {1: "00:30-01:00", 3: "01:00-01:45", 4: "01:45-02:30"}
-    assert slots_on(AUTUMN) == {1: "23:30-00:15", 2: "00:15-01:00", 3: "02:00-02:45", 4: "02:45-03:30"}
+    autumn = {1: "23:30-00:15", 2: "00:15-01:00", 3: "02:00-02:45", 4: "02:45-03:30"}
+    assert slots_on(AUTUMN) == autumn
 
 
 @pytest.mark.parametrize(("zone", "day"), CHANGES)
@@ -49,7 +50,8 @@ def test_slots_bookings_and_breaches_agree_with_a_watched_clock(spark, build, zo
     first_seen = {}
     for instant in instants:
         first_seen.setdefault(instant.astimezone(ZoneInfo(zone)).replace(tzinfo=None), instant)
-    plan = (datetime.fromordinal(day.toordinal()) + timedelta(minutes=n) for n in range(0, 1440, 20))
+    midnight = datetime.fromordinal(day.toordinal())
+    plan = (midnight + timedelta(minutes=minutes) for minutes in range(0, 1440, 20))
     starts = [first_seen[clock] for clock in plan if clock in first_seen]
     booked = [screening(str(instant), "r", instant + timedelta(seconds=59)) for instant in instants]
     source = build(rooms=[room("r", 0, 24, 20)], screenings=booked)
@@ -61,7 +63,7 @@ def test_slots_bookings_and_breaches_agree_with_a_watched_clock(spark, build, zo
     assert grid == {start: str(start) for start in starts}
     breaches = slots.room_hours_breaches(spark, source, time_zone=zone)
     assert by_key(breaches, "screening_id", "local_time", "utc_offset_minutes", "breach") == {
-        str(instant): (f"{local:%Y-%m-%d %H:%M}", local.utcoffset().total_seconds() / 60, "off_plan")
+        str(instant): (f"{local:%F %R}", local.utcoffset().total_seconds() / 60, "off_plan")
         for instant in set(instants) - set(starts)
         for local in [instant.astimezone(ZoneInfo(zone))]
     }

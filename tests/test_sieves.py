@@ -15,7 +15,8 @@ ROWS = 24_000
 
 def wide_rows(spark, files):
     text = F.concat(*(F.sha2(F.concat_ws(" ", "id", F.lit(n)), 512) for n in range(4)))
-    return spark.range(ROWS, numPartitions=files).select(F.expr("nullif(id, 0) AS key"), text.alias("t"))
+    key = F.expr("nullif(id, 0) AS key")
+    return spark.range(ROWS, numPartitions=files).select(key, text.alias("text"))
 
 
 def every_fourth_key(spark):
@@ -45,7 +46,8 @@ def test_keys_beyond_one_sieve_are_sharded_and_sifted_as_finely(spark, monkeypat
 def test_shards_read_each_file_once_between_them(spark):
     rows = materialize(wide_rows(spark, 24))
     with settings(spark, {SIEVE_KEYS_SETTING: "1500"}):
-        read = bytes_read(spark, lambda: sieves.likely_matching(rows, "key", every_fourth_key(spark)))
+        keys = every_fourth_key(spark)
+        read = bytes_read(spark, lambda: sieves.likely_matching(rows, "key", keys))
     assert 0.9 < read / estimated_bytes(rows) < 1.5
 
 

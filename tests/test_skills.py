@@ -1,10 +1,8 @@
 """Aliases, assessments and rankings."""
 
-import json
 import math
 import re
 from collections import Counter, defaultdict
-from decimal import Decimal
 
 import pytest
 
@@ -17,7 +15,6 @@ from hireloom.model.tables import (
     RANKING_JOBS,
     RATINGS,
     REQUIREMENTS,
-    SCREENINGS,
     SESSIONS,
     UNIFIED_ASSESSMENTS,
 )
@@ -32,7 +29,6 @@ from tests.support import (
     records,
     small_tasks,
     stored,
-    values_of,
 )
 
 

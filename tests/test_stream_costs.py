@@ -51,7 +51,7 @@ def large(build):
     numbers = range(STORED_ROWS)
     return build(
         profiles_database=[keyed(name("p", n), candidate_id=f"CD{n}") for n in numbers],
-        applications_id=[keyed(name("a", n), status="old", transcript=name("t", n)) for n in numbers],
+        applications_id=[keyed(name("a", n), transcript=name("t", n)) for n in numbers],
         screenings=[keyed(name("s", n), **booking(n)) for n in numbers],
         rooms=[keyed("r")],
         master_records=[keyed("v", kind="vendor")],
@@ -73,7 +73,8 @@ def test_busy_days_get_partitions_of_their_own_and_the_rest_share_some(spark, tm
 
 def test_a_few_requests_read_only_the_claims_they_touch_however_old(spark, large, tmp_path):
     def request(request_id, like, **changes):
-        return booking(like) | changes | {"request_id": request_id, "requested_at": at("2026-01-01")}
+        header = {"request_id": request_id, "requested_at": at("2026-01-01")}
+        return header | booking(like) | changes
 
     free = {"scheduled_at": at("2026-02-02"), "slot_key": "free"}
     inbox = Inbox(spark, BOOKINGS, large, tmp_path)
@@ -105,7 +106,8 @@ def test_a_few_changes_scan_neither_the_table_nor_its_parents_or_versions(spark,
     with settings(spark, {PARTITION_BYTES_SETTING: "100000"}):
         inbox.deliver([change(n, n, "bulk") for n in range(1, STORED_ROWS // 2)])
         read = bytes_read(spark, lambda: inbox.deliver([late, fresh]))
-    rows = by_key(inbox.current()[APPLICATIONS], "id", "status", "profiles_database_id", "transcript")
+    applications = inbox.current()[APPLICATIONS]
+    rows = by_key(applications, "id", "status", "profiles_database_id", "transcript")
     assert len(rows) == STORED_ROWS
     for record, status in ((5, "bulk"), (39_999, "fresh")):
         assert rows[name("a", record)] == (status, name("p", record), name("t", record))
@@ -135,7 +137,7 @@ def test_disk_follows_the_live_rows_and_not_the_batches(latest, tmp_path):
     feed(latest, [range(4000)], retention=AT_ONCE)
     live = disk_use(tmp_path / "batches")
     for _ in range(3):
-        feed(latest, [range(start, start + 500) for start in range(0, 4000, 500)], retention=AT_ONCE)
+        feed(latest, [range(n, n + 500) for n in range(0, 4000, 500)], retention=AT_ONCE)
         assert disk_use(tmp_path / "batches") < 3 * live
         assert len(list((tmp_path / "batches").iterdir())) <= 5
     versions = by_key(latest.current()["latest"], "airtable_id", "change_id")

@@ -179,7 +179,9 @@ def test_a_replay_resumes_after_a_batch_fails_halfway(spark, messy, tmp_path):
     assert_matches_statement(counts, "stream_screening_stats", messy)
 
 
-@pytest.mark.parametrize("job", [stream_bookings, stream_application_upserts, stream_screening_stats])
+@pytest.mark.parametrize(
+    "job", [stream_bookings, stream_application_upserts, stream_screening_stats]
+)
 def test_results_are_the_same_when_every_lookup_goes_by_partition(spark, run, messy, tmp_path, job):
     with settings(spark, {PARTITION_BYTES_SETTING: "1500"}):
         partitioned = job(spark, messy, tmp_path)
