@@ -31,7 +31,7 @@ from hireloom.llm.tokenizing import ID_TYPE
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The text that one replay covers. It bounds a task's memory and never changes a result.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 class Vocabulary:
@@ -77,25 +77,37 @@ class Vocabulary:
 
 
 def encode_byte_pairs(
-    docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    ranks: str,
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = BLOCK_BYTES,
+    decoded: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id`` and its ``ids``, equal to those of ``tiktoken`` without special tokens.
 
     ``ranks`` is a path that every executor can open. A null or empty text has no ids. Repeated rows
     and rows without an id are encoded like any other. A text longer than ``block_bytes`` is a block
     of its own, and a word of any length takes time about proportional to it.
+
+    If asked to, this adds the ids as ``decoded`` again, which saves `decode_byte_pairs` a second
+    Python worker per core.
     """
     ship_package(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = load_vocabulary(ranks)
         for batch in batches:
             doc_ids = batch["doc_id"]
             for block in bounded_slices(batch["text"], block_bytes):
-                ids = load_vocabulary(ranks).encode(block, pattern)
-                yield pa.record_batch({"doc_id": doc_ids[: len(block)], "ids": ids})
+                ids = vocabulary.encode(block, pattern)
+                columns = {"doc_id": doc_ids[: len(block)], "ids": ids}
+                if decoded:
+                    columns["decoded"] = vocabulary.decode(ids)
+                yield pa.record_batch(columns)
                 doc_ids = doc_ids[len(block) :]
 
-    return ids_and_texts(docs).mapInArrow(encode, "doc_id long, ids binary")
+    schema = "doc_id long, ids binary" + (", decoded binary" if decoded else "")
+    return ids_and_texts(docs).mapInArrow(encode, schema)
 
 
 def decode_byte_pairs(ids: ColumnOrName, ranks: str) -> Column:

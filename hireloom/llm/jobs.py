@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
+from hireloom.llm.byte_pairs import encode_byte_pairs
 from hireloom.llm.corpus import ids_and_texts, read_documents, words_of
 from hireloom.llm.exact_dedup import mark_duplicates
 from hireloom.llm.jaccard import Similarity, similarity_groups
@@ -145,11 +145,11 @@ def round_trip_byte_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Encode every document to byte-level BPE ids, decode those, and checksum both results."""
     ranks = vocabulary_path(BYTE_PAIR_RANKS)
     return pick(
-        encode_byte_pairs(read_documents(spark, source), ranks),
+        encode_byte_pairs(read_documents(spark, source), ranks, decoded=True),
         "doc_id",
         n_tokens=(F.length("ids") / ID_TYPE.itemsize).cast("long"),
         ids_sha256=F.sha2("ids", 256),
-        decoded_sha256=F.sha2(decode_byte_pairs("ids", ranks), 256),
+        decoded_sha256=F.sha2("decoded", 256),
     )
 
 
