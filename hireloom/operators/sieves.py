@@ -21,7 +21,7 @@ from hireloom.session import sieve_keys
 from hireloom.sources.scratch import materialize, materialize_in_turn
 from hireloom.sources.sizes import fits_broadcast
 
-_KEYS_PER_WORD = 4
+KEYS_PER_WORD = 4
 _LIKELY = "_passes_sieve"
 
 
@@ -42,9 +42,9 @@ def sift(
     shards = max(1, math.ceil(count / sieve_keys(rows.sparkSession)))
     flags = {name: F.col(name) for name in wanted}
     if shards == 1:
-        return keep(sifted(rows, column, keys, count // _KEYS_PER_WORD + 1, **flags))
+        return keep(sifted(rows, column, keys, count // KEYS_PER_WORD + 1, **flags))
     # Shards are only about equal, so their sieves get twice the room.
-    words = 2 * count // shards // _KEYS_PER_WORD + 1
+    words = 2 * count // shards // KEYS_PER_WORD + 1
     return materialize_in_turn(
         keep(sifted(part, column, own_keys, words, **flags))
         for part, own_keys in _shards(rows, column, keys, shards)
