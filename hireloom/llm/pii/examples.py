@@ -40,6 +40,7 @@ SPELLINGS = {
 LOOKALIKES = (
     "#", "####", "######", "#.#", "v#.##.#", "####-##-##", "##/##/####", "##:##:##", "$#,###.##",
     "##%", "(####)", "####-####", "W##", "W.W", "www.W.com", "@W", "+#", "H" * 32,
+    "W(W)", "W[W]", "(W) W", "W [#] W", "W/W",
 )
 
 

@@ -17,7 +17,8 @@ ROWS = [
 
 
 def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark):
-    docs = documents(spark, ROWS + ODD_ROWS)
+    junk = (10, "xqzv bnmk wrtp " * 20, None)
+    docs = documents(spark, [*ROWS, junk, *((*row, "odd") for row in ODD_ROWS)])
     columns, dropped = docs.columns, {}
     for name, stage in STAGES:
         before = {row["doc_id"] for row in records(docs.select("doc_id"))}
@@ -25,7 +26,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark):
         docs = materialize(stage(spark, docs, "unused"))
         dropped[name] = before - {row["doc_id"] for row in records(docs.select("doc_id"))}
     assert dropped == {
-        "language_id": {9, 9001, 9002, 9003, 9004},
+        "language_id": {9, 10, 9001, 9002, 9003, 9004},
         "exact_dedup": {1},
         "near_dedup": {7},
         "pii": set(),
