@@ -1,4 +1,4 @@
-"""What the corpus operators need from the cluster: their code on the executors, and free disk."""
+"""What the corpus operators need from the cluster: their code, free memory and free disk."""
 
 from __future__ import annotations
 
@@ -13,11 +13,13 @@ from zipfile import ZipFile
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from hireloom.llm.arrays import SLICE_BYTES
 from hireloom.sources import files
 from hireloom.sources.scratch import shared_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -40,6 +42,15 @@ def ship_package(spark: SparkSession | None = None) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a slice at a time, unless the session's owner has decided otherwise.
+
+    A batch is held several times over outside the heap, by the executor and by its worker.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(SLICE_BYTES))
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Within the block, free an action's shuffle files as soon as the action has ended.
