@@ -16,13 +16,14 @@ from hireloom.llm.jobs import PACKING_END_ID, WORD_VOCABULARY
 from hireloom.llm.language import keep_identified, train_language_model
 from hireloom.llm.packing import cut_pieces, place_pieces
 from hireloom.llm.pii.scan import mask_personal_data, train_tagger
-from hireloom.llm.runtime import prompt_shuffle_cleanup
+from hireloom.llm.runtime import prompt_shuffle_cleanup, use_small_batches
 from hireloom.llm.tokenizing import tokenize, vocabulary_path
 from hireloom.sources.scratch import materialize, materialized
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that have no letter or fit none of them."""
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -33,16 +34,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are linked at 0.8 or more."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with marks in place of email and IP addresses, card and phone numbers."""
+    use_small_batches(spark)
     return mask_personal_data(docs, train_tagger(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
+    use_small_batches(spark)
     pieces = cut_pieces(tokenize(docs, vocabulary_path(WORD_VOCABULARY), PACKING_END_ID))
     return place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
