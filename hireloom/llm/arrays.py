@@ -36,6 +36,9 @@ def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for texts in bounded_slices(batch["text"]):
             yield batch.slice(done, len(texts))
             done += len(texts)
+    # The task is over, and its idle worker would otherwise sit on all the memory that it has used.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def each_value(values: pa.Array) -> Iterator:
