@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hireloom.functions.columns import ColumnOrName
 from hireloom.operators.frames import pick
@@ -83,9 +84,12 @@ def sifted(
     This thins a wide table out before a join, without shuffling it. The keys travel as a Bloom
     filter of at most ``words`` longs per flag, which `hireloom.operators.sieves` sizes and shards.
     """
+    # Equal keys must hash alike. Whole numbers are widened, as spelling them out costs far more.
+    sides = (rows.select(column), keys.select("id"))
+    whole = all(isinstance(side.schema[0].dataType, IntegralType) for side in sides)
 
     def place(key: str) -> tuple[Column, Column]:
-        digest = F.xxhash64(F.col(key).cast("string"))
+        digest = F.xxhash64(F.col(key).cast("long" if whole else "string"))
         shifts = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
         return F.shiftrightunsigned(digest, 32) % words, reduce(Column.bitwiseOR, bits)

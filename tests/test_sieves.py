@@ -51,6 +51,14 @@ def test_shards_read_each_file_once_between_them(spark):
     assert 0.9 < read / estimated_bytes(rows) < 1.5
 
 
+@pytest.mark.parametrize("types", [("int", "long"), ("long", "short"), ("string", "long")])
+def test_equal_keys_of_different_types_pass_the_sieve(spark, types):
+    rows = spark.range(ROWS).select(F.col("id").cast(types[0]).alias("key"))
+    keys = spark.range(0, ROWS, 4).select(F.col("id").cast(types[1]))
+    passed = {int(row["key"]) for row in records(sieves.likely_matching(rows, "key", keys))}
+    assert passed >= set(range(0, ROWS, 4)) and len(passed) < 1.05 * ROWS / 4
+
+
 def test_no_keys_leave_no_rows(spark):
     assert sieves.likely_matching(wide_rows(spark, 2), "key", spark.range(0)).isEmpty()
 
