@@ -1,14 +1,17 @@
 """Encoding and decoding documents with a SentencePiece model, by streaming Viterbi.
 
 The ``sentencepiece`` library only reads the model file and applies its normalisation. Unigram and
-byte-pair models both get the ids that the library would give, provided they declare no user-defined
-or unused pieces.
+byte-pair models both get the ids that the library would give, also for user-defined pieces such as
+the marks of a chat template. Only between unigram paths of equal score, where rounding decides, may
+the choice differ. A model that declares unused pieces is refused with a `ValueError`.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from io import BytesIO
 from itertools import pairwise
 
 import numpy as np
@@ -23,12 +26,16 @@ from hireloom.llm.arrays import bounded_batches, each_value, utf8_bytes
 from hireloom.llm.corpus import ids_and_texts
 from hireloom.llm.runtime import ship_package
 from hireloom.llm.segments import SegmentEncoder
-from hireloom.llm.viterbi import MergeLattice, StreamingViterbi, UnigramLattice
+from hireloom.llm.viterbi import Lattice, MergeLattice, StreamingViterbi, UnigramLattice
 from hireloom.operators.frames import pick
 
 # How the format writes a space within a piece, and an unknown piece within a text.
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
+# In a model file: the field of a piece, the field of its kind, and the kind of a user-defined one.
+_PIECE_FIELD, _KIND_FIELD, _USER_DEFINED = 1, 3, 4
+# What a unigram model awards a user-defined piece for each byte after its first.
+_USER_DEFINED_BONUS = 0.1
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -77,6 +84,8 @@ class PieceModel:
         surfaces = []
         for number in range(len(file)):
             piece = file.id_to_piece(number)
+            if file.is_unused(number):
+                raise ValueError(f"{path} declares unused pieces, such as {piece!r}")
             if file.is_byte(number):
                 surfaces.append(bytes.fromhex(piece[3:-1]))
                 self._byte_ids[ord(surfaces[-1])] = number
@@ -94,7 +103,7 @@ class PieceModel:
         if file.normalize("a").startswith(_SPACE_MARK):
             self._prefixed = {n for piece, n in self._ids.items() if piece.startswith(_SPACE_MARK)}
         scores = {piece: file.get_score(number) for piece, number in self._ids.items()}
-        self.lattice = UnigramLattice(scores) if _is_unigram(file) else MergeLattice(scores)
+        self.lattice, self._unmerged = _lattice(file, scores)
         self._unbridged = _unbridged_pairs(scores)
         self._segments = SegmentEncoder(self._sure_boundaries, self._encode_segments)
 
@@ -125,13 +134,18 @@ class PieceModel:
     def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
         for segment in segments:
             ids = []
-            for piece in StreamingViterbi(self.lattice).finish(segment):
+            for piece in self._pieces(segment):
                 if piece in self._ids:
                     ids.append(self._ids[piece])
                 else:
                     ids += [self._byte_ids.get(byte, self._unknown_id) for byte in piece.encode()]
             yield ids
 
+    def _pieces(self, segment: str) -> Iterator[str]:
+        parts = self._unmerged.split(segment) if self._unmerged else [segment]
+        for place, part in enumerate(parts):
+            yield from [part] if place % 2 else StreamingViterbi(self.lattice).finish(part)
+
     def _fuse_unknowns(self, ids: pa.ListArray) -> pa.ListArray:
         """Without byte pieces, a run of unknown characters is one unknown piece."""
         flat, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
@@ -148,6 +162,43 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def _lattice(
+    file: SentencePieceProcessor, scores: dict[str, float]
+) -> tuple[Lattice, re.Pattern | None]:
+    """The model's lattice, and the pattern of any pieces that are cut out before it is searched.
+
+    A unigram model lets user-defined pieces compete with a bonus. A byte-pair model takes the
+    leftmost and longest of them first, and never merges them with their neighbours.
+    """
+    own = _user_defined_pieces(file)
+    if _is_unigram(file):
+        bonuses = {piece: _USER_DEFINED_BONUS * (len(piece.encode()) - 1) for piece in own}
+        return UnigramLattice(scores | bonuses), None
+    longest_first = "|".join(map(re.escape, sorted(own, key=len, reverse=True)))
+    return MergeLattice(scores), re.compile(f"({longest_first})") if own else None
+
+
+def _user_defined_pieces(file: SentencePieceProcessor) -> list[str]:
+    """The library does not tell these from ordinary pieces, so the stored kinds are read."""
+    fields = _fields(file.serialized_model_proto())
+    kinds = (dict(_fields(piece)).get(_KIND_FIELD) for n, piece in fields if n == _PIECE_FIELD)
+    return [file.id_to_piece(number) for number, kind in enumerate(kinds) if kind == _USER_DEFINED]
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and value of each field of a protocol buffer message."""
+    stream = BytesIO(message)
+    fixed_sizes = {1: 8, 5: 4}
+
+    def varint() -> int:
+        more, low = divmod(ord(stream.read(1)), 128)
+        return low + 128 * varint() if more else low
+
+    while stream.tell() < len(message):
+        number, wire_type = divmod(varint(), 8)
+        yield number, stream.read(fixed_sizes.get(wire_type) or varint()) if wire_type else varint()
+
+
 def _is_unigram(file: SentencePieceProcessor) -> bool:
     """The library does not tell a model's kind, but only a unigram model can rank its paths."""
     try:

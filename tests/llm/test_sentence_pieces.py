@@ -16,12 +16,13 @@ from hireloom.llm.viterbi import StreamingViterbi, UnigramLattice
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows, assert_same_rows, by_key, stored
 
-NORMAL, UNKNOWN = 1, 2
+NORMAL, UNKNOWN, USER_DEFINED, UNUSED = 1, 2, 4, 5
+UNIGRAM, BYTE_PAIRS = 1, 2
 PARTS = [*"abcd \n=.é語🙂𓀀▁", "    ", "====", "the", "ing", "<s>", "<0x41>"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=40).map("".join)
 
 
-def write_unigram_model(path):
+def write_model(path, algorithm=UNIGRAM, special=(), special_kind=USER_DEFINED):
     """A model file without byte pieces, with made-up pieces and scores."""
 
     def field(number, content):
@@ -32,8 +33,11 @@ def write_unigram_model(path):
 
     random = Random(0)
     texts = {"".join(random.choices("▁abcd", k=random.randint(1, 4))) for _ in range(150)}
+    texts -= set(special)
     pieces = [piece(text, -random.randrange(2000, 9000) / 1024, NORMAL) for text in sorted(texts)]
-    path.write_bytes(b"".join([piece("<unk>", 0, UNKNOWN), *pieces, field(2, b"\x18\x01")]))
+    pieces += [piece(text, 0, special_kind) for text in special]
+    trainer = field(2, bytes([0x18, algorithm]))
+    path.write_bytes(b"".join([piece("<unk>", 0, UNKNOWN), *pieces, trainer]))
     return str(path)
 
 
@@ -41,7 +45,7 @@ def write_unigram_model(path):
 def models(request, tmp_path_factory):
     path = vocabulary_path(PIECE_MODEL)
     if request.param == "unigram":
-        path = write_unigram_model(tmp_path_factory.mktemp("model") / "unigram.model")
+        path = write_model(tmp_path_factory.mktemp("model") / "unigram.model")
     return PieceModel(path), SentencePieceProcessor(model_file=path)
 
 
@@ -59,6 +63,28 @@ def test_ids_and_texts_are_those_of_the_library(models, texts):
     assert model.decode(ids).to_pylist() == [library.decode(each) or "" for each in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BYTE_PAIRS], ids=["unigram", "merges"])
+def test_user_defined_pieces_get_the_ids_of_the_library(tmp_path, algorithm):
+    # The marks are made up for the test. They hold one another and overlap ordinary pieces.
+    marks = ["<turn>", "<turn>語", "<turn><turn>", "[.*]", "dab", "c"]
+    path = write_model(tmp_path / "marks.model", algorithm, marks)
+    model, library = PieceModel(path), SentencePieceProcessor(model_file=path)
+    random = Random(1)
+    texts = ["".join(random.choices([*"abcd 語<", *marks], k=n % 20)) for n in range(2000)]
+    ids = model.encode(pa.array(texts))
+    for text, found in zip(texts, ids.to_pylist(), strict=True):
+        # A single and a double mark score the same in either order.
+        order = sorted if algorithm == UNIGRAM and "<turn>" * 3 in text else list
+        assert order(found) == order(library.encode(text))
+    assert model.decode(ids).to_pylist() == [library.decode(each) or "" for each in ids.to_pylist()]
+    assert set(map(library.piece_to_id, marks)) <= set(ids.flatten().to_pylist())
+
+
+def test_a_model_with_unused_pieces_is_refused(tmp_path):
+    with pytest.raises(ValueError, match="unused pieces, such as 'ab'"):
+        PieceModel(write_model(tmp_path / "unused.model", BYTE_PAIRS, ["ab"], UNUSED))
+
+
 def test_the_best_path_is_not_the_greedy_one():
     stream = StreamingViterbi(UnigramLattice({"a": -3, "b": -3, "c": -9, "ab": -1, "bc": -2}))
     assert stream.feed("ab") == []
