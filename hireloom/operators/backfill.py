@@ -93,8 +93,8 @@ def _with_sources(tables: Tables, backfill: Backfill, presence_only: bool = Fals
         if wanted and presence_only:
             marks = {local: F.when(F.isnotnull(name), True) for local, name in wanted.items()}
             rows = lookup(rows, column, parents, **marks)
-        elif wanted and fits_broadcast(offered := pick(parents, "id", **wanted)):
-            rows = lookup(rows, column, F.broadcast(offered), *wanted)
+        elif wanted and fits_broadcast(parents, "id", *wanted.values()):
+            rows = lookup(rows, column, F.broadcast(pick(parents, "id", **wanted)), *wanted)
         elif wanted:
             needed = _needed_cells(parents, wanted, pick(flagged, *flags, id=column), backfill)
             rows = lookup(rows, column, never_broadcast(needed), *wanted)
@@ -172,8 +172,7 @@ def apply_backfill(tables: Tables, backfill: Backfill, patch: DataFrame) -> Data
             values[fill.target] = F.coalesce(fill.target, source)
     if not patched:
         return table.withColumns(values)
-    news = pick(patch.where(any_set(*patched.values())), "id", **patched)
-    return lookup_texts(table, news).withColumns(values).select(*table.columns)
+    return lookup_texts(table, patch, **patched).withColumns(values).select(*table.columns)
 
 
 def changed_cells(patch: DataFrame) -> DataFrame:

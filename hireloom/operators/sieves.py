@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import any_set
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, never_broadcast, sifted
 from hireloom.session import sieve_keys
@@ -62,13 +63,14 @@ def set_aside(rows: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame,
     return _likely(flagged), flagged.where(~F.col(_LIKELY)).drop(_LIKELY)
 
 
-def lookup_texts(rows: DataFrame, few: DataFrame) -> DataFrame:
-    """Add the other columns of the few rows that share an ``id`` with those of a wide table.
+def lookup_texts(rows: DataFrame, patch: DataFrame, /, **renamed: str) -> DataFrame:
+    """Add to a wide table, under their keywords, the columns that a patch has for a few ``id``.
 
     They are broadcast if their measured, uncompressed size allows it. Otherwise only the wide rows
     that may have a partner are shuffled, and the rest pass straight through.
     """
-    if fits_broadcast(few):
+    few = pick(patch, "id", **renamed).where(any_set(*renamed))
+    if fits_broadcast(patch, "id", *renamed.values()):
         return rows.join(F.broadcast(few), "id", "left")
     likely, others = set_aside(rows, "id", few)
     joined = likely.join(never_broadcast(few), "id", "left")

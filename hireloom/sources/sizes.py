@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import or_zero
 from hireloom.session import broadcast_bytes
 
 _CELL_BYTES = 16
+# Footers are read one after the other, so for more files than this a job is quicker.
+_MOST_FOOTERS = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,11 +27,65 @@ def is_bare_scan(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows of plain values are small enough to broadcast, as measured uncompressed."""
+def fits_broadcast(rows: DataFrame, *columns: str) -> bool:
+    """Whether the `plain_bytes` of some columns, by default all, are few enough to broadcast."""
     limit = broadcast_bytes(rows.sparkSession)
-    if estimated_bytes(rows) > limit:
-        return False
-    texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_CELL_BYTES * len(rows.columns)).cast("long"))
-    return rows.coalesce(1).agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
+    chosen = rows.select(*columns) if columns else rows
+    return estimated_bytes(chosen) <= limit and plain_bytes(rows, chosen.columns) <= limit
+
+
+def plain_bytes(rows: DataFrame, columns: Sequence[str]) -> int:
+    """The size of some columns of plain values, with each text written out in full.
+
+    Recent Parquet writers record this in the footer, so that a few such files cost no job. Other
+    rows are read by one task, and should be known to be small on disk.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in columns]
+    per_row = _CELL_BYTES * len(columns)
+    recorded = _recorded_bytes(rows, texts, per_row)
+    if recorded is not None:
+        return recorded
+    row_bytes = sum((or_zero(F.octet_length(name)) for name in texts), F.lit(per_row).cast("long"))
+    return rows.coalesce(1).agg(or_zero(F.sum(row_bytes))).first()[0]
+
+
+def _recorded_bytes(rows: DataFrame, texts: list[str], per_row: int) -> int | None:
+    """The `plain_bytes` by the footers, or None unless they tell all of it."""
+    paths = rows.inputFiles() if is_bare_scan(rows) else []
+    if not 0 < len(paths) <= _MOST_FOOTERS or not all(path.endswith(".parquet") for path in paths):
+        return None
+    total = 0
+    for path in paths:
+        for group in _row_groups(rows.sparkSession, path):
+            chunks = {chunk.getPath().toDotString(): chunk for chunk in _items(group.getColumns())}
+            sizes = [_text_bytes(chunks[name]) if name in chunks else None for name in texts]
+            if None in sizes:
+                return None
+            total += per_row * group.getRowCount() + sum(sizes)
+    return total
+
+
+def _row_groups(spark: SparkSession, uri: str) -> list[JavaObject]:
+    def java(name: str):
+        return getattr(spark._jvm, name)
+
+    settings = spark._jsc.hadoopConfiguration()
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(uri))
+    file = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    options = java("org.apache.parquet.HadoopReadOptions").builder(settings, path).build()
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
+    with closing(reader):
+        return _items(reader.getRowGroups())
+
+
+def _text_bytes(chunk: JavaObject) -> int | None:
+    """A size that was never recorded reads as 0, so 0 is believed only of a chunk of nulls."""
+    sizes = chunk.getSizeStatistics()
+    if sizes is not None and (size := sizes.getUnencodedByteArrayDataBytes().orElse(0)):
+        return size
+    return 0 if chunk.getStatistics().getNumNulls() == chunk.getValueCount() else None
+
+
+def _items(java_list: JavaObject) -> list[JavaObject]:
+    """By index, since an iterator ends on a Java exception, which is slow to fetch."""
+    return [java_list.get(place) for place in range(java_list.size())]
