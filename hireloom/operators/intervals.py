@@ -7,12 +7,13 @@ across neighbouring cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import named, or_false, sort_key
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, block_size, spread
+from hireloom.operators.running import Running, with_running
 from hireloom.sources.scratch import materialize
 
 _CELL = ["key", "cell"]
@@ -62,7 +63,7 @@ def overlap_runs(intervals: DataFrame) -> DataFrame:
     """Each longest run of intervals that overlap one another in a chain.
 
     Returns ``key``, the run's ``start`` and ``end``, its ``first_id`` and number of ``intervals``.
-    Intervals are reduced to their cells first, so the window sees one row per cell of time.
+    Intervals are reduced to their cells first, and a key with many cells is shared among tasks.
     """
     totals = named(
         start=F.min("start"),
@@ -73,13 +74,14 @@ def overlap_runs(intervals: DataFrame) -> DataFrame:
     singles = _with_cell(intervals).selectExpr(
         *_CELL, "start", "start + length AS end", "id AS first_id", "1 AS intervals"
     )
-    in_time = Window.partitionBy("key").orderBy("cell")
-    opens_run = ~or_false(F.col("start") < F.lag("end").over(in_time))
+    cells = materialize(singles.groupBy(*_CELL).agg(*totals))
+    reached = with_running(cells, ["key"], "cell", {"reach": Running("max", "end", "before")})
+    # A run goes by the cell that opens it.
+    opening = F.when(~or_false(F.col("start") < F.col("reach")), F.col("cell"))
+    last_opening = {"opened": Running("max", opening, "before")}
     return (
-        singles.groupBy(*_CELL)
-        .agg(*totals)
-        .withColumn("run", F.count_if(opens_run).over(in_time))
-        .groupBy("key", "run")
+        with_running(reached, ["key"], "cell", last_opening, sized_by=cells)
+        .groupBy("key", F.coalesce(opening, "opened").alias("run"))
         .agg(*totals)
         .drop("run")
     )

@@ -124,6 +124,21 @@ def test_a_run_ends_where_intervals_merely_touch(spark):
     assert by_key(runs, "first_id", "start", "end", "intervals") == expected
 
 
+def test_runs_carry_on_across_the_slices_of_a_busy_key(spark, task_limit):
+    random = Random(6)
+    starts = sorted(random.randrange(-900, 900) for _ in range(500))
+    rows = [(n, "quiet" if n % 50 == 0 else "busy", start, 10) for n, start in enumerate(starts)]
+    expected, current = {}, {}
+    for number, key, start, length in rows:
+        if key not in current or start >= expected[current[key]][1]:
+            current[key] = number
+        first, _, count = expected.get(current[key], (start, None, 0))
+        expected[current[key]] = first, start + length, count + 1
+
+    runs = overlap_runs(spark.createDataFrame(rows, "id int, key string, start long, length long"))
+    assert by_key(runs, "first_id", "start", "end", "intervals") == expected
+
+
 def test_offers_reach_an_audience_of_any_size(spark, task_limit):
     rows = [("open", None), ("listed", [7, 9]), ("closed", [])]
     items = spark.createDataFrame(rows, "item string, only_to array<long>")
