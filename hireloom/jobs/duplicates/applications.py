@@ -20,13 +20,16 @@ from hireloom.model.tables import (
 from hireloom.operators.deletes import follow_delete
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import without
+from hireloom.operators.sieves import without_few
 from hireloom.operators.survivors import (
+    contenders,
     find_losers,
     follow_merge,
     newest_after,
     prune_action,
     rank_duplicates,
     repoint,
+    repoint_few,
     with_reference_counts,
 )
 from hireloom.sources.database import DeclaredTables
@@ -35,13 +38,24 @@ from hireloom.sources.release import Release, run_step
 PRUNE_AUDIT = "application_prune_audit"
 MERGE_MAP = "application_merge_map"
 
+_RANKED_COLUMNS = ("id", *APPLICATION_KEY, "status", "created_at")
+
+
+def _children(tables: Tables) -> dict[str, tuple[DataFrame, str]]:
+    return {
+        "screening_refs": (tables[SCREENINGS], "application_id"),
+        "assignment_refs": (tables[ASSIGNMENTS], "application_id"),
+    }
+
 
 def _with_usage(tables: Tables) -> DataFrame:
-    return with_reference_counts(
-        tables[APPLICATIONS].select("id", *APPLICATION_KEY, "status", "created_at"),
-        screening_refs=(tables[SCREENINGS], "application_id"),
-        assignment_refs=(tables[ASSIGNMENTS], "application_id"),
-    )
+    return with_reference_counts(tables[APPLICATIONS].select(*_RANKED_COLUMNS), **_children(tables))
+
+
+def _losers(tables: Tables, merit: Column) -> DataFrame:
+    applications = tables[APPLICATIONS].select(*_RANKED_COLUMNS)
+    rivals = contenders(applications, APPLICATION_KEY, **_children(tables))
+    return find_losers(rivals, APPLICATION_KEY, merit)
 
 
 def _prune_merit() -> Column:
@@ -72,14 +86,14 @@ def application_prune_audit(tables: Tables) -> DataFrame:
 
 def prunable_applications(tables: Tables) -> DataFrame:
     """The ids that a prune drops, found without the cost of ranking."""
-    losers = find_losers(_with_usage(tables), APPLICATION_KEY, _prune_merit())
+    losers = _losers(tables, _prune_merit())
     return pick(losers.where("screening_refs = 0"), id="loser_id")
 
 
 def drop_applications(tables: Tables, dropped: DataFrame) -> dict[str, DataFrame]:
     """Applications without the ids in ``dropped``, and their children without theirs."""
     return {
-        APPLICATIONS: without(tables[APPLICATIONS], "id", dropped),
+        APPLICATIONS: without_few(tables[APPLICATIONS], "id", dropped),
         ASSIGNMENTS: without(tables[ASSIGNMENTS], "application_id", dropped),
         **follow_delete(tables, dropped, added_references(tables, APPLICATIONS)),
     }
@@ -88,7 +102,7 @@ def drop_applications(tables: Tables, dropped: DataFrame) -> dict[str, DataFrame
 def application_merge_map(tables: Tables) -> DataFrame:
     """Each losing duplicate with its winner and the number of rows that move to it."""
     return pick(
-        find_losers(_with_usage(tables), APPLICATION_KEY, _merge_merit()),
+        _losers(tables, _merge_merit()),
         "loser_id",
         "winner_id",
         moved_screenings="screening_refs",
@@ -117,8 +131,8 @@ def merge_applications(tables: Tables, mapping: DataFrame) -> dict[str, DataFram
     """Applications without the mapping's losers, and their children pointing to the winners."""
     assignments = tables[ASSIGNMENTS]
     return {
-        APPLICATIONS: without(tables[APPLICATIONS], "id", mapping, by="loser_id"),
-        SCREENINGS: repoint(tables[SCREENINGS], "application_id", mapping),
+        APPLICATIONS: without_few(tables[APPLICATIONS], "id", mapping, by="loser_id"),
+        SCREENINGS: repoint_few(tables[SCREENINGS], "application_id", mapping),
         ASSIGNMENTS: moved_assignments(assignments, mapping).select(*assignments.columns),
         **follow_merge(tables, mapping, added_references(tables, APPLICATIONS)),
     }

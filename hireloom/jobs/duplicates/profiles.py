@@ -22,13 +22,16 @@ from hireloom.model.tables import (
 from hireloom.operators.deletes import follow_delete
 from hireloom.operators.frames import pick
 from hireloom.operators.joins import balanced_join, lookup, matching, without
+from hireloom.operators.sieves import without_few
 from hireloom.operators.survivors import (
+    contenders,
     find_losers,
     follow_merge,
     newest_after,
     prune_action,
     rank_duplicates,
     repoint,
+    repoint_few,
     with_reference_counts,
 )
 from hireloom.sources.database import DeclaredTables
@@ -44,12 +47,20 @@ _CODE = ("candidate_id",)
 _RANKED_COLUMNS = ("id", "airtable_id", "candidate_id", "created_at")
 
 
+def _children(tables: Tables) -> dict[str, tuple[DataFrame, str]]:
+    return {
+        "application_refs": (tables[APPLICATIONS], "profiles_database_id"),
+        "screening_refs": (tables[SCREENINGS], "candidate_id"),
+    }
+
+
 def _with_usage(tables: Tables) -> DataFrame:
-    return with_reference_counts(
-        tables[PROFILES].select(*_RANKED_COLUMNS),
-        application_refs=(tables[APPLICATIONS], "profiles_database_id"),
-        screening_refs=(tables[SCREENINGS], "candidate_id"),
-    )
+    return with_reference_counts(tables[PROFILES].select(*_RANKED_COLUMNS), **_children(tables))
+
+
+def _losers(tables: Tables) -> DataFrame:
+    rivals = contenders(tables[PROFILES].select(*_RANKED_COLUMNS), _CODE, **_children(tables))
+    return find_losers(rivals, _CODE, _merit())
 
 
 def _merit() -> Column:
@@ -76,7 +87,7 @@ def profile_prune_audit(tables: Tables) -> DataFrame:
 
 def prunable_profiles(tables: Tables) -> DataFrame:
     """The profiles that a prune drops, found without the cost of ranking."""
-    losers = find_losers(_with_usage(tables), _CODE, _merit()).where(~_referenced())
+    losers = _losers(tables).where(~_referenced())
     return pick(losers, "airtable_id", "candidate_id", "winner_id", id="loser_id")
 
 
@@ -91,7 +102,7 @@ def drop_profiles(tables: Tables, dropped: DataFrame) -> dict[str, DataFrame]:
 def profile_merge_map(tables: Tables) -> DataFrame:
     """Each losing profile with its winner, by both ids, and the number of rows that move."""
     losers = pick(
-        find_losers(_with_usage(tables), _CODE, _merit()),
+        _losers(tables),
         "loser_id",
         "winner_id",
         moved_applications="application_refs",
@@ -122,12 +133,12 @@ def rating_moves(ratings: DataFrame, mapping: DataFrame) -> DataFrame:
 def merge_profiles(tables: Tables, mapping: DataFrame, moves: DataFrame) -> dict[str, DataFrame]:
     """Profiles without the mapping's losers, and their children pointing to the winners."""
     by_link = pick(mapping, loser_id="loser_link", winner_id="winner_link")
-    kept_ratings = without(tables[RATINGS], "id", moves.where("NOT kept"))
+    kept_ratings = without_few(tables[RATINGS], "id", moves.where("NOT kept"))
     merged = {
-        PROFILES: without(tables[PROFILES], "id", mapping, by="loser_id"),
-        APPLICATIONS: repoint(tables[APPLICATIONS], "profiles_database_id", mapping),
-        SCREENINGS: repoint(tables[SCREENINGS], "candidate_id", mapping),
-        RATINGS: repoint(kept_ratings, "candidate_id", by_link),
+        PROFILES: without_few(tables[PROFILES], "id", mapping, by="loser_id"),
+        APPLICATIONS: repoint_few(tables[APPLICATIONS], "profiles_database_id", mapping),
+        SCREENINGS: repoint_few(tables[SCREENINGS], "candidate_id", mapping),
+        RATINGS: repoint_few(kept_ratings, "candidate_id", by_link),
     }
     added = added_references(tables, PROFILES)
     return merged | follow_merge(replacing(tables, merged), mapping, added)

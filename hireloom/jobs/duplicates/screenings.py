@@ -9,7 +9,8 @@ from hireloom.model.tables import SCREENINGS, Tables
 from hireloom.operators.constraints import repeated_keys
 from hireloom.operators.frames import pick, stack_labelled
 from hireloom.operators.joins import without
-from hireloom.operators.survivors import find_losers, newest_after
+from hireloom.operators.sieves import thinned, without_few
+from hireloom.operators.survivors import contenders, find_losers, newest_after
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
 
@@ -23,17 +24,23 @@ def screening_removals(screenings: DataFrame) -> DataFrame:
     """
     removals = {}
     for key in UNIQUE_SCREENING_KEYS:
-        losers = find_losers(screenings, key.columns, newest_after())
+        rivals = contenders(screenings.select("id", "created_at", *key.columns), key.columns)
+        for earlier in removals.values():
+            rivals = without(rivals, "id", earlier)
+        losers = find_losers(rivals, key.columns, newest_after())
         removals[key.name] = materialize(pick(losers, id="loser_id", lost_to="winner_id"))
-        screenings = without(screenings, "id", removals[key.name])
     return stack_labelled("removed_by", removals)
 
 
+def remove_screenings(screenings: DataFrame, removals: DataFrame, out: Release) -> DataFrame:
+    """Write the removed screenings, whole, and return those that stay."""
+    out.write(REMOVED_SCREENINGS, thinned(screenings, "id", removals).join(removals, "id"))
+    return without_few(screenings, "id", removals)
+
+
 def _dedupe_step(tables: Tables, out: Release) -> None:
     screenings = tables[SCREENINGS]
-    removals = screening_removals(screenings)
-    out.write(REMOVED_SCREENINGS, screenings.join(removals, "id"))
-    out.write(SCREENINGS, without(screenings, "id", removals))
+    out.write(SCREENINGS, remove_screenings(screenings, screening_removals(screenings), out))
     for key in UNIQUE_SCREENING_KEYS:
         out.require_empty(repeated_keys(out, key), f"{key.name} is still not unique")
 

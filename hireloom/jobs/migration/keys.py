@@ -34,6 +34,7 @@ from hireloom.model.tables import (
 from hireloom.operators.frames import one_row_each, pick, stack, stack_labelled
 from hireloom.operators.joins import lookup, matching
 from hireloom.operators.links import key_owners, resolve_link_list
+from hireloom.operators.sieves import amend
 from hireloom.sources.release import Release, run_step
 
 LINKS = "junction_links"
@@ -185,7 +186,8 @@ def write_filled_keys(tables: Tables, out: Release) -> None:
     fills = out.save(KEY_FILLS, stack_labelled("table_name", cells))
     for feed in feeds:
         own = fills.where(F.col("table_name") == feed.table)
-        out.write(feed.table, fill_foreign_keys(tables[feed.table], own, feed))
+        fill = partial(fill_foreign_keys, fills=own, feed=feed)
+        out.write(feed.table, amend(tables[feed.table], "id", own, fill))
 
 
 def backfill_foreign_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

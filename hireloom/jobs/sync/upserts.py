@@ -21,6 +21,7 @@ from hireloom.jobs.sync.feeds import (
     rejected_changes,
 )
 from hireloom.model.tables import CHANGES, SLOT_OVERRIDES, Tables, replacing
+from hireloom.operators.sieves import amend
 from hireloom.operators.upsert import apply_upsert, plan_upsert, with_actions
 from hireloom.sources.release import Release, run_step
 
@@ -45,7 +46,9 @@ def record_sync(tables: Tables, out: Release, feed: Feed, stamp: Column | None =
 
 def synced_table(tables: Tables, recorded: Tables, feed: Feed) -> DataFrame:
     """The feed's table with the writes that `record_sync` left in ``recorded`` applied."""
-    return apply_upsert(tables[feed.table], recorded[writes_name(feed)], feed.columns)
+    writes = recorded[writes_name(feed)]
+    upsert = partial(apply_upsert, writes=writes, columns=feed.columns)
+    return amend(tables[feed.table], "id", writes, upsert)
 
 
 def _sync_step(tables: Tables, out: Release, feed: Feed, stamp: Column | None = None) -> None:

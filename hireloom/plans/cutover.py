@@ -44,14 +44,16 @@ from hireloom.model.tables import (
 )
 from hireloom.operators.constraints import failed_checks, new_orphans, orphans, unique_declarations
 from hireloom.operators.frames import one_row_each, pick
-from hireloom.operators.joins import balanced_join, without
-from hireloom.operators.survivors import repoint
+from hireloom.operators.joins import balanced_join
+from hireloom.operators.sieves import thinned
+from hireloom.operators.survivors import contenders, repoint, repoint_few
 from hireloom.plans import duplicate_cleanup
 from hireloom.plans.cutover_report import CLEARED_KEYS, cutover_report, unaccounted_rows
 from hireloom.plans.legacy_migration import migrated_tables, plan_moved_columns
 from hireloom.plans.stages import run_plan
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release
+from hireloom.sources.scratch import materialize
 
 CUTOVER_REPORT = "cutover_report"
 
@@ -107,10 +109,11 @@ def _normalize(tables: Tables, out: Release) -> None:
 
 def _relinked_ratings(ratings: DataFrame, former: DataFrame, survivors: DataFrame) -> DataFrame:
     """Ratings that named a deleted application now name the one that survives under its key."""
-    winners = pick(survivors, *APPLICATION_KEY, winner_id="airtable_id")
-    members = pick(former, *APPLICATION_KEY, loser_id="airtable_id")
-    links = balanced_join(members, winners, APPLICATION_KEY, "inner")
-    return repoint(ratings, "application_id", links.where("loser_id <> winner_id"))
+    key = APPLICATION_KEY
+    members = contenders(pick(former, "id", *key, loser_id="airtable_id"), key)
+    winners = thinned(pick(survivors, "id", *key, winner_id="airtable_id"), "id", members)
+    links = balanced_join(members, winners, key, "inner").select("loser_id", "winner_id")
+    return repoint_few(ratings, "application_id", materialize(links.where("loser_id <> winner_id")))
 
 
 def _is_placeholder(column: str) -> Column:
@@ -146,8 +149,7 @@ def _finish(tables: Tables, out: Release, raw: Tables, run_time: datetime) -> No
     out.write_all({name: rows for name, rows in final.items() if name not in STATUS_DOMAINS})
 
     removals = screenings.screening_removals(tables[SCREENINGS])
-    out.write(screenings.REMOVED_SCREENINGS, final[SCREENINGS].join(removals, "id"))
-    final[SCREENINGS] = without(final[SCREENINGS], "id", removals)
+    final[SCREENINGS] = screenings.remove_screenings(final[SCREENINGS], removals, out)
     dictionary = statuses.complete_dictionary(replacing(tables, final), run_time)
     out.write_all(statuses.with_status_ids(final, out.save(STATUSES, dictionary)))
 
