@@ -92,7 +92,9 @@ def _with_sources(tables: Tables, backfill: Backfill, presence_only: bool = Fals
         }
         if wanted and presence_only:
             marks = {local: F.when(F.isnotnull(name), True) for local, name in wanted.items()}
-            rows = lookup(rows, column, parents, **marks)
+            # Spark takes a few columns of a wide table for small, however many ids they hold.
+            marked = pick(parents, "id", **marks).where(any_set(*marks))
+            rows = lookup(rows, column, never_broadcast(marked), *marks)
         elif wanted and fits_broadcast(parents, "id", *wanted.values()):
             rows = lookup(rows, column, F.broadcast(pick(parents, "id", **wanted)), *wanted)
         elif wanted:
