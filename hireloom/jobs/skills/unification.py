@@ -15,7 +15,7 @@ from hireloom.model.tables import (
     primary_key,
 )
 from hireloom.operators.frames import pick
-from hireloom.operators.joins import lookup
+from hireloom.operators.joins import lookup, never_broadcast
 from hireloom.operators.survivors import keep_best
 from hireloom.sources.release import Release, run_step
 
@@ -28,13 +28,16 @@ _OLDER_MODEL = "candidate_skills"
 def _all_assessments(tables: Tables) -> DataFrame:
     """The rows of both models under surrogate keys. ``source_row`` is an id or a list position."""
     links = {"id": "source_row", "candidate_id": "profile_link", "application_id": "_application"}
-    profiles, applications = tables[PROFILES], tables[APPLICATIONS]
+    ratings, profiles = tables[RATINGS].withColumnsRenamed(links), tables[PROFILES]
+    owners, applications = never_broadcast(profiles), never_broadcast(tables[APPLICATIONS])
     stage = F.when(F.col("assessed"), "screening").otherwise("pre_screening")
+    # Ratings without an application pass by its join, in which they would all meet in one task.
     rated = (
-        tables[RATINGS]
-        .withColumnsRenamed(links)
-        .transform(lookup, "profile_link", profiles, by="airtable_id", profile_id="id")
+        ratings.where(F.isnotnull("_application"))
         .transform(lookup, "_application", applications, by="airtable_id", application_id="id")
+        .unionByName(ratings.where(F.isnull("_application")), allowMissingColumns=True)
+        .transform(lookup, "profile_link", owners, by="airtable_id", profile_id="id")
+        .select(*ratings.columns, "profile_id", "application_id")
         .withColumns({"assessment_stage": stage, "source": F.lit(RATINGS)})
         .drop("_application", "assessed")
     )
