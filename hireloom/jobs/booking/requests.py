@@ -25,7 +25,7 @@ from hireloom.model.tables import (
 )
 from hireloom.operators.admission import first_come_losers
 from hireloom.operators.frames import add_columns, append_rows, pick
-from hireloom.operators.joins import balanced_join, lookup, without
+from hireloom.operators.joins import balanced_join, lookup, never_broadcast, without
 from hireloom.sources.database import DeclaredTables
 from hireloom.sources.release import Release, run_step
 from hireloom.sources.scratch import materialize
@@ -87,10 +87,13 @@ def stored_holders(screenings: DataFrame) -> Holders:
 
 
 def _with_holders(requests: DataFrame, holders: Holders, prefix: str) -> DataFrame:
-    """Add the holder of each of a request's claims, or null, as ``<prefix>_<claim>``."""
+    """Add the holder of each of a request's claims, or null, as ``<prefix>_<claim>``.
+
+    Holders grow with the requests and compress well, so their stored size invites huge broadcasts.
+    """
     for claim, key in _CLAIMS.items():
         held = holders[claim].withColumnRenamed("holder", f"{prefix}_{claim}")
-        requests = balanced_join(requests, held, key)
+        requests = balanced_join(requests, never_broadcast(held), key)
     return requests
 
 

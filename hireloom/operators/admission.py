@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from hireloom.functions.columns import named, or_zero
 from hireloom.operators.components import connected_components
 from hireloom.operators.frames import pick, stack
-from hireloom.operators.joins import balanced_join, lookup, matching, spread, without
+from hireloom.operators.joins import (
+    balanced_join,
+    lookup,
+    matching,
+    never_broadcast,
+    spread,
+    without,
+)
 from hireloom.operators.running import with_position
 from hireloom.session import shuffle_partitions, task_rows
 from hireloom.sources.scratch import materialize
@@ -56,7 +63,9 @@ def _rivals(requests: DataFrame) -> DataFrame:
     """Each request's ``id`` with the earliest ``rival`` on each claim where it is not the first."""
     claims = pick(requests, "id", claim=F.explode("claims"))
     contested = claims.groupBy("claim").agg(F.min("id").alias("rival"), F.max("id").alias("last"))
-    rivals = balanced_join(claims, contested.where("rival < last"), "claim", "inner")
+    # Spark sizes the claims as if each request had just one, and would broadcast them all.
+    contested = never_broadcast(contested.where("rival < last"))
+    rivals = balanced_join(claims, contested, "claim", "inner")
     return rivals.where("rival < id").select("id", "rival")
 
 
@@ -93,7 +102,8 @@ def _walk_stretches(requests: DataFrame) -> Iterator[DataFrame]:
     """
     claims = pick(requests, "id", "stretch", claim=F.explode("claims"))
     spans = claims.groupBy("claim").agg(*named(first=F.min("stretch"), last=F.max("stretch")))
-    bridges = _by_stretch(balanced_join(claims, spans.where("first < last"), "claim", "inner"))
+    spanning = never_broadcast(spans.where("first < last"))
+    bridges = _by_stretch(balanced_join(claims, spanning, "claim", "inner"))
     held = bridges.limit(0)
     for number in range(requests.agg(or_zero(F.max("stretch") + 1)).first()[0]):
         here = F.col("stretch") == number

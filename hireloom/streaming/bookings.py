@@ -26,6 +26,7 @@ from hireloom.model.tables import (
     replacing,
 )
 from hireloom.operators.frames import append_rows, pick, stack
+from hireloom.operators.joins import never_broadcast
 from hireloom.sources.partitions import LookupKey
 from hireloom.sources.scratch import materialize
 from hireloom.streaming.batches import Batch, Stream, by_arrival
@@ -46,7 +47,7 @@ def _with_named_parents_only(batch: Batch, requests: DataFrame) -> Tables:
     parents = {}
     for table, (argument, columns) in _PARENTS.items():
         rows, named = batch.stored[table].select(*columns), pick(requests, id=argument)
-        parents[table] = batch.indexes.find(table, rows, LookupKey("id"), named)
+        parents[table] = never_broadcast(batch.indexes.find(table, rows, LookupKey("id"), named))
     return replacing(batch.stored, parents)
 
 

@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from hireloom.jobs.booking.requests import BOOKING_OUTCOMES
 from hireloom.jobs.sync.feeds import APPLICATION_FEED
 from hireloom.model.tables import APPLICATIONS, CHANGES
+from hireloom.operators.admission import _rivals
+from hireloom.operators.joins import needed_by
 from hireloom.session import PARTITION_BYTES_SETTING
 from hireloom.sources.database import Database
 from hireloom.sources.partitions import LookupKey, touched_partitions, write_layer
 from hireloom.sources.release import run_step
+from hireloom.sources.scratch import materialize
 from hireloom.streaming import batches
 from hireloom.streaming.bookings import BOOKINGS
 from hireloom.streaming.retention import Retention, obsolete_folders
 from hireloom.streaming.upserts import upsert_stream
 from tests.support import at, by_key, bytes_read, keyed, settings
+from tests.test_query_plans import plan_of
 from tests.test_streaming import Inbox, status_change
 
 STORED_ROWS = 40_000
@@ -114,6 +118,23 @@ def test_a_few_changes_scan_neither_the_table_nor_its_parents_or_versions(spark,
     assert 100_000 < read < disk_use(tmp_path / "indexes") / 6
 
 
+@pytest.mark.parametrize(("keys", "broadcast"), [(50, True), (5000, False)])
+def test_the_keys_of_a_batch_are_broadcast_only_if_truly_small(spark, keys, broadcast):
+    key = "lpad(id, 400, 'k') AS id"
+    table = spark.range(100_000).selectExpr(key)
+    batch = materialize(spark.range(keys).selectExpr(key))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        found = needed_by(table, "id", batch, "id")
+        assert ("BroadcastExchange" in plan_of(found)) == broadcast
+        assert found.count() == keys
+
+
+def test_the_claims_of_a_batch_are_not_broadcast(spark):
+    rivals = _rivals(spark.range(4).selectExpr("id", "array(string(id div 2)) AS claims"))
+    assert "BroadcastExchange" not in plan_of(rivals)
+    assert by_key(rivals, "id", "rival") == {1: 0, 3: 2}
+
+
 def keep_latest(batch):
     rows = batch.rows.select("airtable_id", "change_id", "payload")
     batch.add("latest", rows, key="airtable_id")
