@@ -151,3 +151,13 @@ def test_texts_without_a_partner_stay_out_of_the_shuffles(spark, monkeypatch):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled.append(shuffled_bytes(drop_near_duplicates(docs)))
     assert len(shuffled) == 2 and max(shuffled) < 6 * len(rows[0][1])
+
+
+def test_sets_that_share_passages_but_do_not_link_are_not_shuffled_for_comparing(spark):
+    passages = [prose(seed, 100) for seed in range(10)]
+    texts = [" ".join(chosen) for chosen in combinations(passages, 8)]
+    docs = documents(spark, enumerate([*texts, f"{texts[0]} more"]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        links = similarity_links(docs, Similarity(3, 90)).pairs.select("one", "other")
+        assert shuffled_bytes(links) < 8 * 800 * len(texts) / 4
+    assert_rows(links, (0, len(texts)))
